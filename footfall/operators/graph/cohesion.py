@@ -1,0 +1,83 @@
+"""How tightly knit each user's surroundings are. Direction and repeats do not matter here."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from footfall.operators.graph.numbering import NumberedGraph
+from footfall.plans.joins import PartitionedRows, skew_join
+from footfall.plans.scratch import Checkpoint, materialize
+
+_STEPS_PER_CHECK = 4
+
+
+def _neighbour_counts(graph: NumberedGraph) -> Checkpoint:
+    return Checkpoint(graph.neighbours.groupBy("node").agg(F.count("*").alias("neighbours")))
+
+
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """``user_id, neighbours, triangles, clustering`` for every user.
+
+    Each tie points to the end with more neighbours. No node then points to more than sqrt(2E)
+    others, and a celebrity to next to none. A triangle is found once, by intersecting the lists
+    of its two lesser corners, and the pairs of a user's neighbours are never listed.
+    """
+    graph = NumberedGraph(edges)
+    counts = _neighbour_counts(graph)
+    ties = graph.ties.rows
+    peer_counts = counts.select(peer="node", peer_neighbours="neighbours")
+    sized = skew_join(skew_join(ties, counts, "node"), peer_counts, "peer", skewed_like=ties)
+    rising = F.col("neighbours") <= F.col("peer_neighbours")
+    upward = materialize(
+        sized.select(
+            F.when(rising, F.col("node")).otherwise(F.col("peer")).alias("node"),
+            F.when(rising, F.col("peer")).otherwise(F.col("node")).alias("peer"),
+        )
+    )
+    lists = Checkpoint(upward.groupBy("node").agg(F.collect_list("peer").alias("above")))
+    compared = skew_join(
+        lists.rows.withColumn("peer", F.explode("above")),
+        lists.select(peer="node", above_peer="above"),
+        "peer",
+        skewed_like=upward,
+    ).select("node", "peer", F.explode(F.array_intersect("above", "above_peer")).alias("third"))
+    corners = compared.select(F.explode(F.array("node", "peer", "third")).alias("node"))
+    triangles = corners.groupBy("node").agg(F.count("*").alias("triangles"))
+
+    neighbours = F.col("neighbours").cast("double")
+    possible = neighbours * (neighbours - 1) / 2
+    clustering = F.when(possible > 0, F.col("triangles") / possible).otherwise(0.0)
+    per_user = graph.for_all_users(counts.rows.join(triangles, "node", "left")).fillna(0)
+    return per_user.withColumn("clustering", clustering)
+
+
+def _h_index(routes: PartitionedRows, estimates: DataFrame) -> DataFrame:
+    """For each node, the largest k such that k of its neighbours have an estimate of k or more."""
+    # A node has one row per distinct estimate here, which is O(sqrt(E)) even for a celebrity.
+    tally = routes.join(estimates).groupBy(F.col("peer").alias("node"), "core").count()
+    at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("core")))
+    supported = tally.select("node", F.least("core", at_least).alias("core"))
+    return supported.groupBy("node").agg(F.max("core").alias("core"))
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``user_id, neighbours, core_number``: the deepest k-core that each user belongs to.
+
+    Starting from the number of neighbours, every node repeatedly takes the h-index of its
+    neighbours' estimates. They fall to the exact core numbers (Montresor, De Pellegrini and
+    Miorandi, 2013), for all k at once.
+    """
+    graph = NumberedGraph(edges)
+    counts = _neighbour_counts(graph)
+    estimates = counts.rows.toDF("node", "core")
+    saved, total = None, 2 * graph.ties.count
+    with PartitionedRows(graph.neighbours, "node") as routes:
+        while total:
+            for _ in range(_STEPS_PER_CHECK):
+                estimates = _h_index(routes, estimates)
+            saved = Checkpoint(estimates, replacing=saved, total=F.sum("core"))
+            estimates = saved.rows
+            if saved.metrics["total"] == total:
+                break
+            total = saved.metrics["total"]
+    per_user = graph.for_all_users(counts.rows.join(estimates, "node")).fillna(0)
+    return per_user.select("user_id", "neighbours", F.col("core").cast("int").alias("core_number"))
