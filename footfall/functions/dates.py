@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 _LOG_NAME = r"^pageviews-(?!0000)[0-9]{8}-(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9](?:\.gz)?\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = timedelta(microseconds=1)
 
 
 @dataclass(frozen=True)
@@ -67,17 +68,18 @@ def log_hour(file_name: Column) -> Column:
 
 def epoch_micros(moment: Column) -> Column:
     """Microseconds since 1970 of a zone-less UTC timestamp, whatever the session's time zone."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), moment)
+    # timestampdiff would pass through the session's zone, and move times that the zone skips.
+    return F.call_function("div", moment - F.expr(_EPOCH), interval(_MICROSECOND))
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """The inverse of ``epoch_micros``."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * micros
+    return F.expr(_EPOCH) + interval(_MICROSECOND) * micros
 
 
 def in_micros(span: timedelta) -> int:
     """The length of ``span`` in the unit of ``epoch_micros``."""
-    return span // timedelta(microseconds=1)
+    return span // _MICROSECOND
 
 
 def interval(span: timedelta) -> Column:

@@ -19,9 +19,9 @@ def array_total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 
 
-def dot(left: Column, right: Column, length: int) -> Column:
-    """The dot product of two arrays of ``length`` doubles, unrolled so that Spark compiles it."""
-    return sum((left[i] * right[i] for i in range(length)), F.lit(0.0))
+def dot(left: str, right: str, length: int) -> Column:
+    """The dot product of two array columns of ``length`` doubles, unrolled so that it compiles."""
+    return F.expr(" + ".join(f"{left}[{at}] * {right}[{at}]" for at in range(length)))
 
 
 def squared_distance(left: Column, right: Column) -> Column:

@@ -1,5 +1,6 @@
 """The rules that tell articles from the other pages of a wiki."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -25,6 +26,11 @@ def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def _starts_with_any(text: Column, starts: Iterable[str]) -> Column:
+    literals = [re.escape(start) for start in starts]
+    return text.rlike(f"^(?:{'|'.join(literals)})") if literals else F.lit(False)
+
+
 def starts_lower_case(title: Column) -> Column:
     """Whether a title starts with ASCII ``a`` to ``z``, as no article of any site does."""
     return (title >= "a") & (title < chr(ord("z") + 1))
@@ -53,13 +59,13 @@ class ArticleRules:
 
     def has_barred_prefix(self, title: Column) -> Column:
         """Whether the title lies in a namespace without articles."""
-        lowered = F.lower(title)
-        return _any(lowered.startswith(prefix.lower()) for prefix in self.prefixes)
+        return _starts_with_any(F.lower(title), (prefix.lower() for prefix in self.prefixes))
 
     def has_barred_suffix(self, title: Column) -> Column:
         """Whether the title ends like a file or a disambiguation page."""
-        lowered = F.lower(title)
-        return _any(lowered.endswith(suffix.lower()) for suffix in self.suffixes)
+        # Read backwards, the pattern is anchored and need not be tried at every position.
+        backwards = (suffix.lower()[::-1] for suffix in self.suffixes)
+        return _starts_with_any(F.reverse(F.lower(title)), backwards)
 
     def is_special_page(self, title: Column) -> Column:
         """Whether the title is one of the site's own pages."""

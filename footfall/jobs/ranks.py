@@ -34,14 +34,14 @@ class ResumablePageRank:
         if done > through:
             raise ValueError(f"{self.state.path} is already at iteration {done}")
         ranking = PageRank(RankGraph.from_edges(edges))
-        users = ranking.graph.users.count
-        if done and self.state.properties()["users"] != users:
+        graph = ranking.graph.fingerprint()
+        if done and self.state.properties()["graph"] != graph:
             raise ValueError(f"{self.state.path} was saved for another graph")
         ranks = self.state.read() if done else ranking.initial_ranks()
         with ranking.graph.out_links() as out_links:
             for iteration in range(done + 1, through + 1):
                 stepped = ranking.step(out_links, ranks, dangling_mass(ranks).first()[0])
-                self.state.replace(ranked_only(stepped), iteration=iteration, users=users)
+                self.state.replace(ranked_only(stepped), iteration=iteration, graph=graph)
                 ranks = self.state.read()
         return ranks.select("user_id", "rank")
 

@@ -50,7 +50,7 @@ def cluster_series(series: DataFrame, k: int = 8, seed: int = 0) -> Clustering:
     )
     distinct = Checkpoint(shapes.groupBy("shape").count())
     points = shapes.withColumn("features", array_to_vector("shape"))
-    if distinct.count:
+    if distinct.count > 1:
         assigned = _fit(distinct, k, seed).transform(points)
     else:
         assigned = points.withColumn("cluster", F.lit(0))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import REPORT_PERIOD, Period
-from footfall.functions.numeric import array_total, dot
+from footfall.functions.numeric import array_total
 from footfall.operators.pageviews.series import POPULARITY_THRESHOLD, WEEK
 from footfall.plans.scratch import Checkpoint, materialize
 
@@ -63,7 +63,7 @@ def _examples(histories: DataFrame) -> DataFrame:
 
 
 def _predicted(coefficients: list[float]) -> Column:
-    return dot(F.col("features"), F.lit(coefficients), len(coefficients))
+    return sum(F.col("features")[at] * factor for at, factor in enumerate(coefficients))
 
 
 def _fit(histories: DataFrame, known_days: int) -> list[float]:

@@ -7,7 +7,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.numeric import ratio
@@ -15,7 +15,7 @@ from footfall.operators.graph.degrees import user_degrees
 from footfall.operators.graph.edges import is_self_loop, pairs
 from footfall.plans.joins import skew_join
 from footfall.plans.ordering import slice_in_order, with_running_totals
-from footfall.plans.scratch import Checkpoint, materialize
+from footfall.plans.scratch import Checkpoint, materialize, scratch_path
 
 _OWN_FEATURES = ["log_followers", "log_followees", "log_mutuals", "returned", "returns"]
 _SIDES = ["followers", "followees"]
@@ -81,6 +81,13 @@ def spam_features(edges: DataFrame, verdicts: DataFrame) -> DataFrame:
     return profiles.rows.join(company, "user_id", "left").fillna(0.0, company.columns[1:])
 
 
+def _detached(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The model without its training summary, which holds the session and cannot go to tasks."""
+    path = scratch_path(spark, "model")
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def score_spam(edges: DataFrame, labels: DataFrame, test_from: date) -> SpamScores:
     """Score every user with a logistic regression on the verdicts given before ``test_from``.
 
@@ -100,7 +107,8 @@ def score_spam(edges: DataFrame, labels: DataFrame, test_from: date) -> SpamScor
             VectorAssembler(inputCols=inputs, outputCol="features"),
             LogisticRegression(regParam=0.01, maxIter=30),
         ]
-        model = Pipeline(stages=stages).fit(features.rows.where(F.col("label").isNotNull()))
+        fitted = Pipeline(stages=stages).fit(features.rows.dropna(subset="label"))
+        model = _detached(fitted, edges.sparkSession)
         score = 1 - vector_to_array(F.col("probability"))[0]
         scored = model.transform(features.rows).select("user_id", score.alias("score"))
     else:

@@ -56,6 +56,10 @@ class RankGraph:
         """The graph in which a repeated edge weighs more."""
         return cls(weighted_pairs(edges))
 
+    def fingerprint(self) -> int | None:
+        """A checksum of the weighted pairs that does not depend on their order."""
+        return self.pairs.agg(F.bit_xor(F.xxhash64(*self.pairs.columns))).first()[0]
+
     def out_links(self) -> PartitionedRows:
         """The pairs, laid out for repeated joins on the follower."""
         return PartitionedRows(self.pairs, "user_id")

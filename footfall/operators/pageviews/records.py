@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import REPORT_PERIOD, Period, log_date, log_hour
 from footfall.functions.text import parse_integer, percent_decode, split_fields
 from footfall.functions.titles import ENGLISH_ARTICLES, ArticleRules, starts_lower_case
-from footfall.plans.barriers import computed_once, where_computed_once
+from footfall.plans.barriers import computed_once
 
 FIELD_COUNT = 4
 
@@ -76,12 +76,12 @@ def filter_domain(pageviews: DataFrame, rules: ArticleRules = ENGLISH_ARTICLES)
 
 def filter_namespace(pageviews: DataFrame, rules: ArticleRules = ENGLISH_ARTICLES) -> DataFrame:
     """Drop talk, user, template and other pages outside the article namespace."""
-    return where_computed_once(pageviews, ~rules.has_barred_prefix(F.col("title")))
+    return pageviews.where(~rules.has_barred_prefix(F.col("title")))
 
 
 def filter_suffix(pageviews: DataFrame, rules: ArticleRules = ENGLISH_ARTICLES) -> DataFrame:
     """Drop media files and disambiguation pages."""
-    return where_computed_once(pageviews, ~rules.has_barred_suffix(F.col("title")))
+    return pageviews.where(~rules.has_barred_suffix(F.col("title")))
 
 
 def filter_special_pages(pageviews: DataFrame, rules: ArticleRules = ENGLISH_ARTICLES) -> DataFrame:

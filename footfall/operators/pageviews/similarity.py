@@ -49,7 +49,7 @@ def co_trending(
         .select("title", "course", F.explode("leaders").alias("leader"))
         .where(F.col("title") != F.col("leader.title"))
     )
-    correlation = F.least(dot(F.col("course"), F.col("leader.course"), period.days), F.lit(1.0))
+    correlation = F.least(dot("course", "leader.course", period.days), F.lit(1.0))
     return (
         computed_once(compared, correlation=correlation)
         .where(F.col("correlation") >= min_correlation)
@@ -94,7 +94,8 @@ def _tiles(searchers: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFra
             "course",
         )
 
-    return placed(searchers, "rows", "columns"), placed(members, "columns", "rows")
+    listed = placed(members, "columns", "rows")
+    return placed(searchers, "rows", "columns"), listed.toDF(*map("other_{}".format, listed.columns))
 
 
 def similar_series(series: DataFrame, k: int = 5, probes: int | None = None) -> DataFrame:
@@ -121,13 +122,13 @@ def similar_series(series: DataFrame, k: int = 5, probes: int | None = None) ->
     def best_in_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame()
-        scores = np.stack(left["course"]) @ np.stack(right["course"]).T
+        scores = np.stack(left["course"]) @ np.stack(right["other_course"]).T
         keep = min(k + 1, len(right))
         best = np.argpartition(-scores, keep - 1)[:, :keep]
         return pd.DataFrame(
             {
                 "title": left["title"].to_numpy().repeat(keep),
-                "other_title": right["title"].to_numpy()[best.ravel()],
+                "other_title": right["other_title"].to_numpy()[best.ravel()],
                 "correlation": np.take_along_axis(scores, best, axis=1).ravel().clip(-1, 1),
             }
         )
@@ -135,7 +136,7 @@ def similar_series(series: DataFrame, k: int = 5, probes: int | None = None) ->
     tile = ["cell", "rows", "columns"]
     found = (
         searchers.groupBy(*tile)
-        .cogroup(members.groupBy(*tile))
+        .cogroup(members.groupBy(*(f"other_{name}" for name in tile)))
         .applyInPandas(best_in_tile, schema)
         .where(F.col("title") != F.col("other_title"))
         .groupBy("title", "other_title")

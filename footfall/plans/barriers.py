@@ -15,8 +15,3 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     for name in columns:
         result = result.withColumn(name, F.explode(F.array(name)))
     return result
-
-
-def where_computed_once(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter by a condition with repeated parts, which Spark shares only in projections."""
-    return computed_once(rows, _keep=condition).where("_keep").drop("_keep")

@@ -21,14 +21,17 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from footfall.sources.files import HadoopPath
+from footfall.sources.tables import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_RUN_FOLDER_NAME = f"footfall-{uuid4().hex}"
 _WORD_BYTES = 8
 
+# For each shared folder in use, the folder that this process has made inside it.
+_run_folders: dict[str, str] = {}
+
 
 @cache
 def _private_temporary_folder() -> str:
@@ -37,32 +40,38 @@ def _private_temporary_folder() -> str:
     return f"file://{Path(folder).as_posix()}"
 
 
-def _run_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = _private_temporary_folder()
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER_NAME}"
+    if shared:
+        return shared.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _private_temporary_folder()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in this run's shared folder that does not exist yet."""
-    return f"{_run_folder(spark)}/{label}-{uuid4().hex}"
+    """A path in this run's part of the shared folder that does not exist yet."""
+    shared = _shared_folder(spark)
+    run_folder = _run_folders.setdefault(shared, f"{shared}/footfall-{uuid4().hex}")
+    return f"{run_folder}/{label}-{uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove this run's folder. DataFrames that read from it cannot be used afterwards."""
-    HadoopPath(spark, _run_folder(spark)).delete()
+    """Remove all that this run has written. DataFrames that read it cannot be used afterwards."""
+    while _run_folders:
+        _, run_folder = _run_folders.popitem()
+        HadoopPath(spark, run_folder).delete()
 
 
-def _field_bytes(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + _WORD_BYTES
-    if isinstance(field.dataType, ArrayType):
-        return (F.greatest(F.size(value), F.lit(0)).cast("long") + 1) * _WORD_BYTES
-    return F.lit(_WORD_BYTES)
+def _row_bytes(schema: StructType) -> Column:
+    """About what a row takes in memory: a word per value, plus the length of any text."""
+    terms = [f"{_WORD_BYTES * len(schema)}L"]
+    for field in schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            terms.append(f"{_WORD_BYTES}L * greatest(size(`{field.name}`), 0)")
+    return F.expr(" + ".join(terms))
 
 
 class Checkpoint:
@@ -86,7 +95,7 @@ class Checkpoint:
         rows.observe(
             observation,
             F.count("*").alias("_count"),
-            F.sum(sum(map(_field_bytes, rows.schema), F.lit(0))).alias("_bytes"),
+            F.sum(_row_bytes(rows.schema)).alias("_bytes"),
             *(metric.alias(name) for name, metric in metrics.items()),
         ).write.parquet(self._path)
         self.metrics: dict[str, Any] = dict(observation.get)
@@ -114,7 +123,7 @@ class Checkpoint:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that is read several times."""
-    return Checkpoint(rows).rows
+    return write_parquet(rows, scratch_path(rows.sparkSession, "table"))
 
 
 @contextmanager

@@ -28,17 +28,16 @@ def stream_log_folder(spark: SparkSession, path: str, files_per_batch: int = 100
     return _named_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path))
 
 
-def write_log_folder(lines: DataFrame, path: str) -> None:
-    """Restore archived ``file_name, line`` rows as text, compressing the ``.gz`` logs.
+def write_log_folder(lines: DataFrame, path: str, compression: str = "none") -> None:
+    """Restore archived ``file_name, line`` rows as text files, without null lines.
 
-    Each log becomes a subfolder of parts, so that a flooded hour is written, and later read, by
-    many tasks. Null lines have no place in a text file and are left out.
+    Each log becomes a subfolder of parts. Tasks get even ranges of the lines, so a flooded hour
+    is written, and later read, by many of them.
     """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     present = lines.where(F.col("line").isNotNull()).select("file_name", "line")
-    zipped = F.col("file_name").endswith(".gz")
-    for logs, codec, mode in ((~zipped, "none", "errorifexists"), (zipped, "gzip", "append")):
-        writer = present.where(logs).hint("rebalance", "file_name").write
-        writer.mode(mode).partitionBy("file_name").text(path, compression=codec)
+    ranges = present.repartitionByRange(tasks, "file_name", F.monotonically_increasing_id())
+    ranges.write.partitionBy("file_name").text(path, compression=compression)
 
 
 def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:

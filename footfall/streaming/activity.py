@@ -27,6 +27,9 @@ from footfall.plans.scratch import Checkpoint, temporary
 from footfall.sources.stored import DELETED, KeyedTable
 from footfall.streaming.job import StreamJob, has_batch
 
+# The most that a time zone's clocks move at the start of summer time.
+_CLOCK_CHANGE = timedelta(hours=2)
+
 
 @dataclass(frozen=True)
 class Lateness:
@@ -45,6 +48,10 @@ def _instant(name: str) -> Column:
     return F.timestamp_micros(epoch_micros(F.col(name)))
 
 
+def _follows_within(first: str, second: str, span: timedelta) -> Column:
+    return (F.col(second) > F.col(first)) & (F.col(second) <= F.col(first) + interval(span))
+
+
 class _ActivityJob(StreamJob):
     def __init__(self, spark: SparkSession, path: str, lateness: Lateness = Lateness()) -> None:
         super().__init__(spark, path)
@@ -204,9 +211,10 @@ class LiveFollowBacks(_ActivityJob):
             F.col("followee").alias("follower"),
             F.col("follower").alias("followee"),
         )
-        # The bounds on both sides tell Spark when it can forget a follow.
-        first, back = F.col("first_time"), F.col("back_time")
-        in_time = (back > first) & (back <= first + interval(self._within))
+        # The exact test is on the zone-less times. The same bounds on the watermarked times tell
+        # Spark when it can forget a follow; those are wider, as a day there can be an hour short.
+        in_time = _follows_within("changed_at", "back_changed_at", self._within)
+        in_time &= _follows_within("first_time", "back_time", self._within + _CLOCK_CHANGE)
         matches = side("first_time").join(backs, PAIR).where(in_time)
         return self._appending(
             matches.select("change_id", "back_change_id", *PAIR, "changed_at", "back_changed_at"),

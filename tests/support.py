@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -47,6 +48,12 @@ def log_frame(spark: SparkSession, files: Mapping[str, Iterable[str | None]]) ->
     return frame(spark, tables.PAGEVIEW_LINES.schema, rows)
 
 
+def series_frame(spark: SparkSession, series: Mapping[object, Sequence[int]]) -> DataFrame:
+    """Series from their daily views per title."""
+    rows = [(str(title), sum(views), views) for title, views in series.items()]
+    return frame(spark, "title string, total_views bigint, daily_views array<bigint>", rows)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as plain tuples."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
@@ -112,3 +119,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def text_lines(folder: Path) -> list[str]:
+    """The lines of a text output, in the order of its parts."""
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
+
+
+def stop(*_: object, **__: object) -> None:
+    """Stands in for a step at which a job is killed."""
+    raise InterruptedError("stopped by the test")
+
+
+def change_frame(spark: SparkSession, changes: Iterable[Sequence]) -> DataFrame:
+    """A feed from ``change_id, minute changed, minute received, kind, pair`` tuples."""
+    rows = [
+        (change_id, minute(changed), minute(received), kind, *pair)
+        for change_id, changed, received, kind, pair in changes
+    ]
+    return frame(spark, tables.FOLLOW_CHANGES.schema, rows)
+
+
+def minute(number: float) -> datetime:
+    """A moment counted from the midnight before some zones skip an hour."""
+    return datetime(2018, 3, 11) + timedelta(minutes=number)
