@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from string import punctuation
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,8 +28,13 @@ def _any(conditions: Iterable[Column]) -> Column:
 
 
 def _starts_with_any(text: Column, starts: Iterable[str]) -> Column:
-    literals = [re.escape(start) for start in starts]
-    return text.rlike(f"^(?:{'|'.join(literals)})") if literals else F.lit(False)
+    return text.rlike(f"^(?:{'|'.join(map(re.escape, starts))})")
+
+
+def _may_contain_any(title: Column, affixes: Iterable[str]) -> Column:
+    """A search for the affixes' punctuation, which spares most titles the costly lower-casing."""
+    marks = {next((c for c in reversed(affix) if c in punctuation), "") for affix in affixes}
+    return _any(title.contains(mark) for mark in sorted(marks))
 
 
 def starts_lower_case(title: Column) -> Column:
@@ -59,13 +65,15 @@ class ArticleRules:
 
     def has_barred_prefix(self, title: Column) -> Column:
         """Whether the title lies in a namespace without articles."""
-        return _starts_with_any(F.lower(title), (prefix.lower() for prefix in self.prefixes))
+        lowered = (prefix.lower() for prefix in self.prefixes)
+        return _may_contain_any(title, self.prefixes) & _starts_with_any(F.lower(title), lowered)
 
     def has_barred_suffix(self, title: Column) -> Column:
         """Whether the title ends like a file or a disambiguation page."""
         # Read backwards, the pattern is anchored and need not be tried at every position.
         backwards = (suffix.lower()[::-1] for suffix in self.suffixes)
-        return _starts_with_any(F.reverse(F.lower(title)), backwards)
+        matches = _starts_with_any(F.reverse(F.lower(title)), backwards)
+        return _may_contain_any(title, self.suffixes) & matches
 
     def is_special_page(self, title: Column) -> Column:
         """Whether the title is one of the site's own pages."""

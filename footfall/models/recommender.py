@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from footfall.operators.graph.edges import PAIR, links
 from footfall.operators.graph.numbering import NumberedGraph, translate
 from footfall.operators.graph.suggestions import suggest_nodes
-from footfall.plans.joins import skew_join
+from footfall.plans.joins import skew_join, with_group_totals
 from footfall.plans.ordering import explode_positions, top_per_group, with_position
 from footfall.plans.scratch import Checkpoint, materialize
 
@@ -38,7 +38,7 @@ def _personal_chances(follows: Checkpoint, k: int) -> DataFrame:
     """``node, peer, reason, strength`` for the reasons that depend on the user."""
     friends = suggest_nodes(follows, k).select(*_ARC, F.lit("friends"), _magnitude("via_count"))
     admirers = Checkpoint(follows.rows.toDF("peer", "node").join(follows.rows, _ARC, "left_anti"))
-    counted = skew_join(admirers.rows, admirers.view(lambda rows: rows.groupBy("node").count()), "node")
+    counted = with_group_totals(admirers, "node", F.count("*").alias("count"))
     follow_backs = counted.select(*_ARC, F.lit("follow_back"), -_magnitude("count"))
     return friends.union(follow_backs).toDF(*_ARC, *_BUCKET)
 

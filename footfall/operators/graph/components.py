@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.graph.edges import both_ways
 from footfall.operators.graph.numbering import NumberedGraph, translate, undirected
-from footfall.plans.joins import PartitionedRows, skew_join
+from footfall.plans.joins import PartitionedRows, skew_join, with_group_totals
 from footfall.plans.scratch import Checkpoint
 
 
@@ -27,10 +27,8 @@ def _members(graph: NumberedGraph, labels: list[DataFrame]) -> Checkpoint:
     return Checkpoint(labelled.withColumn("label", F.coalesce("label", "node")))
 
 
-def _components(members: DataFrame) -> DataFrame:
-    return members.groupBy("label").agg(
-        F.min("user_id").alias("component"), F.count("*").alias("component_size")
-    )
+def _name_and_size() -> list[Column]:
+    return [F.min("user_id").alias("component"), F.count("*").alias("component_size")]
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
         merges.append(Checkpoint(choices.select("node", label.alias("label"))))
         ties = Checkpoint(undirected(translate(ties.rows, merges[-1], "node", "peer")))
     members = _members(graph, [reduce(_after_merge, reversed(merges)).rows] if merges else [])
-    return skew_join(members.rows, members.view(_components), "label").drop("label", "node")
+    return with_group_totals(members, "label", *_name_and_size()).drop("label", "node")
 
 
 def _after_merge(later: Checkpoint, earlier: Checkpoint) -> Checkpoint:
@@ -81,8 +79,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
     members = _members(graph, found)
     between = translate(graph.links.rows, members.select("node", "label"), "node", "peer")
     exits = between.where(F.col("node") != F.col("peer")).groupBy(F.col("node").alias("label"))
-    components = _components(members.rows).join(exits.count(), "label", "left")
-    described = components.withColumn("closed", F.col("count").isNull()).drop("count")
+    components = members.rows.groupBy("label").agg(*_name_and_size())
+    described = components.join(exits.count(), "label", "left").select(
+        *components.columns, F.col("count").isNull().alias("closed")
+    )
     return skew_join(members.rows, Checkpoint(described), "label").drop("label", "node")
 
 

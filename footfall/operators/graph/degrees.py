@@ -108,11 +108,12 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
     A whole list is one value of the result and has to fit in a task's memory. Where accounts
     follow many millions, use ``adjacency_pages``.
     """
-    counted = links_with_dangling(edges).groupBy("user_id", "followee").count()
-    entry = F.when(F.col("followee").isNotNull(), F.struct("followee", "count"))
-    entries = F.sort_array(F.collect_list(entry))
-    repeated = F.transform(entries, lambda e: F.array_repeat(e["followee"], e["count"].cast("int")))
-    lists = counted.groupBy("user_id").agg(F.flatten(repeated).alias("followees"))
+    following = edges.groupBy(F.col("follower").alias("user_id")).agg(
+        F.sort_array(F.collect_list("followee")).alias("followees")
+    )
+    followed = edges.select(F.col("followee").alias("user_id")).distinct()
+    followees = F.coalesce("followees", F.array().cast("array<string>"))
+    lists = following.join(followed, "user_id", "full").withColumn("followees", followees)
     return lists.withColumn("out_degree", F.size("followees").cast("long"))
 
 

@@ -68,6 +68,11 @@ class NumberedGraph:
         """``node, peer`` for every two neighbours, in both orders."""
         return both_ways(self.ties.rows, "node", "peer")
 
+    @cached_property
+    def neighbour_counts(self) -> Checkpoint:
+        """``node, neighbours`` for the nodes that have any."""
+        return Checkpoint(self.neighbours.groupBy("node").agg(F.count("*").alias("neighbours")))
+
     def with_ids(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Turn the nodes in ``columns`` back into ids."""
         return translate(rows, self.index.select("node", "user_id"), *columns)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numeric import sum_where
 from footfall.operators.graph.degrees import follower_standings
 from footfall.operators.graph.edges import PAIR, weighted_pairs
-from footfall.plans.joins import PartitionedRows, skew_join
+from footfall.plans.joins import PartitionedRows, skew_join, with_group_totals
 from footfall.plans.scratch import Checkpoint, materialize
 from footfall.sources.tables import small_table
 
@@ -47,9 +47,16 @@ class RankGraph:
     def __init__(self, weighted: DataFrame) -> None:
         weighted = materialize(weighted.select(*PAIR, "weight"))
         ends = weighted.select("weight", F.posexplode(F.array(*PAIR)).alias("at", "user_id"))
-        out_degree = sum_where(F.col("at") == 0, F.col("weight"))
+        leaves = F.col("at") == 0
+        counted = Checkpoint(
+            ends.groupBy("user_id").agg(
+                sum_where(leaves, F.col("weight")).alias("out_degree"),
+                F.count_if(leaves).alias("count"),
+            )
+        )
         self.pairs = weighted.withColumnRenamed("follower", "user_id")
-        self.users = Checkpoint(ends.groupBy("user_id").agg(out_degree.alias("out_degree")))
+        self.users = counted.select("user_id", "out_degree")
+        self._sizes = counted.rows
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> "RankGraph":
@@ -62,13 +69,16 @@ class RankGraph:
 
     def out_links(self) -> PartitionedRows:
         """The pairs, laid out for repeated joins on the follower."""
-        return PartitionedRows(self.pairs, "user_id")
+        return self._by_follower(self.pairs)
 
     def out_shares(self) -> PartitionedRows:
         """Like ``out_links``, with each pair's ``share`` of the follower's edges."""
         share = (F.col("weight") / F.col("out_degree")).alias("share")
         shares = skew_join(self.pairs, self.users, "user_id").select("user_id", "followee", share)
-        return PartitionedRows(materialize(shares), "user_id")
+        return self._by_follower(shares)
+
+    def _by_follower(self, pairs: DataFrame) -> PartitionedRows:
+        return PartitionedRows(pairs, "user_id", sizes=self._sizes)
 
 
 def join_ranks(out_links: PartitionedRows, ranks: DataFrame) -> DataFrame:
@@ -211,10 +221,9 @@ def pagerank_trace(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
 def rank_contributions(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """What each follower passed on in the last iteration, and its ``share`` of what arrived."""
     graph = RankGraph.from_edges(edges)
-    sent = materialize(contributions(graph.out_links(), PageRank(graph).run(iterations - 1)))
-    received = Checkpoint(sent.groupBy("followee").agg(F.sum("contribution").alias("received")))
-    share = F.col("contribution") / F.col("received")
-    return skew_join(sent, received, "followee").select(*PAIR, "contribution", share.alias("share"))
+    sent = Checkpoint(contributions(graph.out_links(), PageRank(graph).run(iterations - 1)))
+    totalled = with_group_totals(sent, "followee", F.sum("contribution").alias("received"))
+    return totalled.select(*PAIR, "contribution", F.expr("contribution / received").alias("share"))
 
 
 def rank_vs_followers(edges: DataFrame, k: int = 100) -> DataFrame:
@@ -315,27 +324,22 @@ def topic_pagerank(
     """
     graph = RankGraph.from_edges(edges)
     chosen = Checkpoint(topic_sources(topic_accounts, graph.users.rows.select("user_id")))
-    sizes = chosen.view(lambda rows: rows.groupBy("topic").count())
-
-    def restart(amounts: Checkpoint) -> DataFrame:
-        rank = (F.col("amount") / F.col("count")).alias("rank")
-        return skew_join(chosen.rows, amounts, "topic").select("topic", "user_id", rank)
-
-    def unspent(passed_on: DataFrame) -> Checkpoint:
-        # A topic's ranks sum to 1, so all that was not passed along an edge returns to its sources.
-        spent = passed_on.groupBy("topic").agg(F.sum("rank").alias("spent"))
-        amount = (1 - F.coalesce("spent", F.lit(0.0))).alias("amount")
-        return sizes.view(lambda rows: rows.join(spent, "topic", "left").select("topic", "count", amount))
-
-    ranks = restart(sizes.view(lambda rows: rows.withColumn("amount", F.lit(1.0))))
-    passed = None
+    sources = materialize(with_group_totals(chosen, "topic", (1 / F.count("*")).alias("restart")))
+    ranks = sources.withColumnRenamed("restart", "rank")
+    passed_on = (damping * F.col("rank") * F.col("share")).alias("received")
+    state = None
     with graph.out_shares() as out_shares:
         for _ in range(iterations):
-            passed = Checkpoint(
-                out_shares.join(ranks)
-                .groupBy("topic", F.col("followee").alias("user_id"))
-                .agg((damping * F.sum(F.col("rank") * F.col("share"))).alias("rank")),
-                replacing=passed,
+            sent = out_shares.join(ranks).select("topic", F.col("followee").alias("user_id"), passed_on)
+            state = Checkpoint(
+                sent.unionByName(sources, allowMissingColumns=True)
+                .groupBy("topic", "user_id")
+                .agg(F.sum("received").alias("received"), F.max("restart").alias("restart"))
+                .fillna(0.0),
+                replacing=state,
+            )
+            # A topic's ranks sum to 1, so all that no edge passed on returns to its sources.
+            ranks = with_group_totals(state, "topic", F.sum("received").alias("passed")).select(
+                "topic", "user_id", F.expr("received + restart * (1 - passed)").alias("rank")
             )
-            ranks = passed.rows.unionByName(restart(unspent(passed.rows)))
-    return ranks.groupBy("topic", "user_id").agg(F.sum("rank").alias("rank"))
+    return ranks.select("topic", "user_id", "rank")

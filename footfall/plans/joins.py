@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from footfall.plans.scratch import Checkpoint
 
-# A key is hot if it fills more than this share of an average shuffle partition ...
-_HOT_PARTITION_SHARE = 0.25
-# ... unless it has so few rows that splitting cannot pay.
-MIN_LANE_ROWS = 1000
+# A key is hot if it fills more than this many average shuffle partitions, unless it has so few
+# rows that splitting cannot pay.
+HOT_PARTITIONS = 1.0
+MIN_HOT_ROWS = 4000
+# Lanes are smaller than that, because hashing puts some of them into the same task.
+_LANES_PER_LIMIT = 4
 
 _LANE = "_lane"
 _LANES = "_lanes"
@@ -34,8 +36,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def hot_row_count(spark: SparkSession, total_rows: Column) -> Column:
     """The number of rows above which one key of a table is hot."""
-    share = _HOT_PARTITION_SHARE / shuffle_partitions(spark)
-    return F.greatest(total_rows * share, F.lit(MIN_LANE_ROWS))
+    share = HOT_PARTITIONS / shuffle_partitions(spark)
+    return F.greatest(total_rows * share, F.lit(MIN_HOT_ROWS))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -55,18 +57,18 @@ def broadcast_if_small(table: Checkpoint) -> DataFrame:
 
 
 class _HotKeys:
-    """The hot keys of a table and how many lanes each needs.
+    """The hot keys of a table and how many lanes each needs, from the ``count`` of every key.
 
-    By the definition of hot there are fewer than four per shuffle partition, whatever the size
+    By the definition of hot there are fewer of them than shuffle partitions, whatever the size
     of the table, so the list can be collected and broadcast.
     """
 
-    def __init__(self, rows: DataFrame, keys: list[str]) -> None:
-        spark = rows.sparkSession
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        lane_rows = sizes.agg(hot_row_count(spark, F.sum("_rows"))).scalar()
-        lanes = sizes.select(*keys, F.ceil(F.col("_rows") / lane_rows).alias(_LANES))
-        found = lanes.where(F.col(_LANES) > 1).toArrow()
+    def __init__(self, sizes: DataFrame, keys: list[str]) -> None:
+        spark = sizes.sparkSession
+        limit = sizes.agg(hot_row_count(spark, F.sum("count"))).scalar()
+        loads = sizes.withColumn("_load", F.col("count") / limit).where("_load > 1")
+        lanes = F.ceil(F.col("_load") * _LANES_PER_LIMIT).alias(_LANES)
+        found = loads.select(*keys, lanes).toArrow()
         self._keys = keys
         self._lanes = F.broadcast(spark.createDataFrame(found)) if found.num_rows else None
         self.join_keys = [*keys, _LANE] if found.num_rows else keys
@@ -103,20 +105,34 @@ def skew_join(
     keys = _names(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.rows), keys, how)
-    hot = _HotKeys(rows if skewed_like is None else skewed_like, keys)
+    hot = _HotKeys((rows if skewed_like is None else skewed_like).groupBy(*keys).count(), keys)
     return hot.deal(rows).join(hot.copy(table.rows), hot.join_keys, how).drop(_LANE)
 
 
+def with_group_totals(table: Checkpoint, group: str, *aggregates: Column) -> DataFrame:
+    """Add aggregates of its group to every row. A window would hold each group in one task."""
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(group).agg(*aggregates)
+
+    # The totals of a small table are small too; those of a large one are measured.
+    per_group = table.view(totals) if fits_broadcast(table) else Checkpoint(totals(table.rows))
+    return skew_join(table.rows, per_group, group)
+
+
 class PartitionedRows:
     """The large, unchanging side of a repeated join: salted, shuffled and sorted only once.
 
     Each ``join`` then moves the other side alone. The rows are cached until the ``with`` block
     ends; partitions lost with an executor are rebuilt from ``rows``, which should be cheap to
-    read again.
+    read again. A caller who knows the ``count`` of rows per key passes it as ``sizes``.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str]) -> None:
-        self._hot = _HotKeys(rows, _names(on))
+    def __init__(
+        self, rows: DataFrame, on: str | Sequence[str], sizes: DataFrame | None = None
+    ) -> None:
+        keys = _names(on)
+        self._hot = _HotKeys(rows.groupBy(*keys).count() if sizes is None else sizes, keys)
         self._rows = (
             self._hot.deal(rows)
             .repartition(shuffle_partitions(rows.sparkSession), *self._hot.join_keys)

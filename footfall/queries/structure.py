@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.graph import (
     audiences,
-    cohesion,
     communities,
     components,
+    cores,
     lookalikes,
     paths,
     suggestions,
+    triangles,
 )
 from footfall.queries import inputs
 from footfall.sources.tables import TOPIC_ACCOUNTS
@@ -27,12 +28,12 @@ def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles around each user, and how tightly knit the user's circle is."""
-    return cohesion.triangle_counts(inputs.edges(spark, data_dir))
+    return triangles.triangle_counts(inputs.edges(spark, data_dir))
 
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each user sits in a densely linked core."""
-    return cohesion.core_numbers(inputs.edges(spark, data_dir))
+    return cores.core_numbers(inputs.edges(spark, data_dir))
 
 
 def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Send small inputs down the paths of huge ones: no broadcasts, hot keys, many slices."""
-    monkeypatch.setattr(joins, "MIN_LANE_ROWS", 3)
+    monkeypatch.setattr(joins, "HOT_PARTITIONS", 0.25)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 3)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

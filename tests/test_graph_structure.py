@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from footfall.operators.graph import audiences, cohesion, communities, components, paths
+from footfall.operators.graph import audiences, communities, components, cores, paths
 from footfall.operators.graph.lookalikes import similar_audiences
 from footfall.operators.graph.suggestions import follow_suggestions
 from footfall.operators.graph.summary import approx_summary
@@ -42,7 +42,7 @@ def test_strong_components_of_a_long_cycle_and_a_string_of_small_ones(spark):
 
 def test_core_numbers(spark, as_if_large):
     edges = EDGES + chain("tail", 24) + list(combinations("ABCDEFGHI", 2))
-    assert_rows(cohesion.core_numbers(edge_frame(spark, edges)), brute_force.core_numbers(edges))
+    assert_rows(cores.core_numbers(edge_frame(spark, edges)), brute_force.core_numbers(edges))
 
 
 def test_betweenness_from_all_sources_is_exact(spark):
