@@ -19,6 +19,8 @@ from footfall.sources.files import require_absent
 from footfall.sources.tables import FOLLOW_CHANGES, LATE_PAGEVIEW_LINES, write_parquet
 from footfall.sources.text import read_edge_lines, read_log_folder
 
+_Command = Callable[[SparkSession, Namespace], None]
+
 _PATHS = {
     "logs": "folder of hourly pageview logs",
     "edges": "text files of follower<TAB>followee lines",
@@ -134,11 +136,11 @@ def _add_paths(command: ArgumentParser, *names: str) -> None:
 
 def build_parser() -> ArgumentParser:
     """The parser. A parsed command is run by ``args.run(spark, args)``."""
-    parser = ArgumentParser(prog="footfall", description="Jobs on pageview logs and follower graphs.")
+    parser = ArgumentParser("footfall", description="Jobs on pageview logs and follower graphs.")
     parser.add_argument("--ui", action="store_true", help="serve Spark's web UI during the run")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable[[SparkSession, Namespace], None], *paths: str) -> ArgumentParser:
+    def add(name: str, run: _Command, *paths: str) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         _add_paths(command, *paths)

@@ -20,6 +20,11 @@ def percent_decode(text: Column) -> Column:
     return F.when(text.contains("%"), F.url_decode(escaped)).otherwise(text)
 
 
+def has_stray_percent(text: Column) -> Column:
+    """Whether some ``%`` is not followed by two hex digits."""
+    return text.contains("%") & text.rlike(_STRAY_PERCENT)
+
+
 def split_fields(text: Column) -> Column:
     """Split at runs of ASCII white space.
 

@@ -63,7 +63,8 @@ class FileViews:
             .agg(F.max("arrived_at").alias("held_since"))
         )
         compared = offered.join(held, "file_name", "left")
-        newer = Checkpoint(compared.where("held_since IS NULL OR arrived_at > held_since"), dates=dates)
+        is_newer = "held_since IS NULL OR arrived_at > held_since"
+        newer = Checkpoint(compared.where(is_newer), dates=dates)
         changed = sorted(newer.metrics["dates"])
         if changed:
             winners = newer.select(*_DELIVERY)

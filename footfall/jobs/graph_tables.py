@@ -75,8 +75,9 @@ class FollowTable:
         return holding.select(*PAIR, F.col("changed_at").alias("last_changed_at"))
 
     def news(self, latest: Checkpoint) -> DataFrame:
-        """Those of ``last_changes`` that are newer than the table, and whether the pair ``held``."""
-        touched = self.table.read().join(broadcast_if_small(latest.select(*PAIR)), PAIR, "left_semi")
+        """The ``last_changes`` that are newer than the table, and whether the pair ``held``."""
+        changed_pairs = broadcast_if_small(latest.select(*PAIR))
+        touched = self.table.read().join(changed_pairs, PAIR, "left_semi")
         stored = touched.select(
             *PAIR, F.struct(*CHANGE_ORDER).alias("stored"), F.col("is_follow").alias("held")
         )

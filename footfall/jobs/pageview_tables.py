@@ -80,7 +80,8 @@ def audit_filters(
     outcomes = line_outcomes(lines, period).observe(counts, *outcome_counts())
     SnapshotTable(spark, quarantine_path).replace(outcomes.where(F.col("outcome") != KEPT))
     schema = ", ".join(f"{name} bigint" for name in OUTCOMES)
-    return funnel_steps(small_table(spark, [counts.get], schema))
+    totals = [counts.get[name] for name in OUTCOMES]
+    return funnel_steps(small_table(spark, [totals], schema))
 
 
 def write_title_sample(

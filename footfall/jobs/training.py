@@ -1,4 +1,4 @@
-"""Training runs. Each fills a new folder with its result, what it learned and its held-out quality."""
+"""Training runs. Each fills a new folder with its result, its model and its held-out quality."""
 
 import logging
 from datetime import date
@@ -24,7 +24,9 @@ def _report_quality(quality: DataFrame, output_path: str) -> None:
     _log.info("held-out quality of %s: %s", output_path, figures.asDict())
 
 
-def train_forecast(series: DataFrame, output_path: str, period: Period = REPORT_PERIOD) -> DataFrame:
+def train_forecast(
+    series: DataFrame, output_path: str, period: Period = REPORT_PERIOD
+) -> DataFrame:
     """Write ``forecasts`` of the period's last week and their ``quality``; return the former."""
     require_absent(series.sparkSession, output_path)
     forecasts = write_parquet(backtest(series, period), f"{output_path}/forecasts")

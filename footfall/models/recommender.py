@@ -112,7 +112,8 @@ class FollowRecommender:
     def _learn_appeal(self) -> DataFrame:
         """The mean of an account's new followers and those its size predicts, per non-follower."""
         start = self._graph.links
-        counts = self._counted(start.rows, "old").join(self._counted(self._taken.rows, "new"), "peer")
+        new_followers = self._counted(self._taken.rows, "new")
+        counts = self._counted(start.rows, "old").join(new_followers, "peer")
         predicted = F.col("old") * (max(self._taken.count, 1) / max(start.count, 1))
         strangers = self._graph.index.count - F.col("old")
         return counts.select("peer", ((F.col("new") + predicted) / 2 / strangers).alias("score"))

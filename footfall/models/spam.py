@@ -6,8 +6,7 @@ from typing import NamedTuple
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numeric import ratio
@@ -15,7 +14,7 @@ from footfall.operators.graph.degrees import user_degrees
 from footfall.operators.graph.edges import is_self_loop, pairs
 from footfall.plans.joins import skew_join
 from footfall.plans.ordering import slice_in_order, with_running_totals
-from footfall.plans.scratch import Checkpoint, materialize, scratch_path
+from footfall.plans.scratch import Checkpoint, materialize
 
 _OWN_FEATURES = ["log_followers", "log_followees", "log_mutuals", "returned", "returns"]
 _SIDES = ["followers", "followees"]
@@ -81,11 +80,12 @@ def spam_features(edges: DataFrame, verdicts: DataFrame) -> DataFrame:
     return profiles.rows.join(company, "user_id", "left").fillna(0.0, company.columns[1:])
 
 
-def _detached(model: PipelineModel, spark: SparkSession) -> PipelineModel:
-    """The model without its training summary, which holds the session and cannot go to tasks."""
-    path = scratch_path(spark, "model")
-    model.save(path)
-    return PipelineModel.load(path)
+def _probability(model: PipelineModel) -> Column:
+    """The model as a plain expression, which Spark compiles and need not ship as an object."""
+    assembler, regression = model.stages
+    weights = zip(assembler.getInputCols(), regression.coefficients.toArray().tolist())
+    margin = sum(F.col(name) * weight for name, weight in weights) + regression.intercept
+    return 1 / (1 + F.exp(-margin))
 
 
 def score_spam(edges: DataFrame, labels: DataFrame, test_from: date) -> SpamScores:
@@ -101,18 +101,16 @@ def score_spam(edges: DataFrame, labels: DataFrame, test_from: date) -> SpamScor
     features = Checkpoint(
         spam_features(edges, verdicts.where("split = 'train'")), examples=F.count("label")
     )
+    model = None
     if features.metrics["examples"]:
         inputs = [name for name in features.rows.columns if name not in ("user_id", "label")]
         stages = [
             VectorAssembler(inputCols=inputs, outputCol="features"),
             LogisticRegression(regParam=0.01, maxIter=30),
         ]
-        fitted = Pipeline(stages=stages).fit(features.rows.dropna(subset="label"))
-        model = _detached(fitted, edges.sparkSession)
-        score = 1 - vector_to_array(F.col("probability"))[0]
-        scored = model.transform(features.rows).select("user_id", score.alias("score"))
-    else:
-        model, scored = None, features.rows.select("user_id", F.lit(0.5).alias("score"))
+        model = Pipeline(stages=stages).fit(features.rows.dropna(subset="label"))
+    score = F.lit(0.5) if model is None else _probability(model)
+    scored = features.rows.select("user_id", score.alias("score"))
     scores = scored.join(verdicts, "user_id", "left").fillna("none", ["split"])
     return SpamScores(scores.select("user_id", "split", "is_spam", "score"), model)
 

@@ -5,6 +5,7 @@ around: each follower gets the short list of the leaders they follow.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate, count
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,8 @@ _REACH_PRECISION = 10
 
 def _leaders(follows: DataFrame, k: int) -> DataFrame:
     """``position, followee, count`` of the ``k`` largest audiences, small enough to broadcast."""
-    return F.broadcast(materialize(top_rows(follower_counts(follows), k, F.desc("count"), "followee")))
+    top = top_rows(follower_counts(follows), k, F.desc("count"), "followee")
+    return F.broadcast(materialize(top))
 
 
 def _circles(follows: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -104,22 +106,19 @@ def audience_cover(edges: DataFrame, picks: int = 10, shortlist: int = 100) -> D
     are the links read again; the result is that of the plain greedy method.
     """
     uncovered = Checkpoint(links(edges))
-    chosen: list[dict[str, object]] = []
-    covered = 0
+    chosen: dict[str, int] = {}
     while uncovered.count:
-        for user_id, added in _safe_picks(uncovered.rows, picks - len(chosen), shortlist):
-            covered += added
-            chosen.append(
-                {"pick": len(chosen) + 1, "user_id": user_id, "new_followers": added, "covered": covered}
-            )
+        chosen.update(_safe_picks(uncovered.rows, picks - len(chosen), shortlist))
         if len(chosen) == picks:
             break
-        picked = F.col("followee").isin([row["user_id"] for row in chosen])
-        reached = Checkpoint(uncovered.rows.where(picked).select("follower").distinct())
+        picked = uncovered.rows.where(F.col("followee").isin(*chosen))
+        reached = Checkpoint(picked.select("follower").distinct())
         rest = skew_join(uncovered.rows, reached, "follower", "left_anti")
         uncovered = Checkpoint(rest, replacing=uncovered)
     return small_table(
-        edges.sparkSession, chosen, "pick int, user_id string, new_followers bigint, covered bigint"
+        edges.sparkSession,
+        zip(count(1), chosen, chosen.values(), accumulate(chosen.values())),
+        "pick int, user_id string, new_followers bigint, covered bigint",
     )
 
 
@@ -167,9 +166,10 @@ def approx_reach(edges: DataFrame) -> DataFrame:
     known = ["followers"]
     with PartitionedRows(arcs, "follower") as routes:
         for name in ("reach_2", "reach_3"):
-            merged = routes.join(state).groupBy(user).agg(
-                *map(own, known), F.hll_union_agg("sketch").alias("sketch")
-            )
-            state = merged.withColumn(name, F.greatest(F.hll_sketch_estimate("sketch") - 1, known[-1]))
+            received = routes.join(state).groupBy(user)
+            merged = received.agg(*map(own, known), F.hll_union_agg("sketch").alias("sketch"))
+            # The sketch includes the user, and one more step cannot reach fewer.
+            others = F.greatest(F.hll_sketch_estimate("sketch") - 1, known[-1])
+            state = merged.withColumn(name, others)
             known.append(name)
         return materialize(state.select(F.col("follower").alias("user_id"), *known))

@@ -106,6 +106,27 @@ def pairs_at(history: DataFrame, moment: Column) -> DataFrame:
     return history.where(begun & lasting).select(*PAIR)
 
 
+def follow_retention(history: DataFrame) -> DataFrame:
+    """For the follows begun on each date, how many were undone within a day, a week, and so far.
+
+    Many quick reversals are the mark of accounts that follow only to be followed back.
+    """
+
+    def ended_within(days: int) -> Column:
+        return F.count_if(F.col("valid_to") <= F.col("valid_from") + interval(timedelta(days)))
+
+    return (
+        history.where(F.col("valid_from").isNotNull())
+        .groupBy(F.col("valid_from").cast("date").alias("start_date"))
+        .agg(
+            F.count("*").alias("follows"),
+            ended_within(1).alias("ended_in_a_day"),
+            ended_within(7).alias("ended_in_a_week"),
+            F.count("valid_to").alias("ended"),
+        )
+    )
+
+
 def follower_growth_daily(pairs: DataFrame, changes: DataFrame) -> DataFrame:
     """Followers ``gained`` and ``lost`` per user and date, and ``followers`` at the day's end."""
     pairs = materialize(pairs)

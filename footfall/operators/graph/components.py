@@ -75,7 +75,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
         marks = _first_relatives(links.rows, seed=len(found))
         settled = F.col("ancestor") == F.col("descendant")
         found.append(marks.rows.where(settled).select("node", F.col("ancestor").alias("label")))
-        links = Checkpoint(_within_classes(links.rows, marks).where(~settled).select("node", "peer"))
+        undecided = _within_classes(links.rows, marks).where(~settled)
+        links = Checkpoint(undecided.select("node", "peer"))
     members = _members(graph, found)
     between = translate(graph.links.rows, members.select("node", "label"), "node", "peer")
     exits = between.where(F.col("node") != F.col("peer")).groupBy(F.col("node").alias("label"))

@@ -29,8 +29,9 @@ def _h_index(tally: Column) -> Column:
         best = F.greatest(state["best"], F.least(seen, -entry["depth"]))
         return F.struct(seen.alias("seen"), best.alias("best"))
 
+    start = F.expr("struct(0L AS seen, 0L AS best)")
     # This order starts at the highest level and takes its withdrawn votes first.
-    return F.aggregate(F.sort_array(tally), F.expr("struct(0L AS seen, 0L AS best)"), descend)["best"]
+    return F.aggregate(F.sort_array(tally), start, descend)["best"]
 
 
 def _tallies(routes: PartitionedRows, ballots: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     # A route to itself, which carries no votes, keeps a fallen node among those looked at.
     arcs = graph.neighbours.union(counts.select("node", "node"))
     base, settled = None, False
-    with PartitionedRows(arcs, "node", sizes=counts.toDF("node", "count")) as routes:
+    with PartitionedRows(arcs, "node", sizes=counts) as routes:
         while not settled:
             ballots = estimates.selectExpr("node", "core AS level", "1 AS votes")
             base = Checkpoint(_tallies(routes, ballots).join(estimates, "node"), replacing=base)

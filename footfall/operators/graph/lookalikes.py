@@ -7,7 +7,8 @@ Teodoro and Melo, 2020). None of them loses a match.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.graph.edges import links
+from footfall.operators.graph.components import weak_components
+from footfall.operators.graph.edges import PAIR, links
 from footfall.plans.joins import skew_join
 from footfall.plans.ordering import with_position
 from footfall.plans.scratch import Checkpoint, materialize
@@ -80,9 +81,8 @@ def similar_audiences(
         other_remain="remain",
     )
     pair = ["followee", "other", "size", "other_size"]
-    candidates = Checkpoint(
-        skew_join(smaller, larger, "follower").where(_may_match(min_jaccard)).select(*pair).distinct()
-    )
+    plausible = skew_join(smaller, larger, "follower").where(_may_match(min_jaccard))
+    candidates = Checkpoint(plausible.select(*pair).distinct())
     shared = skew_join(follows, candidates, "followee").join(
         follows.toDF("follower", "other"), ["follower", "other"], "left_semi"
     )
@@ -97,3 +97,13 @@ def similar_audiences(
         )
         .where(F.col("jaccard") >= min_jaccard)
     )
+
+
+def link_farms(edges: DataFrame, min_jaccard: float = 0.5, min_size: int = 3) -> DataFrame:
+    """``user_id, farm, farm_size`` for groups of accounts chained by similar audiences.
+
+    A group is named after its smallest id, and is a lead for a spam review, not a verdict.
+    """
+    alike = similar_audiences(edges, min_jaccard).select("user_a", "user_b")
+    groups = weak_components(alike.toDF(*PAIR)).toDF("user_id", "farm", "farm_size")
+    return groups.where(F.col("farm_size") >= min_size)

@@ -34,9 +34,8 @@ def translate(rows: DataFrame, mapping: Checkpoint, *columns: str) -> DataFrame:
 
 def undirected(links: DataFrame) -> DataFrame:
     """Each two neighbours of ``node, peer`` rows once, the smaller as ``node``."""
-    ends = ["node", "peer"]
-    different = links.where(F.col("node") != F.col("peer"))
-    return different.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("peer")).distinct()
+    ordered = ["least(node, peer) AS node", "greatest(node, peer) AS peer"]
+    return links.where("node != peer").selectExpr(*ordered).distinct()
 
 
 class NumberedGraph:

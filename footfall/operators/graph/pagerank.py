@@ -1,4 +1,4 @@
-"""PageRank and its variants.
+"""PageRank with a fixed number of iterations.
 
 In an iteration, every ranked user sends an equal part of their rank along each outgoing edge,
 repeats and self-loops included. With N users and damping d, a user's new rank is
@@ -15,7 +15,7 @@ and writes one table; the dangling mass is measured during that write.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import log
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +24,11 @@ from footfall.functions.numeric import sum_where
 from footfall.operators.graph.degrees import follower_standings
 from footfall.operators.graph.edges import PAIR, weighted_pairs
 from footfall.plans.joins import PartitionedRows, skew_join, with_group_totals
-from footfall.plans.scratch import Checkpoint, materialize
+from footfall.plans.scratch import Checkpoint, materialize, repeat
 from footfall.sources.tables import small_table
 
 DAMPING = 0.85
 ITERATIONS = 10
-_STEPS_PER_CHECK = 6
-
-
-class NotConvergedError(RuntimeError):
-    """The ranks had not settled when the allowed iterations were used up."""
 
 
 class RankGraph:
@@ -56,7 +51,7 @@ class RankGraph:
         )
         self.pairs = weighted.withColumnRenamed("follower", "user_id")
         self.users = counted.select("user_id", "out_degree")
-        self._sizes = counted.rows
+        self._sizes = counted.rows.select("user_id", "count")
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> "RankGraph":
@@ -88,9 +83,8 @@ def join_ranks(out_links: PartitionedRows, ranks: DataFrame) -> DataFrame:
 
 def contributions(out_links: PartitionedRows, ranks: DataFrame) -> DataFrame:
     """``follower, followee, contribution``: the rank that is sent along each pair."""
-    sent = F.col("rank") * F.col("weight") / F.col("out_degree")
-    return join_ranks(out_links, ranks).select(
-        F.col("user_id").alias("follower"), "followee", sent.alias("contribution")
+    return join_ranks(out_links, ranks).selectExpr(
+        "user_id AS follower", "followee", "rank * weight / out_degree AS contribution"
     )
 
 
@@ -103,8 +97,7 @@ def dangling_mass(ranks: DataFrame) -> DataFrame:
     return ranks.agg(_dangling_mass().alias("dangling_mass"))
 
 
-@dataclass(frozen=True)
-class RankSummary:
+class RankSummary(NamedTuple):
     """The ranks after an iteration. ``rank_change`` is their total movement, if there was any."""
 
     round_number: int
@@ -166,15 +159,14 @@ class PageRank:
     ) -> DataFrame:
         """Iterate from ``start`` or the initial ranks, passing each summary to ``report``."""
         ranks = self.initial_ranks() if start is None else start
-        rank = F.coalesce("rank", F.lit(0.0))
         measures = {
             "ranked_users": F.count("rank"),
-            "total_rank": F.coalesce(F.sum("rank"), F.lit(0.0)),
+            "total_rank": F.expr("coalesce(sum(rank), 0)"),
             "dangling_mass": _dangling_mass(),
         }
         summary = RankSummary(0, *ranks.agg(*measures.values()).first(), rank_change=None)
         report(summary)
-        measures["rank_change"] = F.coalesce(F.sum(F.abs(rank - F.col("previous_rank"))), F.lit(0.0))
+        measures["rank_change"] = F.expr("coalesce(sum(abs(coalesce(rank, 0) - previous_rank)), 0)")
         saved = None
         with self.graph.out_links() as out_links:
             for number in range(1, iterations + 1):
@@ -212,12 +204,28 @@ def pagerank_trace(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
         PageRank(graph).run(iterations, report=summaries.append)
     return small_table(
         edges.sparkSession,
-        map(vars, summaries),
+        summaries,
         "round_number int, ranked_users bigint, total_rank double, dangling_mass double, "
         "rank_change double",
     )
 
 
+def pagerank_dropouts(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+    """``user_id, lost_in``: who is missing from the default ranking, and since which iteration.
+
+    A user drops out one iteration after the last of their followers, so no ranks are needed.
+    """
+    graph = RankGraph.from_edges(edges)
+    unfollowed = graph.users.rows.select("user_id", F.lit(1).alias("lost_in"))
+    with graph.out_links() as out_links:
+
+        def outlast(estimates: DataFrame) -> DataFrame:
+            later = out_links.join(estimates).selectExpr("followee", "lost_in + 1")
+            return unfollowed.union(later).groupBy("user_id").agg(F.max("lost_in").alias("lost_in"))
+
+        return repeat(outlast, unfollowed, iterations).rows.where(F.col("lost_in") <= iterations)
+
+
 def rank_contributions(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """What each follower passed on in the last iteration, and its ``share`` of what arrived."""
     graph = RankGraph.from_edges(edges)
@@ -245,101 +253,6 @@ def refresh_ranks(graph: RankGraph, old_ranks: DataFrame, iterations: int = 5) -
     old = old_ranks.select("user_id", F.col("rank").alias("old_rank"))
     guess = F.coalesce("old_rank", F.lit(ranking.even_share))
     known = Checkpoint(graph.users.rows.join(old, "user_id", "left"), total=F.sum(guess))
-    start = known.rows.select("user_id", "out_degree", (guess / known.metrics["total"]).alias("rank"))
+    start = known.rows.withColumn("rank", guess / known.metrics["total"]).drop("old_rank")
     ranks = ranking.run(iterations, start)
     return known.rows.join(ranks, "user_id").select("user_id", "old_rank", "rank")
-
-
-def converged_pagerank(
-    edges: DataFrame, tolerance: float = 1e-3, max_iterations: int = 300, damping: float = DAMPING
-) -> DataFrame:
-    """Every user's rank, within a relative ``tolerance`` of the fixed point.
-
-    The fixed point is proportional to the solution of ``score = 1 + d * received``. That needs no
-    dangling mass, so several iterations run as one Spark job between checks.
-
-    If an iteration moves no score by more than a share s, none is further from its limit than s
-    times the mean length of the paths that feed it, which is below log(N) / log(1/d) + 1/(1-d).
-
-    Raises:
-        NotConvergedError: if that is not reached within ``max_iterations``.
-    """
-    graph = RankGraph.from_edges(edges)
-    path_length = log(max(graph.users.count, 1)) / -log(damping) + 1 / (1 - damping)
-    own = graph.users.rows.select("user_id", F.lit(1.0).alias("score"))
-    scores = own.withColumn("score", F.lit(1 / (1 - damping)))
-    saved = None
-    with graph.out_shares() as out_shares:
-
-        def step(current: DataFrame) -> DataFrame:
-            sent = damping * F.col("score") * F.col("share")
-            passed = out_shares.join(current).select("followee", sent)
-            return own.union(passed).groupBy("user_id").agg(F.sum("score").alias("score"))
-
-        for check in range(max_iterations // (_STEPS_PER_CHECK + 1)):
-            advanced = scores
-            for _ in range(_STEPS_PER_CHECK):
-                advanced = step(advanced)
-            if check == 1:
-                advanced = _extrapolate(scores, advanced, damping**_STEPS_PER_CHECK)
-            saved = Checkpoint(advanced, replacing=saved)
-            saved = Checkpoint(
-                step(saved.rows).join(saved.rows.toDF("user_id", "before"), "user_id"),
-                replacing=saved,
-                total=F.sum("score"),
-                movement=F.max(F.abs(F.col("before") / F.col("score") - 1)),
-            )
-            scores = saved.rows.drop("before")
-            # Scaling by the sum can double the error.
-            if 2 * (saved.metrics["movement"] or 0) * path_length <= tolerance:
-                rank = F.col("score") / saved.metrics["total"]
-                return scores.select("user_id", rank.alias("rank"))
-    raise NotConvergedError(f"ranks are not within {tolerance} after {max_iterations} iterations")
-
-
-def _extrapolate(earlier: DataFrame, later: DataFrame, decay: float) -> DataFrame:
-    """Remove the slowest part of the error, that of closed circles, whose ``decay`` is known.
-
-    This is the power extrapolation of Haveliwala, Kamvar, Klein, Manning and Golub (2003).
-    """
-    limit = (F.col("score") - decay * F.col("earlier")) / (1 - decay)
-    both = later.join(earlier.toDF("user_id", "earlier"), "user_id")
-    return both.select("user_id", F.greatest(limit, F.lit(1.0)).alias("score"))
-
-
-def topic_sources(topic_accounts: DataFrame, users: DataFrame) -> DataFrame:
-    """The distinct ``topic, user_id`` that name a user, with the other columns of ``users``."""
-    return topic_accounts.select("topic", "user_id").distinct().join(users, "user_id")
-
-
-def topic_pagerank(
-    edges: DataFrame,
-    topic_accounts: DataFrame,
-    iterations: int = ITERATIONS,
-    damping: float = DAMPING,
-) -> DataFrame:
-    """``topic, user_id, rank``: PageRank that starts at, and returns to, each topic's accounts.
-
-    All topics share one pass over the edges, and only users that a topic has reached have rows.
-    """
-    graph = RankGraph.from_edges(edges)
-    chosen = Checkpoint(topic_sources(topic_accounts, graph.users.rows.select("user_id")))
-    sources = materialize(with_group_totals(chosen, "topic", (1 / F.count("*")).alias("restart")))
-    ranks = sources.withColumnRenamed("restart", "rank")
-    passed_on = (damping * F.col("rank") * F.col("share")).alias("received")
-    state = None
-    with graph.out_shares() as out_shares:
-        for _ in range(iterations):
-            sent = out_shares.join(ranks).select("topic", F.col("followee").alias("user_id"), passed_on)
-            state = Checkpoint(
-                sent.unionByName(sources, allowMissingColumns=True)
-                .groupBy("topic", "user_id")
-                .agg(F.sum("received").alias("received"), F.max("restart").alias("restart"))
-                .fillna(0.0),
-                replacing=state,
-            )
-            # A topic's ranks sum to 1, so all that no edge passed on returns to its sources.
-            ranks = with_group_totals(state, "topic", F.sum("received").alias("passed")).select(
-                "topic", "user_id", F.expr("received + restart * (1 - passed)").alias("rank")
-            )
-    return ranks.select("topic", "user_id", "rank")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph.numbering import NumberedGraph
-from footfall.operators.graph.pagerank import topic_sources
+from footfall.operators.graph.topic_rank import topic_sources
 from footfall.plans.joins import PartitionedRows
 from footfall.plans.scratch import Checkpoint, materialize
 
@@ -55,42 +55,48 @@ def topic_hops(edges: DataFrame, topic_accounts: DataFrame) -> DataFrame:
     return named.toDF("topic", "user_id", "hops", "nearest_source")
 
 
-def approx_betweenness(edges: DataFrame, sources: int = 32, seed: int = 0) -> DataFrame:
-    """Estimate on how many shortest follow paths between other users each user lies.
+def _dependencies(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Per search, each node's ``dependency``: its shares of the shortest paths to all beyond it.
 
-    Brandes' accumulation from a random sample of ``sources`` users, scaled up to all users who
-    follow somebody (Brandes and Pich, 2007). The estimate is unbiased, and exact if the sample
-    holds them all. The result has ``user_id, betweenness`` and ``standard_error``, which is null
-    for a single source.
+    ``value`` is the number of shortest paths to a node. The levels are settled deepest first.
     """
-    graph = NumberedGraph(edges)
-    starters = Checkpoint(graph.links.rows.select("node").distinct())
-    sample = starters.rows.orderBy(F.xxhash64(F.lit(seed), "node")).limit(sources)
-    start = sample.select(F.col("node").alias("search"), "node", F.lit(1.0).alias("value"))
-    levels = _search_levels(graph.links.rows, start, F.sum("value"))
-
-    paths, dependency = F.col("value"), F.col("dependency")
+    paths = F.col("value")
+    earned = (paths * F.coalesce("credit", F.lit(0.0))).alias("dependency")
     settled = [levels[-1].withColumn("dependency", F.lit(0.0))]
-    with PartitionedRows(graph.links.rows.toDF("peer", "node"), "node") as routes_back:
+    with PartitionedRows(links.toDF("peer", "node"), "node") as routes_back:
         for level in reversed(levels[1:-1]):
             credit = (
                 routes_back.join(settled[-1])
                 .groupBy("search", F.col("peer").alias("node"))
-                .agg(F.sum((1 + dependency) / paths).alias("credit"))
+                .agg(F.sum((1 + F.col("dependency")) / paths).alias("credit"))
             )
-            earned = (paths * F.coalesce("credit", F.lit(0.0))).alias("dependency")
-            settled.append(materialize(level.join(credit, _VISIT, "left").select(*_VISIT, paths, earned)))
+            credited = level.join(credit, _VISIT, "left")
+            settled.append(materialize(credited.select(*_VISIT, paths, earned)))
+    return _union(settled)
 
-    population = starters.count
-    drawn = max(min(sources, population), 1)
-    sums = _union(settled).groupBy("node").agg(
-        F.sum(dependency).alias("total"), F.sum(dependency * dependency).alias("squares")
-    )
-    mean = F.col("total") / drawn
-    variance = F.try_divide(F.greatest(F.col("squares") - drawn * mean * mean, F.lit(0.0)), F.lit(drawn - 1))
-    error = F.sqrt(variance * float(population * max(population - drawn, 0) / drawn))
-    return (
-        graph.for_all_users(sums)
-        .fillna(0.0)
-        .select("user_id", (mean * population).alias("betweenness"), error.alias("standard_error"))
+
+def approx_betweenness(edges: DataFrame, sources: int = 32, seed: int = 0) -> DataFrame:
+    """Estimate on how many shortest follow paths between other users each user lies.
+
+    Brandes' accumulation from a random sample of ``sources`` users, scaled up to all users who
+    follow somebody (Brandes and Pich, 2007). The result is ``user_id, betweenness,
+    standard_error``. The estimate is unbiased, and exact if the sample holds them all.
+    """
+    if sources < 2:
+        raise ValueError("the standard error needs at least two sources")
+    graph = NumberedGraph(edges)
+    links = graph.links.rows
+    starters = Checkpoint(links.select("node").distinct())
+    sample = starters.rows.orderBy(F.xxhash64(F.lit(seed), "node")).limit(sources)
+    start = sample.select(F.col("node").alias("search"), "node", F.lit(1.0).alias("value"))
+    dependencies = _dependencies(links, _search_levels(links, start, F.sum("value")))
+
+    population = max(starters.count, 1)
+    drawn = min(sources, population)
+    mean = F.sum("dependency") / drawn
+    variance = F.greatest(F.sum(F.pow("dependency", 2)) / drawn - mean * mean, F.lit(0.0))
+    error = F.sqrt(variance * (population * (population - drawn) / max(drawn - 1, 1)))
+    estimates = dependencies.groupBy("node").agg(
+        (mean * population).alias("betweenness"), error.alias("standard_error")
     )
+    return graph.for_all_users(estimates).fillna(0.0)

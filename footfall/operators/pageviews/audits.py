@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import REPORT_PERIOD, Period
 from footfall.functions.numeric import sum_where
+from footfall.functions.text import has_stray_percent, percent_decode
 from footfall.functions.titles import ENGLISH_ARTICLES, ArticleRules
 from footfall.operators.pageviews.records import (
+    date_lines,
     has_all_fields,
     is_article_record,
     is_record,
@@ -105,3 +107,26 @@ def log_hour_audit(
     )
     hours = calendar.join(logged, ["view_date", "view_hour"], "left").fillna(0)
     return hours.withColumn("status", status)
+
+
+def encoding_audit(lines: DataFrame) -> DataFrame:
+    """Per date, how many lines hold escapes, and how many the lenient decoding had to excuse.
+
+    A rise in stray percent signs, bytes that are no UTF-8 or doubly encoded titles points to a
+    faulty client, whose views then miss their article. Misnamed files have a null date.
+    """
+    line, decoded = F.col("line"), F.col("decoded")
+    escaped = decoded != line
+    replacement = F.lit("\N{REPLACEMENT CHARACTER}")
+    replaced = F.regexp_count(decoded, replacement) > F.regexp_count(line, replacement)
+    return (
+        computed_once(date_lines(lines), decoded=percent_decode(line))
+        .groupBy("view_date")
+        .agg(
+            F.count(line).alias("line_count"),
+            F.count_if(escaped).alias("escaped_lines"),
+            F.count_if(has_stray_percent(line)).alias("stray_percent_lines"),
+            F.count_if(escaped & replaced).alias("broken_utf8_lines"),
+            F.count_if(percent_decode(decoded) != decoded).alias("double_encoded_lines"),
+        )
+    )

@@ -27,7 +27,8 @@ def _crawled_magnitudes(cells: DataFrame, flood_factor: int) -> DataFrame:
     lines = F.col("lines")
     counts = cells.groupBy(*_HOUR, "magnitude").agg(F.sum(lines).alias("lines"))
     hours = counts.groupBy(*_HOUR).agg(F.sum(lines).alias("lines"))
-    marked = counts.join(hours.select(*_HOUR, is_flooded(lines, flood_factor).alias("flooded")), _HOUR)
+    floods = hours.select(*_HOUR, is_flooded(lines, flood_factor).alias("flooded"))
+    marked = counts.join(floods, _HOUR)
     usual = F.median(F.when(~F.col("flooded"), lines)).over(Window.partitionBy("magnitude"))
     crawled = F.col("flooded") & (lines > flood_factor * F.coalesce(usual, F.lit(1)))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import REPORT_PERIOD, Period
 from footfall.functions.titles import starts_lower_case
 from footfall.operators.pageviews.series import POPULARITY_THRESHOLD, daily_series, filter_popular
-from footfall.plans.joins import skew_join
+from footfall.plans.joins import fits_broadcast, skew_join
 from footfall.plans.scratch import Checkpoint
 
 
@@ -31,15 +31,13 @@ def report_by_rule_set(
     rule_text``, the kinds being domain, prefix, suffix and page; other rows are ignored. Title
     rules depend on nothing but the title, so they are applied last, to the popular titles alone.
     """
-    domains = rules.where(F.col("rule_kind") == "domain").select(
-        "rule_set", F.col("rule_text").alias("domain")
-    )
-    candidates = pageviews.where(~starts_lower_case(F.col("title")))
-    covered = skew_join(
-        candidates.select("domain", "title", "day_index", "view_hour", "views"),
-        Checkpoint(domains.distinct()),
-        "domain",
-    )
+    domain_rules = rules.where(F.col("rule_kind") == "domain")
+    domains = Checkpoint(domain_rules.selectExpr("rule_set", "rule_text AS domain").distinct())
+    page_day = ["domain", "title", "day_index"]
+    candidates = pageviews.where(~starts_lower_case(F.col("title"))).select(*page_day, "views")
+    if not fits_broadcast(domains):
+        candidates = candidates.groupBy(*page_day).agg(F.sum("views").alias("views"))
+    covered = skew_join(candidates, domains, "domain")
     popular = filter_popular(daily_series(covered, period, by=["rule_set", "title"]), threshold)
     title_rules = rules.withColumnRenamed("rule_set", "owner")
     barred = (F.col("rule_set") == F.col("owner")) & _bars_title()

@@ -16,6 +16,7 @@ from footfall.functions.numeric import centred, dot, unit_vector
 from footfall.plans.barriers import computed_once
 from footfall.plans.ordering import top_per_group
 from footfall.plans.scratch import Checkpoint, materialize
+from footfall.sources.tables import small_table
 
 # The pivots travel with every task: at most 16 MB for 30 days.
 _MAX_CELLS = 65536
@@ -62,16 +63,16 @@ def _nearest_cells(courses: Checkpoint, probes: int) -> Column:
 
     Random pivots are dense where the data is dense, which keeps the cells of similar size.
     """
-    cells = min(ceil(2 * sqrt(courses.count)), _MAX_CELLS)
-    chosen = courses.rows.select("course").distinct().orderBy(F.xxhash64("course")).limit(cells)
+    wanted = min(ceil(2 * sqrt(courses.count)), _MAX_CELLS)
+    chosen = courses.rows.select("course").distinct().orderBy(F.xxhash64("course")).limit(wanted)
     pivots = np.array([row.course for row in chosen.collect()])
     rows_at_once = 256
 
     @F.pandas_udf("array<int>")
     def nearest(course: pd.Series) -> pd.Series:
         chunks = np.array_split(np.stack(course), ceil(len(course) / rows_at_once))
-        ranked = [np.argsort(-chunk @ pivots.T, kind="stable")[:, :probes].copy() for chunk in chunks]
-        return pd.Series(list(np.concatenate(ranked)))
+        orders = (np.argsort(-chunk @ pivots.T, kind="stable") for chunk in chunks)
+        return pd.Series([cells[:probes].copy() for order in orders for cells in order])
 
     return nearest("course")
 
@@ -95,7 +96,8 @@ def _tiles(searchers: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFra
         )
 
     listed = placed(members, "columns", "rows")
-    return placed(searchers, "rows", "columns"), listed.toDF(*map("other_{}".format, listed.columns))
+    others = listed.toDF(*(f"other_{name}" for name in listed.columns))
+    return placed(searchers, "rows", "columns"), others
 
 
 def similar_series(series: DataFrame, k: int = 5, probes: int | None = None) -> DataFrame:
@@ -108,7 +110,7 @@ def similar_series(series: DataFrame, k: int = 5, probes: int | None = None) ->
     schema = "title string, other_title string, correlation double"
     courses = Checkpoint(_with_course(series))
     if courses.count < 2:
-        return series.sparkSession.createDataFrame([], schema)
+        return small_table(series.sparkSession, [], schema)
     # Every cell lists at least its pivot, so k + 1 cells always yield k other titles.
     probes = max(probes or ceil(1.5 * log2(courses.count)), k + 1)
     located = materialize(courses.rows.withColumn("cells", _nearest_cells(courses, probes)))

@@ -4,11 +4,12 @@ from collections.abc import Iterator
 from math import ceil
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import REPORT_PERIOD, Period
 from footfall.operators.pageviews.series import WEEK, daily_totals
+from footfall.plans.ordering import top_per_group
 
 # 2^14 HyperLogLog registers: at most 16 KB, with a standard error below 1%.
 _DISTINCT_PRECISION = 14
@@ -77,6 +78,8 @@ def heavy_titles(pageviews: DataFrame, share: float = 0.01, error: float = 0.002
     shuffle does not grow with the number of titles. ``estimated_views`` is never too high, and
     too low by at most ``error * day_views``. Titles that near to the limit may be listed too.
     """
+    if not 0 < error < share:
+        raise ValueError(f"the error must lie between 0 and the share {share}, not at {error}")
     capacity = ceil(1 / error)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,9 +101,10 @@ def heavy_titles(pageviews: DataFrame, share: float = 0.01, error: float = 0.002
     positive = pageviews.where(F.col("views") > 0).select("view_date", "title", "views")
     summaries = positive.mapInPandas(summarise, "view_date date, title string, views bigint")
     merged = summaries.groupBy("view_date", "title").agg(F.sum("views").alias("estimated_views"))
-    # No more than 1 / (share - error) titles of a date can reach the limit.
-    place = F.row_number().over(Window.partitionBy("view_date").orderBy(F.desc("estimated_views")))
-    leaders = merged.withColumn("place", place).where(F.col("place") <= 1 + ceil(1 / (share - error)))
+    # No more than this many titles of a date, and the null one, can reach the limit.
+    most = ceil(1 / (share - error)) + 1
+    leaders = top_per_group(merged, most, "view_date", F.desc("estimated_views"))
     days = merged.groupBy("view_date").agg(F.sum("estimated_views").alias("day_views"))
     heavy = F.col("estimated_views") >= (share - error) * F.col("day_views")
-    return leaders.join(days, "view_date").where(F.col("title").isNotNull() & heavy).drop("place")
+    listed = leaders.where(F.col("title").isNotNull()).drop("position")
+    return listed.join(days, "view_date").where(heavy)

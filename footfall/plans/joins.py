@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans.scratch import Checkpoint
+from footfall.sources.tables import small_table
 
 # A key is hot if it fills more than this many average shuffle partitions, unless it has so few
 # rows that splitting cannot pay.
@@ -20,6 +21,7 @@ HOT_PARTITIONS = 1.0
 MIN_HOT_ROWS = 4000
 # Lanes are smaller than that, because hashing puts some of them into the same task.
 _LANES_PER_LIMIT = 4
+_MIN_PARTITION_ROWS = 500_000
 
 _LANE = "_lane"
 _LANES = "_lanes"
@@ -57,7 +59,7 @@ def broadcast_if_small(table: Checkpoint) -> DataFrame:
 
 
 class _HotKeys:
-    """The hot keys of a table and how many lanes each needs, from the ``count`` of every key.
+    """The hot keys of a table and how many lanes each needs, from its keys with their sizes.
 
     By the definition of hot there are fewer of them than shuffle partitions, whatever the size
     of the table, so the list can be collected and broadcast.
@@ -65,13 +67,19 @@ class _HotKeys:
 
     def __init__(self, sizes: DataFrame, keys: list[str]) -> None:
         spark = sizes.sparkSession
-        limit = sizes.agg(hot_row_count(spark, F.sum("count"))).scalar()
-        loads = sizes.withColumn("_load", F.col("count") / limit).where("_load > 1")
-        lanes = F.ceil(F.col("_load") * _LANES_PER_LIMIT).alias(_LANES)
-        found = loads.select(*keys, lanes).toArrow()
+        sizes = sizes.toDF(*keys, "_rows")
+        limit = sizes.agg(hot_row_count(spark, F.sum("_rows"))).scalar()
+        load = F.col("_load")
+        entry = F.when(load > 1, F.struct(*keys, F.ceil(load * _LANES_PER_LIMIT).alias(_LANES)))
+        summary = sizes.withColumn("_load", F.col("_rows") / limit).agg(
+            F.sum("_rows").alias("rows"), F.collect_list(entry).alias("hot")
+        )
+        rows, hot = summary.first()
+        lanes = small_table(spark, hot, summary.schema["hot"].dataType.elementType)
         self._keys = keys
-        self._lanes = F.broadcast(spark.createDataFrame(found)) if found.num_rows else None
-        self.join_keys = [*keys, _LANE] if found.num_rows else keys
+        self._lanes = F.broadcast(lanes) if hot else None
+        self.join_keys = [*keys, _LANE] if hot else keys
+        self.total_rows: int = rows or 0
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row of the skewed side into one lane of its key."""
@@ -125,7 +133,7 @@ class PartitionedRows:
 
     Each ``join`` then moves the other side alone. The rows are cached until the ``with`` block
     ends; partitions lost with an executor are rebuilt from ``rows``, which should be cheap to
-    read again. A caller who knows the ``count`` of rows per key passes it as ``sizes``.
+    read again. A caller who has the keys with their numbers of rows passes them as ``sizes``.
     """
 
     def __init__(
@@ -133,11 +141,11 @@ class PartitionedRows:
     ) -> None:
         keys = _names(on)
         self._hot = _HotKeys(rows.groupBy(*keys).count() if sizes is None else sizes, keys)
-        self._rows = (
-            self._hot.deal(rows)
-            .repartition(shuffle_partitions(rows.sparkSession), *self._hot.join_keys)
-            .sortWithinPartitions(*self._hot.join_keys)
-        )
+        spark = rows.sparkSession
+        # Adaptive execution cannot merge cached partitions, so a small table starts with few.
+        useful = self._hot.total_rows // _MIN_PARTITION_ROWS + spark.sparkContext.defaultParallelism
+        self._partitions = min(shuffle_partitions(spark), useful)
+        self._rows = self._spread(self._hot.deal(rows)).sortWithinPartitions(*self._hot.join_keys)
 
     def __enter__(self) -> Self:
         # The planner trusts the layout of a cache only once it is filled.
@@ -149,5 +157,10 @@ class PartitionedRows:
 
     def join(self, other: DataFrame) -> DataFrame:
         """Inner join to a table that has few rows per key."""
-        copies = self._hot.copy(other).hint("merge")
-        return self._rows.join(copies, self._hot.join_keys).drop(_LANE)
+        copies = self._hot.copy(other)
+        if self._partitions < shuffle_partitions(other.sparkSession):
+            copies = self._spread(copies)
+        return self._rows.join(copies.hint("merge"), self._hot.join_keys).drop(_LANE)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._partitions, *self._hot.join_keys)

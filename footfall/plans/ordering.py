@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.plans.joins import shuffle_partitions
 from footfall.plans.scratch import materialize
 
 SLICE = "_slice"
@@ -92,5 +93,5 @@ def explode_positions(rows: DataFrame, last: Column) -> DataFrame:
     """Repeat each row for ``position`` 1 to ``last``, sharing a long range among many tasks."""
     starts = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), last, F.lit(_BLOCK))))
     block = F.sequence("_start", F.least(F.col("_start") + _BLOCK - 1, last))
-    spread = starts.repartition(*starts.columns)
+    spread = starts.repartition(shuffle_partitions(rows.sparkSession), *starts.columns)
     return spread.withColumn("position", F.explode(block)).drop("_start")

@@ -86,3 +86,8 @@ def pageview_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_hour_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of the period with its lines, marked as missing, flooded or ok."""
     return audits.log_hour_audit(PAGEVIEW_LINES.read(spark, data_dir))
+
+
+def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's lines with escapes, stray percent signs, broken UTF-8 or double encoding."""
+    return audits.encoding_audit(PAGEVIEW_LINES.read(spark, data_dir))

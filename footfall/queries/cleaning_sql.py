@@ -71,3 +71,14 @@ SELECT *, CASE
         THEN 'flooded'
     ELSE 'ok' END AS status
 FROM hours"""
+
+ENCODING_AUDIT = f"""{LOG_TERMS}
+SELECT view_date,
+    count(line) AS line_count,
+    count(*) FILTER (regexp_matches(line, '%[[:xdigit:]]{{2}}')) AS escaped_lines,
+    count(*) FILTER (contains(regexp_replace(line, '%[[:xdigit:]]{{2}}', '', 'g'), '%'))
+        AS stray_percent_lines,
+    count(*) FILTER (len(string_split(decoded, chr(65533))) > len(string_split(line, chr(65533))))
+        AS broken_utf8_lines,
+    count(*) FILTER (regexp_matches(decoded, '%[[:xdigit:]]{{2}}')) AS double_encoded_lines
+FROM parsed GROUP BY view_date"""

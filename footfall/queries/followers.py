@@ -146,3 +146,8 @@ def follower_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         edges.pairs(inputs.edges(spark, data_dir)),
         changes.valid_changes(FOLLOW_CHANGES.read(spark, data_dir)),
     )
+
+
+def follow_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new follows were undone within a day, a week, and so far."""
+    return changes.follow_retention(follow_history(spark, data_dir))

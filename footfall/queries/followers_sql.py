@@ -117,3 +117,11 @@ FOLLOWER_GROWTH_DAILY = f"""{_SWITCHES}, days AS (
 SELECT *, (sum(gained - lost) OVER (
     PARTITION BY followee ORDER BY change_date NULLS FIRST))::BIGINT AS followers
 FROM days QUALIFY change_date IS NOT NULL"""
+
+FOLLOW_RETENTION = f"""
+SELECT valid_from::DATE AS start_date,
+    count(*) AS follows,
+    count(*) FILTER (valid_to <= valid_from + INTERVAL 1 DAY) AS ended_in_a_day,
+    count(*) FILTER (valid_to <= valid_from + INTERVAL 7 DAY) AS ended_in_a_week,
+    count(valid_to) AS ended
+FROM ({FOLLOW_HISTORY}) WHERE valid_from IS NOT NULL GROUP BY ALL"""

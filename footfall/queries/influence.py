@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.graph_reports import write_pagerank
 from footfall.jobs.ranks import RankTable, ResumablePageRank
-from footfall.operators.graph import hubs
+from footfall.operators.graph import converged_rank, hubs, topic_rank
 from footfall.operators.graph import pagerank as ranks
 from footfall.plans.scratch import scratch_path
 from footfall.queries import inputs
@@ -55,7 +55,7 @@ def pagerank_all_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's rank, within a thousandth of where it settles."""
-    return ranks.converged_pagerank(inputs.edges(spark, data_dir))
+    return converged_rank.converged_pagerank(inputs.edges(spark, data_dir))
 
 
 def pagerank_round_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +63,11 @@ def pagerank_round_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.pagerank_trace(inputs.edges(spark, data_dir))
 
 
+def pagerank_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users who have no rank after ten iterations, and when they lost it."""
+    return ranks.pagerank_dropouts(inputs.edges(spark, data_dir))
+
+
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank that each follower passed on in the last iteration."""
     return ranks.rank_contributions(inputs.edges(spark, data_dir))
@@ -90,7 +95,8 @@ def pagerank_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's influence within each topic."""
-    return ranks.topic_pagerank(inputs.edges(spark, data_dir), TOPIC_ACCOUNTS.read(spark, data_dir))
+    accounts = TOPIC_ACCOUNTS.read(spark, data_dir)
+    return topic_rank.topic_pagerank(inputs.edges(spark, data_dir), accounts)
 
 
 def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:

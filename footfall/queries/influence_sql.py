@@ -58,6 +58,11 @@ HAVING EXISTS (SELECT 1 FROM edges)"""
     for number in range(11)
 )
 
+PAGERANK_DROPOUTS = f"""{_RANKS}
+SELECT user_id, count(*)::INT AS lost_in
+FROM ({" UNION ALL ".join(f"SELECT user_id FROM ranks{number}" for number in range(11))})
+GROUP BY user_id HAVING lost_in <= 10"""
+
 RANK_CONTRIBUTIONS = f"""{_RANKS}
 SELECT follower, followee, rank * weight / out_degree AS contribution,
     contribution / sum(contribution) OVER (PARTITION BY followee) AS share

@@ -84,3 +84,8 @@ def approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts that have nearly the same followers."""
     return lookalikes.similar_audiences(inputs.edges(spark, data_dir))
+
+
+def link_farms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of three or more accounts that are chained by nearly equal audiences."""
+    return lookalikes.link_farms(inputs.edges(spark, data_dir))

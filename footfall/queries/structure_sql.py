@@ -88,6 +88,17 @@ SIMILAR_AUDIENCES = f"""{_AUDIENCES}, members AS (
     SELECT * FROM links JOIN sizes USING (followee) WHERE size >= 5
 ){_OVERLAPS} HAVING jaccard >= 0.5"""
 
+LINK_FARMS = f"""
+WITH RECURSIVE alike AS MATERIALIZED (
+    SELECT unnest([user_a, user_b]) AS user_id, unnest([user_b, user_a]) AS peer
+    FROM ({SIMILAR_AUDIENCES})
+), chained AS (
+    SELECT * FROM alike
+    UNION SELECT chained.user_id, alike.peer FROM chained JOIN alike ON alike.user_id = chained.peer
+)
+SELECT user_id, min(peer) AS farm, count(*) AS farm_size
+FROM chained GROUP BY user_id HAVING farm_size >= 3"""
+
 TWO_STEP_REACH = f"""{_AUDIENCES}, direct AS (
     SELECT followee AS user_id, size, follower AS member FROM links JOIN leaders USING (followee)
 ), reached AS (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.sources.files import HadoopPath
+from footfall.sources.tables import small_table
 from footfall.sources.text import read_tsv, write_tsv
 
 _MANIFEST = "_manifest.json"
@@ -87,7 +88,7 @@ class _StoredTable:
     def _scan(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 

@@ -1,9 +1,9 @@
-"""The standard tables of a data folder, each stored as ``<name>.parquet``.
+"""Plain Parquet tables, among them the standard inputs of a data folder, ``<name>.parquet``.
 
 Schemas are declared, so no job is spent on inferring them and streams can use them too.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,11 +22,12 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 
 def small_table(
-    spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str
+    spark: SparkSession, rows: Iterable[Iterable[object]], schema: str | StructType
 ) -> DataFrame:
-    """A few local rows as a DataFrame. Arrow hands them over without any Python worker."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+    """A few local tuples as a DataFrame. Arrow hands them over without any Python worker."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 @dataclass(frozen=True)

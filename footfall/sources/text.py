@@ -14,13 +14,23 @@ def _named_lines(text: DataFrame) -> DataFrame:
     return text.select(name.cast("string").alias("file_name"), F.col("value").alias("line"))
 
 
-def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_log_folder(
+    spark: SparkSession, path: str, max_gzip_bytes: int = 128 * 1024**2
+) -> DataFrame:
     """Read hourly logs, plain or gzip, as ``file_name, line``.
 
     The folder holds either one file per hour or, as ``write_log_folder`` leaves it, one subfolder
     ``file_name=<name>`` of parts per hour. Filters on ``file_name`` skip whole files.
+
+    Only one task can unpack a gzip file. The lines of one above ``max_gzip_bytes``, such as a
+    flooded hour, are handed on to many tasks for the much costlier parsing.
     """
-    return _named_lines(spark.read.text(path))
+    text = spark.read.text(path)
+    oversized = F.col("_metadata.file_name").endswith(".gz") & (
+        F.col("_metadata.file_size") > max_gzip_bytes
+    )
+    shared_out = _named_lines(text.where(oversized)).hint("rebalance", "line")
+    return _named_lines(text.where(~oversized)).union(shared_out)
 
 
 def stream_log_folder(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:

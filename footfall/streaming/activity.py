@@ -204,8 +204,13 @@ class LiveFollowBacks(_ActivityJob):
         def side(time: str) -> DataFrame:
             return self._with_event_time(follows, time).dropDuplicates(["change_id", time])
 
+        # A match lies in the follow's own stretch of time or the next. Joining on the stretch too
+        # shares a pair with very many changes among tasks when the job catches up on a backlog.
+        stretch = F.floor(epoch_micros(F.col("changed_at")) / in_micros(self._within))
+        firsts = side("first_time").withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
         backs = side("back_time").select(
             "back_time",
+            stretch.alias("stretch"),
             F.col("change_id").alias("back_change_id"),
             F.col("changed_at").alias("back_changed_at"),
             F.col("followee").alias("follower"),
@@ -215,7 +220,7 @@ class LiveFollowBacks(_ActivityJob):
         # Spark when it can forget a follow; those are wider, as a day there can be an hour short.
         in_time = _follows_within("changed_at", "back_changed_at", self._within)
         in_time &= _follows_within("first_time", "back_time", self._within + _CLOCK_CHANGE)
-        matches = side("first_time").join(backs, PAIR).where(in_time)
+        matches = firsts.join(backs, [*PAIR, "stretch"]).where(in_time)
         return self._appending(
             matches.select("change_id", "back_change_id", *PAIR, "changed_at", "back_changed_at"),
             "matches",

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 from footfall.plans import joins
 from tests.support import settings
 
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.driver.memory", "2g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -71,7 +71,7 @@ def _pageview_lines(rng: random.Random) -> list[tuple]:
     for day in range(-1, 31):
         name = _log_name(day, day % 3)
         rows += [(name, "en Hot 700 0")] * 6
-        rows += [(name, f"en.m Rising_{n} {(day + 2) * 300 + rng.randrange(900)} 0") for n in (1, 2)]
+        rows += [(name, f"en.m Up{n} {(day + 2) * 300 + rng.randrange(900)} 0") for n in (1, 2)]
         rows.append((name, f"en Noisy {rng.choice([10, 500, 40000])} 0"))
     rows += [(_log_name(9, 9), f"en Crawled_{n} 1 0") for n in range(120)]
     return [*rows, (_log_name(30, 5), "en Newcomer 200000 0"), (_log_name(0, 5), "en Old 200000 0")]

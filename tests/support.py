@@ -10,7 +10,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from footfall.sources import tables
 from footfall.sources.tables import small_table
@@ -33,8 +32,7 @@ def sample_data(scale: str) -> str:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of tuples."""
-    names = StructType.fromDDL(schema).names
-    return small_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+    return small_table(spark, rows, schema)
 
 
 def edge_frame(spark: SparkSession, edges: Iterable[Sequence[str]]) -> DataFrame:
@@ -96,7 +94,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the columns, types and rows that DuckDB computes."""
 
     def layout(table: pa.Table) -> list[tuple]:
-        return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
+        schema = table.schema
+        return [(field.name, getattr(field.type, "value_type", field.type)) for field in schema]
 
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert layout(actual) == layout(expected), (layout(actual), layout(expected))

@@ -21,7 +21,8 @@ def run(spark, tmp_path):
     (tmp_path / "edges").write_text("a\tb\na\tb\nb\ta\n")
 
     def command(line):
-        args = build_parser().parse_args([word.replace("@", f"{tmp_path}/") for word in line.split()])
+        words = [word.replace("@", f"{tmp_path}/") for word in line.split()]
+        args = build_parser().parse_args(words)
         args.run(spark, args)
 
     return command

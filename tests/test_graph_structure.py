@@ -86,7 +86,8 @@ def test_suggestions_through_several_junctions_are_exact(spark, as_if_large):
         edges += [(junction, user) for user in rng.sample(crowd, 25)]
     follows, expected = brute_force.followees(edges), []
     for user in brute_force.users(edges):
-        via = Counter(far for near in follows[user] for far in follows[near] - follows[user] - {user})
+        known = follows[user] | {user}
+        via = Counter(far for near in follows[user] for far in follows[near] - known)
         best = sorted(via, key=lambda account: (-via[account], account))[:3]
         expected += [(user, at, account, via[account]) for at, account in enumerate(best, start=1)]
     assert_rows(follow_suggestions(edge_frame(spark, edges), k=3), expected)
@@ -96,8 +97,9 @@ def test_a_short_shortlist_does_not_change_the_greedy_cover(spark):
     covered, expected = set(), []
     for pick in range(1, 6):
         best = min(AUDIENCES, key=lambda user: (-len(AUDIENCES[user] - covered), user))
-        expected.append((pick, best, len(AUDIENCES[best] - covered), len(AUDIENCES[best] | covered)))
-        covered |= AUDIENCES[best]
+        added = AUDIENCES[best] - covered
+        covered |= added
+        expected.append((pick, best, len(added), len(covered)))
     assert_rows(audiences.audience_cover(edge_frame(spark, EDGES), picks=5, shortlist=2), expected)
 
 

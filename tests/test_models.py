@@ -96,7 +96,8 @@ def test_spam_scores_separate_held_out_accounts(spark, tmp_path):
     graph, out = edge_frame(spark, [*edges, ("", "")]), str(tmp_path / "out")
     scores = rows_of(training.train_spam_model(graph, labels(False), out))
     assert Counter(row[1] for row in scores) == {"train": 139, "test": 139, "none": 3}
-    spam, others = ([row[3] for row in scores if row[1:3] == ("test", kind)] for kind in (True, False))
+    spam = [row[3] for row in scores if row[1:3] == ("test", True)]
+    others = [row[3] for row in scores if row[1:3] == ("test", False)]
     auc = np.mean([(a > b) + (a == b) / 2 for a, b in product(spam, others)])
     assert auc > 0.9 and quality(spark, out).auc == pytest.approx(auc)
     assert PipelineModel.load(f"{out}/model").stages
@@ -121,7 +122,8 @@ def test_recommendations_beat_the_most_followed_list(spark, tmp_path):
     feed = [(n, 0, 0, "follow", pair) for n, pair in enumerate(early)]
     later_feed = [(-n - 1, 1440, 1440, "follow", pair) for n, pair in enumerate(late)]
     graph, test_from, out = edge_frame(spark, edges), date(2018, 3, 12), str(tmp_path / "out")
-    result = training.train_recommender(graph, change_frame(spark, feed + later_feed), out, test_from)
+    whole_feed = change_frame(spark, feed + later_feed)
+    result = training.train_recommender(graph, whole_feed, out, test_from)
 
     known, lists = brute_force.followees(edges + early), defaultdict(list)
     for user, *entry in sorted(rows_of(result)):

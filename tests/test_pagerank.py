@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from footfall.operators.graph.pagerank import NotConvergedError, converged_pagerank, pagerank
+from footfall.operators.graph.converged_rank import NotConvergedError, converged_pagerank
+from footfall.operators.graph.pagerank import pagerank
 from tests import brute_force
 from tests.odd_data import odd_edges
 from tests.support import assert_rows, edge_frame

@@ -67,7 +67,8 @@ def test_strict_report_fails_on_a_bad_count(spark, logs, tmp_path):
 
 def test_each_rule_set_gets_its_own_report(spark, tmp_path):
     lines = log_frame(spark, {LOG_2: ["de A 3 0", "fr A 4 0", "fr B 5 0"]})
-    rules = [("x", "domain", "de"), ("y", "domain", "de"), ("y", "domain", "fr"), ("y", "page", "B")]
+    domains = [("x", "domain", "de"), ("y", "domain", "de"), ("y", "domain", "fr")]
+    rules = [*domains, ("y", "page", "B")]
     out = tmp_path / "reports"
     write_rule_set_reports(lines, frame(spark, FILTER_RULES.schema, rules), str(out), threshold=0)
     assert text_lines(out / "rule_set=x") == [report_line("A", {1: 3})]
@@ -82,7 +83,11 @@ def test_hourly_load_quarantines_with_reasons_and_can_be_rerun(spark, tmp_path):
         assert_rows(table, [(DAY_1, 0, "fr", "a", 2, 3)])
     assert_rows(
         SnapshotTable(spark, quarantine).read(),
-        [(LOG_1, "fr a x 0", "count"), (LOG_1, None, "field_count"), ("x", "en A 1 0", "file_name")],
+        [
+            (LOG_1, "fr a x 0", "count"),
+            (LOG_1, None, "field_count"),
+            ("x", "en A 1 0", "file_name"),
+        ],
     )
 
 
@@ -119,7 +124,11 @@ def test_backfill_takes_the_latest_delivery_in_any_order(spark, tmp_path):
     changes = backfill(views, delivery(2, "en A 6 0", "en C 30 0"), report, period, threshold=9)
     assert_rows(
         changes,
-        [("A", 15, 16, [10, 6], "changed"), ("B", 20, 0, [0, 0], "left"), ("C", 0, 30, [0, 30], "entered")],
+        [
+            ("A", 15, 16, [10, 6], "changed"),
+            ("B", 20, 0, [0, 0], "left"),
+            ("C", 0, 30, [0, 30], "entered"),
+        ],
     )
     assert_rows(TextReport(spark, report).read(), [(16, "A", [10, 6]), (30, "C", [0, 30])])
     assert views.merge(delivery(3, None)) == [DAY_2]

@@ -53,6 +53,12 @@ def test_partitioned_rows_are_not_shuffled_again(spark, as_if_large, skewed, eve
     assert "InMemoryTableScan" not in physical_plan(partitioned.join(even_keys.rows))
 
 
+def test_small_partitioned_rows_do_not_use_all_shuffle_partitions(spark, skewed, even_keys):
+    many = {"spark.sql.shuffle.partitions": "2000"}
+    with settings(spark, many), PartitionedRows(skewed, "key") as partitioned:
+        assert ", 2000)" not in physical_plan(partitioned.join(even_keys.rows))
+
+
 def test_running_totals_and_look_backs_cross_slices(as_if_large, skewed):
     rows = skewed.withColumn("key", F.sign("key").cast("int"))
     sliced = ordering.slice_in_order(rows, "key", "id")

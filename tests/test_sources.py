@@ -19,8 +19,18 @@ def test_logs_outside_the_period_are_never_opened(spark, tmp_path):
     (tmp_path / "pageviews-20180308-000000.gz").write_bytes(gzip.compress(b"en A 1 0\n"))
     # Deliberately corrupted for the test: reading this file would fail.
     (tmp_path / "pageviews-20180501-000000.gz").write_bytes(b"not gzip")
-    clean = clean_pageviews(text.read_log_folder(spark, str(tmp_path)))
-    assert_rows(clean.select("title"), [("A",)])
+    for max_gzip_bytes in (1, 1000):
+        clean = clean_pageviews(text.read_log_folder(spark, str(tmp_path), max_gzip_bytes))
+        assert_rows(clean.select("title"), [("A",)])
+
+
+def test_the_lines_of_an_oversized_gzip_file_are_shared_out(spark, as_if_large, tmp_path):
+    flood = [f"en Page{n} 1 0" for n in range(500)]
+    (tmp_path / "flooded.gz").write_bytes(gzip.compress("\n".join(flood).encode()))
+    (tmp_path / "quiet.gz").write_bytes(gzip.compress(b"en A 1 0"))
+    lines = text.read_log_folder(spark, str(tmp_path), max_gzip_bytes=100)
+    assert_rows(lines, [("quiet.gz", "en A 1 0"), *(("flooded.gz", line) for line in flood)])
+    assert lines.select(F.spark_partition_id()).distinct().count() > 2
 
 
 def test_a_restored_log_folder_reads_back_unchanged(spark, tmp_path):

@@ -101,8 +101,9 @@ def test_a_late_change_joins_two_sessions(spark, home, deliver, deliver_twice):
 
 def test_bursts_survive_a_wrong_clock_and_old_state_is_dropped(spark, home, deliver):
     job = LiveFollowBursts(spark, home, min_followers=2)
-    deliver(job, (1, 0, 0, "follow", "ax"), (2, 900 * DAY, 1, "follow", "zy"))
-    deliver(job, (1, 0, 0, "follow", "ax"), (3, 50, DAY, "follow", "bx"), (4, 59, DAY, "follow", "bx"))
+    first = (1, 0, 0, "follow", "ax")
+    deliver(job, first, (2, 900 * DAY, 1, "follow", "zy"))
+    deliver(job, first, (3, 50, DAY, "follow", "bx"), (4, 59, DAY, "follow", "bx"))
     assert_rows(job.read(), [("x", minute(0), 2, 3)])
     deliver(job, (5, 5 * DAY, 5 * DAY, "follow", "aw"))
     assert_rows(job.read(), [("x", minute(0), 2, 3)])
