@@ -1,40 +1,87 @@
-"""The command line: one subcommand per batch job, and one for the ready-made queries."""
+"""The command line: one subcommand per job, and one for the ready-made queries."""
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from footfall.functions.dates import REPORT_PERIOD, Period
-from footfall.jobs import graph_reports, graph_tables, pageview_reports, pageview_tables
+from footfall.jobs import graph_reports, graph_tables, pageview_reports, pageview_tables, training
 from footfall.jobs.backfill import FileViews, backfill
-from footfall.jobs.ranks import ResumablePageRank
+from footfall.jobs.graph_reports import read_edges
+from footfall.jobs.ranks import RankTable, ResumablePageRank
 from footfall.operators.graph.degrees import TOP_FOLLOWED
 from footfall.operators.graph.pagerank import DAMPING, ITERATIONS
 from footfall.operators.pageviews.series import POPULARITY_THRESHOLD
 from footfall.plans.scratch import release_scratch
+from footfall.queries import inputs
 from footfall.queries.catalog import all_queries
+from footfall.sources import tables, text
 from footfall.sources.files import require_absent
-from footfall.sources.tables import FOLLOW_CHANGES, LATE_PAGEVIEW_LINES, write_parquet
-from footfall.sources.text import read_edge_lines, read_log_folder
+from footfall.streaming import activity, followers, pageviews
 
 _Command = Callable[[SparkSession, Namespace], None]
 
-_PATHS = {
-    "logs": "folder of hourly pageview logs",
-    "edges": "text files of follower<TAB>followee lines",
-    "deliveries": "Parquet table of late log lines",
-    "changes": "Parquet table of follows and unfollows",
-    "data_dir": "folder with the standard Parquet tables",
-    "output": "where to write; must not exist",
-    "table": "stored table to create or update",
-    "report": "stored report to create or issue again",
-    "state": "folder in which runs keep their progress",
-    "quarantine": "stored table for the rejected input",
+# Each streaming job with the reader of its inbox.
+_STREAMS = {
+    "pageview-report": (pageviews.LivePageviewReport, text.stream_log_folder),
+    "hourly-traffic": (pageviews.LiveHourlyTraffic, text.stream_log_folder),
+    "file-deliveries": (pageviews.LiveFileDeliveries, tables.LATE_PAGEVIEW_LINES.read_stream),
+    "top-followed": (followers.LiveTopFollowed, text.stream_edge_lines),
+    "follower-counts": (followers.LiveFollowerCounts, tables.FOLLOW_CHANGES.read_stream),
+    "follow-bursts": (activity.LiveFollowBursts, tables.FOLLOW_CHANGES.read_stream),
+    "follow-sessions": (activity.LiveFollowSessions, tables.FOLLOW_CHANGES.read_stream),
+    "follow-backs": (activity.LiveFollowBacks, tables.FOLLOW_CHANGES.read_stream),
 }
 
+_ARGUMENTS: dict[str, dict[str, Any]] = {
+    "logs": {"help": "folder of hourly pageview logs"},
+    "edges": {"help": "text files of follower<TAB>followee lines"},
+    "rules": {"help": "Parquet table of cleaning rules"},
+    "deliveries": {"help": "Parquet table of late log lines"},
+    "changes": {"help": "Parquet table of follows and unfollows"},
+    "data_dir": {"help": "folder with the standard Parquet tables"},
+    "inbox": {"help": "folder in which the stream's files arrive"},
+    "output": {"help": "where to write; must not exist"},
+    "table": {"help": "stored table to create or update"},
+    "report": {"help": "stored report to create or issue again"},
+    "state": {"help": "folder in which runs keep their progress and results"},
+    "quarantine": {"help": "stored table for the rejected input"},
+    "day": {"type": date.fromisoformat, "help": "the window's new last date"},
+    "job": {"choices": list(_STREAMS)},
+    "model": {"choices": ["forecast", "clusters", "spam", "recommender"]},
+    "--start": {"type": date.fromisoformat, "default": REPORT_PERIOD.start, "help": "first date"},
+    "--days": {"type": int, "default": REPORT_PERIOD.days, "help": "length of the series"},
+    "--through": {"type": date.fromisoformat, "default": date.max, "help": "last date to load"},
+    "--threshold": {"type": int, "default": POPULARITY_THRESHOLD, "help": "views to exceed"},
+    "--fraction": {"type": float, "default": 0.1, "help": "share of the articles"},
+    "--strict": {"action": "store_true", "help": "fail on a malformed line"},
+    "--format": {"choices": ["text", "parquet"], "default": "text"},
+    "-k": {"type": int, "default": TOP_FOLLOWED, "help": "number of users"},
+    "--iterations": {"type": int, "default": ITERATIONS},
+    "--damping": {"type": float, "default": DAMPING},
+    "--keep-all-vertices": {"action": "store_true", "help": "rank unfollowed users too"},
+    "--num-vertices": {"type": int, "help": "use this in place of the number of users"},
+    "--edges": {"help": "the edge list that follower-counts starts from"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, as in --every '1 minute'"},
+}
+
+_COMMANDS: dict[str, tuple[_Command, list[str]]] = {}
+
+
+def _command(name: str, *arguments: str) -> Callable[[_Command], _Command]:
+    """Register a subcommand that takes the ``_ARGUMENTS`` named in the given texts."""
+
+    def register(run: _Command) -> _Command:
+        _COMMANDS[name] = run, " ".join(arguments).split()
+        return run
 
+    return register
+
+
+@_command("pageview-report", "logs output", "--start --days --threshold --strict")
 def _pageview_report(spark: SparkSession, args: Namespace) -> None:
     """Write the daily series of the popular articles as text."""
     pageview_reports.write_pageview_report(
@@ -47,42 +94,75 @@ def _pageview_report(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@_command("site-reports", "logs rules output", "--start --days --threshold")
+def _site_reports(spark: SparkSession, args: Namespace) -> None:
+    """Write one report on popular articles per set of cleaning rules."""
+    pageview_reports.write_rule_set_reports(
+        text.read_log_folder(spark, args.logs),
+        tables.FILTER_RULES.read_path(spark, args.rules),
+        args.output,
+        Period(args.start, args.days),
+        args.threshold,
+    )
+
+
+@_command("roll-report", "logs state day", "--days --threshold")
 def _roll_report(spark: SparkSession, args: Namespace) -> None:
     """Move a stored report on by one day, or begin it with the window that ends on that day."""
-    lines = read_log_folder(spark, args.logs)
+    lines = text.read_log_folder(spark, args.logs)
     report = pageview_reports.RollingReport(spark, args.state, threshold=args.threshold)
     if not report.series.exists():
         report.start(lines, Period(args.day, args.days).shifted(1 - args.days))
     report.add_day(lines, args.day)
 
 
+@_command("audit-filters", "logs quarantine", "--start --days")
+def _audit_filters(spark: SparkSession, args: Namespace) -> None:
+    """Print how many lines each cleaning rule removes, and keep those lines."""
+    lines = text.read_log_folder(spark, args.logs)
+    pageview_tables.audit_filters(lines, args.quarantine, Period(args.start, args.days)).show()
+
+
+@_command("sample-titles", "logs output", "--fraction --start --days")
+def _sample_titles(spark: SparkSession, args: Namespace) -> None:
+    """Write the log lines of a repeatable sample of the articles."""
+    lines, period = text.read_log_folder(spark, args.logs), Period(args.start, args.days)
+    pageview_tables.write_title_sample(lines, args.output, args.fraction, period)
+
+
+@_command("load-hourly", "logs table quarantine")
 def _load_hourly(spark: SparkSession, args: Namespace) -> None:
     """Load the logs of all sites into a typed hourly table."""
-    lines = read_log_folder(spark, args.logs)
+    lines = text.read_log_folder(spark, args.logs)
     pageview_tables.load_hourly_table(lines, args.table, args.quarantine)
 
 
+@_command("load-daily", "logs table", "--through")
 def _load_daily(spark: SparkSession, args: Namespace) -> None:
     """Load the dates that a table of daily article views still lacks."""
-    lines = read_log_folder(spark, args.logs)
+    lines = text.read_log_folder(spark, args.logs)
     for day in pageview_tables.load_daily_views(lines, args.table, args.through):
         print(day)
 
 
+@_command("backfill", "logs deliveries table report", "--start --days --threshold")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Merge late log files into stored views, and issue the corrected report."""
     views = FileViews(spark, args.table)
     if not views.table.exists():
-        views.load(read_log_folder(spark, args.logs))
-    backfill(views, LATE_PAGEVIEW_LINES.read_path(spark, args.deliveries), args.report)
+        views.load(text.read_log_folder(spark, args.logs))
+    deliveries = tables.LATE_PAGEVIEW_LINES.read_path(spark, args.deliveries)
+    backfill(views, deliveries, args.report, Period(args.start, args.days), args.threshold)
 
 
+@_command("graph-summary", "edges")
 def _graph_summary(spark: SparkSession, args: Namespace) -> None:
     """Print the numbers of vertices and distinct edges."""
     for name, value in graph_reports.summarise_graph(spark, args.edges).first().asDict().items():
         print(f"{name}={value}")
 
 
+@_command("top-followed", "edges output", "--format -k --strict")
 def _top_followed(spark: SparkSession, args: Namespace) -> None:
     """Write the most-followed users as text or Parquet."""
     write = {
@@ -92,6 +172,9 @@ def _top_followed(spark: SparkSession, args: Namespace) -> None:
     write(spark, args.edges, args.output, k=args.k, strict=args.strict)
 
 
+@_command(
+    "pagerank", "edges output", "--iterations --damping --keep-all-vertices --num-vertices --strict"
+)
 def _pagerank(spark: SparkSession, args: Namespace) -> None:
     """Write the users' PageRank as text."""
     graph_reports.write_pagerank(
@@ -106,32 +189,89 @@ def _pagerank(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@_command("resume-pagerank", "edges state output", "--iterations --strict")
 def _resume_pagerank(spark: SparkSession, args: Namespace) -> None:
     """Like pagerank, but save every iteration and go on from the last one saved."""
-    edges = graph_reports.read_edges(spark, args.edges, strict=args.strict)
+    edges = read_edges(spark, args.edges, strict=args.strict)
     ResumablePageRank(spark, args.state).finish(edges, args.output, args.iterations)
 
 
+@_command("refresh-ranks", "edges changes table")
+def _refresh_ranks(spark: SparkSession, args: Namespace) -> None:
+    """Update stored ranks, which start from the edge list, after follows and unfollows."""
+    edges, ranks = read_edges(spark, args.edges), RankTable(spark, args.table)
+    if not ranks.table.exists():
+        ranks.compute(edges)
+    ranks.refresh(edges, tables.FOLLOW_CHANGES.read_path(spark, args.changes))
+
+
+@_command("load-edges", "edges table quarantine")
 def _load_edges(spark: SparkSession, args: Namespace) -> None:
     """Load an edge list into a table of weighted pairs."""
-    graph_tables.load_edge_table(read_edge_lines(spark, args.edges), args.table, args.quarantine)
+    lines = text.read_edge_lines(spark, args.edges)
+    graph_tables.load_edge_table(lines, args.table, args.quarantine)
+
 
+@_command("number-users", "edges output")
+def _number_users(spark: SparkSession, args: Namespace) -> None:
+    """Write dense numbers for the ids, and the edges as pairs of numbers."""
+    graph_tables.write_numbered_graph(read_edges(spark, args.edges), args.output)
 
+
+@_command("merge-changes", "edges changes table quarantine")
 def _merge_changes(spark: SparkSession, args: Namespace) -> None:
     """Apply follows and unfollows to a stored table, which starts from the edge list."""
     table = graph_tables.FollowTable(spark, args.table)
-    table.create(graph_reports.read_edges(spark, args.edges))
-    table.merge(FOLLOW_CHANGES.read_path(spark, args.changes), args.quarantine)
+    table.create(read_edges(spark, args.edges))
+    table.merge(tables.FOLLOW_CHANGES.read_path(spark, args.changes), args.quarantine)
+
+
+@_command("follow-history", "edges changes table")
+def _follow_history(spark: SparkSession, args: Namespace) -> None:
+    """Store the periods during which each follow held."""
+    feed = tables.FOLLOW_CHANGES.read_path(spark, args.changes)
+    graph_tables.write_follow_history(read_edges(spark, args.edges), feed, args.table)
+
+
+@_command("train", "model data_dir output")
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train a model, and write it with its results and its held-out quality."""
+    data = spark, args.data_dir
+    match args.model:
+        case "forecast":
+            training.train_forecast(inputs.all_series(*data), args.output)
+        case "clusters":
+            training.train_clusters(inputs.popular_series(*data), args.output)
+        case "spam":
+            labels = tables.ACCOUNT_LABELS.read(*data)
+            training.train_spam_model(inputs.edges(*data), labels, args.output)
+        case "recommender":
+            feed = tables.FOLLOW_CHANGES.read(*data)
+            training.train_recommender(inputs.edges(*data), feed, args.output)
+
+
+@_command("stream", "job inbox state", "--edges --every")
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Let a streaming job catch up with its inbox, or keep it running."""
+    job_type, read_inbox = _STREAMS[args.job]
+    job, source = job_type(spark, args.state), read_inbox(spark, args.inbox)
+    if args.edges and isinstance(job, followers.LiveFollowerCounts):
+        job.create(read_edges(spark, args.edges))
+    if args.every:
+        job.start(source, args.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(source)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     require_absent(spark, args.output)
-    write_parquet(args.query(spark, args.data_dir), args.output)
+    tables.write_parquet(args.query(spark, args.data_dir), args.output)
 
 
-def _add_paths(command: ArgumentParser, *names: str) -> None:
+def _add_arguments(command: ArgumentParser, names: Sequence[str]) -> None:
     for name in names:
-        command.add_argument(name, help=_PATHS[name])
+        command.add_argument(name, **_ARGUMENTS[name])
 
 
 def build_parser() -> ArgumentParser:
@@ -139,47 +279,17 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser("footfall", description="Jobs on pageview logs and follower graphs.")
     parser.add_argument("--ui", action="store_true", help="serve Spark's web UI during the run")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(name: str, run: _Command, *paths: str) -> ArgumentParser:
+    for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        _add_paths(command, *paths)
-        return command
-
-    report = add("pageview-report", _pageview_report, "logs", "output")
-    rolling = add("roll-report", _roll_report, "logs", "state")
-    add("load-hourly", _load_hourly, "logs", "table", "quarantine")
-    daily = add("load-daily", _load_daily, "logs", "table")
-    add("backfill", _backfill, "logs", "deliveries", "table", "report")
-    add("graph-summary", _graph_summary, "edges")
-    top = add("top-followed", _top_followed, "edges", "output")
-    rank = add("pagerank", _pagerank, "edges", "output")
-    resume = add("resume-pagerank", _resume_pagerank, "edges", "state", "output")
-    add("load-edges", _load_edges, "edges", "table", "quarantine")
-    add("merge-changes", _merge_changes, "edges", "changes", "table", "quarantine")
-
-    report.add_argument("--start", type=date.fromisoformat, default=REPORT_PERIOD.start)
-    rolling.add_argument("day", type=date.fromisoformat, help="the window's new last date")
-    daily.add_argument("--through", type=date.fromisoformat, default=date.max, help="last date")
-    top.add_argument("--format", choices=["text", "parquet"], default="text")
-    top.add_argument("-k", type=int, default=TOP_FOLLOWED, help="number of users")
-    rank.add_argument("--damping", type=float, default=DAMPING)
-    rank.add_argument("--keep-all-vertices", action="store_true", help="rank unfollowed users too")
-    rank.add_argument("--num-vertices", type=int, help="use this in place of the number of users")
-    for command in (report, rolling):
-        command.add_argument("--days", type=int, default=REPORT_PERIOD.days)
-        command.add_argument("--threshold", type=int, default=POPULARITY_THRESHOLD)
-    for command in (rank, resume):
-        command.add_argument("--iterations", type=int, default=ITERATIONS)
-    for command in (report, top, rank, resume):
-        command.add_argument("--strict", action="store_true", help="fail on a malformed line")
+        _add_arguments(command, arguments)
 
     ready_made = commands.add_parser("query", help="Write a ready-made query's result as Parquet.")
     names = ready_made.add_subparsers(required=True, metavar="name")
     for name, query in all_queries().items():
         command = names.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.set_defaults(run=_query, query=query)
-        _add_paths(command, "data_dir", "output")
+        _add_arguments(command, ["data_dir", "output"])
     return parser
 
 

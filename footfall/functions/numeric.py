@@ -9,9 +9,14 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, part / whole)
 
 
+def sum_or_zero(amount: Column) -> Column:
+    """Aggregate: the sum of ``amount``; 0, not null, without any."""
+    return F.coalesce(F.sum(amount), F.lit(0))
+
+
 def sum_where(condition: Column, amount: Column) -> Column:
     """Aggregate: the sum of ``amount`` over the rows that meet ``condition``; 0 without any."""
-    return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
+    return sum_or_zero(F.when(condition, amount))
 
 
 def array_total(values: Column) -> Column:

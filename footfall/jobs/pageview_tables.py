@@ -46,8 +46,9 @@ def load_hourly_table(lines: DataFrame, table_path: str, quarantine_path: str) -
 def logged_dates(lines: DataFrame) -> set[date]:
     """The dates that have log files. Only the file names are read."""
     names = lines.select("file_name").distinct()
-    days = names.select(log_date(F.col("file_name")).alias("day")).dropna().distinct()
-    return {row.day for row in days.collect()}
+    days = names.select(log_date(F.col("file_name")).alias("day")).distinct()
+    # A filter in Spark would be pushed to the scan, and parse the name of every line.
+    return {row.day for row in days.collect()} - {None}
 
 
 def load_daily_views(lines: DataFrame, table_path: str, through: date = date.max) -> list[date]:

@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.numeric import ratio
+from footfall.functions.numeric import ratio, sum_or_zero
 from footfall.operators.graph.degrees import user_degrees
 from footfall.operators.graph.edges import is_self_loop, pairs
 from footfall.plans.joins import skew_join
@@ -126,7 +126,7 @@ def spam_quality(scores: DataFrame) -> DataFrame:
     running = with_running_totals(slice_in_order(tiers, "score"), [], ["score"], beaten=others)
     wins = F.sum(spam * (F.col("beaten") - others / 2))
     return running.agg(
-        F.coalesce(F.sum(spam), F.lit(0)).alias("spam_users"),
-        F.coalesce(F.sum(others), F.lit(0)).alias("other_users"),
+        sum_or_zero(spam).alias("spam_users"),
+        sum_or_zero(others).alias("other_users"),
         ratio(wins, F.sum(spam).cast("double") * F.sum(others)).alias("auc"),
     )

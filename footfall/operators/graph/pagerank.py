@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.numeric import sum_where
+from footfall.functions.numeric import sum_or_zero, sum_where
 from footfall.operators.graph.degrees import follower_standings
 from footfall.operators.graph.edges import PAIR, weighted_pairs
 from footfall.plans.joins import PartitionedRows, skew_join, with_group_totals
@@ -161,12 +161,12 @@ class PageRank:
         ranks = self.initial_ranks() if start is None else start
         measures = {
             "ranked_users": F.count("rank"),
-            "total_rank": F.expr("coalesce(sum(rank), 0)"),
+            "total_rank": sum_or_zero(F.col("rank")),
             "dangling_mass": _dangling_mass(),
         }
         summary = RankSummary(0, *ranks.agg(*measures.values()).first(), rank_change=None)
         report(summary)
-        measures["rank_change"] = F.expr("coalesce(sum(abs(coalesce(rank, 0) - previous_rank)), 0)")
+        measures["rank_change"] = sum_or_zero(F.expr("abs(coalesce(rank, 0) - previous_rank)"))
         saved = None
         with self.graph.out_links() as out_links:
             for number in range(1, iterations + 1):

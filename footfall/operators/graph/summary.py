@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.numeric import sum_where
+from footfall.functions.numeric import sum_or_zero, sum_where
 from footfall.functions.text import split_tabs
 from footfall.operators.graph.edges import (
     PAIR,
@@ -16,6 +16,7 @@ from footfall.operators.graph.edges import (
 
 # 2^15 HyperLogLog registers: at most 32 KB, with a standard error of about 0.6%.
 _DISTINCT_PRECISION = 15
+_MERGE_GROUPS = 1024
 
 
 def vertex_count(edges: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def quality_audit(lines: DataFrame) -> DataFrame:
     )
     real = F.col("user").isNotNull()
     return per_user.agg(
-        sum_where(F.lit(True), F.col("edges_out")).alias("line_count"),
+        sum_or_zero(F.col("edges_out")).alias("line_count"),
         sum_where(~real, F.col("edges_out")).alias("malformed_lines"),
         sum_where(real, F.col("edges_out")).alias("edges"),
         sum_where(real, F.col("pairs_out")).alias("pairs"),
@@ -76,11 +77,17 @@ def _sketch(*columns: str) -> Column:
 
 def approx_summary(edges: DataFrame) -> DataFrame:
     """The exact number of edges, and estimates of the distinct counts. No edge is shuffled."""
-    followers, followees = _sketch("follower"), _sketch("followee")
-    return edges.agg(
+    # Merging in two steps spares the last task a sketch from every single task of the scan.
+    partial = edges.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("edges"),
-        F.hll_sketch_estimate(F.hll_union(followers, followees)).alias("users"),
-        F.hll_sketch_estimate(followers).alias("followers"),
-        F.hll_sketch_estimate(followees).alias("followees"),
-        F.hll_sketch_estimate(_sketch(*PAIR)).alias("pairs"),
+        _sketch("follower").alias("followers"),
+        _sketch("followee").alias("followees"),
+        _sketch(*PAIR).alias("pairs"),
+    )
+    merged = {name: F.hll_union_agg(name) for name in ("followers", "followees", "pairs")}
+    everyone = F.hll_union(merged["followers"], merged["followees"])
+    return partial.agg(
+        sum_or_zero(F.col("edges")).alias("edges"),
+        F.hll_sketch_estimate(everyone).alias("users"),
+        *(F.hll_sketch_estimate(sketch).alias(name) for name, sketch in merged.items()),
     )

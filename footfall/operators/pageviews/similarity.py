@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import REPORT_PERIOD, Period
-from footfall.functions.numeric import centred, dot, unit_vector
+from footfall.functions.numeric import centred, dot, hash_fraction, unit_vector
 from footfall.plans.barriers import computed_once
 from footfall.plans.ordering import top_per_group
 from footfall.plans.scratch import Checkpoint, materialize
@@ -63,8 +63,11 @@ def _nearest_cells(courses: Checkpoint, probes: int) -> Column:
 
     Random pivots are dense where the data is dense, which keeps the cells of similar size.
     """
-    wanted = min(ceil(2 * sqrt(courses.count)), _MAX_CELLS)
-    chosen = courses.rows.select("course").distinct().orderBy(F.xxhash64("course")).limit(wanted)
+    distinct = courses.metrics["distinct"]
+    wanted = min(max(ceil(2 * sqrt(distinct)), probes), _MAX_CELLS)
+    # Thinning first keeps the choice from passing through one task as a whole.
+    drawn = courses.rows.where(hash_fraction(F.col("course")) < 4 * wanted / distinct)
+    chosen = drawn.select("course").distinct().orderBy(F.xxhash64("course")).limit(wanted)
     pivots = np.array([row.course for row in chosen.collect()])
     rows_at_once = 256
 
@@ -108,7 +111,7 @@ def similar_series(series: DataFrame, k: int = 5, probes: int | None = None) ->
     grows with the logarithm of the number of series. The correlations returned are exact.
     """
     schema = "title string, other_title string, correlation double"
-    courses = Checkpoint(_with_course(series))
+    courses = Checkpoint(_with_course(series), distinct=F.approx_count_distinct("course"))
     if courses.count < 2:
         return small_table(series.sparkSession, [], schema)
     # Every cell lists at least its pivot, so k + 1 cells always yield k other titles.

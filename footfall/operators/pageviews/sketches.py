@@ -13,8 +13,8 @@ from footfall.plans.ordering import top_per_group
 
 # 2^14 HyperLogLog registers: at most 16 KB, with a standard error below 1%.
 _DISTINCT_PRECISION = 14
-# A KLL sketch of this size misplaces a quantile by about 0.02% of the values.
-_QUANTILE_SKETCH_SIZE = 16384
+# A KLL sketch of this size places 99% of quantiles within 0.04% of their true position.
+_QUANTILE_SKETCH_SIZE = 8192
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 

@@ -23,6 +23,10 @@ class HadoopPath:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def size_bytes(self) -> int:
+        """The size of all files at and below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)

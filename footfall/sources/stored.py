@@ -23,6 +23,8 @@ from footfall.sources.text import read_tsv, write_tsv
 
 _MANIFEST = "_manifest.json"
 _VERSION = "version"
+_REBASE_SHARE = 0.25
+
 DELETED = "deleted"
 
 
@@ -168,7 +170,8 @@ class DatedTable(_StoredTable):
 class KeyedTable(_StoredTable):
     """A Parquet table with one row per key, updated by writing only the rows that changed.
 
-    Reading lays the updates over the base. After ``max_updates`` they are folded into a new base.
+    Reading lays the updates over the base. Every ``max_updates`` they are folded into one, and
+    into a new base only once they have grown large enough to be worth rewriting it.
     """
 
     def __init__(
@@ -186,21 +189,33 @@ class KeyedTable(_StoredTable):
         folders = manifest.folders if manifest else []
         self._append(rows, folders, properties)
         if len(folders) >= self.max_updates:
-            self._append(self.read().withColumn(DELETED, F.lit(False)), [], properties)
+            self._fold()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         manifest = self._required_manifest()
-        base, *later = manifest.folders
+        base, *updates = manifest.folders
         rows = self._scan(manifest, [base])
-        if later:
-            updates = self._scan(manifest, later)
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
-            newest = updates.withColumn("_age", age).where("_age = 1").drop("_age")
-            untouched = rows.join(updates.select(*self.key), self.key, "left_anti")
-            rows = newest.unionByName(untouched)
+        if updates:
+            changed = self._scan(manifest, updates).select(*self.key)
+            untouched = rows.join(changed, self.key, "left_anti")
+            rows = self._newest(manifest, updates).unionByName(untouched)
         return rows.where(~F.col(DELETED)).drop(DELETED, _VERSION)
 
+    def _newest(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
+        return self._scan(manifest, folders).withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _fold(self) -> None:
+        manifest = self._required_manifest()
+        base, *updates = manifest.folders
+        update_bytes = sum(self._file(folder).size_bytes() for folder in updates)
+        if update_bytes > _REBASE_SHARE * self._file(base).size_bytes():
+            self._append(self.read().withColumn(DELETED, F.lit(False)), [], manifest.properties)
+        else:
+            folded = self._newest(manifest, updates).drop(_VERSION)
+            self._append(folded, [base], manifest.properties)
+
     def _append(self, rows: DataFrame, folders: list[str], properties: dict[str, Any]) -> None:
         version = self._new_version()
         rows.write.parquet(f"{self.path}/{version}")

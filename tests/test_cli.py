@@ -7,7 +7,8 @@ import pytest
 from footfall.cli import build_parser
 from footfall.jobs.graph_tables import FollowTable
 from footfall.sources.stored import DatedTable, SnapshotTable, TextReport
-from footfall.sources.tables import LATE_PAGEVIEW_LINES
+from footfall.sources.tables import FILTER_RULES, LATE_PAGEVIEW_LINES
+from footfall.streaming.followers import LiveFollowerCounts
 from tests.support import assert_rows, change_frame, frame, sample_data, text_lines
 
 LOG = "pageviews-20180309-050000"
@@ -35,6 +36,17 @@ def test_pageview_reports(spark, run, tmp_path):
     assert_rows(TextReport(spark, f"{tmp_path}/rolling/report").read(), [(7, "A", [0, 7])])
 
 
+def test_site_reports_and_extracts(spark, run, tmp_path, capsys):
+    rules = frame(spark, FILTER_RULES.schema, [("english", "domain", "en")])
+    rules.write.parquet(f"{tmp_path}/rules")
+    run("site-reports @logs @rules @sites --days 2 --threshold 6")
+    assert text_lines(tmp_path / "sites" / "rule_set=english") == ["7\tA\t0\t7"]
+    run("audit-filters @logs @quarantine")
+    assert "|9|kept|1|1|" in capsys.readouterr().out.replace(" ", "")
+    run("sample-titles @logs @sample --fraction 1")
+    assert_rows(spark.read.parquet(f"{tmp_path}/sample"), [(LOG, "en A 7 0")])
+
+
 def test_pageview_loads(spark, run, tmp_path, capsys):
     run("load-hourly @logs @hourly @quarantine")
     hourly = DatedTable(spark, f"{tmp_path}/hourly").read()
@@ -61,9 +73,27 @@ def test_graph_reports(spark, run, tmp_path, capsys):
 def test_graph_loads(spark, run, tmp_path):
     run("load-edges @edges @table @quarantine")
     assert_rows(SnapshotTable(spark, f"{tmp_path}/table").read(), [("a", "b", 2), ("b", "a", 1)])
+    run("number-users @edges @numbered")
+    assert_rows(spark.read.parquet(f"{tmp_path}/numbered/edges"), [(0, 1), (0, 1), (1, 0)])
+
+
+def test_jobs_on_changes(spark, run, tmp_path):
     change_frame(spark, [(1, 0, 0, "unfollow", "ab")]).write.parquet(f"{tmp_path}/changes")
     run("merge-changes @edges @changes @follows @rejected")
     assert_rows(FollowTable(spark, f"{tmp_path}/follows").read(), [("b", "a", None)])
+    run("follow-history @edges @changes @history")
+    history = SnapshotTable(spark, f"{tmp_path}/history").read()
+    assert_rows(history.where("valid_to IS NULL").select("follower"), ["b"])
+    run("refresh-ranks @edges @changes @ranks")
+    ranks = SnapshotTable(spark, f"{tmp_path}/ranks").read()
+    assert_rows(ranks.where("rank > old_rank").select("user_id"), ["a"])
+    run("stream follower-counts @changes @live --edges @edges")
+    assert_rows(LiveFollowerCounts(spark, f"{tmp_path}/live").read(), [("a", 1, 1), ("b", 1, 0)])
+
+
+def test_training(spark, run, tmp_path):
+    run(f"train clusters {sample_data('sf0.001')} @model")
+    assert spark.read.parquet(f"{tmp_path}/model/centres").count() == 8
 
 
 def test_a_ready_made_query(spark, run, tmp_path):

@@ -73,10 +73,11 @@ def test_dates_are_replaced_one_by_one(spark, tmp_path):
     assert table.superseded_folders() == []
 
 
-def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
+@pytest.mark.parametrize(("other_keys", "base_is_rewritten"), [(0, True), (9000, False)])
+def test_upserts_and_deletes_survive_folding(spark, tmp_path, other_keys, base_is_rewritten):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_updates=2)
     updates = [
-        [("a", 1, False), ("b", 1, False)],
+        [(str(key), 1, False) for key in ["a", "b", *range(other_keys)]],
         [("a", 2, True), ("c", 2, False)],
         [("c", 3, False), ("d", 3, True)],
         [("a", 4, False), ("b", 4, True)],
@@ -86,4 +87,6 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
         table.upsert(frame(spark, "key string, value bigint, deleted boolean", rows))
         expected |= {key: None if deleted else value for key, value, deleted in rows}
         assert_rows(table.read(), [item for item in expected.items() if item[1]])
-    assert len(table.superseded_folders()) == 3
+    first_version = str(min(tmp_path.iterdir()))
+    assert (first_version in table.superseded_folders()) == base_is_rewritten
+    assert len(list(tmp_path.iterdir())) - len(table.superseded_folders()) == 2
