@@ -48,7 +48,8 @@ def weak_components(edges: DataFrame) -> DataFrame:
         peer_wins = _priority("peer", seed) < _priority("node", seed)
         label = F.when(peer_wins, F.col("peer")).otherwise(F.col("node"))
         merges.append(Checkpoint(choices.select("node", label.alias("label"))))
-        ties = Checkpoint(undirected(translate(ties.rows, merges[-1], "node", "peer")))
+        merged = translate(ties.rows, merges[-1], "node", "peer")
+        ties = Checkpoint(undirected(merged), replacing=ties)
     members = _members(graph, [reduce(_after_merge, reversed(merges)).rows] if merges else [])
     return with_group_totals(members, "label", *_name_and_size()).drop("label", "node")
 

@@ -9,8 +9,8 @@ where the dangling mass is the rank held by users who follow nobody. By default,
 sent nothing loses their rank for good, which confines the ranking to users with a lasting
 audience. With ``keep_all_vertices`` everybody stays and the ranks sum to 1.
 
-The edges are shuffled once. An iteration moves one row per user, plus each task's partial sums,
-and writes one table; the dangling mass is measured during that write.
+The edges are laid out before the loop and then stay where they are. An iteration moves one row per
+user, plus each task's partial sums, and writes one table, measuring the dangling mass as it does.
 """
 
 from collections.abc import Callable
@@ -21,11 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numeric import sum_or_zero, sum_where
-from footfall.operators.graph.degrees import follower_standings
 from footfall.operators.graph.edges import PAIR, weighted_pairs
-from footfall.plans.joins import PartitionedRows, skew_join, with_group_totals
-from footfall.plans.scratch import Checkpoint, materialize, repeat
-from footfall.sources.tables import small_table
+from footfall.plans.joins import PartitionedRows, skew_join
+from footfall.plans.scratch import Checkpoint, materialize
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -196,53 +194,6 @@ def pagerank(
     return ranking.run(iterations).select("user_id", "rank")
 
 
-def pagerank_trace(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """One ``RankSummary`` row for the start and for each iteration; none for an empty graph."""
-    graph = RankGraph.from_edges(edges)
-    summaries: list[RankSummary] = []
-    if graph.users.count:
-        PageRank(graph).run(iterations, report=summaries.append)
-    return small_table(
-        edges.sparkSession,
-        summaries,
-        "round_number int, ranked_users bigint, total_rank double, dangling_mass double, "
-        "rank_change double",
-    )
-
-
-def pagerank_dropouts(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """``user_id, lost_in``: who is missing from the default ranking, and since which iteration.
-
-    A user drops out one iteration after the last of their followers, so no ranks are needed.
-    """
-    graph = RankGraph.from_edges(edges)
-    unfollowed = graph.users.rows.select("user_id", F.lit(1).alias("lost_in"))
-    with graph.out_links() as out_links:
-
-        def outlast(estimates: DataFrame) -> DataFrame:
-            later = out_links.join(estimates).selectExpr("followee", "lost_in + 1")
-            return unfollowed.union(later).groupBy("user_id").agg(F.max("lost_in").alias("lost_in"))
-
-        return repeat(outlast, unfollowed, iterations).rows.where(F.col("lost_in") <= iterations)
-
-
-def rank_contributions(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """What each follower passed on in the last iteration, and its ``share`` of what arrived."""
-    graph = RankGraph.from_edges(edges)
-    sent = Checkpoint(contributions(graph.out_links(), PageRank(graph).run(iterations - 1)))
-    totalled = with_group_totals(sent, "followee", F.sum("contribution").alias("received"))
-    return totalled.select(*PAIR, "contribution", F.expr("contribution / received").alias("share"))
-
-
-def rank_vs_followers(edges: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` highest-ranked users beside their number of followers and its position."""
-    graph = RankGraph.from_edges(edges)
-    leaders = PageRank(graph).run().orderBy(F.desc("rank"), "user_id").limit(k)
-    counts = graph.pairs.groupBy("followee").agg(F.sum("weight").alias("count"))
-    standings = follower_standings(counts).toDF("user_id", "follower_count", "follower_position")
-    return F.broadcast(leaders.select("user_id", "rank")).join(standings, "user_id")
-
-
 def refresh_ranks(graph: RankGraph, old_ranks: DataFrame, iterations: int = 5) -> DataFrame:
     """Carry ``user_id, rank`` over to a changed graph: ``user_id, old_rank, rank``.
 

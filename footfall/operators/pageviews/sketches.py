@@ -1,9 +1,12 @@
 """Estimates from summaries of fixed size, which each task builds and Spark merges."""
 
+from collections import Counter
 from collections.abc import Iterator
 from math import ceil
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ _DISTINCT_PRECISION = 14
 # A KLL sketch of this size places 99% of quantiles within 0.04% of their true position.
 _QUANTILE_SKETCH_SIZE = 8192
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_SUMMARY_SCHEMA = pa.schema({"view_date": pa.date32(), "title": pa.string(), "views": pa.int64()})
 
 
 def title_sketches(pageviews: DataFrame) -> DataFrame:
@@ -82,24 +86,29 @@ def heavy_titles(pageviews: DataFrame, share: float = 0.01, error: float = 0.002
         raise ValueError(f"the error must lie between 0 and the share {share}, not at {error}")
     capacity = ceil(1 / error)
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters, totals = {}, {}
-        for batch in batches:
-            for day, rows in batch.groupby("view_date"):
-                totals[day] = totals.get(day, 0) + rows["views"].sum()
-                seen = pd.concat([counters.get(day), rows.set_index("title")["views"]])
-                views = seen.groupby(level="title", sort=False).sum()
-                cut = views.nlargest(capacity + 1).iloc[-1] if len(views) > capacity else 0
-                counters[day] = views[views > cut] - cut
-        for day, views in counters.items():
+    def absorb(counters: pa.Table, rows: pa.Table) -> pa.Table:
+        seen = pa.concat_tables([counters, rows])
+        groups = seen.group_by(["view_date", "title"], use_threads=False)
+        summed = groups.aggregate([("views", "sum")])
+        views = summed["views_sum"].to_numpy()
+        cut = np.partition(views, -capacity - 1)[-capacity - 1] if len(views) > capacity else 0
+        lowered = [summed["view_date"], summed["title"], views - cut]
+        return pa.table(lowered, schema=rows.schema).filter(views > cut)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters, totals = {}, Counter()
+        for batch in map(pa.table, batches):
+            for day in batch["view_date"].unique().to_pylist():
+                rows = batch.filter(pc.equal(batch["view_date"], day))
+                counters[day] = absorb(counters.get(day, rows[:0]), rows)
+                totals[day] += pc.sum(rows["views"]).as_py()
+        for day, kept in counters.items():
             # What the cuts took away travels under a null title, which keeps the day's sum exact.
-            rest = totals[day] - views.sum()
-            yield pd.DataFrame(
-                {"view_date": day, "title": [*views.index, None], "views": [*views, rest]}
-            )
+            rest = {"view_date": day, "views": totals[day] - kept["views"].to_numpy().sum()}
+            yield pa.RecordBatch.from_pylist([*kept.to_pylist(), rest], _SUMMARY_SCHEMA)
 
     positive = pageviews.where(F.col("views") > 0).select("view_date", "title", "views")
-    summaries = positive.mapInPandas(summarise, "view_date date, title string, views bigint")
+    summaries = positive.mapInArrow(summarise, "view_date date, title string, views bigint")
     merged = summaries.groupBy("view_date", "title").agg(F.sum("views").alias("estimated_views"))
     # No more than this many titles of a date, and the null one, can reach the limit.
     most = ceil(1 / (share - error)) + 1

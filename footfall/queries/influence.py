@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.graph_reports import write_pagerank
 from footfall.jobs.ranks import RankTable, ResumablePageRank
-from footfall.operators.graph import converged_rank, hubs, topic_rank
+from footfall.operators.graph import converged_rank, hubs, rank_insights, topic_rank
 from footfall.operators.graph import pagerank as ranks
 from footfall.plans.scratch import scratch_path
 from footfall.queries import inputs
@@ -60,22 +60,22 @@ def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_round_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surviving users, total rank, dangling mass and movement after each iteration."""
-    return ranks.pagerank_trace(inputs.edges(spark, data_dir))
+    return rank_insights.pagerank_trace(inputs.edges(spark, data_dir))
 
 
 def pagerank_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who have no rank after ten iterations, and when they lost it."""
-    return ranks.pagerank_dropouts(inputs.edges(spark, data_dir))
+    return rank_insights.pagerank_dropouts(inputs.edges(spark, data_dir))
 
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank that each follower passed on in the last iteration."""
-    return ranks.rank_contributions(inputs.edges(spark, data_dir))
+    return rank_insights.rank_contributions(inputs.edges(spark, data_dir))
 
 
 def rank_vs_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 highest-ranked users beside their standing by follower count."""
-    return ranks.rank_vs_followers(inputs.edges(spark, data_dir))
+    return rank_insights.rank_vs_followers(inputs.edges(spark, data_dir))
 
 
 def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:

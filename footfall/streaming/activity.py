@@ -7,9 +7,11 @@ to ``<path>/rejected``. Watermarks only bound the state. They assume that the fe
 """
 
 from abc import abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -52,6 +54,21 @@ def _follows_within(first: str, second: str, span: timedelta) -> Column:
     return (F.col(second) > F.col(first)) & (F.col(second) <= F.col(first) + interval(span))
 
 
+def _thin_out_copies(changes: DataFrame) -> DataFrame:
+    """Drop copies within each task's Arrow batches.
+
+    A streaming ``dropDuplicates`` has no step before its shuffle, so a change that the feed
+    repeats without end would otherwise reach one task in full.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return changes.mapInArrow(distinct, changes.schema)
+
+
 class _ActivityJob(StreamJob):
     def __init__(self, spark: SparkSession, path: str, lateness: Lateness = Lateness()) -> None:
         super().__init__(spark, path)
@@ -64,7 +81,7 @@ class _ActivityJob(StreamJob):
     def _writers(self, source: DataFrame) -> list[DataStreamWriter]:
         max_delay = self._lateness.max_delay
         return [
-            self._writer(valid_changes(source, max_delay)),
+            self._writer(_thin_out_copies(valid_changes(source, max_delay))),
             self._appending(rejected_changes(source, max_delay), "rejected"),
         ]
 

@@ -66,7 +66,7 @@ def _log_name(day: int, hour: int) -> str:
 
 def _pageview_lines(rng: random.Random) -> list[tuple]:
     rows = [(_log_name(3, 2) + ".gz", line) for line in ODD_LOG_LINES]
-    for name in ("notes.txt", "pageviews-20180230-000000", "pageviews-20180310-240000"):
+    for name in ("notes é.txt", "pageviews-20180230-000000", "pageviews-20180310-240000"):
         rows.append((name, "en Misfiled 200000 0"))
     for day in range(-1, 31):
         name = _log_name(day, day % 3)
@@ -90,12 +90,12 @@ def _late_lines() -> list[tuple]:
 
 
 _RULES = [
-    ("de/all", "domain", "de"),
-    ("de/all", "domain", "de.m"),
-    ("de/all", "domain", "de.m"),
-    ("de/all", "prefix", "NUTZER:"),
-    ("de/all", "suffix", ".png"),
-    ("de/all", "suffix", None),
+    ("de/größer", "domain", "de"),
+    ("de/größer", "domain", "de.m"),
+    ("de/größer", "domain", "de.m"),
+    ("de/größer", "prefix", "NUTZER:"),
+    ("de/größer", "suffix", ".png"),
+    ("de/größer", "suffix", None),
     ("007", "domain", "en"),
     ("007", "prefix", "c+"),
     ("007", "page", "Hot"),

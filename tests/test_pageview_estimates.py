@@ -49,8 +49,8 @@ def test_quantiles_are_real_values_near_the_right_position(spark):
 def test_heavy_titles_keep_their_bounds_when_summaries_overflow(spark):
     rng = random.Random(0)
     rows = [(0, f"Tail{n}", rng.randrange(1, 40)) for n in range(20_000)]
-    rows += [(0, f"Head{n}", n) for n in range(1, 30) for _ in range(300)]
-    rows += [(0, "Head29", -5000), (24, "Vast", 2**62 + 1), (48, "Nothing", 0)]
+    rows += [(0, f"Head\0{n}", n) for n in range(1, 30) for _ in range(300)]
+    rows += [(0, "Head\x0029", -5000), (24, "Vast", 2**62 + 1), (48, "Nothing", 0)]
     rng.shuffle(rows)
     true = Counter()
     for hour, title, views in rows:
