@@ -1,5 +1,6 @@
 """Report periods, the dates in log file names, and arithmetic on zone-less timestamps."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -51,6 +52,12 @@ class Period:
 REPORT_PERIOD = Period(date(2018, 3, 8), 30)
 
 
+def is_on(day: Column, dates: Iterable[date]) -> Column:
+    """Whether a date is one of ``dates``, which may be any that a file name can spell."""
+    # PySpark cannot pass a date before the year 1000 as a literal.
+    return F.unix_date(day).isin([(each - date(1970, 1, 1)).days for each in dates])
+
+
 def _name_prefix(day: date) -> str:
     return "pageviews-" + day.isoformat().replace("-", "")
 

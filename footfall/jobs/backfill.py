@@ -3,13 +3,15 @@
 The rows of one ``file_name`` and ``arrived_at`` are one whole **delivery** of that file.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import REPORT_PERIOD, Period
+from footfall.functions.dates import REPORT_PERIOD, Period, is_on
 from footfall.functions.numeric import sum_where
+from footfall.jobs.pageview_tables import logged_dates
 from footfall.operators.pageviews.records import is_article_record, parse_lines, with_day_index
 from footfall.operators.pageviews.series import (
     POPULARITY_THRESHOLD,
@@ -52,24 +54,22 @@ class FileViews:
         Returns the dates that were rewritten; no other date is touched. Deliveries may be merged
         again, and in any order.
         """
-        dates = F.collect_set("view_date")
-        incoming = Checkpoint(_views_per_delivery(deliveries), dates=dates)
-        offered = incoming.rows.groupBy("view_date", "file_name").agg(
+        incoming = materialize(_views_per_delivery(deliveries))
+        offered = incoming.groupBy("view_date", "file_name").agg(
             F.max("arrived_at").alias("arrived_at")
         )
         held = (
-            self._stored_on(incoming.metrics["dates"])
+            self._stored_on(logged_dates(incoming))
             .groupBy("file_name")
             .agg(F.max("arrived_at").alias("held_since"))
         )
         compared = offered.join(held, "file_name", "left")
-        is_newer = "held_since IS NULL OR arrived_at > held_since"
-        newer = Checkpoint(compared.where(is_newer), dates=dates)
-        changed = sorted(newer.metrics["dates"])
+        newer = Checkpoint(compared.where("held_since IS NULL OR arrived_at > held_since"))
+        changed = sorted(logged_dates(newer.rows))
         if changed:
             winners = newer.select(*_DELIVERY)
             kept = skew_join(self._stored_on(changed), winners, "file_name", "left_anti")
-            taken = skew_join(incoming.rows, winners, _DELIVERY, "left_semi")
+            taken = skew_join(incoming, winners, _DELIVERY, "left_semi")
             self.table.replace_dates(kept.unionByName(taken), changed)
         return changed
 
@@ -78,8 +78,8 @@ class FileViews:
         articles = self.table.read().where(F.col("title").isNotNull())
         return daily_series(with_day_index(articles, period), period)
 
-    def _stored_on(self, dates: list[date]) -> DataFrame:
-        return self.table.read().where(F.col("view_date").isin(dates))
+    def _stored_on(self, dates: Iterable[date]) -> DataFrame:
+        return self.table.read().where(is_on(F.col("view_date"), dates))
 
 
 def backfill(

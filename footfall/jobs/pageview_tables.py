@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import REPORT_PERIOD, Period, log_date
+from footfall.functions.dates import REPORT_PERIOD, Period, is_on, log_date
 from footfall.operators.pageviews.audits import (
     KEPT,
     OUTCOMES,
@@ -64,7 +64,7 @@ def load_daily_views(lines: DataFrame, table_path: str, through: date = date.max
         span = Period(pending[0], (pending[-1] - pending[0]).days + 1)
         lines = lines.where(span.may_hold_file(F.col("file_name")))
     if pending or not table.exists():
-        pageviews = article_records(lines).where(F.col("view_date").isin(pending))
+        pageviews = article_records(lines).where(is_on(F.col("view_date"), pending))
         table.replace_dates(daily_totals(pageviews), pending)
     return pending
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from footfall.sources.tables import small_table
+
 
 def _named_lines(text: DataFrame) -> DataFrame:
     name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name")
@@ -98,5 +100,8 @@ def read_tsv(
     if folder_per is None:
         return spark.read.text(path).select(*columns)
     lines = spark.read.schema(f"value string, {folder_per} string").text(path)
+    if not lines.inputFiles():
+        # Without any subfolder, Spark would look for the folder column in the text.
+        lines = small_table(spark, [], lines.schema)
     # Spark files the empty name under null.
     return lines.select(F.coalesce(folder_per, F.lit("")).alias(folder_per), *columns)

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 from footfall.sources import tables
 from tests.support import frame
 
+_MISTYPED_YEAR = "pageviews-02180308-000000"
+
 ODD_IDS = ["", "na", "007", "7", '"7', "a b", "É", "é", "\U0001f989", "～", "x" * 300]
 
 # Deliberately corrupted log lines, made up for the tests.
@@ -68,6 +70,7 @@ def _pageview_lines(rng: random.Random) -> list[tuple]:
     rows = [(_log_name(3, 2) + ".gz", line) for line in ODD_LOG_LINES]
     for name in ("notes é.txt", "pageviews-20180230-000000", "pageviews-20180310-240000"):
         rows.append((name, "en Misfiled 200000 0"))
+    rows.append((_MISTYPED_YEAR, "en Ancient 1 0"))
     for day in range(-1, 31):
         name = _log_name(day, day % 3)
         rows += [(name, "en Hot 700 0")] * 6
@@ -85,6 +88,7 @@ def _late_lines() -> list[tuple]:
         (_log_name(4, 1), "en Hot 1 0", first),
         (_log_name(4, 1), "en Hot 1 0", first),
         (_log_name(5, 23), "en Exactly 1 0", second),
+        (_MISTYPED_YEAR, "en Ancient 2 0", first),
         ("notes.txt", "en Misfiled 200000 0", first),
     ]
 
