@@ -1,43 +1,35 @@
 """Shortest follow paths, by breadth-first searches that run side by side."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph.numbering import NumberedGraph
 from footfall.operators.graph.topic_rank import topic_sources
 from footfall.plans.joins import PartitionedRows
-from footfall.plans.scratch import Checkpoint, materialize
+from footfall.plans.scratch import Checkpoint, GrowingTable, materialize
 
 _VISIT = ["search", "node"]
-# Visited nodes are gathered into one table now and then, so deep searches keep small plans.
-_MAX_VISITED_TABLES = 16
-
-
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
 
 
-def _search_levels(links: DataFrame, start: DataFrame, combine: Column) -> list[DataFrame]:
-    """The ``search, node, value`` rows first reached after 0, 1, 2, ... steps.
+def _search(
+    links: DataFrame, start: DataFrame, combine: Column
+) -> tuple[list[DataFrame], DataFrame]:
+    """Spread ``search, node, value`` rows along the links until nothing new is reached.
 
-    ``combine`` aggregates the values that arrive at a node together. Only the frontier is sent
-    along the links.
+    ``combine`` aggregates the values that arrive at a node together. Returns the rows first
+    reached after 0, 1, 2, ... ``hops``, level by level and all together.
     """
-    levels = [materialize(start)]
-    visited = [levels[0].select(*_VISIT)]
+    levels = [materialize(start.withColumn("hops", F.lit(0)))]
+    visited = GrowingTable(levels[0])
     with PartitionedRows(links, "node") as routes:
         while True:
             arrivals = routes.join(levels[-1]).groupBy("search", F.col("peer").alias("node"))
-            new = arrivals.agg(combine.alias("value")).join(_union(visited), _VISIT, "left_anti")
-            frontier = Checkpoint(new)
+            new = arrivals.agg(combine.alias("value")).join(visited.rows, _VISIT, "left_anti")
+            frontier = Checkpoint(new.withColumn("hops", F.lit(len(levels))))
             if not frontier.count:
-                return levels
+                return levels, visited.rows
             levels.append(frontier.rows)
-            visited.append(frontier.rows.select(*_VISIT))
-            if len(visited) > _MAX_VISITED_TABLES:
-                visited = [materialize(_union(visited))]
+            visited.add(frontier.rows)
 
 
 def topic_hops(edges: DataFrame, topic_accounts: DataFrame) -> DataFrame:
@@ -49,8 +41,7 @@ def topic_hops(edges: DataFrame, topic_accounts: DataFrame) -> DataFrame:
     start = topic_sources(topic_accounts, graph.index.rows).select(
         F.col("topic").alias("search"), "node", F.col("node").alias("value")
     )
-    levels = _search_levels(graph.links.rows, start, F.min("value"))
-    reached = _union([level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)])
+    _, reached = _search(graph.links.rows, start, F.min("value"))
     named = graph.with_ids(reached.select("search", "node", "hops", "value"), "node", "value")
     return named.toDF("topic", "user_id", "hops", "nearest_source")
 
@@ -62,17 +53,18 @@ def _dependencies(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """
     paths = F.col("value")
     earned = (paths * F.coalesce("credit", F.lit(0.0))).alias("dependency")
-    settled = [levels[-1].withColumn("dependency", F.lit(0.0))]
+    beyond = levels[-1].select(*_VISIT, paths, F.lit(0.0).alias("dependency"))
+    settled = GrowingTable(beyond)
     with PartitionedRows(links.toDF("peer", "node"), "node") as routes_back:
         for level in reversed(levels[1:-1]):
             credit = (
-                routes_back.join(settled[-1])
+                routes_back.join(beyond)
                 .groupBy("search", F.col("peer").alias("node"))
                 .agg(F.sum((1 + F.col("dependency")) / paths).alias("credit"))
             )
-            credited = level.join(credit, _VISIT, "left")
-            settled.append(materialize(credited.select(*_VISIT, paths, earned)))
-    return _union(settled)
+            beyond = materialize(level.join(credit, _VISIT, "left").select(*_VISIT, paths, earned))
+            settled.add(beyond)
+    return settled.rows
 
 
 def approx_betweenness(edges: DataFrame, sources: int = 32, seed: int = 0) -> DataFrame:
@@ -89,7 +81,8 @@ def approx_betweenness(edges: DataFrame, sources: int = 32, seed: int = 0) -> Da
     starters = Checkpoint(links.select("node").distinct())
     sample = starters.rows.orderBy(F.xxhash64(F.lit(seed), "node")).limit(sources)
     start = sample.select(F.col("node").alias("search"), "node", F.lit(1.0).alias("value"))
-    dependencies = _dependencies(links, _search_levels(links, start, F.sum("value")))
+    levels, _ = _search(links, start, F.sum("value"))
+    dependencies = _dependencies(links, levels)
 
     population = max(starters.count, 1)
     drawn = min(sources, population)

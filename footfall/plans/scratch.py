@@ -14,7 +14,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import copy
-from functools import cache
+from functools import cache, reduce
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -126,6 +126,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, scratch_path(rows.sparkSession, "table"))
 
 
+class GrowingTable:
+    """The union of ever more parts, written anew now and then so that its plan stays small."""
+
+    def __init__(self, first: DataFrame, max_parts: int = 16) -> None:
+        self._parts = [first]
+        self._max_parts = max_parts
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows added so far."""
+        return reduce(DataFrame.unionByName, self._parts)
+
+    def add(self, part: DataFrame) -> None:
+        """Add rows that are cheap to read again."""
+        self._parts.append(part)
+        if len(self._parts) > self._max_parts:
+            self._parts = [materialize(self.rows)]
+
+
 @contextmanager
 def temporary(rows: DataFrame) -> Iterator[Checkpoint]:
     """A checkpoint that lasts for a ``with`` block, so that endless streams leave none behind."""

@@ -12,7 +12,7 @@ from footfall.operators.graph.suggestions import follow_suggestions
 from footfall.operators.graph.summary import approx_summary
 from tests import brute_force
 from tests.odd_data import odd_edges, planted_circles
-from tests.support import assert_rows, edge_frame, rows_of
+from tests.support import assert_rows, edge_frame, frame, rows_of
 
 EDGES = odd_edges(random.Random(3))
 AUDIENCES = brute_force.followees([edge[::-1] for edge in EDGES])
@@ -45,6 +45,12 @@ def test_core_numbers(spark, as_if_large):
     assert_rows(cores.core_numbers(edge_frame(spark, edges)), brute_force.core_numbers(edges))
 
 
+def test_hops_go_on_to_the_end_of_a_chain(spark):
+    accounts = frame(spark, "topic string, user_id string", [("t", "u0000")])
+    result = paths.topic_hops(edge_frame(spark, chain("u", 20)), accounts)
+    assert_rows(result, [("t", f"u{n:04d}", n, "u0000") for n in range(20)])
+
+
 def test_betweenness_from_all_sources_is_exact(spark):
     result = paths.approx_betweenness(edge_frame(spark, EDGES), sources=1000)
     assert_rows(result, [(*item, 0.0) for item in brute_force.betweenness(EDGES).items()])
