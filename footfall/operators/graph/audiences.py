@@ -9,7 +9,7 @@ from itertools import accumulate, count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph.degrees import follower_counts
@@ -77,25 +77,32 @@ def two_step_reach(edges: DataFrame, k: int = 100) -> DataFrame:
     leader is one bit, so a link carries a word or two however many leaders lie behind it.
     """
     follows = materialize(links(edges))
-    leaders = _leaders(follows, k).select(
+    leaders = _leaders(follows, k)
+    flags = leaders.selectExpr(
         "followee",
-        "count",
-        F.expr(f"position div {_WORD_BITS}").alias("word"),
-        F.expr(f"shiftleft(1L, position % {_WORD_BITS})").alias("bit"),
+        f"position div {_WORD_BITS} AS word",
+        f"shiftleft(1L, position % {_WORD_BITS}) AS bits",
     )
 
     def merged(bits: DataFrame) -> DataFrame:
         return bits.groupBy("follower", "word").agg(F.bit_or("bits").alias("bits"))
 
-    direct = Checkpoint(merged(follows.join(leaders, "followee").withColumnRenamed("bit", "bits")))
+    direct = Checkpoint(merged(follows.join(flags, "followee")))
     indirect = skew_join(follows, direct.select("word", "bits", followee="follower"), "followee")
-    reached = merged(direct.rows.unionByName(indirect.drop("followee")))
-    return (
-        reached.join(leaders, "word")
-        .where("(bits & bit) != 0 AND follower != followee")
-        .groupBy(F.col("followee").alias("user_id"), F.col("count").alias("followers"))
-        .agg(F.count("*").alias("reach"))
+    patterns = (
+        merged(direct.rows.unionByName(indirect.drop("followee")))
+        .join(flags.toDF("follower", "word", "own_bit"), ["follower", "word"], "left")
+        .groupBy("word", F.expr("bits & ~coalesce(own_bit, 0)").alias("bits"))
+        .agg(F.count("*").alias("members"))
+    )
+    set_bits = f"filter(sequence(0, {_WORD_BITS - 1}), bit -> getbit(bits, bit) = 1)"
+    reach = (
+        patterns.withColumn("bit", F.explode(F.expr(set_bits)))
+        .groupBy((F.col("word") * _WORD_BITS + F.col("bit")).alias("position"))
+        .agg(F.sum("members").alias("reach"))
     )
+    named = leaders.toDF("position", "user_id", "followers")
+    return named.join(reach, "position").drop("position")
 
 
 def audience_cover(edges: DataFrame, picks: int = 10, shortlist: int = 100) -> DataFrame:
@@ -153,23 +160,17 @@ def approx_reach(edges: DataFrame) -> DataFrame:
     """
     # With a self-loop for everybody, the own sketch arrives like any other.
     loops = [F.struct(F.col(end).alias("follower"), F.col(end).alias("followee")) for end in PAIR]
-    arcs = materialize(edges.select(F.inline(F.array(F.struct(*PAIR), *loops))).distinct())
-    user = F.col("followee").alias("follower")
-    state = arcs.groupBy(user).agg(
-        (F.count("*") - 1).alias("followers"),
-        F.hll_sketch_agg(F.xxhash64(arcs["follower"]), _REACH_PRECISION).alias("sketch"),
-    )
-
-    def own(name: str) -> Column:
-        return F.max(F.when(F.col("follower") == F.col("followee"), F.col(name))).alias(name)
-
+    arcs = edges.select(F.inline(F.array(F.struct(*PAIR), *loops))).toDF("user_id", "peer")
+    arcs = materialize(arcs.distinct())
+    first_step = F.hll_sketch_agg(F.xxhash64("user_id"), _REACH_PRECISION)
     known = ["followers"]
-    with PartitionedRows(arcs, "follower") as routes:
+    state = arcs.groupBy("peer").agg(F.count("*") - 1, first_step).toDF("user_id", *known, "sketch")
+    with PartitionedRows(arcs, "user_id") as routes:
         for name in ("reach_2", "reach_3"):
-            received = routes.join(state).groupBy(user)
-            merged = received.agg(*map(own, known), F.hll_union_agg("sketch").alias("sketch"))
+            own_figures = [F.expr(f"max(if(user_id = peer, {figure}, NULL))") for figure in known]
+            merged = routes.join(state).groupBy("peer").agg(*own_figures, F.hll_union_agg("sketch"))
             # The sketch includes the user, and one more step cannot reach fewer.
             others = F.greatest(F.hll_sketch_estimate("sketch") - 1, known[-1])
-            state = merged.withColumn(name, others)
+            state = merged.toDF("user_id", *known, "sketch").withColumn(name, others)
             known.append(name)
-        return materialize(state.select(F.col("follower").alias("user_id"), *known))
+        return materialize(state.select("user_id", *known))

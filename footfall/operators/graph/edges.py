@@ -91,3 +91,9 @@ def both_ways(rows: DataFrame, one: str, other: str) -> DataFrame:
     swapped = F.struct(F.col(other).alias(one), F.col(one).alias(other))
     rest = [name for name in rows.columns if name not in (one, other)]
     return rows.select(F.inline(F.array(F.struct(one, other), swapped)), *rest)
+
+
+def neighbourhoods(ties: DataFrame) -> DataFrame:
+    """From two columns of ids: each ``user_id`` with themselves and each neighbour as ``peer``."""
+    mirrored = both_ways(ties.toDF("user_id", "peer"), "user_id", "peer")
+    return mirrored.withColumn("peer", F.explode(F.array("peer", "user_id"))).distinct()

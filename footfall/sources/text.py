@@ -43,13 +43,14 @@ def stream_log_folder(spark: SparkSession, path: str, files_per_batch: int = 100
 def write_log_folder(lines: DataFrame, path: str, compression: str = "none") -> None:
     """Restore archived ``file_name, line`` rows as text files, without null lines.
 
-    Each log becomes a subfolder of parts. Tasks get even ranges of the lines, so a flooded hour
-    is written, and later read, by many of them.
+    Each log becomes a folder of parts, grouped by day so that listing them takes few tasks.
+    Tasks get even ranges of the lines, so a flooded hour is written, and later read, by many.
     """
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     present = lines.where(F.col("line").isNotNull()).select("file_name", "line")
     ranges = present.repartitionByRange(tasks, "file_name", F.monotonically_increasing_id())
-    ranges.write.partitionBy("file_name").text(path, compression=compression)
+    by_day = ranges.withColumn("day", F.substring_index("file_name", "-", 2))
+    by_day.write.partitionBy("day", "file_name").text(path, compression=compression)
 
 
 def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
