@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from footfall.operators.graph.edges import both_ways
 from footfall.operators.graph.numbering import NumberedGraph, translate, undirected
 from footfall.plans.joins import PartitionedRows, skew_join, with_group_totals
-from footfall.plans.scratch import Checkpoint
+from footfall.plans.scratch import Checkpoint, materialize
+
+# More than labels need to cross an ordinary social graph.
+_PASSES_BEFORE_SHORTCUTS = 16
 
 
 def _priority(node: str, seed: int) -> Column:
@@ -94,41 +97,67 @@ def _within_classes(links: DataFrame, marks: Checkpoint) -> DataFrame:
     return marked.where("ancestor = peer_ancestor AND descendant = peer_descendant")
 
 
+def _spread_labels(routes: PartitionedRows, state: Checkpoint, seed: int) -> Checkpoint:
+    """One pass over ``forward, node, label, changed``.
+
+    A node hears the labels that have just changed before it. It also takes the label of its
+    label, which lets a label leap along a chain instead of walking it.
+    """
+    passed = routes.join(state.rows.where("changed")).select("forward", "peer", "label")
+    further = state.select("forward", label="node", further="label")
+    best = (
+        skew_join(state.rows, further, ["forward", "label"])
+        .select("forward", "node", "further", "label")
+        .union(passed.withColumn("before", F.lit(None)))
+        .toDF("forward", "node", "label", "before")
+        .groupBy("forward", "node")
+        .agg(
+            F.min_by("label", _priority("label", seed)).alias("label"),
+            F.max("before").alias("before"),
+        )
+        .where(F.col("before").isNotNull())
+        .select("forward", "node", "label", F.expr("label != before").alias("changed"))
+    )
+    return Checkpoint(best, changes=F.count_if("changed"))
+
+
+def _settle_labels(arcs: DataFrame, state: Checkpoint, seed: int) -> Checkpoint:
+    """Spread labels along ``forward, node, peer`` until none changes.
+
+    If that takes long, every label that a node has held becomes a shortcut to the node, so that a
+    better label which comes late need not walk the same way again.
+    """
+    while state.metrics["changes"]:
+        history: list[Checkpoint] = []
+        with PartitionedRows(arcs, ["forward", "node"]) as routes:
+            while state.metrics["changes"] and len(history) < _PASSES_BEFORE_SHORTCUTS:
+                history.append(state)
+                state = _spread_labels(routes, state, seed)
+        if state.metrics["changes"]:
+            shortcuts = (past.rows.select("forward", "label", "node") for past in history)
+            arcs = materialize(reduce(DataFrame.union, shortcuts, arcs).distinct())
+        for past in history:
+            past.discard()
+    return state
+
+
 def _first_relatives(links: DataFrame, seed: int) -> Checkpoint:
     """``node, ancestor, descendant`` for the nodes with links both in and out.
 
-    Labels flow with the links and against them in the same pass. A node also adopts the label of
-    its label, which lets a label leap along a chain instead of walking it.
+    Labels flow ``forward`` with the links, and against them, in the same passes.
     """
     arcs = links.select(F.lit(True).alias("forward"), "node", "peer").union(
         links.select(F.lit(False), "peer", "node")
     )
     forward = F.col("forward")
     inner = arcs.groupBy("node").agg((F.max(forward) & ~F.min(forward)).alias("changed"))
-    state = Checkpoint(
+    start = Checkpoint(
         inner.where("changed")
         .withColumn("forward", F.explode(F.lit([True, False])))
         .withColumn("label", F.col("node")),
         changes=F.count("*"),
     )
-    with PartitionedRows(arcs, ["forward", "node"]) as routes:
-        while state.metrics["changes"]:
-            passed = routes.join(state.rows.where("changed")).select("forward", "peer", "label")
-            further = state.select("forward", label="node", further="label")
-            leaped = skew_join(state.rows, further, ["forward", "label"])
-            best = (
-                leaped.select("forward", "node", "further", "label")
-                .union(passed.withColumn("before", F.lit(None)))
-                .toDF("forward", "node", "label", "before")
-                .groupBy("forward", "node")
-                .agg(
-                    F.min_by("label", _priority("label", seed)).alias("label"),
-                    F.max("before").alias("before"),
-                )
-                .where(F.col("before").isNotNull())
-                .select("forward", "node", "label", F.expr("label != before").alias("changed"))
-            )
-            state = Checkpoint(best, replacing=state, changes=F.count_if("changed"))
+    state = _settle_labels(arcs, start, seed)
     relatives = state.rows.groupBy("node").agg(
         F.max(F.when(forward, F.col("label"))).alias("ancestor"),
         F.max(F.when(~forward, F.col("label"))).alias("descendant"),
