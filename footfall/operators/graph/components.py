@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from footfall.operators.graph.edges import both_ways
 from footfall.operators.graph.numbering import NumberedGraph, translate, undirected
 from footfall.plans.joins import PartitionedRows, skew_join, with_group_totals
-from footfall.plans.scratch import Checkpoint, materialize
+from footfall.plans.scratch import Checkpoint
 
 # More than labels need to cross an ordinary social graph.
 _PASSES_BEFORE_SHORTCUTS = 16
@@ -35,32 +35,43 @@ def _name_and_size() -> list[Column]:
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
-    """``user_id, component, component_size``, ignoring the direction of the edges.
+    """``user_id, component, component_size``, ignoring the direction of the edges."""
+    graph = NumberedGraph(edges)
+    members = _members(graph, [connected_labels(graph.ties).rows])
+    return with_group_totals(members, "label", *_name_and_size()).drop("label", "node")
+
+
+def connected_labels(ties: Checkpoint) -> Checkpoint:
+    """``node, label`` for both ends of ``node, peer`` rows; connected nodes share a label.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the label of the
     first among itself and its neighbours in a shuffled order, and nodes with one label merge.
     Each pass shrinks the graph by a constant factor, so the first passes bear nearly all the cost.
+    The very first uses the natural order, which settles at once a star around its smallest node.
     """
-    graph = NumberedGraph(edges)
-    ties = graph.ties
     merges: list[Checkpoint] = []
-    while ties.count:
+    remaining = ties
+    while remaining.count:
         seed = len(merges)
-        first_peer = F.min_by("peer", _priority("peer", seed)).alias("peer")
-        choices = both_ways(ties.rows, "node", "peer").groupBy("node").agg(first_peer)
-        peer_wins = _priority("peer", seed) < _priority("node", seed)
-        label = F.when(peer_wins, F.col("peer")).otherwise(F.col("node"))
+        own, other = (_priority(end, seed) if seed else F.col(end) for end in ("node", "peer"))
+        first_peer = F.min_by("peer", other).alias("peer")
+        choices = both_ways(remaining.rows, "node", "peer").groupBy("node").agg(first_peer)
+        label = F.when(other < own, F.col("peer")).otherwise(F.col("node"))
         merges.append(Checkpoint(choices.select("node", label.alias("label"))))
-        merged = translate(ties.rows, merges[-1], "node", "peer")
-        ties = Checkpoint(undirected(merged), replacing=ties)
-    members = _members(graph, [reduce(_after_merge, reversed(merges)).rows] if merges else [])
-    return with_group_totals(members, "label", *_name_and_size()).drop("label", "node")
+        merged = translate(remaining.rows, merges[-1], "node", "peer")
+        remaining = Checkpoint(undirected(merged), replacing=remaining if seed else None)
+    if not merges:
+        return ties.select("node", label="peer")
+    remaining.discard()
+    return reduce(_after_merge, reversed(merges))
 
 
 def _after_merge(later: Checkpoint, earlier: Checkpoint) -> Checkpoint:
     """The labels that the nodes of an earlier pass have in the end."""
     joined = skew_join(earlier.rows, later.select(label="node", final="label"), "label", "left")
-    return Checkpoint(joined.select("node", F.coalesce("final", "label").alias("label")))
+    final = Checkpoint(joined.select("node", F.coalesce("final", "label").alias("label")), earlier)
+    later.discard()
+    return final
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -127,6 +138,7 @@ def _settle_labels(arcs: DataFrame, state: Checkpoint, seed: int) -> Checkpoint:
     If that takes long, every label that a node has held becomes a shortcut to the node, so that a
     better label which comes late need not walk the same way again.
     """
+    extended = None
     while state.metrics["changes"]:
         history: list[Checkpoint] = []
         with PartitionedRows(arcs, ["forward", "node"]) as routes:
@@ -135,9 +147,12 @@ def _settle_labels(arcs: DataFrame, state: Checkpoint, seed: int) -> Checkpoint:
                 state = _spread_labels(routes, state, seed)
         if state.metrics["changes"]:
             shortcuts = (past.rows.select("forward", "label", "node") for past in history)
-            arcs = materialize(reduce(DataFrame.union, shortcuts, arcs).distinct())
+            extended = Checkpoint(reduce(DataFrame.union, shortcuts, arcs).distinct(), extended)
+            arcs = extended.rows
         for past in history:
             past.discard()
+    if extended:
+        extended.discard()
     return state
 
 

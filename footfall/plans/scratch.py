@@ -21,7 +21,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from footfall.sources.files import HadoopPath
 from footfall.sources.tables import write_parquet
@@ -63,15 +63,24 @@ def release_scratch(spark: SparkSession) -> None:
         HadoopPath(spark, run_folder).delete()
 
 
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for about what a value takes in memory: a word, plus its text, fields or elements."""
+    word = f"{_WORD_BYTES}L"
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"{word} + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        fields = (_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        return " + ".join([word, *fields])
+    if isinstance(kind, ArrayType):
+        each = _value_bytes("item", kind.elementType)
+        if each == word:
+            return f"{word} + {word} * greatest(size({value}), 0)"
+        return f"{word} + coalesce(aggregate({value}, 0L, (total, item) -> total + {each}), 0)"
+    return word
+
+
 def _row_bytes(schema: StructType) -> Column:
-    """About what a row takes in memory: a word per value, plus the length of any text."""
-    terms = [f"{_WORD_BYTES * len(schema)}L"]
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            terms.append(f"{_WORD_BYTES}L * greatest(size(`{field.name}`), 0)")
-    return F.expr(" + ".join(terms))
+    return F.expr(" + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in schema))
 
 
 class Checkpoint:
@@ -132,6 +141,7 @@ class GrowingTable:
     def __init__(self, first: DataFrame, max_parts: int = 16) -> None:
         self._parts = [first]
         self._max_parts = max_parts
+        self._written: Checkpoint | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -139,10 +149,11 @@ class GrowingTable:
         return reduce(DataFrame.unionByName, self._parts)
 
     def add(self, part: DataFrame) -> None:
-        """Add rows that are cheap to read again."""
+        """Add rows that are cheap to read again. Earlier values of ``rows`` become invalid."""
         self._parts.append(part)
         if len(self._parts) > self._max_parts:
-            self._parts = [materialize(self.rows)]
+            self._written = Checkpoint(self.rows, replacing=self._written)
+            self._parts = [self._written.rows]
 
 
 @contextmanager
