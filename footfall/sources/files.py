@@ -13,6 +13,10 @@ class HadoopPath:
         self._path = context._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at the path."""
         return self._files.exists(self._path)
