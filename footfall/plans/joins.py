@@ -85,7 +85,8 @@ class _HotKeys:
         """Put each row of the skewed side into one lane of its key."""
         if self._lanes is None:
             return rows
-        lane = F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col(_LANES)), F.lit(0))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        lane = F.coalesce(F.pmod(F.xxhash64(*hashable), F.col(_LANES)), F.lit(0))
         return rows.join(self._lanes, self._keys, "left").withColumn(_LANE, lane).drop(_LANES)
 
     def copy(self, rows: DataFrame) -> DataFrame:
