@@ -7,16 +7,20 @@ is a join: explode the documents into n-grams, count those in tables partitioned
 counts back, and sum the logarithms per document.
 
 Texts are read once. They are kept as **chunks**, a few megabytes of documents as word numbers, and
-exploded from those for both sides of the join. N-grams are compared by 64-bit hashes.
+exploded from those for both sides of the join. The orders are counted one after the other, so the
+cluster holds the shuffle of only one at a time. N-grams are compared by 64-bit hashes.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import offsets_of, portions, utf8
@@ -30,10 +34,11 @@ from footfall.llm.ngram_counts import (
     unpack_sorted,
 )
 from footfall.llm.words import LOWER_ALPHANUMERIC, Words, hash_words, ngram_keys
-from footfall.plans.scratch import Checkpoint
+from footfall.plans.scratch import Checkpoint, materialize
 
 _CHUNKS = "doc_ids array<long>, n_words long, lengths binary, vocabulary binary, codes binary"
 _SCORES = "doc_id long, n_words long, n_backed_off long, n_unseen long, log10_score double"
+_PROMPT_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -67,62 +72,87 @@ def _chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), utf8()).mapInArrow(encode, _CHUNKS)
 
 
-class _Exploded:
-    """The n-grams of a chunk.
+class _Chunk:
+    """The documents of a chunk, ready to be exploded into n-grams.
 
     Attributes:
         lengths: the words of each document.
         owners: for each word, the number of its document.
-        ends: for each n from 1, the words at which an n-gram ends.
-        keys: the keys of those n-grams, in one array.
     """
 
-    def __init__(self, chunk: pa.Table | pa.RecordBatch, order: int) -> None:
+    def __init__(self, row: pa.Table | pa.RecordBatch) -> None:
         lengths, vocabulary, codes = (
-            chunk[name][0].as_py() for name in ("lengths", "vocabulary", "codes")
+            row[name][0].as_py() for name in ("lengths", "vocabulary", "codes")
         )
         self.lengths = unpack(lengths).astype(np.int64)
         self.owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        positions = np.arange(len(self.owners)) - offsets_of(self.lengths)[self.owners]
-        self.ends = [np.flatnonzero(positions >= context) for context in range(order)]
-        keys = ngram_keys(unpack_sorted(vocabulary)[unpack(codes)], order)
-        self.keys = np.concatenate([keys[back][ends - back] for back, ends in enumerate(self.ends)])
-
-    def counts(self, totals: np.ndarray, leave_own_out: bool) -> Iterator[np.ndarray]:
-        """For each n, the count of the n-gram that ends at each word, or 0 if none does."""
-        places = np.unique(self.keys, return_inverse=True)[1]
-        bounds = offsets_of(list(map(len, self.ends)))[1:-1]
-        for ends, own_places in zip(self.ends, np.split(places, bounds), strict=True):
-            counts = np.zeros(len(self.owners), np.int64)
-            counts[ends] = totals[own_places]
-            if leave_own_out:
-                in_document = self.owners[ends] * len(totals) + own_places
-                _, which, repeats = np.unique(in_document, return_inverse=True, return_counts=True)
-                counts[ends] -= repeats[which]
-            yield counts
+        self._positions = np.arange(len(self.owners)) - offsets_of(self.lengths)[self.owners]
+        self._hashes = unpack_sorted(vocabulary)[unpack(codes)]
+
+    def ends(self, n: int) -> np.ndarray:
+        """The words at which an n-gram ends."""
+        return np.flatnonzero(self._positions >= n - 1)
+
+    def keys(self, n: int) -> np.ndarray:
+        """The keys of the n-grams, in the order of their ends."""
+        return ngram_keys(self._hashes, n)[-1][self.ends(n) - (n - 1)]
+
+    def counts(self, n: int, answers: pa.Table, leave_own_out: bool) -> np.ndarray:
+        """For each word, the count of the n-gram that it ends, or 0 if it ends none."""
+        totals, ends = totals_of_run(answers.filter(pc.equal(answers["n"], n))), self.ends(n)
+        places = np.unique(self.keys(n), return_inverse=True)[1]
+        counts = np.zeros(len(self.owners), np.int64)
+        counts[ends] = totals[places]
+        if leave_own_out:
+            in_document = self.owners[ends] * len(totals) + places
+            _, which, repeats = np.unique(in_document, return_inverse=True, return_counts=True)
+            counts[ends] -= repeats[which]
+        return counts
+
+
+def _runs(chunks: DataFrame, n: int) -> DataFrame:
+    """The distinct n-grams of each chunk. Those of a chunk that is only scored count 0."""
+
+    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            keys, counts = np.unique(_Chunk(row).keys(n), return_counts=True)
+            packed = [pack_sorted(keys)], [pack(counts * row["counted"][0].as_py())]
+            yield pa.record_batch([row["run"], *packed], ["run", "keys", "counts"])
+
+    return chunks.mapInArrow(explode, RUNS)
+
+
+@contextmanager
+def _dropping_finished_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_PROMPT_CLEANUP)
+    spark.conf.set(_PROMPT_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PROMPT_CLEANUP, before)
 
 
 def _score_chunk(
-    ngrams: _Exploded, totals: np.ndarray, model: StupidBackoff, corpus_words: int, own: bool
+    chunk: _Chunk, answers: pa.Table, model: StupidBackoff, corpus_words: int, own: bool
 ) -> dict[str, np.ndarray]:
     def per_document(values: np.ndarray) -> np.ndarray:
-        return np.bincount(ngrams.owners, values, len(ngrams.lengths)).astype(np.float64)
+        return np.bincount(chunk.owners, values, len(chunk.lengths)).astype(np.float64)
 
-    step = math.log10(model.penalty)
-    by_order = ngrams.counts(totals, leave_own_out=own)
-    shorter = next(by_order)
+    shorter = chunk.counts(1, answers, leave_own_out=own)
     unseen = shorter == 0
-    all_words = np.maximum(corpus_words - own * ngrams.lengths, 1)[ngrams.owners]
+    all_words = np.maximum(corpus_words - own * chunk.lengths, 1)[chunk.owners]
     scores = np.log10(np.where(unseen, model.penalty, shorter) / all_words)
     backed_off = unseen.copy()
-    for ends, counts in zip(ngrams.ends[1:], by_order, strict=True):
+    for n in range(2, model.order + 1):
+        ends, counts = chunk.ends(n), chunk.counts(n, answers, leave_own_out=own)
         seen, missing = ends[counts[ends] > 0], ends[counts[ends] == 0]
         scores[seen] = np.log10(counts[seen] / np.maximum(shorter[seen - 1], counts[seen]))
-        scores[missing] += step
+        scores[missing] += math.log10(model.penalty)
         backed_off[missing] = True
         shorter = counts
     return {
-        "n_words": ngrams.lengths,
+        "n_words": chunk.lengths,
         "n_backed_off": per_document(backed_off).astype(np.int64),
         "n_unseen": per_document(unseen).astype(np.int64),
         "log10_score": per_document(scores),
@@ -159,19 +189,17 @@ def score_documents(
     )
     corpus_words = stored.metrics["words"] or 0
 
-    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            keys, counts = np.unique(_Exploded(chunk, model.order).keys, return_counts=True)
-            packed = [pack_sorted(keys)], [pack(counts * chunk["counted"][0].as_py())]
-            yield pa.record_batch([chunk["run"], *packed], ["run", "keys", "counts"])
+    def totals_of_order(n: int) -> DataFrame:
+        joined = join_totals(_runs(stored.rows, n), stored.count, fan_out_bits)
+        return materialize(joined.withColumn("n", F.lit(n)))
 
-    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        ngrams = _Exploded(chunk, model.order)
-        sums = _score_chunk(ngrams, totals_of_run(answers), model, corpus_words, own)
-        return pa.table({"doc_id": chunk["doc_ids"][0].values, **sums})
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        sums = _score_chunk(_Chunk(row), answers, model, corpus_words, own)
+        return pa.table({"doc_id": row["doc_ids"][0].values, **sums})
 
+    with _dropping_finished_shuffles(docs.sparkSession):
+        totals = reduce(DataFrame.union, map(totals_of_order, range(model.order, 0, -1)))
     scored = stored.rows.where("scored")
-    totals = join_totals(stored.rows.mapInArrow(explode, RUNS), stored.count, fan_out_bits)
     if not own:
         totals = totals.join(scored.select("run"), "run", "left_semi")
     scores = scored.groupBy("run").cogroup(totals.groupBy("run")).applyInArrow(score, _SCORES)
