@@ -58,6 +58,16 @@ def broadcast_if_small(table: Checkpoint) -> DataFrame:
     return F.broadcast(table.rows) if fits_broadcast(table) else table.rows
 
 
+def _lane(rows: DataFrame, lanes: str) -> Column:
+    """One of a number of lanes, by a hash of the row; lane 0 where that number is null."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    return F.coalesce(F.pmod(F.xxhash64(*hashable), F.col(lanes)), F.lit(0))
+
+
+def _every_lane(lanes: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(F.col(lanes), F.lit(1)) - 1))
+
+
 class _HotKeys:
     """The hot keys of a table and how many lanes each needs, from its keys with their sizes.
 
@@ -85,15 +95,14 @@ class _HotKeys:
         """Put each row of the skewed side into one lane of its key."""
         if self._lanes is None:
             return rows
-        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-        lane = F.coalesce(F.pmod(F.xxhash64(*hashable), F.col(_LANES)), F.lit(0))
+        lane = _lane(rows, _LANES)
         return rows.join(self._lanes, self._keys, "left").withColumn(_LANE, lane).drop(_LANES)
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Put each row of the other side into every lane of its key."""
         if self._lanes is None:
             return rows
-        lane = F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_LANES), F.lit(1)) - 1))
+        lane = _every_lane(_LANES)
         return rows.join(self._lanes, self._keys, "left").withColumn(_LANE, lane).drop(_LANES)
 
 
@@ -118,6 +127,38 @@ def skew_join(
     return hot.deal(rows).join(hot.copy(table.rows), hot.join_keys, how).drop(_LANE)
 
 
+def pairing_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner join of two tables that may both have many rows per key. Each is read twice.
+
+    The work for a key is the product of its rows. A key whose product is hot becomes a grid: left
+    rows are dealt down it and copied across, right rows the other way round, and every pair meets
+    in one cell. The partitions are fixed, since adaptive execution would size them by their input.
+    """
+    keys, spark = _names(on), left.sparkSession
+    counts = [rows.groupBy(*keys).count() for rows in (left, right)]
+    product = F.col("_left").cast("double") * F.col("_right")
+    sizes = Checkpoint(
+        counts[0].toDF(*keys, "_left").join(counts[1].toDF(*keys, "_right"), keys),
+        pairs=F.sum(product),
+    )
+    load = product / hot_row_count(spark, F.lit(sizes.metrics["pairs"]))
+    cells = F.ceil(load * _LANES_PER_LIMIT)
+    down = F.least(F.ceil(F.sqrt(cells * F.col("_left") / F.col("_right"))), cells)
+    # There are fewer hot keys than shuffle partitions.
+    grids = sizes.rows.where(load > 1).select(
+        *keys, down.alias("_down"), F.ceil(cells / down).alias("_across")
+    )
+    cell = [*keys, "_down", "_across"]
+
+    def placed(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        gridded = rows.join(F.broadcast(grids), keys, "left").withColumn(dealt, _lane(rows, dealt))
+        spread = gridded.withColumn(copied, _every_lane(copied))
+        return spread.repartition(shuffle_partitions(spark), *cell)
+
+    joined = placed(left, "_down", "_across").join(placed(right, "_across", "_down"), cell)
+    return joined.drop("_down", "_across")
+
+
 def with_group_totals(table: Checkpoint, group: str, *aggregates: Column) -> DataFrame:
     """Add aggregates of its group to every row. A window would hold each group in one task."""
 
@@ -140,7 +181,7 @@ class PartitionedRows:
     def __init__(
         self, rows: DataFrame, on: str | Sequence[str], sizes: DataFrame | None = None
     ) -> None:
-        keys = _names(on)
+        self._keys = keys = _names(on)
         self._hot = _HotKeys(rows.groupBy(*keys).count() if sizes is None else sizes, keys)
         spark = rows.sparkSession
         # Adaptive execution cannot merge cached partitions, so a small table starts with few.
@@ -163,5 +204,13 @@ class PartitionedRows:
             copies = self._spread(copies)
         return self._rows.join(copies.hint("merge"), self._hot.join_keys).drop(_LANE)
 
+    def look_up(self, other: Checkpoint) -> DataFrame:
+        """Like ``join``, but a small table is broadcast, and only its range of keys is read."""
+        if not fits_broadcast(other):
+            return self.join(other.rows)
+        key = F.col(self._keys[0])
+        nearby = self._rows.where(key.between(*other.rows.agg(F.min(key), F.max(key)).first()))
+        return nearby.join(F.broadcast(other.rows), self._keys).drop(_LANE)
+
     def _spread(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._partitions, *self._hot.join_keys)

@@ -3,8 +3,8 @@
 Iterative jobs cut their lineage by writing Parquet. A written table survives the loss of any
 executor, is read column by column, and gives the planner its true size.
 
-All tables of a run lie in one uniquely named folder that this module makes. It never removes
-anything else.
+All tables of a run lie in one uniquely named folder that this module makes, and removes at the
+latest when the process ends. It never removes anything else.
 """
 
 import atexit
@@ -12,13 +12,15 @@ import re
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from copy import copy
 from functools import cache, reduce
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -31,6 +33,8 @@ _WORD_BYTES = 8
 
 # For each shared folder in use, the folder that this process has made inside it.
 _run_folders: dict[str, str] = {}
+# The subfolder of the ``scratch_scope`` that this thread is in.
+_scope: ContextVar[str | None] = ContextVar("scope", default=None)
 
 
 @cache
@@ -40,20 +44,39 @@ def _private_temporary_folder() -> str:
     return f"file://{Path(folder).as_posix()}"
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if shared:
-        return shared.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+def _remove_at_exit(folder: HadoopPath) -> None:
+    # The session may have been stopped by now; only its JVM is needed.
+    with suppress(Py4JError, ConnectionError):
+        folder.delete()
+
+
+def _run_folder(spark: SparkSession) -> str:
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not named and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _private_temporary_folder()
+    shared = named.rstrip("/") if named else _private_temporary_folder()
+    if shared not in _run_folders:
+        _run_folders[shared] = f"{shared}/footfall-{uuid4().hex}"
+        if named:
+            atexit.register(_remove_at_exit, HadoopPath(spark, _run_folders[shared]))
+    return _run_folders[shared]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in this run's part of the shared folder that does not exist yet."""
-    shared = _shared_folder(spark)
-    run_folder = _run_folders.setdefault(shared, f"{shared}/footfall-{uuid4().hex}")
-    return f"{run_folder}/{label}-{uuid4().hex}"
+    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, all scratch tables that this thread began in it."""
+    folder = scratch_path(spark, "scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        HadoopPath(spark, folder).delete()
 
 
 def release_scratch(spark: SparkSession) -> None:
