@@ -23,7 +23,7 @@ from footfall.plans.joins import broadcast_if_small
 from footfall.plans.ordering import explode_positions
 from footfall.plans.scratch import Checkpoint, materialize, temporary
 from footfall.sources.files import require_absent
-from footfall.sources.stored import KeyedTable, SnapshotTable
+from footfall.sources.stored import KeyedTable, SnapshotTable, hashed_on
 from footfall.sources.tables import write_parquet
 
 
@@ -58,11 +58,11 @@ class FollowTable:
     """The stored pairs, each with the last change that touched it.
 
     Unfollowed pairs stay on record, so that an older follow arriving late cannot revive them.
-    A merge writes only the pairs that it changes.
+    A merge reads only the buckets of the pairs that it touches, and writes only those pairs.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, PAIR)
+        self.table = KeyedTable(spark, path, PAIR, hashed_on(*PAIR))
 
     def create(self, edges: DataFrame) -> None:
         """Store the starting pairs, unless the table exists."""
@@ -77,7 +77,8 @@ class FollowTable:
     def news(self, latest: Checkpoint) -> DataFrame:
         """The ``last_changes`` that are newer than the table, and whether the pair ``held``."""
         changed_pairs = broadcast_if_small(latest.select(*PAIR))
-        touched = self.table.read().join(changed_pairs, PAIR, "left_semi")
+        nearby = self.table.read(self.table.buckets_of(latest.rows))
+        touched = nearby.join(changed_pairs, PAIR, "left_semi")
         stored = touched.select(
             *PAIR, F.struct(*CHANGE_ORDER).alias("stored"), F.col("is_follow").alias("held")
         )

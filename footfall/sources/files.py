@@ -42,13 +42,20 @@ class HadoopPath:
     def publish_text(self, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = self._path.suffix(f".{uuid4().hex}")
-        stream = self._files.create(draft, False)
+        self._write(draft, text)
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(f"could not create {self._path.toString()}")
+
+    def update_text(self, text: str) -> None:
+        """Set the content of a small file. A reader may catch it missing or half-written."""
+        self._write(self._path, text)
+
+    def _write(self, path: object, text: str) -> None:
+        stream = self._files.create(path, True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(f"could not create {self._path.toString()}")
 
     def delete(self) -> None:
         """Remove the path and all below it. Only the scratch space calls this."""

@@ -2,18 +2,19 @@
 
 Every update is an ordinary Spark write into a new folder ``version=N``, followed by one small
 manifest that names the folders now making up the table. Readers follow the newest manifest, so a
-half-written version is invisible and an update may read the table that it replaces. Nothing is
+half-written version is invisible and an update may read the table that it replaces. No data is
 overwritten or deleted; ``superseded_folders`` tells a retention job what is no longer needed.
-A table has one writer at a time.
+A pointer file spares readers the listing of all versions. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Container, Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,17 +23,43 @@ from footfall.sources.tables import small_table
 from footfall.sources.text import read_tsv, write_tsv
 
 _MANIFEST = "_manifest.json"
+_POINTER = "_current"
 _VERSION = "version"
+_BUCKET = "bucket"
 _REBASE_SHARE = 0.25
 
 DELETED = "deleted"
 
+# Given the number of hash buckets that a table was created with, the bucket of a row.
+Bucketing = Callable[[int], Column]
+
+
+def hashed_on(*columns: str) -> Bucketing:
+    """Buckets by a hash of some key columns, as many as the first writer had shuffle partitions."""
+    return lambda buckets: F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+
+
+def by_day(column: str) -> Bucketing:
+    """A bucket for each day of a key column, numbered from 1970."""
+    return lambda _: F.unix_date(F.col(column).cast("date"))
+
+
+def _version_name(number: int) -> str:
+    return f"{_VERSION}={number:09d}"
+
+
+def _number_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
 
 @dataclass(frozen=True)
 class _Manifest:
     schema: dict[str, Any]
     folders: list[str]
     properties: dict[str, Any]
+    # Of a table with buckets: how many hash buckets it has, and the buckets in each folder.
+    hash_buckets: int = 0
+    buckets: dict[str, list[int]] | None = None
 
 
 class _StoredTable:
@@ -51,9 +78,9 @@ class _StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Older version folders, complete or not, that the table no longer reads."""
-        current = self._current_version()
-        if current is None:
+        if not self.exists():
             return []
+        current = min(self._current_version(), self._pointer() or self._current_version())
         live = {folder.split("/")[0] for folder in self._required_manifest().folders}
         unused = (name for name in self._versions() if name < current and name not in live)
         return [f"{self.path}/{name}" for name in unused]
@@ -64,13 +91,30 @@ class _StoredTable:
     def _versions(self) -> list[str]:
         return sorted(name for name in self._file().children() if name.startswith(f"{_VERSION}="))
 
+    def _pointer(self) -> str | None:
+        """A version that was current lately, unless the pointer is missing or half-written."""
+        pointer = self._file(_POINTER)
+        try:
+            text = pointer.read_text() if pointer.exists() else ""
+        except Py4JJavaError:
+            return None
+        return text.removesuffix("\n") if text.endswith("\n") else None
+
+    def _latest_versions(self) -> list[str]:
+        """The version folders from the pointer on."""
+        if not (pointer := self._pointer()):
+            return self._versions()
+        latest = [pointer]
+        while self._file(later := _version_name(_number_of(latest[-1]) + 1)).exists():
+            latest.append(later)
+        return latest
+
     def _current_version(self) -> str | None:
-        newest_first = reversed(self._versions())
+        newest_first = reversed(self._latest_versions())
         return next((name for name in newest_first if self._file(name, _MANIFEST).exists()), None)
 
     def _new_version(self) -> str:
-        last = max((int(name.partition("=")[2]) for name in self._versions()), default=0)
-        return f"{_VERSION}={last + 1:09d}"
+        return _version_name(max(map(_number_of, self._latest_versions()), default=0) + 1)
 
     def _manifest(self) -> _Manifest | None:
         version = self._current_version()
@@ -86,6 +130,7 @@ class _StoredTable:
 
     def _commit(self, version: str, manifest: _Manifest) -> None:
         self._file(version, _MANIFEST).publish_text(json.dumps(asdict(manifest)))
+        self._file(_POINTER).update_text(f"{version}\n")
 
     def _scan(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
@@ -171,52 +216,90 @@ class KeyedTable(_StoredTable):
     """A Parquet table with one row per key, updated by writing only the rows that changed.
 
     Reading lays the updates over the base. Every ``max_updates`` they are folded into one, and
-    into a new base only once they have grown large enough to be worth rewriting it.
+    into a new base only once they have grown large enough to be worth rewriting it. With a
+    ``bucketing``, every version has a folder per bucket, and a reader opens only those it needs.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], max_updates: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        bucketing: Bucketing | None = None,
+        max_updates: int = 16,
     ) -> None:
         super().__init__(spark, path)
         self.key = list(key)
         self.max_updates = max_updates
+        self._bucketing = bucketing
 
     def upsert(self, rows: DataFrame, **properties: Any) -> None:
         """Insert or replace one row per key, and remove the keys whose ``deleted`` is true."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        manifest = self._manifest()
-        folders = manifest.folders if manifest else []
-        self._append(rows, folders, properties)
-        if len(folders) >= self.max_updates:
+        manifest = replace(self._manifest() or self._first_manifest(), properties=properties)
+        self._append(rows, manifest, manifest.folders)
+        if len(manifest.folders) >= self.max_updates:
             self._fold()
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that some keys fall into."""
+        bucket = self._bucketing(self._required_manifest().hash_buckets or 1)
+        return set(rows.agg(F.collect_set(bucket)).first()[0])
+
+    def read(self, buckets: Container[int] | None = None) -> DataFrame:
+        """The current row of every key, or at least of every key in the given buckets."""
         manifest = self._required_manifest()
         base, *updates = manifest.folders
-        rows = self._scan(manifest, [base])
+        rows = self._scan_buckets(manifest, [base], buckets)
         if updates:
-            changed = self._scan(manifest, updates).select(*self.key)
-            untouched = rows.join(changed, self.key, "left_anti")
-            rows = self._newest(manifest, updates).unionByName(untouched)
+            changed = self._scan_buckets(manifest, updates, buckets)
+            untouched = rows.join(changed.select(*self.key), self.key, "left_anti")
+            rows = self._newest(changed).unionByName(untouched)
         return rows.where(~F.col(DELETED)).drop(DELETED, _VERSION)
 
-    def _newest(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+    def _first_manifest(self) -> _Manifest:
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return _Manifest({}, [], {}, partitions, {} if self._bucketing else None)
+
+    def _scan_buckets(
+        self, manifest: _Manifest, versions: list[str], buckets: Container[int] | None = None
+    ) -> DataFrame:
+        if manifest.buckets is None:
+            return self._scan(manifest, versions)
+        folders = [
+            f"{version}/{_BUCKET}={bucket}"
+            for version in versions
+            for bucket in manifest.buckets[version]
+            if buckets is None or bucket in buckets
+        ]
+        rows = self._scan(manifest, folders).drop(_BUCKET)
+        return rows if folders else rows.withColumn(_VERSION, F.lit(0))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
-        return self._scan(manifest, folders).withColumn("_age", age).where("_age = 1").drop("_age")
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _fold(self) -> None:
         manifest = self._required_manifest()
         base, *updates = manifest.folders
         update_bytes = sum(self._file(folder).size_bytes() for folder in updates)
         if update_bytes > _REBASE_SHARE * self._file(base).size_bytes():
-            self._append(self.read().withColumn(DELETED, F.lit(False)), [], manifest.properties)
+            self._append(self.read().withColumn(DELETED, F.lit(False)), manifest, [])
         else:
-            folded = self._newest(manifest, updates).drop(_VERSION)
-            self._append(folded, [base], manifest.properties)
+            folded = self._newest(self._scan_buckets(manifest, updates)).drop(_VERSION)
+            self._append(folded, manifest, [base])
 
-    def _append(self, rows: DataFrame, folders: list[str], properties: dict[str, Any]) -> None:
+    def _append(self, rows: DataFrame, manifest: _Manifest, kept: list[str]) -> None:
         version = self._new_version()
-        rows.write.parquet(f"{self.path}/{version}")
-        self._commit(version, _Manifest(rows.schema.jsonValue(), [*folders, version], properties))
+        updated = replace(manifest, schema=rows.schema.jsonValue(), folders=[*kept, version])
+        if manifest.buckets is None:
+            rows.write.parquet(f"{self.path}/{version}")
+        else:
+            placed = rows.withColumn(_BUCKET, self._bucketing(manifest.hash_buckets))
+            ordered = placed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self.key)
+            ordered.write.partitionBy(_BUCKET).parquet(f"{self.path}/{version}")
+            names = (name for name in self._file(version).children() if name.startswith(_BUCKET))
+            buckets = {folder: manifest.buckets[folder] for folder in kept}
+            updated = replace(updated, buckets=buckets | {version: sorted(map(_number_of, names))})
+        self._commit(version, updated)

@@ -11,7 +11,7 @@ from footfall.operators.graph.edges import parse_edges
 from footfall.plans.joins import broadcast_if_small
 from footfall.plans.ordering import top_rows
 from footfall.plans.scratch import Checkpoint, temporary
-from footfall.sources.stored import KeyedTable, SnapshotTable
+from footfall.sources.stored import KeyedTable, SnapshotTable, hashed_on
 from footfall.streaming.job import StreamJob, has_batch
 
 
@@ -47,7 +47,7 @@ class LiveFollowerCounts(StreamJob):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.pairs = FollowTable(spark, f"{self.path}/pairs")
-        self.table = KeyedTable(spark, f"{self.path}/counts", ["followee"])
+        self.table = KeyedTable(spark, f"{self.path}/counts", ["followee"], hashed_on("followee"))
 
     def create(self, edges: DataFrame) -> None:
         """Store the starting graph, unless that has been done. Needed before the first batch."""
@@ -76,7 +76,7 @@ class LiveFollowerCounts(StreamJob):
         touched = broadcast_if_small(news.select("followee"))
         effect = F.col("is_follow").cast("long") - F.col("held").cast("long")
         return (
-            self.table.read()
+            self.table.read(self.table.buckets_of(news.rows))
             .join(touched, "followee", "left_semi")
             .union(news.rows.select("followee", F.lit(0), effect))
             .groupBy("followee")
