@@ -79,11 +79,6 @@ def epoch_micros(moment: Column) -> Column:
     return F.call_function("div", moment - F.expr(_EPOCH), interval(_MICROSECOND))
 
 
-def from_epoch_micros(micros: Column) -> Column:
-    """The inverse of ``epoch_micros``."""
-    return F.expr(_EPOCH) + interval(_MICROSECOND) * micros
-
-
 def in_micros(span: timedelta) -> int:
     """The length of ``span`` in the unit of ``epoch_micros``."""
     return span // _MICROSECOND

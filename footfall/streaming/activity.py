@@ -1,244 +1,212 @@
 """Patterns in time in a stream of follows and unfollows: bursts, sessions and follow-backs.
 
 Whether a change is too late is decided by its own ``received_at``, never by the batch in which it
-happens to come, so results do not depend on batch boundaries. Such changes, and invalid ones, go
-to ``<path>/rejected``. Watermarks only bound the state. They assume that the feed is in order of
-``received_at``, give or take ``disorder``.
+happens to come. Such changes, and invalid ones, go to ``<path>/rejected``. All others count, in
+whatever order they arrive, so there is no watermark and no state in the executors. The distinct
+changes are kept in a table with a folder per day, and a batch reads only the days around its own.
 """
 
 from abc import abstractmethod
-from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import timedelta
+from math import ceil
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.dates import epoch_micros, from_epoch_micros, in_micros, interval
+from footfall.functions.dates import epoch_micros, in_micros, interval
 from footfall.operators.graph.changes import (
+    CHANGE_ORDER,
     join_sessions,
     rejected_changes,
     session_pieces,
     valid_changes,
 )
 from footfall.operators.graph.edges import PAIR, is_self_loop
-from footfall.plans.joins import broadcast_if_small
-from footfall.plans.scratch import Checkpoint, temporary
-from footfall.sources.stored import DELETED, KeyedTable
+from footfall.plans.joins import broadcast_if_small, pairing_join, skew_join
+from footfall.plans.scratch import Checkpoint, scratch_scope
+from footfall.sources.stored import DELETED, KeyedTable, by_day
 from footfall.streaming.job import StreamJob, has_batch
 
-# The most that a time zone's clocks move at the start of summer time.
-_CLOCK_CHANGE = timedelta(hours=2)
-
-
-@dataclass(frozen=True)
-class Lateness:
-    """How long after it happened a change may be received, and how far out of order it may come."""
-
-    max_delay: timedelta = timedelta(hours=24)
-    disorder: timedelta = timedelta(hours=1)
+MAX_DELAY = timedelta(hours=24)
 
 
 def _duration(span: timedelta) -> str:
     return f"{in_micros(span)} microseconds"
 
 
-def _instant(name: str) -> Column:
-    """A zone-less UTC timestamp as the zoned kind that watermarks need."""
-    return F.timestamp_micros(epoch_micros(F.col(name)))
-
-
-def _follows_within(first: str, second: str, span: timedelta) -> Column:
-    return (F.col(second) > F.col(first)) & (F.col(second) <= F.col(first) + interval(span))
-
-
-def _thin_out_copies(changes: DataFrame) -> DataFrame:
-    """Drop copies within each task's Arrow batches.
-
-    A streaming ``dropDuplicates`` has no step before its shuffle, so a change that the feed
-    repeats without end would otherwise reach one task in full.
-    """
+def _stored_around(table: KeyedTable, rows: DataFrame, reach: timedelta) -> DataFrame:
+    """What a table with daily buckets holds within ``reach`` of some rows with its columns."""
+    if not table.exists():
+        return rows.limit(0)
+    days = ceil(reach / timedelta(days=1))
+    shifts = range(-days, days + 1)
+    return table.read({day + shift for day in table.buckets_of(rows) for shift in shifts})
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return changes.mapInArrow(distinct, changes.schema)
+class _ActivityJob(StreamJob):
+    """A job whose result ``table`` follows from the valid changes received within ``max_delay``."""
 
+    table: KeyedTable
 
-class _ActivityJob(StreamJob):
-    def __init__(self, spark: SparkSession, path: str, lateness: Lateness = Lateness()) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_delay: timedelta) -> None:
         super().__init__(spark, path)
-        self._lateness = lateness
+        self.changes = KeyedTable(spark, f"{self.path}/changes", CHANGE_ORDER, by_day("changed_at"))
+        self._max_delay = max_delay
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
     @abstractmethod
-    def _writer(self, changes: DataFrame) -> DataStreamWriter:
-        """The query over the valid, timely changes, which still include copies."""
+    def _update(self, new: DataFrame, batch: int) -> None:
+        """Upsert, under the number ``batch``, what some changes never seen before bring about."""
 
     def _writers(self, source: DataFrame) -> list[DataStreamWriter]:
-        max_delay = self._lateness.max_delay
+        timely = valid_changes(source, self._max_delay).drop("received_at")
         return [
-            self._writer(_thin_out_copies(valid_changes(source, max_delay))),
-            self._appending(rejected_changes(source, max_delay), "rejected"),
+            self._on_updates(timely, self._apply),
+            self._appending(rejected_changes(source, self._max_delay), "rejected"),
         ]
 
-    def _with_event_time(self, changes: DataFrame, name: str = "event_time") -> DataFrame:
-        """Add ``changed_at`` as a watermarked column.
-
-        A change dated after its own arrival comes from a wrong clock. It counts, but passes by
-        the watermark, which it would push beyond changes that are still to come.
-        """
-        timed = changes.withColumn(name, _instant("changed_at"))
-        ahead = F.col("changed_at") > F.col("received_at")
-        delay = _duration(self._lateness.max_delay + self._lateness.disorder)
-        return timed.where(~ahead).withWatermark(name, delay).union(timed.where(ahead))
+    def _apply(self, changes: DataFrame, batch: int) -> None:
+        # The result goes first: until the changes are stored, a repeated batch finds them new.
+        with scratch_scope(self.spark):
+            arrived = Checkpoint(changes.distinct())
+            stored = _stored_around(self.changes, arrived.rows, timedelta(0)).select("change_id")
+            ids = broadcast_if_small(arrived.select("change_id"))
+            copies = stored.join(ids, "change_id", "left_semi")
+            new = Checkpoint(arrived.rows.join(copies, "change_id", "left_anti"))
+            if not has_batch(self.table, batch):
+                self._update(new.rows, batch)
+            if new.count:
+                self.changes.upsert(new.rows)
+
+    def _with_context(self, new: DataFrame, reach: timedelta) -> DataFrame:
+        """The changes that are new, as ``is_new`` tells, and the earlier ones within ``reach``."""
+        earlier = _stored_around(self.changes, new, reach).withColumn("is_new", F.lit(False))
+        return earlier.unionByName(new.withColumn("is_new", F.lit(True)))
 
 
 class LiveFollowBursts(_ActivityJob):
     """Alerts ``followee, window_start, followers, follows`` for accounts suddenly followed by many.
 
-    An alert is stored as soon as a sliding window has ``min_followers`` distinct followers, and
-    is kept current while the window fills.
+    An alert is stored as soon as a sliding window has ``min_followers`` distinct followers. Every
+    window that a later change falls into is counted again.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        lateness: Lateness = Lateness(),
+        max_delay: timedelta = MAX_DELAY,
         *,
         min_followers: int = 10,
         length: timedelta = timedelta(hours=1),
         slide: timedelta = timedelta(minutes=15),
     ) -> None:
-        super().__init__(spark, path, lateness)
-        self.table = KeyedTable(spark, f"{self.path}/alerts", ["followee", "window_start"])
+        super().__init__(spark, path, max_delay)
+        key = ["followee", "window_start"]
+        self.table = KeyedTable(spark, f"{self.path}/alerts", key, by_day("window_start"))
         self._min_followers = min_followers
-        self._window = F.window("event_time", _duration(length), _duration(slide))
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _writer(self, changes: DataFrame) -> DataStreamWriter:
-        # Each follow states two facts: that its change happened, and that its follower was there.
-        # Counting distinct facts gives both figures without a set of followers in any one row.
-        is_change = F.col("is_change")
-        facts = (
-            self._with_event_time(changes.where("is_follow"))
-            .withColumn("is_change", F.explode(F.lit([True, False])))
-            .select(
-                self._window,
-                "followee",
-                F.when(is_change, F.col("change_id")).alias("change_id"),
-                F.when(~is_change, F.col("follower")).alias("follower"),
-            )
-        )
-        start = from_epoch_micros(F.unix_micros("window.start")).alias("window_start")
+        self._length = length
+        self._window = F.window("changed_at", _duration(length), _duration(slide))
+
+    def _in_windows(self, changes: DataFrame) -> DataFrame:
+        windowed = changes.where("is_follow").select(*PAIR, self._window)
+        return windowed.select(*PAIR, F.col("window.start").alias("window_start"))
+
+    def _update(self, new: DataFrame, batch: int) -> None:
+        key = self.table.key
+        touched = Checkpoint(self._in_windows(new).select(*key).distinct())
+        follows = self._in_windows(self._with_context(new, self._length))
+        per_follower = follows.groupBy(*key, "follower").count()
         alerts = (
-            facts.dropDuplicates()
-            .groupBy("window", "followee")
-            .agg(F.count("follower").alias("followers"), F.count("change_id").alias("follows"))
+            skew_join(per_follower, touched, key, "left_semi", skewed_like=follows)
+            .groupBy(*key)
+            .agg(F.count("*").alias("followers"), F.sum("count").alias("follows"))
             .where(F.col("followers") >= self._min_followers)
-            .select("followee", start, "followers", "follows")
         )
-        return self._on_updates(alerts, lambda rows, _: self.table.upsert(rows))
+        self.table.upsert(alerts, batch=batch)
 
 
 class LiveFollowSessions(_ActivityJob):
     """``follower, session_start, session_end, follows, unfollows``, split at pauses above ``gap``.
 
-    Spark's session windows show a session only after the watermark has passed it, a day too late
-    to stop mass following. Here each batch is merged into the stored sessions at once.
+    Spark's session windows show a session only after a watermark has passed it, a day too late to
+    stop mass following. Here each batch is merged into the stored sessions at once.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        lateness: Lateness = Lateness(),
+        max_delay: timedelta = MAX_DELAY,
         *,
         gap: timedelta = timedelta(minutes=30),
     ) -> None:
-        super().__init__(spark, path, lateness)
-        self.table = KeyedTable(spark, f"{self.path}/sessions", ["follower", "session_start"])
+        super().__init__(spark, path, max_delay)
+        key = ["follower", "session_start"]
+        self.table = KeyedTable(spark, f"{self.path}/sessions", key, by_day("session_start"))
         self._gap = gap
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _writer(self, changes: DataFrame) -> DataStreamWriter:
-        distinct = self._with_event_time(changes).dropDuplicates(["change_id", "event_time"])
-        return self._on_updates(distinct, self._apply)
-
-    def _apply(self, changes: DataFrame, batch: int) -> None:
-        with temporary(session_pieces(changes, self._gap)) as pieces:
-            if not self.table.exists():
-                self.table.upsert(join_sessions(pieces.rows, self._gap), batch=batch)
-            elif pieces.count and not has_batch(self.table, batch):
-                self.table.upsert(self._merged_with_stored(pieces), batch=batch)
-
-    def _merged_with_stored(self, pieces: Checkpoint) -> DataFrame:
-        earliest = pieces.rows.agg(F.min("session_start") - interval(self._gap)).scalar()
-        nearby = (
-            self.table.read()
-            .where(F.col("session_end") >= earliest)
-            .join(broadcast_if_small(pieces.select("follower")), "follower", "left_semi")
-        )
+    def _update(self, new: DataFrame, batch: int) -> None:
+        pieces = Checkpoint(session_pieces(new, self._gap))
+        # The longest session so far tells how long ago one that is still going can have begun.
+        longest = self.table.properties().get("longest_micros", 0)
+        reach = timedelta(microseconds=longest) + 2 * self._gap
+        followers = broadcast_if_small(pieces.select("follower"))
+        stored = _stored_around(self.table, pieces.rows, reach)
+        nearby = stored.join(followers, "follower", "left_semi")
         merged = join_sessions(nearby.unionByName(pieces.rows), self._gap)
         # A stored session that now starts earlier, or joined the one before, has lost its key.
         keyed = merged.join(nearby.select(*self.table.key), self.table.key, "full")
-        return keyed.withColumn(DELETED, F.col("session_end").isNull())
+        length = epoch_micros(F.col("session_end")) - epoch_micros(F.col("session_start"))
+        updates = Checkpoint(
+            keyed.withColumn(DELETED, F.col("session_end").isNull()),
+            longest_micros=F.greatest(F.max(length), F.lit(longest)),
+        )
+        self.table.upsert(updates.rows, batch=batch, **updates.metrics)
 
 
 class LiveFollowBacks(_ActivityJob):
-    """Every follow that is returned ``within`` a time, as a row with both changes."""
+    """Every follow that is returned ``within`` a time, as a row with both changes.
 
-    _SCHEMA = (
-        "change_id bigint, back_change_id bigint, follower string, followee string, "
-        "changed_at timestamp_ntz, back_changed_at timestamp_ntz"
-    )
+    A match is written once, by the batch that brings the second of its changes to arrive.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        lateness: Lateness = Lateness(),
+        max_delay: timedelta = MAX_DELAY,
         *,
         within: timedelta = timedelta(hours=24),
     ) -> None:
-        super().__init__(spark, path, lateness)
+        super().__init__(spark, path, max_delay)
+        self.table = KeyedTable(spark, f"{self.path}/matches", ["change_id", "back_change_id"])
         self._within = within
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.path}/matches")
-
-    def _writer(self, changes: DataFrame) -> DataStreamWriter:
-        follows = changes.where(F.col("is_follow") & ~is_self_loop())
-
-        def side(time: str) -> DataFrame:
-            return self._with_event_time(follows, time).dropDuplicates(["change_id", time])
-
-        # A match lies in the follow's own stretch of time or the next. Joining on the stretch too
-        # shares a pair with very many changes among tasks when the job catches up on a backlog.
+    def _update(self, new: DataFrame, batch: int) -> None:
+        couple = F.struct(F.least(*PAIR).alias("one"), F.greatest(*PAIR).alias("other"))
+        touched = Checkpoint(new.select(couple.alias("couple")).distinct())
+        context = self._with_context(new, self._within).where(F.col("is_follow") & ~is_self_loop())
+        involved = skew_join(context.withColumn("couple", couple), touched, "couple", "left_semi")
+        follows = Checkpoint(involved.drop("couple")).rows
+        # A match lies in the follow's own stretch of time or in the next.
         stretch = F.floor(epoch_micros(F.col("changed_at")) / in_micros(self._within))
-        firsts = side("first_time").withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
-        backs = side("back_time").select(
-            "back_time",
-            stretch.alias("stretch"),
-            F.col("change_id").alias("back_change_id"),
-            F.col("changed_at").alias("back_changed_at"),
-            F.col("followee").alias("follower"),
-            F.col("follower").alias("followee"),
+        firsts = follows.withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
+        backs = follows.withColumn("stretch", stretch).selectExpr(
+            "stretch",
+            "followee AS follower",
+            "follower AS followee",
+            "change_id AS back_change_id",
+            "changed_at AS back_changed_at",
+            "is_new AS back_is_new",
         )
-        # The exact test is on the zone-less times. The same bounds on the watermarked times tell
-        # Spark when it can forget a follow; those are wider, as a day there can be an hour short.
-        in_time = _follows_within("changed_at", "back_changed_at", self._within)
-        in_time &= _follows_within("first_time", "back_time", self._within + _CLOCK_CHANGE)
-        matches = firsts.join(backs, [*PAIR, "stretch"]).where(in_time)
-        return self._appending(
-            matches.select("change_id", "back_change_id", *PAIR, "changed_at", "back_changed_at"),
-            "matches",
+        matches = (
+            pairing_join(firsts, backs, [*PAIR, "stretch"])
+            .where("(is_new OR back_is_new) AND back_changed_at > changed_at")
+            .where(F.col("back_changed_at") <= F.col("changed_at") + interval(self._within))
+            .select(*self.table.key, *PAIR, "changed_at", "back_changed_at")
         )
+        self.table.upsert(matches, batch=batch)

@@ -1,6 +1,5 @@
 """What all streaming jobs share: a home folder, checkpoints, and ways to run."""
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -9,8 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.sources.stored import KeyedTable
 
-_log = logging.getLogger(__name__)
-
 
 def has_batch(table: KeyedTable, batch: int) -> bool:
     """Whether a table whose updates record their ``batch`` has taken this one in already."""
@@ -46,16 +43,10 @@ class StreamJob(ABC):
         try:
             for query in queries:
                 query.awaitTermination()
-                self._warn_of_dropped_rows(query)
         finally:
             for query in queries:
                 query.stop()
 
-    def _warn_of_dropped_rows(self, query: StreamingQuery) -> None:
-        operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-            _log.warning("%s: %d rows came after their watermark", self.path, dropped)
-
     def _on_updates(
         self, updates: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> DataStreamWriter:

@@ -1,33 +1,20 @@
 """Running a streaming job over an archived table, to backfill it or to try it on history."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import epoch_micros
 from footfall.plans.scratch import scratch_path
 from footfall.streaming.job import StreamJob
 
 
-def _instalment(rows: DataFrame, instalments: int, in_order_of: str | None) -> Column:
-    if in_order_of is None:
-        return F.pmod(F.xxhash64(*rows.columns), F.lit(instalments))
-    moment = epoch_micros(F.col(in_order_of))
-    shares = [step / instalments for step in range(1, instalments + 1)]
-    ends = rows.agg(F.percentile_approx(moment, shares)).first()[0] or []
-    return sum(((moment > end).cast("int") for end in ends[:-1]), F.lit(0))
+def replay(job: StreamJob, rows: DataFrame, instalments: int = 3) -> DataFrame:
+    """Deliver all ``rows``, unchanged and in no order, to ``job``; return its final result.
 
-
-def replay(
-    job: StreamJob, rows: DataFrame, instalments: int = 3, in_order_of: str | None = None
-) -> DataFrame:
-    """Deliver all ``rows``, unchanged, to ``job`` in instalments; return its final result.
-
-    The job stops after each instalment and resumes from its checkpoint for the next. With
-    ``in_order_of``, the instalments follow that timestamp column; otherwise they are mixed.
+    The job stops after each instalment and resumes from its checkpoint for the next.
     """
     spark = rows.sparkSession
     inbox = scratch_path(spark, "inbox")
-    instalment = _instalment(rows, instalments, in_order_of)
+    instalment = F.pmod(F.xxhash64(*rows.columns), F.lit(instalments))
     for number in range(instalments):
         rows.where(instalment == number).write.mode("append").parquet(inbox)
         job.catch_up(spark.readStream.schema(rows.schema).parquet(inbox))

@@ -1,5 +1,9 @@
 """Streaming jobs across batch boundaries, restarts and batches that are run twice."""
 
+import random
+from collections import defaultdict
+from itertools import product
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -99,7 +103,7 @@ def test_a_late_change_joins_two_sessions(spark, home, deliver, deliver_twice):
     assert_rows(rejected(spark, home), [(5, "too_late")])
 
 
-def test_bursts_survive_a_wrong_clock_and_old_state_is_dropped(spark, home, deliver):
+def test_bursts_survive_a_wrong_clock_and_take_in_a_backlog(spark, home, deliver, deliver_twice):
     job = LiveFollowBursts(spark, home, min_followers=2)
     first = (1, 0, 0, "follow", "ax")
     deliver(job, first, (2, 900 * DAY, 1, "follow", "zy"))
@@ -107,8 +111,9 @@ def test_bursts_survive_a_wrong_clock_and_old_state_is_dropped(spark, home, deli
     assert_rows(job.read(), [("x", minute(0), 2, 3)])
     deliver(job, (5, 5 * DAY, 5 * DAY, "follow", "aw"))
     assert_rows(job.read(), [("x", minute(0), 2, 3)])
-    state = spark.read.format("statestore").load(f"{home}/checkpoints/updates")
-    assert_rows(state.select("key.followee").distinct(), ["w", "y"])
+    deliver_twice(job, (6, -1, 0, "follow", "cx"))
+    earlier = [("x", minute(start), 2, 2) for start in (-45, -30, -15)]
+    assert_rows(job.read(), [*earlier, ("x", minute(0), 2, 3)])
 
 
 def test_follow_backs_match_in_either_order_of_arrival(spark, home, deliver):
@@ -124,3 +129,62 @@ def test_follow_backs_match_in_either_order_of_arrival(spark, home, deliver):
         (7, 1, DAY, "follow", "cc"),
     )
     assert_rows(job.read().select("change_id", "back_change_id"), [(1, 2), (1, 4)])
+
+
+def _bursts(changes):
+    windows = defaultdict(list)
+    for _, changed, _, kind, (follower, followee) in changes:
+        for start in range(changed // 15 * 15, changed - 60, -15) if kind == "follow" else []:
+            windows[followee, minute(start)].append(follower)
+    counts = [(*window, len(set(seen)), len(seen)) for window, seen in windows.items()]
+    return [row for row in counts if row[2] >= 10]
+
+
+def _sessions(changes):
+    sessions = []
+    for follower, changed, kind in sorted((row[4][0], row[1], row[3]) for row in changes):
+        if not sessions or sessions[-1][0] != follower or sessions[-1][2] < minute(changed - 30):
+            sessions.append([follower, minute(changed), None, 0, 0])
+        sessions[-1][2] = minute(changed)
+        sessions[-1][3 if kind == "follow" else 4] += 1
+    return sessions
+
+
+def _follow_backs(changes):
+    follows = [row for row in changes if row[3] == "follow" and len(set(row[4])) == 2]
+    return [
+        (first[0], back[0], *first[4], minute(first[1]), minute(back[1]))
+        for first, back in product(follows, follows)
+        if first[4] == back[4][::-1] and 0 < back[1] - first[1] <= DAY
+    ]
+
+
+@pytest.mark.parametrize("arrival", ["at once", "mixed", "newest first"])
+@pytest.mark.parametrize(
+    ("job_type", "brute_force"),
+    [
+        (LiveFollowBursts, _bursts),
+        (LiveFollowSessions, _sessions),
+        (LiveFollowBacks, _follow_backs),
+    ],
+)
+def test_no_timely_change_is_lost_in_any_order(spark, home, inbox, job_type, brute_force, arrival):
+    rng, timely = random.Random(0), []
+    for change_id in range(500):
+        changed = rng.choice([1, 2, 9, 20]) * DAY + rng.randrange(-70, 70)
+        kind = rng.choice(["follow"] * 4 + ["unfollow"])
+        pair = rng.choice("abcdefghijklmnop") + rng.choice("aab")
+        timely.append((change_id, changed, changed + rng.choice([0, 5, DAY]), kind, pair))
+    bad = [(-1, DAY, 2 * DAY + 1, "follow", "ab"), (-2, DAY, DAY, "mute", "ab")]
+    feed = rng.sample(timely + timely[:100] + bad, 602)
+    if arrival == "newest first":
+        feed.sort(key=lambda change: -change[2])
+    size = len(feed) if arrival == "at once" else 160
+    for start in range(0, len(feed), size):
+        part = change_frame(spark, feed[start : start + size]).coalesce(1)
+        part.write.mode("append").parquet(str(inbox))
+    job = job_type(spark, home)
+    job.catch_up(FOLLOW_CHANGES.read_stream(spark, str(inbox), files_per_batch=1))
+    assert brute_force(timely)
+    assert_rows(job.read(), brute_force(timely))
+    assert_rows(rejected(spark, home), [(-1, "too_late"), (-2, "unknown_kind")])
