@@ -10,6 +10,17 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from footfall.sources.tables import small_table
 
+_BYTE_ORDER_MARK = "\ufeff"
+# Spark numbers the rows of a task in the lowest bits of their ids.
+_ROW_IN_TASK = (1 << 33) - 1
+
+
+def _keeping_first_mark(line: Column) -> Column:
+    """Readers drop a byte order mark that starts a file. Double one that is data."""
+    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
+    extra = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    return F.concat_ws("", extra, line)
+
 
 def _named_lines(text: DataFrame) -> DataFrame:
     name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name")
@@ -44,12 +55,15 @@ def write_log_folder(lines: DataFrame, path: str, compression: str = "none") ->
     """Restore archived ``file_name, line`` rows as text files, without null lines.
 
     Each log becomes a folder of parts, grouped by day so that listing them takes few tasks.
-    Tasks get even ranges of the lines, so a flooded hour is written, and later read, by many.
+    A flooded hour is written, and later read, by many tasks. Lines that begin with a byte order
+    mark come last in their part, because readers drop one that starts a file.
     """
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     present = lines.where(F.col("line").isNotNull()).select("file_name", "line")
-    ranges = present.repartitionByRange(tasks, "file_name", F.monotonically_increasing_id())
-    by_day = ranges.withColumn("day", F.substring_index("file_name", "-", 2))
+    by_day = (
+        present.hint("rebalance", "file_name")
+        .withColumn("day", F.substring_index("file_name", "-", 2))
+        .sortWithinPartitions("day", "file_name", F.col("line").startswith(_BYTE_ORDER_MARK))
+    )
     by_day.write.partitionBy("day", "file_name").text(path, compression=compression)
 
 
@@ -66,7 +80,7 @@ def stream_edge_lines(spark: SparkSession, path: str, files_per_batch: int = 100
 
 def write_edge_lines(lines: DataFrame, path: str) -> None:
     """Restore archived ``line`` rows as the text files of an edge list, without null lines."""
-    lines.where(F.col("line").isNotNull()).select("line").write.text(path)
+    lines.where("line IS NOT NULL").select(_keeping_first_mark(F.col("line"))).write.text(path)
 
 
 def _as_text(field: StructField) -> Column:
@@ -85,6 +99,7 @@ def write_tsv(rows: DataFrame, path: str, folder_per: str | None = None) -> None
     folders = [folder_per] if folder_per else []
     fields = [_as_text(field) for field in rows.schema if field.name != folder_per]
     lines = rows.select(*folders, F.concat_ws("\t", *fields).alias("value"))
+    lines = lines.withColumn("value", _keeping_first_mark(F.col("value")))
     lines.write.mode("errorifexists").partitionBy(*folders).text(path)
 
 

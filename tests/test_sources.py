@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from footfall.operators.pageviews.records import clean_pageviews
 from footfall.sources import text
-from footfall.sources.stored import DatedTable, KeyedTable, SnapshotTable
-from tests.support import assert_rows, frame, log_frame, text_lines
+from footfall.sources.files import HadoopPath
+from footfall.sources.stored import DatedTable, KeyedTable, SnapshotTable, hashed_on
+from tests.support import assert_rows, frame, log_frame, stop, text_lines
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2018, 3, day) for day in (12, 13, 14))
 
@@ -73,9 +74,12 @@ def test_dates_are_replaced_one_by_one(spark, tmp_path):
     assert table.superseded_folders() == []
 
 
+@pytest.mark.parametrize("bucketing", [None, hashed_on("key")])
 @pytest.mark.parametrize(("other_keys", "base_is_rewritten"), [(0, True), (9000, False)])
-def test_upserts_and_deletes_survive_folding(spark, tmp_path, other_keys, base_is_rewritten):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_updates=2)
+def test_upserts_and_deletes_survive_folding(
+    spark, tmp_path, bucketing, other_keys, base_is_rewritten
+):
+    table = KeyedTable(spark, str(tmp_path), ["key"], bucketing, max_updates=2)
     updates = [
         [(str(key), 1, False) for key in ["a", "b", *range(other_keys)]],
         [("a", 2, True), ("c", 2, False)],
@@ -87,6 +91,32 @@ def test_upserts_and_deletes_survive_folding(spark, tmp_path, other_keys, base_i
         table.upsert(frame(spark, "key string, value bigint, deleted boolean", rows))
         expected |= {key: None if deleted else value for key, value, deleted in rows}
         assert_rows(table.read(), [item for item in expected.items() if item[1]])
-    first_version = str(min(tmp_path.iterdir()))
+    first_version = str(min(tmp_path.glob("version=*")))
     assert (first_version in table.superseded_folders()) == base_is_rewritten
-    assert len(list(tmp_path.iterdir())) - len(table.superseded_folders()) == 2
+    assert len(list(tmp_path.glob("version=*"))) - len(table.superseded_folders()) == 2
+
+
+def test_the_current_version_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.replace(spark.range(1), run=1)
+    with monkeypatch.context() as patch:
+        patch.setattr(HadoopPath, "children", stop)
+        table.replace(spark.range(1), run=2)
+        patch.setattr(HadoopPath, "update_text", stop)
+        with pytest.raises(InterruptedError):
+            table.replace(spark.range(1), run=3)
+        assert table.properties() == {"run": 3}
+    # Deliberately half-written for the test.
+    (tmp_path / "_current").write_text("vers")
+    assert table.properties() == {"run": 3}
+
+
+def test_a_byte_order_mark_that_is_data_survives(spark, tmp_path):
+    rows = [("\ufeffa\tb",), ("a\tb",), ("\ufeffb\ta",)]
+    text.write_edge_lines(frame(spark, "line string", rows).coalesce(1), f"{tmp_path}/edges")
+    assert_rows(text.read_edge_lines(spark, f"{tmp_path}/edges"), rows)
+    text.write_tsv(frame(spark, "name string", [("\ufeff",)]), f"{tmp_path}/report")
+    assert_rows(text.read_tsv(spark, f"{tmp_path}/report", "name string"), [("\ufeff",)])
+    logs = log_frame(spark, {"log": [line for (line,) in rows]})
+    text.write_log_folder(logs, f"{tmp_path}/logs")
+    assert_rows(text.read_log_folder(spark, f"{tmp_path}/logs"), logs.collect())
