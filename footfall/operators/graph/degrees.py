@@ -108,12 +108,14 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
     A whole list is one value of the result and has to fit in a task's memory. Where accounts
     follow many millions, use ``adjacency_pages``.
     """
-    following = edges.groupBy(F.col("follower").alias("user_id")).agg(
-        F.sort_array(F.collect_list("followee")).alias("followees")
+    ends = edges.selectExpr("stack(2, follower, followee, followee, NULL) AS (user_id, followee)")
+    entry = F.when(F.col("followee").isNotNull(), F.struct("followee", "count"))
+    repeated = F.transform(
+        F.sort_array(F.collect_list(entry)),
+        lambda own: F.array_repeat(own["followee"], own["count"].cast("int")),
     )
-    followed = edges.select(F.col("followee").alias("user_id")).distinct()
-    followees = F.coalesce("followees", F.array().cast("array<string>"))
-    lists = following.join(followed, "user_id", "full").withColumn("followees", followees)
+    counted = ends.groupBy("user_id", "followee").count()
+    lists = counted.groupBy("user_id").agg(F.flatten(repeated).alias("followees"))
     return lists.withColumn("out_degree", F.size("followees").cast("long"))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numeric import sum_or_zero, sum_where
+from footfall.operators.graph.degrees import degrees
 from footfall.operators.graph.edges import PAIR, weighted_pairs
 from footfall.plans.joins import PartitionedRows, skew_join
 from footfall.plans.scratch import Checkpoint, materialize
@@ -102,7 +103,7 @@ class RankSummary(NamedTuple):
     ranked_users: int
     total_rank: float
     dangling_mass: float
-    rank_change: float | None
+    rank_change: float | None = None
 
 
 @dataclass(frozen=True)
@@ -131,54 +132,66 @@ class PageRank:
         return self.graph.users.rows.withColumn("rank", F.lit(self.even_share))
 
     def step(self, out_links: PartitionedRows, ranks: DataFrame, mass: float) -> DataFrame:
-        """One iteration, given the dangling mass of ``ranks``.
+        """One iteration, given the dangling mass of ``ranks``. A user without a rank has null.
 
-        Adds ``previous_rank``. A user who has just lost their rank has a null ``rank``.
+        The users' degrees ride along with the contributions, which spares a second join.
         """
-        received = (
-            contributions(out_links, ranks)
-            .groupBy(F.col("followee").alias("user_id"))
-            .agg(F.sum("contribution").alias("received"))
-        )
-        income = F.coalesce("received", F.lit(0.0 if self.keep_all_vertices else None))
+        sent = contributions(out_links, ranks).selectExpr("followee AS user_id", "contribution")
+        received = F.coalesce(F.sum("contribution"), F.lit(0.0 if self.keep_all_vertices else None))
         base = (1 - self.damping + self.damping * mass) * self.even_share
-        return ranks.join(received.hint("merge"), "user_id", "left").select(
-            "user_id",
-            "out_degree",
-            (base + self.damping * income).alias("rank"),
-            F.col("rank").alias("previous_rank"),
+        everything = self.graph.users.rows.unionByName(sent, allowMissingColumns=True)
+        return everything.groupBy("user_id").agg(
+            F.max("out_degree").alias("out_degree"), (base + self.damping * received).alias("rank")
         )
 
     def run(
         self,
         iterations: int = ITERATIONS,
         start: DataFrame | None = None,
-        report: Callable[[RankSummary], None] = lambda summary: None,
+        report: Callable[[RankSummary], None] | None = None,
     ) -> DataFrame:
         """Iterate from ``start`` or the initial ranks, passing each summary to ``report``."""
+        with self.graph.out_links() as out_links:
+            return self.run_on(out_links, iterations, start, report)
+
+    def run_on(
+        self,
+        out_links: PartitionedRows,
+        iterations: int,
+        start: DataFrame | None = None,
+        report: Callable[[RankSummary], None] | None = None,
+    ) -> DataFrame:
+        """Like ``run``, on pairs that the caller has laid out and goes on using."""
         ranks = self.initial_ranks() if start is None else start
         measures = {
             "ranked_users": F.count("rank"),
             "total_rank": sum_or_zero(F.col("rank")),
             "dangling_mass": _dangling_mass(),
         }
-        summary = RankSummary(0, *ranks.agg(*measures.values()).first(), rank_change=None)
-        report(summary)
-        measures["rank_change"] = sum_or_zero(F.expr("abs(coalesce(rank, 0) - previous_rank)"))
-        saved = None
-        with self.graph.out_links() as out_links:
-            for number in range(1, iterations + 1):
-                stepped = self.step(out_links, ranks, summary.dangling_mass)
-                saved = Checkpoint(stepped, replacing=saved, **measures)
-                ranks = ranked_only(saved.rows)
-                summary = RankSummary(number, **saved.metrics)
+        summary, saved = RankSummary(0, *ranks.agg(*measures.values()).first()), None
+        if report:
+            report(summary)
+            measures["rank_change"] = sum_or_zero(F.expr("abs(coalesce(rank, 0) - previous_rank)"))
+        for number in range(1, iterations + 1):
+            stepped = self.step(out_links, ranks, summary.dangling_mass)
+            if report:
+                stepped = stepped.join(ranks.selectExpr("user_id", "rank previous_rank"), "user_id")
+            saved = Checkpoint(stepped, replacing=saved, **measures)
+            ranks, summary = ranked_only(saved.rows), RankSummary(number, **saved.metrics)
+            if report:
                 report(summary)
         return ranks
 
 
 def ranked_only(stepped: DataFrame) -> DataFrame:
     """The ranks in the result of ``PageRank.step``."""
-    return stepped.where(F.col("rank").isNotNull()).drop("previous_rank")
+    return stepped.where(F.col("rank").isNotNull()).select("user_id", "out_degree", "rank")
+
+
+def even_ranks(edges: DataFrame) -> DataFrame:
+    """The ranks that PageRank starts from, for a caller who will not iterate."""
+    users = Checkpoint(degrees(edges).select("user_id", "out_degree"))
+    return users.rows.withColumn("rank", F.lit(1 / (users.count or 1)))
 
 
 def pagerank(

@@ -13,24 +13,20 @@ from footfall.sources.tables import FOLLOW_CHANGES, TOPIC_ACCOUNTS
 _FIRST_RUN_ITERATIONS = 4
 
 
-def _ranking(spark: SparkSession, data_dir: str) -> ranks.PageRank:
-    return ranks.PageRank(ranks.RankGraph.from_edges(inputs.edges(spark, data_dir)))
-
-
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user with their out-degree and the starting rank 1/N."""
-    return _ranking(spark, data_dir).initial_ranks()
+    return ranks.even_ranks(inputs.edges(spark, data_dir))
 
 
 def join_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weighted pair with the out-degree and starting rank of its follower."""
-    ranking = _ranking(spark, data_dir)
+    ranking = ranks.PageRank(ranks.RankGraph.from_edges(inputs.edges(spark, data_dir)))
     return ranks.join_ranks(ranking.graph.out_links(), ranking.initial_ranks())
 
 
 def dangling_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the starting rank that is held by users who follow nobody."""
-    return ranks.dangling_mass(_ranking(spark, data_dir).initial_ranks())
+    return ranks.dangling_mass(initial_ranks(spark, data_dir))
 
 
 def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators.graph.pagerank import PageRank, RankGraph
 from footfall.plans import ordering
-from footfall.plans.joins import PartitionedRows, skew_join
-from footfall.plans.scratch import Checkpoint, repeat, scratch_path
+from footfall.plans.joins import PartitionedRows, pairing_join, skew_join
+from footfall.plans.scratch import Checkpoint, repeat, scratch_path, scratch_scope
 from footfall.queries import articles, followers
-from tests.support import assert_rows, frame, physical_plan, rows_of, sample_data, settings
+from tests.support import (
+    assert_rows,
+    edge_frame,
+    frame,
+    physical_plan,
+    rows_of,
+    sample_data,
+    settings,
+)
 
 
 @pytest.fixture
@@ -111,3 +120,31 @@ def test_top_lists_are_cut_before_the_shuffle(spark):
     data = sample_data("sf0.001")
     assert "TakeOrderedAndProject" in physical_plan(followers.top_followed(spark, data))
     assert "100, Partial" in physical_plan(articles.daily_top_articles(spark, data))
+
+
+def test_a_key_with_few_rows_but_a_large_product_is_spread_over_tasks(spark):
+    left = spark.range(3000).selectExpr("if(id < 200, 0, id) AS key", "id AS one")
+    right = left.toDF("key", "other")
+    joined = rows_of(pairing_join(left, right, "key").select("*", F.spark_partition_id()))
+    assert sorted(row[:3] for row in joined) == sorted(rows_of(left.join(right, "key")))
+    tasks = Counter(task for key, *_, task in joined if key == 0)
+    assert len(tasks) > 2 and max(tasks.values()) < 0.6 * 200 * 200
+
+
+def test_a_scope_removes_its_own_tables_only(spark):
+    before = Checkpoint(spark.range(3))
+    with scratch_scope(spark):
+        (file,) = Checkpoint(spark.range(3).coalesce(1)).rows.inputFiles()
+    assert not Path(file.removeprefix("file:")).exists() and before.rows.count() == 3
+
+
+def test_an_iteration_shuffles_the_ranks_once_and_the_sums_once(spark):
+    ranking = PageRank(RankGraph.from_edges(edge_frame(spark, ["ab", "bc"])))
+    with ranking.graph.out_links() as out_links:
+        plan = physical_plan(ranking.step(out_links, ranking.initial_ranks(), 0.0))
+    assert plan.count("ENSURE_REQUIREMENTS") == 2 and plan.count("Join") == 1
+
+
+def test_adjacency_lists_scan_once_and_combine_repeats_first(spark):
+    plan = physical_plan(followers.adjacency_lists(spark, sample_data("sf0.001")))
+    assert plan.count("FileScan") == 1 and "partial_count" in plan and "Join" not in plan
