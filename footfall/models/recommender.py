@@ -34,9 +34,9 @@ def _magnitude(count: str) -> Column:
     return F.ceil(F.log2(count))
 
 
-def _personal_chances(follows: Checkpoint, k: int) -> DataFrame:
+def _personal_chances(follows: Checkpoint, suggested: DataFrame) -> DataFrame:
     """``node, peer, reason, strength`` for the reasons that depend on the user."""
-    friends = suggest_nodes(follows, k).select(*_ARC, F.lit("friends"), _magnitude("via_count"))
+    friends = suggested.select(*_ARC, F.lit("friends"), _magnitude("via_count"))
     admirers = Checkpoint(follows.rows.toDF("peer", "node").join(follows.rows, _ARC, "left_anti"))
     counted = with_group_totals(admirers, "node", F.count("*").alias("count"))
     follow_backs = counted.select(*_ARC, F.lit("follow_back"), -_magnitude("count"))
@@ -59,6 +59,7 @@ class FollowRecommender:
         start = self._graph.links
         self._taken = Checkpoint(self._new_links(follows.where(is_early), start))
         self._known = Checkpoint(start.rows.unionByName(self._taken.rows))
+        self._suggested = materialize(suggest_nodes(start, k))
         self._wanted = materialize(self._positions_wanted())
         self.rates = materialize(self._learn_rates())
         self._appeal = materialize(self._learn_appeal())
@@ -100,7 +101,7 @@ class FollowRecommender:
     def _learn_rates(self) -> DataFrame:
         taken = self._taken.rows.withColumn("taken", F.lit(True))
         buckets = (
-            _personal_chances(self._graph.links, self._k)
+            _personal_chances(self._graph.links, self._suggested)
             .join(taken, _ARC, "left")
             .groupBy(*_BUCKET)
             .agg((F.count("taken") / (F.count("*") + _PRIOR_CHANCES)).alias("share"))
@@ -137,10 +138,16 @@ class FollowRecommender:
     def _top(self, scored: DataFrame) -> DataFrame:
         return top_per_group(scored, self._k, "node", F.desc("score"), "peer")
 
+    def _suggested_now(self) -> DataFrame:
+        """The suggestions that were learnt from, walked anew for users who have followed since."""
+        active = Checkpoint(self._taken.rows.select("node").distinct())
+        unchanged = self._suggested.join(active.rows, "node", "left_anti")
+        return unchanged.unionByName(suggest_nodes(self._known, self._k, only=active))
+
     def _recommend(self) -> DataFrame:
         # A strength unseen in training gets the score of the next weaker one that was seen.
         rates = F.broadcast(self.rates.withColumnRenamed("strength", "needed"))
-        personal = _personal_chances(self._known, self._k).join(rates, "reason")
+        personal = _personal_chances(self._known, self._suggested_now()).join(rates, "reason")
         offers = [personal.where("strength >= needed"), self._heads(self._appeal)]
         scored = reduce(DataFrame.union, (rows.select(*_ARC, "score") for rows in offers))
         return self._top(scored.groupBy(*_ARC).agg(F.max("score").alias("score")))

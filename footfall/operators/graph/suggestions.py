@@ -6,19 +6,16 @@ being walked. Users who follow the same junctions share one ranking of the junct
 and each user needs only its head. The result is exact either way.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph.degrees import degrees
 from footfall.operators.graph.edges import PAIR
 from footfall.operators.graph.numbering import NumberedGraph
-from footfall.plans.joins import hot_row_count, skew_join
+from footfall.plans.joins import hot_row_count, pairing_join, skew_join
 from footfall.plans.ordering import explode_positions, top_per_group, with_position
 from footfall.plans.scratch import Checkpoint, materialize
 
-# Sets of junctions are bits of one 64-bit number. Further busy accounts are walked as usual.
-_MAX_JUNCTIONS = 63
-
 
 class _Junctions:
     """The junctions of a graph, and the part of the counts that runs through them."""
@@ -26,46 +23,37 @@ class _Junctions:
     def __init__(self, links: Checkpoint, k: int) -> None:
         paths = F.col("in_degree").cast("double") * F.col("out_degree")
         counts = degrees(links.rows.toDF(*PAIR)).withColumnRenamed("user_id", "node")
-        self._links = links.rows
+        self._second_steps = links.rows.toDF("via", "peer")
         self._k = k
         self._degrees = Checkpoint(counts, paths=F.sum(paths))
         limit = hot_row_count(links.rows.sparkSession, F.lit(self._degrees.metrics["paths"]))
         busy = self._degrees.rows.where((paths > limit) & (F.col("out_degree") > k))
-        busiest = busy.orderBy(paths.desc(), "node").limit(_MAX_JUNCTIONS)
-        self.nodes = [row.node for row in busiest.collect()]
-
-    def _bits(self) -> Column:
-        return F.map_from_arrays(
-            F.lit(self.nodes).cast("array<bigint>"),
-            F.lit([1 << at for at in range(len(self.nodes))]).cast("array<bigint>"),
-        )
+        # There are fewer junctions than shuffle partitions.
+        junctions = Checkpoint(busy.select(F.col("node").alias("via")))
+        self.count = junctions.count
+        self.nodes = F.broadcast(junctions.rows)
 
-    def _sets(self, junction: str, other: str, name: str) -> Checkpoint:
-        touching = self._links.where(F.col(junction).isin(self.nodes))
-        bits = F.bit_or(self._bits()[F.col(junction)]).alias(name)
-        return Checkpoint(touching.groupBy(other).agg(bits))
+    def _sets(self, steps: DataFrame, user: str, name: str) -> Checkpoint:
+        """For each user, the sorted junctions at the other end of their steps."""
+        junctions = F.sort_array(F.collect_list("via")).alias(name)
+        return Checkpoint(steps.join(self.nodes, "via").groupBy(user).agg(junctions))
 
-    def add_to(self, walked: DataFrame) -> DataFrame:
+    def add_to(self, walked: DataFrame, first_steps: DataFrame) -> DataFrame:
         """Complete ``node, peer, via_count``, adding the peers that only junctions lead to."""
-        followed = self._sets("peer", "node", "followed")
-        following = self._sets("node", "peer", "following")
+        followed = self._sets(first_steps, "node", "followed")
+        following = self._sets(self._second_steps, "peer", "following")
         heads = self._heads(followed).withColumn("via_count", F.lit(0))
         counts = materialize(_sum_counts(walked.unionByName(heads)))
         marked = skew_join(counts, followed, "node", "left")
         marked = skew_join(marked, following, "peer", "left", skewed_like=counts)
-        through = F.coalesce(F.expr("bit_count(followed & following)"), F.lit(0))
+        through = F.coalesce(F.array_size(F.array_intersect("followed", "following")), F.lit(0))
         return marked.select("node", "peer", (F.col("via_count") + through).alias("via_count"))
 
     def _heads(self, followed: Checkpoint) -> DataFrame:
         """For each user, enough of the shared ranking to leave k after all exclusions."""
-        sets = (
-            followed.rows.select("followed")
-            .distinct()
-            .select("followed", F.explode(self._bits()).alias("node", "bit"))
-            .where("(followed & bit) != 0")
-        )
-        onward = self._links.where(F.col("node").isin(self.nodes))
-        tally = skew_join(onward, Checkpoint(sets), "node").groupBy("followed", "peer").count()
+        sets = followed.rows.select("followed").distinct().withColumn("via", F.explode("followed"))
+        onward = self._second_steps.join(self.nodes, "via")
+        tally = pairing_join(onward, sets, "via").groupBy("followed", "peer").count()
         ranking = Checkpoint(with_position(tally, ["followed"], [F.desc("count"), "peer"]))
         users = followed.rows.join(self._degrees.rows, "node")
         wanted = explode_positions(users, F.col("out_degree") + 1 + self._k)
@@ -76,13 +64,18 @@ def _sum_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("node", "peer").agg(F.sum("via_count").alias("via_count"))
 
 
-def suggest_nodes(links: Checkpoint, k: int = 10) -> DataFrame:
-    """``node, position, peer, via_count``: ``follow_suggestions`` on numbered links."""
+def suggest_nodes(links: Checkpoint, k: int = 10, only: Checkpoint | None = None) -> DataFrame:
+    """``node, position, peer, via_count``: ``follow_suggestions`` on numbered links.
+
+    With ``only``, a table of ``node``, no other user's paths are walked.
+    """
     junctions = _Junctions(links, k)
-    first_steps = links.rows.toDF("node", "via").where(~F.col("via").isin(junctions.nodes))
-    paths = skew_join(first_steps, links.select("peer", via="node"), "via")
+    own = links.rows if only is None else skew_join(links.rows, only, "node", "left_semi")
+    first_steps = own.toDF("node", "via")
+    to_walk = first_steps.join(junctions.nodes, "via", "left_anti")
+    paths = pairing_join(to_walk, links.rows.toDF("via", "peer"), "via")
     walked = paths.select("node", "peer", F.lit(1).alias("via_count"))
-    counts = junctions.add_to(walked) if junctions.nodes else _sum_counts(walked)
+    counts = junctions.add_to(walked, first_steps) if junctions.count else _sum_counts(walked)
     candidates = counts.where("node != peer").join(links.rows, ["node", "peer"], "left_anti")
     best = top_per_group(candidates, k, "node", F.desc("via_count"), "peer")
     return best.select("node", "position", "peer", "via_count")
