@@ -13,7 +13,12 @@ from footfall.functions.numeric import relative_to_peak, squared_distance, unit_
 from footfall.plans.scratch import Checkpoint, materialize
 
 _SHAPES_PER_PARTITION = 100_000
-_MAX_ATTEMPTS = 5
+_ATTEMPTS = 5
+_FIRST_ITERATIONS = 100
+
+
+class ClusteringError(RuntimeError):
+    """No attempt gave a settled fit in which every cluster has a member."""
 
 
 class Clustering(NamedTuple):
@@ -24,25 +29,30 @@ class Clustering(NamedTuple):
 
 
 def _fit(distinct: Checkpoint, k: int, seed: int) -> KMeansModel:
-    """K-means on weighted shapes, started afresh if it leaves a cluster empty."""
+    """K-means on weighted shapes, started afresh if a cluster is empty or it does not settle."""
     # The random start draws per partition; a layout fixed by the content makes it repeatable.
     points = (
         distinct.rows.repartition(ceil(distinct.count / _SHAPES_PER_PARTITION), "shape")
         .sortWithinPartitions("shape")
         .select(array_to_vector("shape").alias("features"), "count")
     )
-    kmeans = KMeans(k=k, weightCol="count", predictionCol="cluster", initSteps=3, maxIter=100)
-    for attempt in range(_MAX_ATTEMPTS):
-        model = kmeans.setSeed(seed + attempt).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(k, distinct.count):
-            break
-    return model
+    kmeans = KMeans(k=k, weightCol="count", predictionCol="cluster", initSteps=3)
+    for attempt in range(_ATTEMPTS):
+        iterations = _FIRST_ITERATIONS << attempt
+        model = kmeans.setSeed(seed + attempt).setMaxIter(iterations).fit(points)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == min(k, distinct.count) and model.summary.numIter < iterations:
+            return model
+    raise ClusteringError(f"{filled} of {k} clusters filled in {model.summary.numIter} iterations")
 
 
 def cluster_series(series: DataFrame, k: int = 8, seed: int = 0) -> Clustering:
     """Cluster series with positive totals by their shape: the series scaled to length 1.
 
     A centre is the mean shape of its titles, and ``distance`` is Euclidean.
+
+    Raises:
+        ClusteringError: rather than return an unsettled fit, or fewer clusters than shapes allow.
     """
     scaled = series.withColumn("shape", relative_to_peak(F.col("daily_views")))
     shapes = materialize(

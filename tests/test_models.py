@@ -8,9 +8,10 @@ from itertools import product
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
 
 from footfall.jobs import training
-from footfall.models.clusters import cluster_series
+from footfall.models.clusters import ClusteringError, cluster_series
 from footfall.models.embeddings import user_embeddings
 from footfall.models.forecast import backtest
 from footfall.models.recommender import FollowRecommender
@@ -78,6 +79,15 @@ def test_fewer_shapes_than_clusters(spark):
     assert_rows(result, [("A", 3, 0, 0.0), ("B", 6, 0, 0.0)])
 
 
+def test_a_cluster_that_stays_empty_is_reported(spark, monkeypatch):
+    def one_short(k, **options):
+        return KMeans(k=k - 1, **options)
+
+    monkeypatch.setattr("footfall.models.clusters.KMeans", one_short)
+    with pytest.raises(ClusteringError, match="2 of 3 clusters"):
+        cluster_series(series_frame(spark, {"A": [1, 2], "B": [2, 1], "C": [1, 1]}), k=3)
+
+
 def test_spam_scores_separate_held_out_accounts(spark, tmp_path):
     rng = random.Random(1)
     edges = planted_circles(rng, circles=20, size=10)
