@@ -5,20 +5,25 @@ Logs carry no client information, so the evidence is the pattern of the counts:
 * A **crawler** touches a great many pages about equally often. It shows as a flooded hour in
   which counts of one magnitude are far more common than usual. Other lines of that hour are kept.
 * A **negative count** can only be a glitch.
-* A **burst** is a huge count without an echo. Readers drawn by an event keep coming for many
-  hours, so an hour that dwarfs the article's third-busiest one is cut down to that level.
+* A **burst** towers over the article's usual level and then stops dead, after one hour or after
+  several. Readers drawn by an event thin out gradually instead. A burst is cut to the usual level,
+  which is a median, so faults cannot hide each other however often they recur.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numeric import sum_where
 from footfall.operators.pageviews.audits import FLOOD_FACTOR, is_flooded
 from footfall.operators.pageviews.series import POPULARITY_THRESHOLD
+from footfall.plans.barriers import computed_once
 from footfall.plans.scratch import materialize
 
 _HOUR = ["view_date", "view_hour"]
-_ECHO_PLACE = 3
+# An article that is logged in fewer hours than this had no views in the rest of them.
+_LEAST_HOURS = 24
+# Interest fades if, once below half, it is still there in so many logged hours, each within a day.
+_ECHO_HOURS = 2
 _NOT_POSITIVE = -1
 
 
@@ -38,6 +43,39 @@ def _crawled_magnitudes(cells: DataFrame, flood_factor: int) -> DataFrame:
     )
 
 
+def _median(values: Column) -> Column:
+    return F.get(F.sort_array(values), (F.size(values) / 2).cast("int"))
+
+
+def _fades(hours: Column, place: Column, burst_factor: int) -> Column:
+    """Whether the views of the hour at ``place`` ebb away, rather than stop dead."""
+    views = F.get(hours, place)["views"]
+    later = F.slice(hours, place + 2, F.size(hours))
+    first_lower = F.array_position(F.transform(later, lambda hour: hour["views"] < views / 2), True)
+    echo = F.slice(later, F.greatest(first_lower, F.lit(1)).cast("int"), _ECHO_HOURS)
+    heard = F.filter(echo, lambda hour: (hour["views"] >= views / burst_factor) & hour["soon"])
+    return (first_lower > 0) & (F.size(heard) == _ECHO_HOURS)
+
+
+def _with_burst_views(titles: DataFrame, burst_factor: int, min_burst: int) -> DataFrame:
+    """Add ``burst_views`` to titles that have their logged ``hours`` in order."""
+    silent = F.array_repeat(F.lit(0).cast("long"), _LEAST_HOURS - F.size("hours"))
+    counts, level = F.concat("hours.views", silent), F.col("level")
+    deviation = _median(F.transform(counts, lambda views: F.abs(views - level)))
+    ceiling = F.greatest((level.cast("double") + deviation) * burst_factor, F.lit(min_burst - 1))
+
+    def excess(hour: Column, place: Column) -> Column:
+        towers = hour["views"] > F.col("ceiling")
+        is_burst = towers & ~_fades(F.col("hours"), place, burst_factor)
+        return F.when(is_burst, hour["views"] - F.col("usual")).otherwise(0)
+
+    measured = computed_once(computed_once(titles, level=_median(counts)), ceiling=ceiling)
+    ordinary = F.filter("hours.views", lambda views: views <= F.col("ceiling"))
+    measured = computed_once(measured, usual=F.coalesce(_median(ordinary), F.lit(0)))
+    burst = F.aggregate(F.transform("hours", excess), F.lit(0).cast("long"), lambda a, b: a + b)
+    return measured.withColumn("burst_views", burst)
+
+
 def automated_traffic(
     pageviews: DataFrame,
     threshold: int = POPULARITY_THRESHOLD,
@@ -47,9 +85,10 @@ def automated_traffic(
 ) -> DataFrame:
     """Split each title's ``total_views`` into crawler, negative, burst and organic views.
 
-    A burst is an hour with at least ``min_burst`` views and over ``burst_factor`` times those of
-    its echo. ``verdict`` is popular if the organic views are above ``threshold``, inflated if
-    only the total is, and ordinary otherwise.
+    A burst has at least ``min_burst`` views an hour and over ``burst_factor`` times the median plus
+    the median deviation, and falls by that factor at once. A surge that lasts to the end of the
+    logs counts as one until its decline is seen. ``verdict`` is popular if the organic views are
+    above ``threshold``, inflated if only the total is, and ordinary otherwise.
     """
     views = F.col("views")
     magnitude = F.when(views > 0, F.floor(F.log2(views))).otherwise(_NOT_POSITIVE)
@@ -70,25 +109,26 @@ def automated_traffic(
         )
     )
     # A title has at most one row per hour of the period here.
-    busiest_first = (
-        Window.partitionBy("title")
-        .orderBy(views.desc())
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    echo = F.coalesce(F.nth_value(views, _ECHO_PLACE).over(busiest_first), F.lit(0))
-    is_burst = (views >= min_burst) & (views / burst_factor > F.col("echo"))
-    burst = sum_where(is_burst, views - F.col("echo"))
-    titles = (
-        hours.withColumn("echo", echo)
+    number = F.unix_date("view_date") * 24 + F.col("view_hour")
+    soon = number - F.lag(number).over(Window.partitionBy("title").orderBy(number)) <= 24
+    summed = (
+        hours.withColumns({"number": number, "soon": soon})
         .groupBy("title")
         .agg(
-            F.sum(views + F.col("crawler") + F.col("negative")).alias("total_views"),
+            F.sum(views).alias("views"),
             F.sum("crawler").alias("crawler_views"),
             F.sum("negative").alias("negative_views"),
-            burst.alias("burst_views"),
-            (F.sum(views) - burst).alias("organic_views"),
+            F.sort_array(F.collect_list(F.struct("number", "views", "soon"))).alias("hours"),
         )
     )
+    titles = _with_burst_views(summed, burst_factor, min_burst).selectExpr(
+        "title",
+        "views + crawler_views + negative_views AS total_views",
+        "crawler_views",
+        "negative_views",
+        "burst_views",
+        "views - burst_views AS organic_views",
+    )
     verdict = (
         F.when(F.col("organic_views") > threshold, "popular")
         .when(F.col("total_views") > threshold, "inflated")

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import REPORT_PERIOD, Period
 from footfall.functions.numeric import centred, dot, hash_fraction, unit_vector
 from footfall.plans.barriers import computed_once
+from footfall.plans.joins import skew_join
 from footfall.plans.ordering import top_per_group
 from footfall.plans.scratch import Checkpoint, materialize
 from footfall.sources.tables import small_table
 
-# The pivots travel with every task: at most 16 MB for 30 days.
-_MAX_CELLS = 65536
+# So many pivots travel with every task, 1 MB for 30 days. More are searched like any other courses.
+SHIPPED_PIVOTS = 4096
 _HOME_CELLS = 3
 # One task compares about this many searching titles with as many listed ones at a time.
 TILE_SIDE = 2048
+_MATCHES = "title string, other_title string, correlation double"
 
 
 def _with_course(series: DataFrame) -> DataFrame:
@@ -58,39 +60,51 @@ def co_trending(
     )
 
 
-def _nearest_cells(courses: Checkpoint, probes: int) -> Column:
-    """The ``probes`` nearest of some randomly chosen courses, nearest first.
+def _draw_pivots(courses: DataFrame, distinct: int, at_least: int = 0) -> Checkpoint:
+    """``title, course`` of about twice the root of the distinct courses; the title names a cell.
 
     Random pivots are dense where the data is dense, which keeps the cells of similar size.
     """
-    distinct = courses.metrics["distinct"]
-    wanted = min(max(ceil(2 * sqrt(distinct)), probes), _MAX_CELLS)
-    # Thinning first keeps the choice from passing through one task as a whole.
-    drawn = courses.rows.where(hash_fraction(F.col("course")) < 4 * wanted / distinct)
-    chosen = drawn.select("course").distinct().orderBy(F.xxhash64("course")).limit(wanted)
-    pivots = np.array([row.course for row in chosen.collect()])
+    wanted = max(2 * sqrt(distinct), at_least)
+    drawn = courses.where(hash_fraction(F.lit(distinct), F.col("course")) < wanted / distinct)
+    cell = F.hex(F.xxhash64("course")).alias("title")
+    return Checkpoint(drawn.select(cell, "course").distinct())
+
+
+def _nearest_shipped(pivots: DataFrame, probes: int) -> Column:
+    names, courses = map(np.array, zip(*sorted(pivots.collect())))
     rows_at_once = 256
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<string>")
     def nearest(course: pd.Series) -> pd.Series:
         chunks = np.array_split(np.stack(course), ceil(len(course) / rows_at_once))
-        orders = (np.argsort(-chunk @ pivots.T, kind="stable") for chunk in chunks)
-        return pd.Series([cells[:probes].copy() for order in orders for cells in order])
+        orders = (np.argsort(-chunk @ courses.T, kind="stable") for chunk in chunks)
+        return pd.Series([cells for order in orders for cells in names[order[:, :probes]].tolist()])
 
     return nearest("course")
 
 
+def _with_cells(courses: DataFrame, pivots: Checkpoint, probes: int) -> DataFrame:
+    """Add ``cells``: the ``probes`` nearest pivots, nearest first."""
+    if pivots.count <= SHIPPED_PIVOTS:
+        return materialize(courses.withColumn("cells", _nearest_shipped(pivots.rows, probes)))
+    coarser = _draw_pivots(pivots.rows, pivots.count)
+    located, listed = (_with_cells(rows, coarser, probes) for rows in (courses, pivots.rows))
+    nearest = _best(_search_cells(located, listed, probes), probes).groupBy("title")
+    cells = F.sort_array(F.collect_list(F.struct("position", "other_title")))["other_title"]
+    return materialize(courses.join(nearest.agg(cells.alias("cells")), "title"))
+
+
 def _tiles(searchers: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split each cell into a grid of tiles, so that a crowded cell is shared by many tasks."""
 
     def strips(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_SIDE).alias(name))
 
-    # One row per cell, and the number of cells is capped.
-    grids = F.broadcast(strips(searchers, "rows").join(strips(members, "columns"), "cell"))
+    grids = Checkpoint(strips(searchers, "rows").join(strips(members, "columns"), "cell"))
 
     def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(grids, "cell").select(
+        return skew_join(rows, grids, "cell").select(
             "cell",
             F.pmod(F.xxhash64("title"), F.col(own)).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
@@ -103,32 +117,18 @@ def _tiles(searchers: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFra
     return placed(searchers, "rows", "columns"), others
 
 
-def similar_series(series: DataFrame, k: int = 5, probes: int | None = None) -> DataFrame:
-    """For each series, ``k`` others that are very likely among the best correlated with it.
-
-    An inverted-file search: courses are listed in their few nearest cells, and each title
-    searches its ``probes`` nearest cells. More probes find more of the true best; the default
-    grows with the logarithm of the number of series. The correlations returned are exact.
-    """
-    schema = "title string, other_title string, correlation double"
-    courses = Checkpoint(_with_course(series), distinct=F.approx_count_distinct("course"))
-    if courses.count < 2:
-        return small_table(series.sparkSession, [], schema)
-    # Every cell lists at least its pivot, so k + 1 cells always yield k other titles.
-    probes = max(probes or ceil(1.5 * log2(courses.count)), k + 1)
-    located = materialize(courses.rows.withColumn("cells", _nearest_cells(courses, probes)))
-    # Titles with the very same course are interchangeable, so k + 1 of them answer any search.
-    listed = top_per_group(located, k + 1, "course", "title")
+def _search_cells(located: DataFrame, listed: DataFrame, k: int) -> DataFrame:
+    """``title, other_title, correlation`` for at least the ``k`` best listed in a title's cells."""
     searchers, members = _tiles(
-        located.withColumn("cell", F.explode("cells")),
-        listed.withColumn("cell", F.explode(F.slice("cells", 1, _HOME_CELLS))),
+        located.select("title", "course", F.explode("cells").alias("cell")),
+        listed.select("title", "course", F.explode(F.slice("cells", 1, _HOME_CELLS)).alias("cell")),
     )
 
     def best_in_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame()
         scores = np.stack(left["course"]) @ np.stack(right["other_course"]).T
-        keep = min(k + 1, len(right))
+        keep = min(k, len(right))
         best = np.argpartition(-scores, keep - 1)[:, :keep]
         return pd.DataFrame(
             {
@@ -139,12 +139,34 @@ def similar_series(series: DataFrame, k: int = 5, probes: int | None = None) ->
         )
 
     tile = ["cell", "rows", "columns"]
-    found = (
+    return (
         searchers.groupBy(*tile)
         .cogroup(members.groupBy(*(f"other_{name}" for name in tile)))
-        .applyInPandas(best_in_tile, schema)
-        .where(F.col("title") != F.col("other_title"))
+        .applyInPandas(best_in_tile, _MATCHES)
         .groupBy("title", "other_title")
         .agg(F.max("correlation").alias("correlation"))
     )
-    return top_per_group(found, k, "title", F.desc("correlation"), "other_title").drop("position")
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    return top_per_group(matches, k, "title", F.desc("correlation"), "other_title")
+
+
+def similar_series(series: DataFrame, k: int = 5, probes: int | None = None) -> DataFrame:
+    """For each series, ``k`` others that are very likely among the best correlated with it.
+
+    An inverted-file search: courses are listed in their few nearest cells, and each title
+    searches its ``probes`` nearest cells. More probes find more of the true best; the default
+    grows with the logarithm of the number of series. The correlations returned are exact.
+    """
+    courses = Checkpoint(_with_course(series), distinct=F.approx_count_distinct("course"))
+    if courses.count < 2:
+        return small_table(series.sparkSession, [], _MATCHES)
+    # Every cell lists at least its pivot, so k + 1 cells always yield k other titles.
+    probes = max(probes or ceil(1.5 * log2(courses.count)), k + 1)
+    pivots = _draw_pivots(courses.rows, courses.metrics["distinct"], at_least=4 * probes)
+    located = _with_cells(courses.rows, pivots, probes)
+    # Titles with the very same course are interchangeable, so k + 1 of them answer any search.
+    listed = top_per_group(located, k + 1, "course", "title")
+    others = _search_cells(located, listed, k + 1).where("title != other_title")
+    return _best(others, k).drop("position")

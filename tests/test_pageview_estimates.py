@@ -65,7 +65,9 @@ def test_heavy_titles_keep_their_bounds_when_summaries_overflow(spark):
         assert 0 <= true[title] - estimate <= 0.002 * total
 
 
-def test_similar_series_are_nearly_the_best_even_in_crowded_cells(spark, monkeypatch):
+@pytest.mark.parametrize("shipped", [similarity.SHIPPED_PIVOTS, 32])
+def test_similar_series_are_nearly_the_best_even_in_crowded_cells(spark, monkeypatch, shipped):
+    monkeypatch.setattr(similarity, "SHIPPED_PIVOTS", shipped)
     monkeypatch.setattr(similarity, "TILE_SIDE", 64)
     views = np.random.default_rng(0).integers(0, 1000, (900, 30))
     views[600:] = views[0]
@@ -101,3 +103,22 @@ def test_floods_and_glitches_are_told_from_events(spark):
             *((f"Page{n}", 2, 2, 0, 0, 0, "ordinary") for n in range(300)),
         ],
     )
+
+
+def test_repeated_faults_do_not_hide_each_other(spark):
+    quiet = dict.fromkeys(range(200), 3)
+    titles = {
+        "Three_glitches": quiet | dict.fromkeys([10, 50, 90], 2**32),
+        "Shrinking_glitches": quiet | {10: 2**32, 12: 2**30, 14: 2**29, 16: 2**28},
+        "Flat_crawl": quiet | dict.fromkeys(range(20, 29), 60_000) | {29: 20_000},
+        "Nothing_but_a_crawl": dict.fromkeys([20, 21, 22], 60_000),
+        "Event": quiet | {30 + n: int(60_000 * 0.7**n) + 3 for n in range(40)},
+        "Slow_event": quiet | {30 + n: int(20_000 * 0.95**n) + 3 for n in range(90)},
+        "Steady": {hour: 50_000 + hour % 24 * 2000 for hour in range(200)},
+    }
+    rows = [(hour, title, views) for title, own in titles.items() for hour, views in own.items()]
+    result = automated_traffic(pageviews(spark, rows)).select("title", "organic_views", "verdict")
+    faulty, real = list(titles)[:3], list(titles)[4:]
+    expected = [(title, 600, "inflated") for title in faulty]
+    expected += [(title, sum(titles[title].values()), "popular") for title in real]
+    assert_rows(result, [*expected, ("Nothing_but_a_crawl", 0, "inflated")])
