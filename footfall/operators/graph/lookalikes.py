@@ -1,41 +1,46 @@
 """Accounts with nearly the same followers: an exact set-similarity join.
 
 The filters are those of PPJoin (Xiao, Wang, Lin and Yu, 2008) and the bitmap filter (Sandes,
-Teodoro and Melo, 2020). None of them loses a match.
+Teodoro and Melo, 2020). None of them loses a match. Accounts with the very same audience, as a
+link farm has by the thousand, are **twins**, and only the first of them enters the join.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.graph.components import weak_components
-from footfall.operators.graph.edges import PAIR, links
-from footfall.plans.joins import skew_join
+from footfall.operators.graph.components import connected_labels
+from footfall.operators.graph.edges import links
+from footfall.plans.joins import pairing_join, skew_join, with_group_totals
 from footfall.plans.ordering import with_position
 from footfall.plans.scratch import Checkpoint, materialize
 
+MIN_AUDIENCE = 5
+
 _SIGNATURE_WORDS = 4
 # Keeps rounding from tightening a bound that is met exactly.
 _SLACK = 1 - 1e-12
 
 
 def _accounts(follows: DataFrame, min_audience: int) -> DataFrame:
-    """Each audience's size, and a signature in which every member flips one bit."""
+    """Each audience's size, a signature in which every member flips one bit, and a digest."""
     bit = f"pmod(xxhash64(follower), {64 * _SIGNATURE_WORDS})"
     words = [
         F.expr(f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, int({bit} % 64)), 0L))")
         for word in range(_SIGNATURE_WORDS)
     ]
+    sums = (F.sum(F.xxhash64(F.lit(seed), "follower").cast("decimal(20)")) for seed in range(2))
+    digest = F.concat_ws(" ", *sums).alias("digest")
     return (
         follows.groupBy("followee")
-        .agg(F.count("*").alias("size"), F.array(*words).alias("signature"))
+        .agg(F.count("*").alias("size"), F.array(*words).alias("signature"), digest)
         .where(F.col("size") >= min_audience)
     )
 
 
-def _ordered_members(follows: DataFrame, min_audience: int) -> DataFrame:
+def _ordered_members(follows: DataFrame, accounts: Checkpoint) -> DataFrame:
     """The members of each audience, choosiest first, with how many ``remain`` from them on."""
     followees = Checkpoint(follows.groupBy("follower").agg(F.count("*").alias("followees")))
-    members = skew_join(follows, Checkpoint(_accounts(follows, min_audience)), "followee")
+    members = skew_join(follows, accounts, "followee")
     members = skew_join(members, followees, "follower", skewed_like=follows)
     ordered = with_position(members, ["followee"], ["followees", "follower"])
     remain = F.col("size") - F.col("position") + 1
@@ -56,54 +61,123 @@ def _may_match(min_jaccard: float) -> Column:
     )
 
 
-def similar_audiences(
-    edges: DataFrame, min_jaccard: float = 0.5, min_audience: int = 5
-) -> DataFrame:
-    """All ``user_a < user_b, common_followers, jaccard`` whose audiences are that similar.
+class _Lookalikes:
+    """The search among the distinct audiences.
 
-    Two such audiences must share one of their choosiest members, so only those are joined. An
+    Two similar audiences must share one of their choosiest members, so only those are joined. An
     account that follows half the graph comes last in every audience and pairs nobody up.
+
+    Attributes:
+        twins: ``followee, first, size`` for every account with a large enough audience.
+        smaller: each ``follower`` through whom a ``followee`` can meet an audience no smaller.
+        larger: each ``follower`` through whom an ``other`` can meet an audience no larger.
     """
-    if not 0 < min_jaccard <= 1:
-        raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
-    follows = materialize(links(edges))
-    share_left = F.col("remain") / F.col("size")
-    leading = Checkpoint(
-        _ordered_members(follows, min_audience).where(share_left >= _SLACK * min_jaccard)
-    )
-    # The smaller audience of a match needs a larger part of itself in common.
-    smaller = leading.rows.where(share_left >= _SLACK * 2 * min_jaccard / (1 + min_jaccard))
-    larger = leading.select(
-        "follower",
-        other="followee",
-        other_size="size",
-        other_signature="signature",
-        other_remain="remain",
-    )
-    pair = ["followee", "other", "size", "other_size"]
-    plausible = skew_join(smaller, larger, "follower").where(_may_match(min_jaccard))
-    candidates = Checkpoint(plausible.select(*pair).distinct())
-    shared = skew_join(follows, candidates, "followee").join(
-        follows.toDF("follower", "other"), ["follower", "other"], "left_semi"
-    )
-    return (
-        shared.groupBy(*pair)
-        .agg(F.count("*").alias("common_followers"))
-        .select(
-            F.least("followee", "other").alias("user_a"),
-            F.greatest("followee", "other").alias("user_b"),
-            "common_followers",
-            F.expr("common_followers / (size + other_size - common_followers)").alias("jaccard"),
+
+    def __init__(self, edges: DataFrame, min_jaccard: float, min_audience: int) -> None:
+        if not 0 < min_jaccard <= 1:
+            raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
+        self._min_jaccard = min_jaccard
+        follows = Checkpoint(links(edges))
+        accounts = Checkpoint(_accounts(follows.rows, min_audience))
+        grouped = with_group_totals(accounts, "digest", F.min("followee").alias("first"))
+        accounts = Checkpoint(grouped.drop("digest"), replacing=accounts)
+        self.twins = accounts.select("followee", "first", "size")
+        firsts = accounts.view(lambda rows: rows.where("followee = first").drop("first"))
+        of_firsts = skew_join(follows.rows, firsts.select("followee"), "followee", "left_semi")
+        self._follows = Checkpoint(of_firsts.select("follower", "followee"), follows).rows
+
+        share_left = F.col("remain") / F.col("size")
+        members = _ordered_members(self._follows, firsts)
+        leading = materialize(members.where(share_left >= _SLACK * min_jaccard))
+        # The smaller audience of a match needs a larger part of itself in common.
+        self.smaller = leading.where(share_left >= _SLACK * 2 * min_jaccard / (1 + min_jaccard))
+        self.larger = leading.toDF(
+            "follower", "other", "other_size", "other_signature", "other_remain"
+        )
+
+    def matches(self, meetings: DataFrame) -> DataFrame:
+        """``followee, other, common_followers, jaccard`` from joined ``smaller`` and ``larger``."""
+        pair = ["followee", "other", "size", "other_size"]
+        plausible = meetings.where(_may_match(self._min_jaccard))
+        candidates = materialize(plausible.select(*pair).distinct())
+        shared = pairing_join(self._follows, candidates, "followee").join(
+            self._follows.toDF("follower", "other"), ["follower", "other"], "left_semi"
+        )
+        jaccard = "common_followers / (size + other_size - common_followers) AS jaccard"
+        return (
+            shared.groupBy(*pair)
+            .agg(F.count("*").alias("common_followers"))
+            .selectExpr("followee", "other", "common_followers", jaccard)
+            .where(F.col("jaccard") >= self._min_jaccard)
         )
-        .where(F.col("jaccard") >= min_jaccard)
+
+    def meetings_with_the_largest(self) -> DataFrame:
+        """One meeting per row of ``smaller``: that with the follower's largest other account."""
+        others = F.struct("other_size", "other", "other_signature", "other_remain")
+        largest = self.larger.groupBy("follower").agg(F.max(others).alias("largest"))
+        anchors = Checkpoint(largest.select("follower", "largest.*"))
+        return skew_join(self.smaller, anchors, "follower")
+
+    def meetings_between(self, labels: Checkpoint) -> DataFrame:
+        """The meetings of accounts that ``node, label`` does not show to be connected.
+
+        Those of a follower's accounts that have its commonest label are never paired at all.
+        """
+
+        def labelled(rows: DataFrame, account: str) -> DataFrame:
+            joined = skew_join(rows, labels.select("label", **{account: "node"}), account, "left")
+            return materialize(joined.withColumn("label", F.coalesce("label", account)))
+
+        smaller, larger = labelled(self.smaller, "followee"), labelled(self.larger, "other")
+        tally = larger.groupBy("follower", "label").count().groupBy("follower")
+        commonest = Checkpoint(tally.agg(F.max_by("label", "count").alias("commonest")))
+        smaller = skew_join(smaller, commonest, "follower").selectExpr(
+            *smaller.columns, "label = commonest AS inside"
+        )
+        larger = skew_join(larger, commonest, "follower").selectExpr(
+            *self.larger.columns,
+            "label AS other_label",
+            "explode(if(label = commonest, array(false), array(false, true))) AS inside",
+        )
+        return pairing_join(smaller, larger, ["follower", "inside"]).where("label != other_label")
+
+
+def similar_audiences(
+    edges: DataFrame, min_jaccard: float = 0.5, min_audience: int = MIN_AUDIENCE
+) -> DataFrame:
+    """All ``user_a < user_b, common_followers, jaccard`` whose audiences are that similar."""
+    search = _Lookalikes(edges, min_jaccard, min_audience)
+    twins = search.twins.rows
+    with_itself = twins.where("followee != first").selectExpr("first", "first", "size", "1D")
+    between = search.matches(pairing_join(search.smaller, search.larger, "follower"))
+    matches = materialize(between.union(with_itself.toDF(*between.columns).distinct()))
+    ones = twins.selectExpr("first AS followee", "followee AS one")
+    others = twins.selectExpr("first AS other", "followee AS another")
+    expanded = pairing_join(materialize(pairing_join(matches, ones, "followee")), others, "other")
+    return expanded.where("followee != other OR one < another").select(
+        F.least("one", "another").alias("user_a"),
+        F.greatest("one", "another").alias("user_b"),
+        "common_followers",
+        "jaccard",
     )
 
 
 def link_farms(edges: DataFrame, min_jaccard: float = 0.5, min_size: int = 3) -> DataFrame:
     """``user_id, farm, farm_size`` for groups of accounts chained by similar audiences.
 
-    A group is named after its smallest id, and is a lead for a spam review, not a verdict.
+    A group is named after its smallest id, and is a lead for a spam review, not a verdict. The
+    pairs inside a farm are not listed: a linear first search connects most of it, and the full
+    search then looks only between accounts that are not yet connected.
     """
-    alike = similar_audiences(edges, min_jaccard).select("user_a", "user_b")
-    groups = weak_components(alike.toDF(*PAIR)).toDF("user_id", "farm", "farm_size")
-    return groups.where(F.col("farm_size") >= min_size)
+    search = _Lookalikes(edges, min_jaccard, MIN_AUDIENCE)
+
+    def ties(meetings: DataFrame) -> DataFrame:
+        return search.matches(meetings).selectExpr("followee AS node", "other AS peer")
+
+    labels = connected_labels(Checkpoint(ties(search.meetings_with_the_largest())))
+    known = labels.rows.union(search.twins.rows.select("followee", "first"))
+    everything = ties(search.meetings_between(labels)).union(known).where("node != peer")
+    farms = connected_labels(Checkpoint(everything))
+    name, size = F.min("node").alias("farm"), F.count("*").alias("farm_size")
+    large = with_group_totals(farms, "label", name, size).where(F.col("farm_size") >= min_size)
+    return large.selectExpr("node AS user_id", "farm", "farm_size")
