@@ -7,11 +7,15 @@ De Pellegrini and Miorandi, 2013).
 Most nodes settle in a few steps, and small cascades go on for dozens. So each node keeps a
 **tally** of how many neighbours stand at each level, and only nodes that have fallen since it was
 taken send corrections. A tally has O(sqrt(E)) entries even for a celebrity.
+
+A user with two neighbours only relays the level of one to the other, capped at 2. Chains of them
+are therefore skipped: each hears the chain's two ends directly, however long it is.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.graph.chains import skip_chains
 from footfall.operators.graph.numbering import NumberedGraph
 from footfall.plans.joins import PartitionedRows
 from footfall.plans.scratch import Checkpoint
@@ -36,8 +40,8 @@ def _h_index(tally: Column) -> Column:
 
 def _tallies(routes: PartitionedRows, ballots: DataFrame) -> DataFrame:
     """``node, tally`` from the ``level, votes`` that nodes send to all their neighbours."""
-    received = routes.join(ballots).groupBy("peer", "level")
-    summed = received.agg(F.expr("sum(if(node = peer, 0, votes))").alias("votes"))
+    received = routes.join(ballots).groupBy("peer", F.least("level", "cap").alias("level"))
+    summed = received.agg(F.sum("votes").alias("votes"))
     entries = F.expr("collect_list(struct(-level AS depth, votes))")
     return summed.groupBy("peer").agg(entries).toDF("node", "tally")
 
@@ -72,10 +76,12 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     graph = NumberedGraph(edges)
     counts = graph.neighbour_counts.rows
     estimates = counts.toDF("node", "core")
-    # A route to itself, which carries no votes, keeps a fallen node among those looked at.
-    arcs = graph.neighbours.union(counts.select("node", "node"))
+    cap = F.when(F.col("length") > 1, 2).alias("cap")
+    relayed = skip_chains(graph.neighbours).select("node", "peer", cap)
+    # A route to itself, whose votes count for nothing, keeps a fallen node among those looked at.
+    arcs = relayed.union(counts.select("node", "node", F.lit(0)))
     base, settled = None, False
-    with PartitionedRows(arcs, "node", sizes=counts) as routes:
+    with PartitionedRows(arcs, "node") as routes:
         while not settled:
             ballots = estimates.selectExpr("node", "core AS level", "1 AS votes")
             base = Checkpoint(_tallies(routes, ballots).join(estimates, "node"), replacing=base)

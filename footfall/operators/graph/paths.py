@@ -1,95 +1,39 @@
-"""Shortest follow paths, by breadth-first searches that run side by side."""
+"""Shortest follow paths from the chosen accounts of all topics at once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.graph.chains import skip_chains
 from footfall.operators.graph.numbering import NumberedGraph
 from footfall.operators.graph.topic_rank import topic_sources
 from footfall.plans.joins import PartitionedRows
-from footfall.plans.scratch import Checkpoint, GrowingTable, materialize
+from footfall.plans.scratch import Checkpoint
 
-_VISIT = ["search", "node"]
 
-
-def _search(
-    links: DataFrame, start: DataFrame, combine: Column
-) -> tuple[list[DataFrame], DataFrame]:
-    """Spread ``search, node, value`` rows along the links until nothing new is reached.
-
-    ``combine`` aggregates the values that arrive at a node together. Returns the rows first
-    reached after 0, 1, 2, ... ``hops``, level by level and all together.
-    """
-    levels = [materialize(start.withColumn("hops", F.lit(0)))]
-    visited = GrowingTable(levels[0])
-    with PartitionedRows(links, "node") as routes:
-        while True:
-            arrivals = routes.join(levels[-1]).groupBy("search", F.col("peer").alias("node"))
-            new = arrivals.agg(combine.alias("value")).join(visited.rows, _VISIT, "left_anti")
-            frontier = Checkpoint(new.withColumn("hops", F.lit(len(levels))))
-            if not frontier.count:
-                return levels, visited.rows
-            levels.append(frontier.rows)
-            visited.add(frontier.rows)
+def _relax(routes: PartitionedRows, known: DataFrame) -> DataFrame:
+    """One pass over ``topic, node, hops, source, improved``, in which the improved nodes send."""
+    sent = routes.join(known.where("improved")).selectExpr(
+        "topic", "peer AS node", "hops + length AS hops", "source", "true AS improved"
+    )
+    offers = known.withColumn("improved", F.lit(False)).unionByName(sent)
+    best = F.min(F.struct("hops", "source", "improved")).alias("best")
+    return offers.groupBy("topic", "node").agg(best).select("topic", "node", "best.*")
 
 
 def topic_hops(edges: DataFrame, topic_accounts: DataFrame) -> DataFrame:
     """``topic, user_id, hops, nearest_source`` for all users that a topic's accounts lead to.
 
-    Of equally near sources, the one with the smallest id is named.
+    Of equally near sources, the one with the smallest id is named. A chain of any length is
+    crossed in one pass, so a distance may be found first and improved later (Bellman and Ford).
     """
     graph = NumberedGraph(edges)
-    start = topic_sources(topic_accounts, graph.index.rows).select(
-        F.col("topic").alias("search"), "node", F.col("node").alias("value")
+    sources = topic_sources(topic_accounts, graph.index.rows).selectExpr(
+        "topic", "node", "0L AS hops", "node AS source", "true AS improved"
     )
-    _, reached = _search(graph.links.rows, start, F.min("value"))
-    named = graph.with_ids(reached.select("search", "node", "hops", "value"), "node", "value")
+    known = Checkpoint(sources, improved=F.count("*"))
+    with PartitionedRows(skip_chains(graph.links.rows, known.rows), "node") as routes:
+        while known.metrics["improved"]:
+            known = Checkpoint(_relax(routes, known.rows), known, improved=F.count_if("improved"))
+    reached = known.rows.select("topic", "node", F.col("hops").cast("int"), "source")
+    named = graph.with_ids(reached, "node", "source")
     return named.toDF("topic", "user_id", "hops", "nearest_source")
-
-
-def _dependencies(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Per search, each node's ``dependency``: its shares of the shortest paths to all beyond it.
-
-    ``value`` is the number of shortest paths to a node. The levels are settled deepest first.
-    """
-    paths = F.col("value")
-    earned = (paths * F.coalesce("credit", F.lit(0.0))).alias("dependency")
-    beyond = levels[-1].select(*_VISIT, paths, F.lit(0.0).alias("dependency"))
-    settled = GrowingTable(beyond)
-    with PartitionedRows(links.toDF("peer", "node"), "node") as routes_back:
-        for level in reversed(levels[1:-1]):
-            credit = (
-                routes_back.join(beyond)
-                .groupBy("search", F.col("peer").alias("node"))
-                .agg(F.sum((1 + F.col("dependency")) / paths).alias("credit"))
-            )
-            beyond = materialize(level.join(credit, _VISIT, "left").select(*_VISIT, paths, earned))
-            settled.add(beyond)
-    return settled.rows
-
-
-def approx_betweenness(edges: DataFrame, sources: int = 32, seed: int = 0) -> DataFrame:
-    """Estimate on how many shortest follow paths between other users each user lies.
-
-    Brandes' accumulation from a random sample of ``sources`` users, scaled up to all users who
-    follow somebody (Brandes and Pich, 2007). The result is ``user_id, betweenness,
-    standard_error``. The estimate is unbiased, and exact if the sample holds them all.
-    """
-    if sources < 2:
-        raise ValueError("the standard error needs at least two sources")
-    graph = NumberedGraph(edges)
-    links = graph.links.rows
-    starters = Checkpoint(links.select("node").distinct())
-    sample = starters.rows.orderBy(F.xxhash64(F.lit(seed), "node")).limit(sources)
-    start = sample.select(F.col("node").alias("search"), "node", F.lit(1.0).alias("value"))
-    levels, _ = _search(links, start, F.sum("value"))
-    dependencies = _dependencies(links, levels)
-
-    population = max(starters.count, 1)
-    drawn = min(sources, population)
-    mean = F.sum("dependency") / drawn
-    variance = F.greatest(F.sum(F.pow("dependency", 2)) / drawn - mean * mean, F.lit(0.0))
-    error = F.sqrt(variance * (population * (population - drawn) / max(drawn - 1, 1)))
-    estimates = dependencies.groupBy("node").agg(
-        (mean * population).alias("betweenness"), error.alias("standard_error")
-    )
-    return graph.for_all_users(estimates).fillna(0.0)

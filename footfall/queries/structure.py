@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.graph import (
     audiences,
+    betweenness,
     communities,
     components,
     cores,
     lookalikes,
     paths,
+    separation,
     suggestions,
     triangles,
 )
@@ -53,7 +55,7 @@ def topic_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many shortest follow paths run through each user."""
-    return paths.approx_betweenness(inputs.edges(spark, data_dir))
+    return betweenness.approx_betweenness(inputs.edges(spark, data_dir))
 
 
 def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +91,8 @@ def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of three or more accounts that are chained by nearly equal audiences."""
     return lookalikes.link_farms(inputs.edges(spark, data_dir))
+
+
+def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of how many pairs of users lie within each number of follow steps."""
+    return separation.degrees_of_separation(inputs.edges(spark, data_dir))

@@ -2,17 +2,21 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 
 from footfall.operators.graph import audiences, communities, components, cores, paths
-from footfall.operators.graph.lookalikes import similar_audiences
+from footfall.operators.graph.betweenness import approx_betweenness
+from footfall.operators.graph.lookalikes import link_farms, similar_audiences
+from footfall.operators.graph.separation import degrees_of_separation
 from footfall.operators.graph.suggestions import follow_suggestions
 from footfall.operators.graph.summary import approx_summary
+from footfall.plans import joins
+from footfall.queries import inputs
 from tests import brute_force
 from tests.odd_data import odd_edges, planted_circles
-from tests.support import assert_rows, edge_frame, frame, rows_of
+from tests.support import assert_rows, edge_frame, frame, jobs_run, rows_of, sample_data
 
 EDGES = odd_edges(random.Random(3))
 AUDIENCES = brute_force.followees([edge[::-1] for edge in EDGES])
@@ -45,26 +49,104 @@ def test_core_numbers(spark, as_if_large):
     assert_rows(cores.core_numbers(edge_frame(spark, edges)), brute_force.core_numbers(edges))
 
 
-def test_hops_go_on_to_the_end_of_a_chain(spark):
-    accounts = frame(spark, "topic string, user_id string", [("t", "u0000")])
-    result = paths.topic_hops(edge_frame(spark, chain("u", 20)), accounts)
-    assert_rows(result, [("t", f"u{n:04d}", n, "u0000") for n in range(20)])
+def with_long_chains(length):
+    """A tail, a tail of mutual follows, a detour and a separate ring, added to the odd graph."""
+    start, end = EDGES[0][0], EDGES[-1][1]
+    last = f"{length - 1:04d}"
+    mutual = [(start, "both0000"), *chain("both", length)]
+    return [
+        *EDGES,
+        *[(start, "tail0000"), *chain("tail", length)],
+        *mutual,
+        *(edge[::-1] for edge in mutual),
+        *[(start, "way0000"), *chain("way", length), (f"way{last}", end)],
+        *[*chain("ring", length), (f"ring{last}", "ring0000")],
+    ]
+
+
+def test_hops_cross_long_chains_in_few_passes(spark):
+    edges = with_long_chains(1000)
+    topics = {"one": [EDGES[0][0], "both0600"], "two": ["way0500", "ring0003"]}
+    peers, expected = brute_force.followees(edges), {}
+    for topic, sources in topics.items():
+        for source in sources:
+            for user, (hops, _) in brute_force.shortest_paths(peers, source).items():
+                expected[topic, user] = min(expected.get((topic, user), (1e9,)), (hops, source))
+    chosen = [(topic, user) for topic, sources in topics.items() for user in sources]
+    accounts, before = frame(spark, "topic string, user_id string", chosen), jobs_run(spark)
+    result = paths.topic_hops(edge_frame(spark, edges), accounts)
+    assert_rows(result, [(*key, *best) for key, best in expected.items()])
+    assert jobs_run(spark) - before < 200
+
+
+def test_cores_cross_long_chains_in_few_passes(spark):
+    edges, before = with_long_chains(500), jobs_run(spark)
+    assert_rows(cores.core_numbers(edge_frame(spark, edges)), brute_force.core_numbers(edges))
+    assert jobs_run(spark) - before < 250
 
 
-def test_betweenness_from_all_sources_is_exact(spark):
-    result = paths.approx_betweenness(edge_frame(spark, EDGES), sources=1000)
-    assert_rows(result, [(*item, 0.0) for item in brute_force.betweenness(EDGES).items()])
+@pytest.mark.parametrize("too_large_to_broadcast", [False, True])
+def test_betweenness_from_all_sources_is_exact(spark, monkeypatch, too_large_to_broadcast):
+    if too_large_to_broadcast:
+        monkeypatch.setattr(joins, "_broadcast_limit", lambda _: 600)
+    edges = [*EDGES, *chain("ring", 5), ("ring0004", "ring0000")]
+    result = approx_betweenness(edge_frame(spark, edges), first_sources=1000)
+    assert_rows(result, [(*item, 0.0) for item in brute_force.betweenness(edges).items()])
 
 
 def test_sampled_betweenness_finds_the_bridge(spark):
     edges = [(f"in{n}", "bridge") for n in range(60)] + [("bridge", f"out{n}") for n in range(9)]
     edges += [(f"idle{n}", "out0") for n in range(20)]
-    result = rows_of(paths.approx_betweenness(edge_frame(spark, edges), sources=20))
+    result = rows_of(approx_betweenness(edge_frame(spark, edges), first_sources=20))
     [(user, estimate, error)] = [row for row in result if row[1] > 0]
     assert user == "bridge" and 0 < error < 100
     assert abs(estimate - 60 * 9) <= 3 * error
 
 
+def test_default_betweenness_finds_the_true_leaders_of_the_sample_data(spark):
+    edges = inputs.edges(spark, sample_data("sf0.01"))
+    exact = approx_betweenness(edges, first_sources=10**9).drop("standard_error")
+    true = Counter(dict(rows_of(exact)))
+    rows = rows_of(approx_betweenness(edges))
+    estimated = Counter({user: estimate for user, estimate, _ in rows})
+    for leaders, at_least in [(10, 7), (100, 75)]:
+        found = dict(true.most_common(leaders)).keys() & dict(estimated.most_common(leaders)).keys()
+        assert len(found) >= at_least
+    misses = [abs(estimate - true[user]) / error for user, estimate, error in rows if true[user]]
+    assert sum(miss <= 2 for miss in misses) >= 0.8 * len(misses)
+
+
+def test_degrees_of_separation_are_close_and_repeatable(spark):
+    rng = random.Random(8)
+    edges = EDGES + [(str(rng.randrange(900)), str(rng.randrange(900))) for _ in range(5000)]
+    peers = brute_force.followees(edges)
+    distances = Counter(
+        length
+        for user in brute_force.users(edges)
+        for length, _ in brute_force.shortest_paths(peers, user).values()
+        if length
+    )
+    rows = sorted(rows_of(degrees_of_separation(edge_frame(spark, edges))))
+    true = list(accumulate(distances[hops] for hops in range(1, len(rows) + 1)))
+    assert rows[0][:2] == (1, true[0]) and rows[-1][::2] == (len(rows), 1.0)
+    assert [row[1] for row in rows] == pytest.approx(true, rel=0.05)
+    assert true[-1] >= 0.99 * distances.total() and len(rows) <= max(distances)
+    assert_rows(degrees_of_separation(edge_frame(spark, edges[::-1]).repartition(3)), rows)
+    assert_rows(degrees_of_separation(edge_frame(spark, ["aa"])), [])
+
+
+def test_communities_get_as_many_levels_as_pay(spark):
+    # Cliques in pairs, pairs of pairs and so on, tied ever more loosely.
+    members = [[f"{clique:02d}-{member}" for member in range(6)] for clique in range(16)]
+    edges = [tie for clique in members for tie in combinations(clique, 2)]
+    for step, ties in [(1, 6), (2, 4), (4, 2), (8, 1)]:
+        for clique in range(0, 16, 2 * step):
+            edges += list(zip(members[clique], members[clique + step]))[:ties]
+    result = communities.modularity_communities(edge_frame(spark, edges), resolution=0.01)
+    counts = Counter(level for level, _ in rows_of(result.select("level", "community").distinct()))
+    assert len(counts) >= 4 and counts[len(counts)] == 2
+
+
 def test_modularity_communities_are_nested_and_find_planted_circles(spark):
     edges = [*planted_circles(random.Random(4), circles=6, size=15), ("alone", "alone")]
     levels, scores = defaultdict(dict), {}
@@ -83,11 +165,14 @@ def test_modularity_communities_are_nested_and_find_planted_circles(spark):
     assert scores[max(levels)] >= 0.95 * brute_force.modularity(edges, planted)
 
 
-def test_suggestions_through_several_junctions_are_exact(spark, as_if_large):
+@pytest.mark.parametrize("more_junctions", [0, 70])
+def test_suggestions_through_junctions_are_exact(spark, as_if_large, monkeypatch, more_junctions):
+    if more_junctions:
+        monkeypatch.setattr(joins, "HOT_PARTITIONS", 0.01)
     rng = random.Random(5)
-    crowd = [f"u{n}" for n in range(40)]
+    crowd = [f"u{n}" for n in range(40 + 3 * more_junctions)]
     edges = [(rng.choice(crowd), rng.choice(crowd)) for _ in range(60)] + ["AB", "BC", "CA"]
-    for junction in "ABC":
+    for junction in [*"ABC", *map("J{}".format, range(more_junctions))]:
         edges += [(user, junction) for user in rng.sample(crowd, 25)]
         edges += [(junction, user) for user in rng.sample(crowd, 25)]
     follows, expected = brute_force.followees(edges), []
@@ -113,6 +198,7 @@ def test_a_short_shortlist_does_not_change_the_greedy_cover(spark):
 def test_similar_audiences_misses_nothing(spark, min_jaccard):
     rng = random.Random(6)
     sets = {f"a{n}": set(rng.sample("abcdefghijklmnop", rng.randrange(3, 13))) for n in range(60)}
+    sets |= {f"twin{n}": sets[f"a{n % 4}"] for n in range(10)}
     edges = [(member, account) for account, members in sets.items() for member in members]
     overlaps = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
@@ -122,6 +208,15 @@ def test_similar_audiences_misses_nothing(spark, min_jaccard):
     assert_rows(similar_audiences(edge_frame(spark, edges), min_jaccard), expected)
 
 
+@pytest.mark.parametrize("own_followers", [0, 1])
+def test_a_huge_farm_is_found_without_listing_its_pairs(spark, own_followers):
+    accounts = spark.range(20_000).selectExpr("format_string('farm%05d', id) AS followee")
+    follower = "if(member < 8, concat('bot', member), concat('fan of ', followee)) AS follower"
+    edges = accounts.selectExpr(f"explode(sequence(0, 7 + {own_followers})) AS member", "followee")
+    farms = link_farms(edges.selectExpr(follower, "followee"))
+    assert_rows(farms.groupBy("farm", "farm_size").count(), [("farm00000", 20_000, 20_000)])
+
+
 def test_reach_estimates_are_close(spark, as_if_large):
     rng = random.Random(7)
     edges = EDGES + [(str(rng.randrange(900)), str(rng.randrange(900))) for _ in range(6000)]
