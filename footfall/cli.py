@@ -12,6 +12,7 @@ from footfall.jobs import graph_reports, graph_tables, pageview_reports, pagevie
 from footfall.jobs.backfill import FileViews, backfill
 from footfall.jobs.graph_reports import read_edges
 from footfall.jobs.ranks import RankTable, ResumablePageRank
+from footfall.jobs.spam_purge import purge_spam
 from footfall.operators.graph.degrees import TOP_FOLLOWED
 from footfall.operators.graph.pagerank import DAMPING, ITERATIONS
 from footfall.operators.pageviews.series import POPULARITY_THRESHOLD
@@ -42,6 +43,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "rules": {"help": "Parquet table of cleaning rules"},
     "deliveries": {"help": "Parquet table of late log lines"},
     "changes": {"help": "Parquet table of follows and unfollows"},
+    "labels": {"help": "Parquet table of spam verdicts"},
     "data_dir": {"help": "folder with the standard Parquet tables"},
     "inbox": {"help": "folder in which the stream's files arrive"},
     "output": {"help": "where to write; must not exist"},
@@ -94,6 +96,13 @@ def _pageview_report(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@_command("title-completions", "logs output", "--start --days")
+def _title_completions(spark: SparkSession, args: Namespace) -> None:
+    """Write the table from which a search box completes titles."""
+    period = Period(args.start, args.days)
+    pageview_reports.write_title_completions(spark, args.logs, args.output, period=period)
+
+
 @_command("site-reports", "logs rules output", "--start --days --threshold")
 def _site_reports(spark: SparkSession, args: Namespace) -> None:
     """Write one report on popular articles per set of cleaning rules."""
@@ -212,6 +221,14 @@ def _load_edges(spark: SparkSession, args: Namespace) -> None:
     graph_tables.load_edge_table(lines, args.table, args.quarantine)
 
 
+@_command("purge-spam", "edges labels output")
+def _purge_spam(spark: SparkSession, args: Namespace) -> None:
+    """Split an edge list into kept and spam edges, and write how the standings change."""
+    labels = tables.ACCOUNT_LABELS.read_path(spark, args.labels)
+    standings = purge_spam(spark, args.edges, labels, args.output)
+    tables.write_parquet(standings, f"{args.output}/standings")
+
+
 @_command("number-users", "edges output")
 def _number_users(spark: SparkSession, args: Namespace) -> None:
     """Write dense numbers for the ids, and the edges as pairs of numbers."""

@@ -1,4 +1,4 @@
-"""Text reports on popular articles."""
+"""Reports on popular articles, and the table for completing their titles."""
 
 from datetime import date
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import REPORT_PERIOD, Period
 from footfall.functions.titles import ENGLISH_ARTICLES, ArticleRules
+from footfall.operators.pageviews.completions import title_completions
 from footfall.operators.pageviews.records import clean_pageviews, records, with_day_index
 from footfall.operators.pageviews.rule_sets import report_by_rule_set
 from footfall.operators.pageviews.series import (
@@ -15,9 +16,11 @@ from footfall.operators.pageviews.series import (
     filter_popular,
     popular_report,
     shift_series,
+    total_views,
 )
 from footfall.sources.files import require_absent
 from footfall.sources.stored import SnapshotTable, TextReport
+from footfall.sources.tables import write_parquet
 from footfall.sources.text import read_log_folder, read_tsv, write_tsv
 
 REPORT_SCHEMA = "total_views bigint, title string, daily_views array<bigint>"
@@ -43,6 +46,20 @@ def write_pageview_report(
     return read_tsv(spark, output_path, REPORT_SCHEMA)
 
 
+def write_title_completions(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    *,
+    period: Period = REPORT_PERIOD,
+    rules: ArticleRules = ENGLISH_ARTICLES,
+) -> DataFrame:
+    """Turn a folder of hourly logs into a Parquet table of ``title_completions``; return it."""
+    require_absent(spark, output_path)
+    pageviews = clean_pageviews(read_log_folder(spark, input_path), period, rules)
+    return write_parquet(title_completions(total_views(pageviews)), output_path)
+
+
 def write_rule_set_reports(
     lines: DataFrame,
     rules: DataFrame,

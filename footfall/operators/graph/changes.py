@@ -81,24 +81,33 @@ def _switches(pairs: DataFrame, changes: DataFrame) -> DataFrame:
     return compared.where(F.col("is_follow") != F.coalesce("held", F.lit(False)))
 
 
-def follow_history(pairs: DataFrame, changes: DataFrame) -> DataFrame:
-    """``follower, followee, spell, valid_from, valid_to``: the periods in which each pair held.
+def follow_spells(pairs: DataFrame, changes: DataFrame) -> DataFrame:
+    """``follower, followee, spell, opened, closed``: when each pair held, to the very change.
 
-    ``valid_from`` is null for a starting pair, and ``valid_to`` while the spell lasts.
+    ``opened`` and ``closed`` hold ``changed_at, change_id``. A starting pair has null for those.
     """
     pairs = materialize(pairs)
-    opens, moment = F.col("is_follow"), F.col("changed_at")
+    opens, moment = F.col("is_follow"), F.struct(*CHANGE_ORDER)
     numbered = with_running_totals(
         _switches(pairs, changes), PAIR, CHANGE_ORDER, spell=opens.cast("int")
     )
     spells = numbered.groupBy(*PAIR, F.col("spell").cast("int").alias("spell")).agg(
-        F.max(F.when(opens, moment)).alias("valid_from"),
-        F.max(F.when(~opens, moment)).alias("valid_to"),
+        F.max(F.when(opens, moment)).alias("opened"),
+        F.max(F.when(~opens, moment)).alias("closed"),
     )
     untouched = pairs.join(changes.select(*PAIR).distinct(), PAIR, "left_anti")
     return spells.unionByName(untouched.withColumn("spell", F.lit(1)), allowMissingColumns=True)
 
 
+def follow_history(pairs: DataFrame, changes: DataFrame) -> DataFrame:
+    """``follower, followee, spell, valid_from, valid_to``: the periods in which each pair held.
+
+    ``valid_from`` is null for a starting pair, and ``valid_to`` while the spell lasts.
+    """
+    times = "opened.changed_at AS valid_from", "closed.changed_at AS valid_to"
+    return follow_spells(pairs, changes).selectExpr(*PAIR, "spell", *times)
+
+
 def pairs_at(history: DataFrame, moment: Column) -> DataFrame:
     """The pairs that held at ``moment``, changes of that very instant included."""
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)

@@ -6,6 +6,7 @@ from footfall.operators.pageviews import (
     automation,
     charts,
     records,
+    redirects,
     series,
     similarity,
     sketches,
@@ -112,3 +113,8 @@ def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's views split into crawler floods, counter glitches and real interest."""
     return automation.automated_traffic(inputs.pageviews(spark, data_dir))
+
+
+def redirect_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles within two edits of a popular article, each with the article probably meant."""
+    return redirects.redirect_candidates(total_views(spark, data_dir))

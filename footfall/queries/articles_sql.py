@@ -120,3 +120,21 @@ FROM varying leader JOIN varying other USING (day_index)
 WHERE leader.title <> other.title
     AND leader.title IN (SELECT title FROM popular ORDER BY total_views DESC, title LIMIT 100)
 GROUP BY ALL HAVING correlation >= 0.8"""
+
+# DuckDB's edit distance counts bytes, so each pair is first spelt with one byte per character.
+REDIRECT_CANDIDATES = f"""{LOG_TERMS}, spelt AS (
+    SELECT title, total_views, string_split(title, '') AS letters FROM series
+), compared AS (
+    SELECT own.title, target.title AS target_title, own.total_views,
+        target.total_views AS target_views, list_distinct(target.letters) AS alphabet,
+        levenshtein(
+            array_to_string(
+                [chr(1 + coalesce(list_position(alphabet, c), 0)) FOR c IN own.letters], ''),
+            array_to_string([chr(1 + list_position(alphabet, c)) FOR c IN target.letters], '')
+        )::INT AS distance
+    FROM spelt own JOIN spelt target ON abs(len(own.letters) - len(target.letters)) <= 2
+    WHERE own.total_views <= 100000 AND target.total_views > 100000
+)
+SELECT title, target_title, distance, total_views, target_views FROM compared WHERE distance <= 2
+QUALIFY row_number() OVER (
+    PARTITION BY title ORDER BY distance, target_views DESC, target_title) = 1"""

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs import graph_reports, graph_tables
-from footfall.operators.graph import changes, degrees, edges, summary
+from footfall.jobs import graph_reports, graph_tables, spam_purge
+from footfall.operators.graph import changes, degrees, edges, origins, summary
 from footfall.plans.scratch import scratch_path
 from footfall.queries import inputs
 from footfall.sources import tables
-from footfall.sources.tables import FOLLOW_CHANGES, FOLLOW_LINES
+from footfall.sources.tables import ACCOUNT_LABELS, FOLLOW_CHANGES, FOLLOW_LINES
 
 
 def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +151,17 @@ def follower_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's new follows were undone within a day, a week, and so far."""
     return changes.follow_retention(follow_history(spark, data_dir))
+
+
+def follow_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each new follow went to a follower, to one known through others, or to a stranger."""
+    return origins.follow_origins(
+        edges.pairs(inputs.edges(spark, data_dir)),
+        changes.valid_changes(FOLLOW_CHANGES.read(spark, data_dir)),
+    )
+
+
+def spam_purge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the edge list without the spam accounts, and show how counts and standings change."""
+    edge_list, labels = inputs.edge_list(spark, data_dir), ACCOUNT_LABELS.read(spark, data_dir)
+    return spam_purge.purge_spam(spark, edge_list, labels, scratch_path(spark, "purged"))

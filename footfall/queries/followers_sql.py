@@ -125,3 +125,37 @@ SELECT valid_from::DATE AS start_date,
     count(*) FILTER (valid_to <= valid_from + INTERVAL 7 DAY) AS ended_in_a_week,
     count(valid_to) AS ended
 FROM ({FOLLOW_HISTORY}) WHERE valid_from IS NOT NULL GROUP BY ALL"""
+
+_NEW_LINKS = f"""{_SWITCHES}, ticks AS (
+    SELECT *, dense_rank() OVER (ORDER BY changed_at NULLS FIRST, change_id) AS tick FROM switches
+), spells AS MATERIALIZED (
+    SELECT *,
+        coalesce(lead(tick) OVER (PARTITION BY follower, followee ORDER BY tick), 1e18) AS until
+    FROM ticks WHERE follower <> followee QUALIFY change_kind = 'follow'
+)
+SELECT change_id, follower, followee, changed_at,
+    (SELECT count(*) FROM spells one JOIN spells two ON one.followee = two.follower
+        WHERE one.follower = added.follower AND two.followee = added.followee
+            AND greatest(one.tick, two.tick) < added.tick
+            AND least(one.until, two.until) > added.tick) AS via_count,
+    EXISTS (SELECT 1 FROM spells back
+        WHERE back.follower = added.followee AND back.followee = added.follower
+            AND back.tick < added.tick AND back.until > added.tick) AS is_back
+FROM spells added WHERE change_id IS NOT NULL"""
+
+FOLLOW_ORIGINS = f"""
+SELECT * EXCLUDE is_back,
+    CASE WHEN is_back THEN 'follow_back' WHEN via_count > 0 THEN 'two_step' ELSE 'stranger' END
+        AS origin
+FROM ({_NEW_LINKS})"""
+
+SPAM_PURGE_JOB = f"""{GRAPH_TERMS}, spam AS (
+    SELECT user_id FROM account_labels WHERE is_spam
+), counts AS (
+    SELECT followee, count(*) AS old_count,
+        count(*) FILTER (follower NOT IN (FROM spam)) AS new_count,
+        rank() OVER (ORDER BY count(*) DESC) AS old_position
+    FROM edges GROUP BY followee
+)
+SELECT *, rank() OVER (ORDER BY new_count DESC) AS new_position
+FROM counts WHERE followee NOT IN (FROM spam)"""

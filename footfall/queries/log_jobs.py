@@ -77,3 +77,9 @@ def title_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log lines of a repeatable tenth of the articles."""
     lines = PAGEVIEW_LINES.read(spark, data_dir)
     return pageview_tables.write_title_sample(lines, scratch_path(spark, "sample"))
+
+
+def title_completion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From a folder of hourly logs to the ten best articles for each beginning of a title."""
+    logs = inputs.log_folder(spark, data_dir)
+    return pageview_reports.write_title_completions(spark, logs, scratch_path(spark, "completions"))

@@ -62,3 +62,15 @@ SELECT title,
          ELSE 'same' END AS status
 FROM earlier FULL JOIN later USING (title)
 WHERE earlier.total_views > 100000 OR later.total_views > 100000"""
+
+TITLE_COMPLETION_JOB = f"""{LOG_TERMS}, beginnings AS MATERIALIZED (
+    SELECT left(lower(title), size) AS typed, left(lower(title), size - 1) AS before, title,
+        total_views, count(*) OVER (PARTITION BY typed) AS matches
+    FROM (SELECT *, unnest(range(1, length(lower(title)) + 1)) AS size FROM series)
+)
+SELECT typed,
+    (row_number() OVER (PARTITION BY typed ORDER BY total_views DESC, title))::INT AS position,
+    title, total_views, matches
+FROM beginnings
+WHERE before = '' OR before IN (SELECT typed FROM beginnings WHERE matches > 10)
+QUALIFY position <= 10"""

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from footfall.jobs import graph_reports, graph_tables
 from footfall.jobs.ranks import RankTable, ResumablePageRank
-from footfall.operators.graph.changes import pairs_at
+from footfall.jobs.spam_purge import purge_spam
+from footfall.operators.graph.changes import last_changes, pairs_at, valid_changes
+from footfall.plans.scratch import Checkpoint
 from footfall.sources.files import HadoopPath
 from footfall.sources.stored import SnapshotTable
 from tests import brute_force
@@ -115,7 +117,7 @@ def test_pagerank_resumes_from_the_last_whole_iteration(spark, tmp_path, monkeyp
     ranks = second_run.finish(edges, str(tmp_path / "ranks"), iterations=4)
     assert_rows(ranks, brute_force.pagerank(graph, 4).items())
     # Four whole iterations and the half-written one.
-    assert len(list((tmp_path / "state").iterdir())) == 5
+    assert len(list(tmp_path.glob("state/version=*"))) == 5
 
 
 def test_a_refresh_starts_from_the_stored_ranks_and_replaces_them(spark, tmp_path):
@@ -124,3 +126,26 @@ def test_a_refresh_starts_from_the_stored_ranks_and_replaces_them(spark, tmp_pat
     feed = change_frame(spark, [(1, 0, 0, "unfollow", "ab"), (2, 0, 0, "follow", "ac")])
     ranks.refresh(edge_frame(spark, ["ab"]), feed, iterations=0)
     assert_rows(ranks.table.read(), [("a", 0.25, 1 / 3), ("c", None, 2 / 3)])
+
+
+def test_a_batch_of_one_pair_reads_one_bucket(spark, tmp_path):
+    table = graph_tables.FollowTable(spark, str(tmp_path))
+    table.create(edge_frame(spark, [(str(n), "x") for n in range(100)]))
+    changes = valid_changes(change_frame(spark, [(1, 0, 0, "unfollow", "7x")]))
+    news = table.news(Checkpoint(last_changes(changes)))
+    assert_rows(news.select("follower", "held"), [("7", True)])
+    assert len(list(tmp_path.glob("version=*/bucket=*"))) == 4
+    assert len({file.split("/")[-2] for file in news.inputFiles() if "bucket=" in file}) == 1
+
+
+def test_a_purge_keeps_lines_unchanged_and_leaves_nothing_to_purge(spark, edge_list, tmp_path):
+    verdicts = [("a", True), ("10", True), ("b", False), ("c", None), ("stranger", True)]
+    labels = frame(spark, "user_id string, is_spam boolean", verdicts)
+    standings = purge_spam(spark, edge_list, labels, f"{tmp_path}/once")
+    assert_rows(standings, [('"q', 3, 1, 1, 2), ("007", 2, 2, 2, 1), ("9", 1, 0, 3, 3)])
+    assert sorted(text_lines(tmp_path / "once/kept")) == ['b\t"q\tnote', "c\t007", "c\t007"]
+    assert len(text_lines(tmp_path / "once/removed")) == 4
+    purge_spam(spark, f"{tmp_path}/once/kept", labels, f"{tmp_path}/twice")
+    assert text_lines(tmp_path / "twice/removed") == []
+    with pytest.raises(FileExistsError):
+        purge_spam(spark, edge_list, labels, f"{tmp_path}/once")

@@ -26,7 +26,8 @@ WARY_OF_EMPTY_INPUT = """
     pageview_report_job graph_summary_job graph_quality_audit pageview_filter_funnel log_hour_audit
     pageview_daily_load traffic_concentration pagerank_round_trace weak_components audience_cover
     strong_components core_numbers modularity_communities approx_betweenness approx_similar_series
-    series_clusters pageview_forecast spam_account_scores report_by_rule_set
+    series_clusters pageview_forecast spam_account_scores report_by_rule_set title_completion_job
+    link_farms topic_hops follow_origins stream_follow_sessions
 """.split()
 
 
