@@ -2,9 +2,10 @@
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that
-the stage before it kept. Its result is written as Parquet and read again by the next. All stages but
-the last return the columns that they were given, and pass an empty table on as an empty table.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
+that the stage before it kept. Its result is written as Parquet and read again by the next. All
+stages but the last return the columns that they were given, and pass an empty table on as an empty
+table.
 """
 
 import argparse

@@ -1,7 +1,8 @@
 """Chat transcripts for training, rebuilt from the event log of a chat service.
 
-An **event** has ``conv_id, turn, message_id, seq, kind, role, text``. A message is known by its turn
-and its id, which also order the messages of a conversation; ``seq`` orders the events. The kinds are:
+An **event** has ``conv_id, turn, message_id, seq, kind, role, text``. A message is known by its
+turn and its id, which also order the messages of a conversation; ``seq`` orders the events. The
+kinds are:
 
 ============== ===========================================================
 ``message``    a message begins, with its role and any text so far
@@ -146,7 +147,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
 
 
 def _concatenate(pieces: DataFrame, group: tuple[str, ...], *order: str) -> DataFrame:
-    """Join the ``n_turns, formatted, loss_spans`` of each group in order, moving the spans along."""
+    """Join the ``n_turns, formatted, loss_spans`` of each group in order, moving the spans."""
     ordered = Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, order))
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offset = F.sum(F.length("formatted")).over(so_far) - F.length("formatted")

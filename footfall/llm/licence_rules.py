@@ -96,7 +96,9 @@ SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "the above copyright notice and this permission notice shall be included",
     "isc": rf"{_GRANTED}isc",
-    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc-grant": (
+        "permission to use copy modify and(?: or)? distribute this software for any purpose"
+    ),
     "isc-notice": "provided that the above copyright notice and this permission notice appear",
     "bsd-2": rf"{_GRANTED}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd-3": rf"{_GRANTED}(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
@@ -124,7 +126,8 @@ SENTENCES = {
 class LicenceRule:
     """A licence, and the identifiers that must follow each other for it. ``?`` makes one optional.
 
-    ``{version}`` in the name stands for a dash and the version of the first sentence, if it has one.
+    ``{version}`` in the name stands for a dash and the version of the first sentence, if it has
+    one.
     """
 
     name: str

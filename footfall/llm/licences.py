@@ -1,8 +1,8 @@
 """Recognising licence notices sentence by sentence (German, Manabe and Inoue, 2010).
 
-The sentences of a text that speak of licensing are normalised and mapped to the identifiers of known
-sentences. Ordered rules then rewrite sequences of identifiers into licences, so the variants of a
-licence are told apart by the clauses that they have, however these are wrapped or commented.
+The sentences of a text that speak of licensing are normalised and mapped to the identifiers of
+known sentences. Ordered rules then rewrite sequences of identifiers into licences, so the variants
+of a licence are told apart by the clauses that they have, however these are wrapped or commented.
 
 All of it is built-in Spark SQL over one row at a time, with no shuffle.
 """
@@ -45,12 +45,12 @@ def _identifiers(sentence: str, known: Mapping[str, str]) -> str:
     """The known sentences that a normalised one contains, in its order, or else ``UNKNOWN``."""
     found = []
     for identifier, pattern in known.items():
-        whole_words, name = quoted(rf"\b(?:{pattern})\b"), quoted(identifier)
+        bounded, name = quoted(rf"\b(?:{pattern})\b"), quoted(identifier)
         if re.search(r"\((?!\?)", pattern):
-            digits = f"replace(nullif(regexp_extract(plain, {whole_words}, 1), ''), ' ', '.')"
+            digits = f"replace(nullif(regexp_extract(plain, {bounded}, 1), ''), ' ', '.')"
             name = f"concat_ws('@', {name}, rpad({digits}, 3, '.0'))"
-        end = f"regexp_instr(plain, {whole_words}) + length(regexp_extract(plain, {whole_words}, 0))"
-        found.append(f"if(plain RLIKE {whole_words}, struct({end} AS end, {name} AS name), NULL)")
+        end = f"regexp_instr(plain, {bounded}) + length(regexp_extract(plain, {bounded}, 0))"
+        found.append(f"if(plain RLIKE {bounded}, struct({end} AS end, {name} AS name), NULL)")
     hits = f"sort_array(filter(array({', '.join(found)}), hit -> hit IS NOT NULL)).name"
     named = let("names", hits, f"if(size(names) > 0, names, array({quoted(UNKNOWN)}))")
     return let("plain", sentence, named)
@@ -61,7 +61,7 @@ def licence_sentences(
 ) -> Column:
     """The identifiers of the legal sentences of a text column, in order. Null has none."""
     sentences = f"split(lowered, {quoted(_SENTENCE_END)})"
-    unwrapped = f"transform({sentences}, sentence -> regexp_replace(sentence, {quoted(r'\s+')}, ' '))"
+    unwrapped = f"transform({sentences}, own -> regexp_replace(own, {quoted(r'\s+')}, ' '))"
     legal = f"filter({unwrapped}, sentence -> {_is_legal('sentence', legal_words)})"
     identified = f"transform({legal}, sentence -> {_identifiers(_normalised('sentence'), known)})"
     # Any phrase may be wrapped, so only its last word is looked for in the whole text.

@@ -124,7 +124,7 @@ def _runs(chunks: DataFrame, n: int) -> DataFrame:
 
 @contextmanager
 def _dropping_finished_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark delete a query's shuffle files when it ends, not at a garbage collection."""
     before = spark.conf.get(_PROMPT_CLEANUP)
     spark.conf.set(_PROMPT_CLEANUP, True)
     try:

@@ -2,8 +2,8 @@
 
 One row per n-gram would cost more in row overhead than in content. So a row here is a **run**: the
 distinct 64-bit n-gram keys of a few megabytes of text, sorted and packed, with their counts. Runs
-are cut by the leading bits of their keys. The slices of one range of keys meet in a task, which sums
-them into its partition of the count table and joins that table to each of them.
+are cut by the leading bits of their keys. The slices of one range of keys meet in a task, which
+sums them into its partition of the count table and joins that table to each of them.
 
 When there are more runs than a task should take slices from, they are combined in groups first and
 the same is done to the combined runs. Every task thus holds about one run's worth of keys, however
@@ -29,7 +29,7 @@ _KEY_BITS = 64
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress integers that are not negative, with all their bytes of one significance together."""
+    """Compress unsigned integers, keeping their bytes of one significance together."""
     significant = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:significant]
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
@@ -129,7 +129,8 @@ def _totals(runs: DataFrame, n_runs: int, fan_out_bits: int, bits_used: int) ->
     if n_runs <= 1 << bits:
         return slices.groupBy("part").applyInArrow(_count_and_join, _ANSWERS)
     n_groups = math.ceil(n_runs / (1 << bits))
-    groups = slices.withColumn("group", F.pmod(F.xxhash64("run"), n_groups)).groupBy("part", "group")
+    group = F.pmod(F.xxhash64("run"), n_groups)
+    groups = slices.withColumn("group", group).groupBy("part", "group")
     combined = groups.applyInArrow(_combine, _SLICES)
     answers = _totals(combined, n_groups, fan_out_bits, bits_used + bits)
     to_groups = answers.withColumn("whole", F.shiftright("part", bits)).groupBy("whole", "run")
@@ -139,7 +140,7 @@ def _totals(runs: DataFrame, n_runs: int, fan_out_bits: int, bits_used: int) ->
 def join_totals(runs: DataFrame, n_runs: int, fan_out_bits: int = 10) -> DataFrame:
     """``part, run, totals``: for every key of every run, the sum of its counts in all runs.
 
-    ``totals_of_run`` reads the rows of one run. A task takes slices from about ``2 ** fan_out_bits``
-    runs at most; each such factor in the number of runs adds one level of combining.
+    ``totals_of_run`` reads the rows of one run. A task takes slices from about ``2 **
+    fan_out_bits`` runs at most; each such factor in the number of runs adds one level of combining.
     """
     return _totals(runs.withColumn("part", F.lit(0).cast("long")), n_runs, fan_out_bits, 0)

@@ -1,7 +1,8 @@
 """Patched frame-of-reference blocks of unsigned 32-bit integers (Zukowski et al., 2006).
 
 A block holds 256 values less their minimum, at the bit width that suffices for a chosen percentile
-of them. The few values that need more are **exceptions**, whose high bits are patched in afterwards.
+of them. The few values that need more are **exceptions**, whose high bits are patched in
+afterwards.
 
 ====================== ==========================================================================
 4 bytes                the minimum, little-endian
@@ -16,7 +17,7 @@ import math
 
 import numpy as np
 
-from footfall.llm.batches import offsets_of, ranges
+from footfall.llm.batches import ranges
 
 BLOCK = 256
 

@@ -1,10 +1,11 @@
 """Connecting 64-bit fingerprints that differ in few bits, by the pigeonring principle.
 
-Lay the bits out as a ring of ``m`` segments. If two fingerprints differ in at most ``d`` bits, there
-is a segment from which on every chain of ``l`` consecutive segments differs in at most ``l * d / m``
-bits (Qin and Xiao, 2018). With ``m = d + 1`` the first segment of that chain is equal and the second
-has at most one differing bit, so all of its pieces but one are equal too. Those equal bits are the
-shuffle key. The longer chains then prune the candidates, and the full distance settles the rest.
+Lay the bits out as a ring of ``m`` segments. If two fingerprints differ in at most ``d`` bits,
+there is a segment from which on every chain of ``l`` consecutive segments differs in at most ``l *
+d / m`` bits (Qin and Xiao, 2018). With ``m = d + 1`` the first segment of that chain is equal and
+the second has at most one differing bit, so all of its pieces but one are equal too. Those equal
+bits are the shuffle key. The longer chains then prune the candidates, and the full distance settles
+the rest.
 """
 
 from collections.abc import Iterable, Iterator

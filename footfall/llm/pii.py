@@ -48,8 +48,8 @@ def train_pii_model(
 ) -> PiiModel:
     """Learn from ``text, spans``, where ``spans`` lists the ``kind, start, end`` of all its PII.
 
-    The model is fitted on at most ``max_candidates`` proposals, drawn by hash. Those of a quarter of
-    the texts are held out, to calibrate the probabilities and then to set each kind's threshold.
+    The model is fitted on at most ``max_candidates`` proposals, drawn by hash. Those of a quarter
+    of the texts are held out, to calibrate the probabilities and then to set each kind's threshold.
     """
     overlap = "least(span.end, found.end) - greatest(span.start, found.start)"
     union = "greatest(span.end, found.end) - least(span.start, found.start)"
@@ -76,11 +76,9 @@ def train_pii_model(
     trees = fit_boosted_trees(described[~held_out], labels[~held_out])
     trees = trees.calibrated(described[held_out], labels[held_out])
     chances = trees.probabilities(described)
-    of_kind = {kind: held_out & (kinds == kind) for kind in KINDS}
-    return PiiModel(
-        trees,
-        {kind: _threshold(chances[own], labels[own], min_precision) for kind, own in of_kind.items()},
-    )
+    of_kinds = (held_out & (kinds == kind) for kind in KINDS)
+    thresholds = (_threshold(chances[own], labels[own], min_precision) for own in of_kinds)
+    return PiiModel(trees, dict(zip(KINDS, thresholds, strict=True)))
 
 
 def _selected(text: str, model: PiiModel) -> str:
@@ -109,7 +107,8 @@ def pii_spans(text: str, model: PiiModel) -> Column:
         running("selected.minus_end", "least({}, {})"),
         f"filter(selected, (span, number) -> NOT span.added OR {reaches_further})",
     )
-    return F.expr(f"""transform({let("selected", _selected(f"`{text}`", model), outer)}, span -> struct(
+    spans = let("selected", _selected(f"`{text}`", model), outer)
+    return F.expr(f"""transform({spans}, span -> struct(
         span.kind AS kind,
         span.start AS start,
         -span.minus_end AS end,
@@ -122,9 +121,8 @@ def redacted(text: str, spans: str) -> Column:
     """A text column with ``<KIND>`` in place of its ``pii_spans``. Overlapping spans become one."""
     done = "if(number = 0, 0, reached[number - 1])"
     kept = "array_join(slice(characters, {0} + 1, {1} - {0}), '')"
-    pieces = f"""transform(`{spans}`, (span, number) -> if(
-        span.start < {done}, '', concat({kept.format(done, "span.start")}, '<', upper(span.kind), '>')
-    ))"""
+    piece = f"concat({kept.format(done, 'span.start')}, '<', upper(span.kind), '>')"
+    pieces = f"transform(`{spans}`, (span, number) -> if(span.start < {done}, '', {piece}))"
     rest = kept.format("array_max(reached)", "size(characters)")
     reached = running(f"`{spans}`.end", "greatest({}, {})")
     joined = let("reached", reached, f"concat(array_join({pieces}, ''), {rest})")

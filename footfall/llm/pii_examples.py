@@ -1,8 +1,8 @@
 """Made-up labelled sentences, to train the personal-data model where no annotated text is at hand.
 
-Each sentence holds one value, personal or harmless, that is filled into a mask at random: ``#`` is a
-digit, ``N`` a digit from 2, ``h`` a hex digit, ``a`` and ``A`` are letters, ``X`` is a capital or a
-digit, ``x`` any letter or digit, and a final ``L`` a Luhn check digit. A backslash protects the
+Each sentence holds one value, personal or harmless, that is filled into a mask at random: ``#`` is
+a digit, ``N`` a digit from 2, ``h`` a hex digit, ``a`` and ``A`` are letters, ``X`` is a capital or
+a digit, ``x`` any letter or digit, and a final ``L`` a Luhn check digit. A backslash protects the
 character after it. No real person's data is involved.
 """
 
@@ -137,9 +137,10 @@ _FAMILIES = (
     ),
     _Family(
         None,
-        ("1###############", "9###########L", "#############", "8### #### #### ####", "AA##XXXXXXXX"),
+        ("1###############", "9###########L", "#############", "8### #### #### ####"),
         ("", "", *_NUMBER_LEADS),
     ),
+    _Family(None, ("AA##XXXXXXXX", "# # # # # # #", "A" * 18, "A" * 21)),
     _Family(None, ("978-#-###-#####-#", "978##########", "#-###-#####-#"), ("", "ISBN ", "ISBN: ")),
     _Family(
         None,
@@ -154,7 +155,7 @@ _FAMILIES = (
     ),
     _Family(
         None,
-        ("1#.#.#####.###", "#.##.####", "16########", "17###########", "N# N# N# N#", "# # # # # # #"),
+        ("1#.#.#####.###", "#.##.####", "16########", "17###########", "N# N# N# N#"),
         ("", "", "version ", "build ", "timestamp "),
     ),
     _Family(
@@ -162,10 +163,7 @@ _FAMILIES = (
         ("h" * 32, "h" * 40, "h" * 64, "hhhhhhhh-hhhh-4hhh-8hhh-hhhhhhhhhhhh"),
         ("", "", "commit ", "sha256: ", "checksum=", "uuid ", "https://example.org/files/"),
     ),
-    _Family(
-        None,
-        ("aaaaaa_aaaaaaa_v#_aaaa", "aaa-aaaaa-aaaaaaa-20##", "AaaaAaaaaaAaaaaaa##", "A" * 18, "A" * 21),
-    ),
+    _Family(None, ("aaaaaa_aaaaaaa_v#_aaaa", "aaa-aaaaa-aaaaaaa-20##", "AaaaAaaaaaAaaaaaa##")),
     _Family(
         None,
         tuple(map(_literal, ("required", "${SECRET}", "<your-key>", "********", "getenv(name)"))),
@@ -195,7 +193,7 @@ def _filled(mask: Column, seed: int) -> Column:
 
 
 def made_up_examples(spark: SparkSession, count: int = 8000, seed: int = 0) -> DataFrame:
-    """``doc_id, text, spans``, where ``spans`` holds the ``kind, start, end`` of a personal value."""
+    """``doc_id, text, spans``, where a span is the ``kind, start, end`` of a personal value."""
     lists = "masks array<string>, leads array<string>, tails array<string>"
     schema = f"array<struct<kind string, {lists}>>"
     families = F.from_json(F.lit(json.dumps(list(map(asdict, _FAMILIES)))), schema)

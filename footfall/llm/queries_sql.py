@@ -3,20 +3,18 @@
 _WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+_STARTS = "range(1, len(words) - size + 2)"
+_PHRASES = f"[array_to_string(words[i:i + size - 1], ' ') FOR i IN {_STARTS}]"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH docs AS MATERIALIZED (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 13) AS size FROM benchmark),
 windows AS MATERIALIZED (
-    SELECT item_id, size,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
-            AS phrase
+    SELECT item_id, size, unnest({_PHRASES}) AS phrase
     FROM items WHERE size > 0
 ),
 phrases AS (
-    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS first,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
-            AS phrase
+    SELECT doc_id, size, unnest({_STARTS}) AS first, unnest({_PHRASES}) AS phrase
     FROM docs, (SELECT DISTINCT size FROM windows)
 ),
 hits AS (
@@ -41,7 +39,8 @@ WITH payloads AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
     array_to_string(
-        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i:i + 4])::INT + 1] FOR i IN range(1, 160, 5)],
+        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i:i + 4])::INT + 1]
+            FOR i IN range(1, 160, 5)],
         ''
     ) AS payload_digest,
     if(page_id = original, 'response', 'revisit') AS record_type,

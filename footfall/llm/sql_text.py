@@ -23,12 +23,6 @@ def running(values: str, combine: str) -> str:
     """
     reach = "shiftleft(1, pass)"
     combined = combine.format("own", f"partial[place - {reach}]")
-    return let(
-        "terms",
-        values,
-        f"""aggregate(
-            sequence(0, int(log2(greatest(size(terms), 1)))),
-            terms,
-            (partial, pass) -> transform(partial, (own, place) -> if(place < {reach}, own, {combined}))
-        )""",
-    )
+    one_pass = f"transform(partial, (own, place) -> if(place < {reach}, own, {combined}))"
+    passes = "sequence(0, int(log2(greatest(size(terms), 1))))"
+    return let("terms", values, f"aggregate({passes}, terms, (partial, pass) -> {one_pass})")

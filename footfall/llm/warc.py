@@ -1,8 +1,8 @@
 """Writing web pages as WARC archives, and reading archives of any size in parallel.
 
 Gzip cannot be split, but an archive has one gzip member per record. The reader therefore cuts files
-into byte ranges. A task scans its range for the gzip magic, validates each candidate by decoding its
-header, and owns the records that start inside the range, wherever they end.
+into byte ranges. A task scans its range for the gzip magic, validates each candidate by decoding
+its header, and owns the records that start inside the range, wherever they end.
 """
 
 from base64 import b32encode
@@ -120,7 +120,8 @@ def write_warc(
 
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the smallest id is a
     response, and the others are revisit records that refer to it. ``path`` must not exist. A task
-    starts a new file after about ``file_bytes``. The list of files is written last, as ``manifest``.
+    starts a new file after about ``file_bytes``. The list of files is written last, as
+    ``manifest``.
 
     A null html is an empty payload, a null or empty url is ``about:blank``, and a page without an
     id ranks last. Repeated rows each get a record. The id is kept in the field ``WARC-Page-ID``.

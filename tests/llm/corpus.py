@@ -51,7 +51,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Documents from ``doc_id, text`` and an optional source, with clashing extra columns."""
     complete = [(*row, "web")[:3] for row in rows]
-    return with_clashes(frame(spark, "doc_id long, text string, source string", complete).coalesce(2))
+    table = frame(spark, "doc_id long, text string, source string", complete)
+    return with_clashes(table.coalesce(2))
 
 
 def surviving(result: DataFrame) -> list[tuple]:

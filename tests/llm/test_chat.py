@@ -14,6 +14,7 @@ from footfall.llm.chat import (
     turns_as_events,
     whole_transcripts,
 )
+from footfall.llm.tables import CONVERSATIONS
 from tests.llm.corpus import prose, with_clashes
 from tests.support import assert_rows, frame, physical_plan, rows_of
 
@@ -25,7 +26,7 @@ def _events(spark, rows):
 
 
 def _turns(spark, rows):
-    return turns_as_events(with_clashes(frame(spark, "conv_id long, turn long, role string, text string", rows)))
+    return turns_as_events(with_clashes(frame(spark, CONVERSATIONS.schema, rows)))
 
 
 def test_histories_fold_into_final_messages(spark):

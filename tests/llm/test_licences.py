@@ -35,16 +35,16 @@ CASES = [
     (MIT_NOTICE + MIT_GRANT, [], "unknown"),
     (GNU.format("", 3), ["GPL-3.0-or-later"], "copyleft"),
     (GNU.format("Lesser ", 2.1), ["LGPL-2.1-or-later"], "weak_copyleft"),
-    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
+    ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
     ("// SPDX-License-Identifier: AGPL-3.0-or-later", ["AGPL-3.0-or-later"], "copyleft"),
     ("Distributed under GPLv2", ["GPL-2.0"], "copyleft"),
     ("no full stop\nLicensed under the Apache Licence, Version 2.0.", ["Apache-2.0"], "permissive"),
-    ("It is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    ("Subject to the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
-    ("Available under a Creative\nCommons Attribution-ShareAlike 3.0.", ["CC-BY-SA-3.0"], "copyleft"),
+    ("Shared under a Creative\nCommons Attribution-ShareAlike 3.0.", ["CC-BY-SA-3.0"], "copyleft"),
     ("See https://creativecommons.org/licenses/by/4.0/", ["CC-BY-4.0"], "permissive"),
     ("This text is dedicated to the public\ndomain.", ["Public-Domain"], "public_domain"),
-    ("Licensed under the MIT license or the Apache License 2.0", ["MIT", "Apache-2.0"], "permissive"),
+    ("Licensed under the MIT or the Apache License 2.0", ["MIT", "Apache-2.0"], "permissive"),
     ("© 2020 Nobody. Alle Rechte vorbehalten.", ["All-Rights-Reserved"], "proprietary"),
     (
         "Released under the MIT License.\nAll rights reserved.\nReleased under the MIT License.",
@@ -66,8 +66,8 @@ def test_notices(spark):
 
 def test_the_sentences_are_given_as_evidence(spark):
     (row,) = scan_licences(documents(spark, [(1, BSD + "We license nothing else.")])).collect()
-    heading, clauses = ["copyright", "all-rights-reserved"], ["bsd-grant", "bsd-source", "bsd-binary"]
-    assert row.sentences == [*heading, *clauses, "unknown"]
+    clauses = ["bsd-grant", "bsd-source", "bsd-binary"]
+    assert row.sentences == ["copyright", "all-rights-reserved", *clauses, "unknown"]
 
 
 def test_odd_rows(spark):

@@ -34,7 +34,8 @@ def test_sources_reach_their_targets(spark, as_if_large):
     assert sorted(row.doc_id for row in plan) == sorted(source_of)
     for row in plan:
         source = source_of[row.doc_id]
-        assert (row.source_size, row.source_target) == (sizes[source], pytest.approx(targets[source]))
+        assert row.source_size == sizes[source]
+        assert row.source_target == pytest.approx(targets[source])
         assert row.taken == row.copies * row.size and 0 <= row.copies <= 3
         assert abs(row.copies - row.rate) < 1 if row.size else row.copies == 0
         taken[source] += row.taken
@@ -47,7 +48,8 @@ def test_odd_rows_are_mixed_alike_in_any_order(spark):
     mixed = surviving(mix(documents(spark, rows), BY_SOURCE))
     assert mixed == surviving(mix(documents(spark, rows[::-1]).repartition(3), BY_SOURCE))
     given = Counter(rows)
-    assert all(count <= 3 * given[row] and spaced_words(row[1]) for row, count in Counter(mixed).items())
+    assert all(spaced_words(row[1]) for row in mixed)
+    assert all(count <= 3 * given[row] for row, count in Counter(mixed).items())
     for source, target in mix_targets(_sizes(rows)).items():
         longest = max(len(spaced_words(row[1])) for row in rows if row[2] == source)
         assert abs(_sizes(mixed)[source] - target) <= longest / 2 + 1

@@ -26,7 +26,8 @@ def _base_spans(spark, model, texts):
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark, model):
     pieces = ["a", "@", ".", "-", " ", "+", "(", ")", "0", "00", "25", "256", "é", "😀", "\n", "_"]
-    pieces += ["x@y.zz", "1.2.3.4", "4111111111111111", "4111 1111-1111 1111", "+49 30 123456", "9.0."]
+    pieces += ["x@y.zz", "1.2.3.4", "4111111111111111", "4111 1111-1111 1111"]
+    pieces += ["+49 30 123456", "9.0."]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(1500)]
     texts += [row[1] for row in odd_rows()]
@@ -83,13 +84,15 @@ def test_compiled_trees_agree_with_the_fitted_ones_and_are_calibrated(spark):
     labels = draw.random(len(truth)) < truth
     trees = fit_boosted_trees(features[:6000], labels[:6000], trees=5, depth=2)
     trees = trees.calibrated(features[6000:], labels[6000:])
-    compiled = frame(spark, "a double, b double", features[:200].tolist()).select(F.expr(trees.sql("ab")))
+    some = frame(spark, "a double, b double", features[:200].tolist())
+    compiled = some.select(F.expr(trees.sql("ab")))
     assert np.ravel(rows_of(compiled)) == pytest.approx(trees.probabilities(features[:200]))
     assert np.abs(trees.probabilities(features) - truth).mean() < 0.04
 
 
 def test_the_search_needs_no_shuffle_and_no_python(spark, model):
-    plan = physical_plan(find_pii(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text"), model))
+    docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")
+    plan = physical_plan(find_pii(docs, model))
     assert "Exchange" not in plan and "Python" not in plan
 
 

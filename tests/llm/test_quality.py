@@ -20,8 +20,8 @@ def _junk(seed):
 
 
 def test_measures_of_odd_rows(spark):
-    texts = ["a a a a", "x\nx\n \n \nx\r\nx", "<b>$5 & 10%</b> | #*", "a b c\na b c", prose(1, 300, 4)]
-    rows = [*enumerate(texts), *odd_rows()]
+    texts = ["a a a a", "x\nx\n \n \nx\r\nx", "<b>$5 & 10%</b> | #*", "a b c\na b c"]
+    rows = [*enumerate(texts), (9, prose(1, 300, 4)), *odd_rows()]
     judged = judge_documents(documents(spark, rows)).select("doc_id", *MEASURES, "base_failed")
     assert_rows(judged, [(row[0], *quality_measures(row[1])) for row in rows])
 

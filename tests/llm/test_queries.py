@@ -84,7 +84,10 @@ def test_source_mix(spark, data, texts):
     for doc_id, source in sources.items():
         sizes[source] += words[doc_id]
     targets = brute_force.mix_targets(sizes)
-    expected = [(own, words[own], sizes[source], targets[source]) for own, source in sources.items()]
+    expected = [
+        (doc_id, words[doc_id], sizes[source], targets[source])
+        for doc_id, source in sources.items()
+    ]
     assert_rows(queries.source_mix(spark, data).drop("taken", "rate", "copies"), expected)
 
 

@@ -38,7 +38,8 @@ def test_every_way_to_differ_in_three_bits_passes_some_key_and_its_chains():
     for bits in combinations(range(64), 3):
         differing = sum(1 << bit for bit in bits)
         assert any(
-            not differing & mask and all((differing & own).bit_count() <= most for own, most in chains)
+            not differing & mask
+            and all((differing & own).bit_count() <= most for own, most in chains)
             for mask, chains in tests
         )
 
@@ -51,7 +52,8 @@ def test_ties_connect_what_all_links_connect(spark, as_if_large, distance, lane_
         _flipped(centre, draw.sample(range(64), draw.randint(0, distance + 2)))
         for centre in centres * 4 + centres[:1] * 150
     }
-    ties = set(rows_of(spanning_ties(frame(spark, "fingerprint long", zip(prints)), distance, lane_size)))
+    table = frame(spark, "fingerprint long", zip(prints))
+    ties = set(rows_of(spanning_ties(table, distance, lane_size)))
     connected = groups(prints, lambda one, other: (min(one, other), max(one, other)) in ties)
     assert connected == hamming_groups(prints, distance)
 
@@ -63,7 +65,8 @@ def test_a_clique_is_not_expanded_into_pairs(spark):
 
 
 def test_groups_of_odd_rows(spark, as_if_large):
-    rows = [*enumerate(_drifting_copies()), *odd_rows(), *((200 + n, "Hot text") for n in range(50))]
+    rows = [*enumerate(_drifting_copies()), *odd_rows()]
+    rows += [(200 + number, "Hot text") for number in range(50)]
     prints = [_signed(simhash(row[1])) for row in rows]
     expected = []
     for group in hamming_groups(prints, 4):

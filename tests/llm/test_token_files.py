@@ -72,7 +72,8 @@ def test_odd_rows_round_trip_in_order_of_their_ids(spark, as_if_large, encoders,
     manifest = write_token_files(documents(spark, rows), folder, encoder, shard_tokens=1000)
     stored = sorted(rows_of(read_token_files(spark, folder)), key=lambda row: row[1])
     assert manifest.count() > 6
-    assert [row[0] for row in stored] == sorted((row[0] for row in rows), key=lambda n: (n is None, n))
+    in_order = sorted((row[0] for row in rows), key=lambda doc_id: (doc_id is None, doc_id))
+    assert [row[0] for row in stored] == in_order
     assert [row[1] for row in stored] == offsets_of([len(row[3]) for row in stored])[:-1].tolist()
     expected = [(row[0], _ids(tokenizer, row[1])) for row in rows]
     assert sorted(((row[0], row[3]) for row in stored), key=repr) == sorted(expected, key=repr)

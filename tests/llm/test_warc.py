@@ -55,7 +55,8 @@ def test_damage_is_reported_or_skipped(split_bytes):
 
 def test_odd_pages_round_trip(spark, as_if_large, tmp_path):
     # A made-up page and address that imitate the format.
-    forged, injected = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", "http://a/é b\r\nWARC-Type: x"
+    forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
+    injected = "http://a/é b\r\nWARC-Type: x"
     long = prose(1, 400_000)
     pages = [
         ((3, None, None), None),
@@ -73,9 +74,9 @@ def test_odd_pages_round_trip(spark, as_if_large, tmp_path):
     files = write_warc(_pages(spark, [page for page, _ in pages]), folder, file_bytes=2000)
     records = resolve_revisits(read_warc(spark, folder, split_bytes=50_000))
     expected = [
-        (page_id, payload, len(payload), digest(payload), "revisit" if origin else "response", origin)
+        (page_id, payload, len(payload), digest(payload), kind, origin)
         for (page_id, _, html), origin in pages
-        for payload in [(html or "").encode()]
+        for payload, kind in [((html or "").encode(), "revisit" if origin else "response")]
     ]
     columns = "page_id", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"
     assert_rows(records.select(*columns), expected)
