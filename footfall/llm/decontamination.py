@@ -1,10 +1,10 @@
 """Finding passages of benchmark items in documents, by a prefix-filtered set join.
 
-Each item is cut into overlapping **windows**, and each window is a set of short shingles. With the
-shingles ordered by how rare they are in the corpus, a text that holds ``t`` of a window's ``n``
-shingles must hold one of the first ``n - t + 1``. A window has to occur whole, so this prefix is
-its single rarest shingle. Only occurrences of such shingles leave the scan, each with a few words
-around it. They are joined to the windows, pruned by length and position, and compared word by word.
+Each item is cut into overlapping **windows**, and each window is a set of short shingles with their
+places in it. With the shingles ordered by how rare they are in the corpus, a text that holds ``t``
+of a window's ``n`` shingles must hold one of the first ``n - t + 1``: the window's **prefix**. Only
+occurrences of prefix shingles leave the scan, each with the words around it. They are joined to the
+windows and pruned by length and position, and the containment of the rest is counted word by word.
 
 The benchmark may be of any size: only Bloom filters of bounded size are always broadcast.
 """
@@ -25,22 +25,39 @@ from footfall.plans.joins import skew_join
 from footfall.plans.scratch import Checkpoint, materialize
 
 _PROBE = "struct<shingle long, position long, lead long, context binary>"
+# Keeps rounding from tightening a bound that is met exactly.
+_SLACK = 1 - 1e-12
 
 
 @dataclass(frozen=True)
 class ContaminationRule:
     """A document is contaminated if ``min_percent`` of its words, and at least one, lie in windows.
 
-    ``shingle_words`` affects only the cost of the search, never its result.
+    A window occurs where a stretch of its size has ``min_containment`` of its shingles in place. At
+    1 that is a verbatim quote, whatever ``shingle_words`` is. A lower value, best with windows as
+    long as the items, also finds quotes in which names or numbers were changed.
     """
 
     window_words: int = 13
     min_percent: int = 5
+    min_containment: float = 1.0
     shingle_words: int = 3
 
+    def __post_init__(self) -> None:
+        if min(self.window_words, self.shingle_words) < 1 or not 0 < self.min_containment <= 1:
+            raise ValueError("sizes must be positive, and the containment above 0 and up to 1")
+
+    def shingles_in(self, length: Column) -> Column:
+        """The number of shingles in a window."""
+        return F.greatest(length - self.shingle_words + 1, F.lit(1)).cast("int")
+
+    def shingles_needed(self, length: Column) -> Column:
+        """How many of them an occurrence has at least."""
+        return F.ceil(self.shingles_in(length) * (self.min_containment * _SLACK)).cast("int")
+
 
 def _windows(items: DataFrame, rule: ContaminationRule) -> Checkpoint:
-    """``item_id, window, length, shingles``; the metric ``sizes`` lists the shingles' lengths."""
+    """``item_id, window, length, shingles``, with the shingles' ``sizes`` as a metric."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion, texts in portions(batches):
@@ -63,7 +80,8 @@ def _windows(items: DataFrame, rule: ContaminationRule) -> Checkpoint:
 
     schema = "item_id string, window binary, length long, shingles array<long>"
     windows = items.select(F.col("item_id").cast("string"), utf8()).mapInArrow(cut, schema)
-    return Checkpoint(windows, sizes=F.collect_set(F.least("length", F.lit(rule.shingle_words))))
+    sizes = F.collect_set(F.least("length", F.lit(rule.shingle_words)))
+    return Checkpoint(windows, sizes=sizes, shingles=F.sum(F.size("shingles")))
 
 
 def _occurrences(words: Words, sizes: list[int], wanted: KeyFilter) -> tuple[np.ndarray, ...]:
@@ -93,26 +111,30 @@ def _corpus_counts(docs: DataFrame, sizes: list[int], wanted: KeyFilter) -> Data
     return docs.select(utf8()).mapInArrow(count, "shingle long, in_corpus long")
 
 
-def _prefixes(docs: DataFrame, windows: Checkpoint, sizes: list[int]) -> Checkpoint:
-    """``shingle, offset, item_id, window, length``: each window under its rarest shingle.
+def _prefixes(
+    docs: DataFrame, windows: Checkpoint, sizes: list[int], rule: ContaminationRule
+) -> Checkpoint:
+    """``shingle, offset, item_id, window, length``: each window under the shingles of its prefix.
 
-    A window with a shingle that the corpus lacks cannot occur, and is left out.
+    Those that the corpus lacks are left out, and with them most windows altogether.
     """
     shingles = windows.rows.select(
         "item_id", "window", "length", F.posexplode("shingles").alias("offset", "shingle")
     )
-    wanted = KeyFilter.of(shingles.select("shingle"), windows.count)
+    wanted = KeyFilter.of(shingles.select("shingle"), windows.metrics["shingles"] or 0)
     counts = _corpus_counts(docs, sizes, wanted).groupBy("shingle")
     rarity = Checkpoint(counts.agg(F.sum("in_corpus").alias("in_corpus")))
-    rarest = F.min(F.struct(F.coalesce("in_corpus", F.lit(0)).alias("seen"), "shingle", "offset"))
+    ranked = F.struct(F.coalesce("in_corpus", F.lit(0)).alias("seen"), "shingle", "offset")
+    prefix_size = rule.shingles_in(F.col("length")) - rule.shingles_needed(F.col("length")) + 1
     prefixes = (
         skew_join(shingles, rarity, "shingle", "left")
         .groupBy("item_id", "window", "length")
-        .agg(rarest.alias("rarest"))
-        .where("rarest.seen > 0")
-        .select("rarest.shingle", "rarest.offset", "item_id", "window", "length")
+        .agg(F.slice(F.sort_array(F.collect_set(ranked)), 1, prefix_size).alias("prefix"))
+        .select(F.inline("prefix"), "item_id", "window", "length")
+        .where("seen > 0")
+        .drop("seen")
     )
-    return Checkpoint(prefixes, replacing=rarity)
+    return Checkpoint(prefixes, replacing=rarity, longest=F.max("length"))
 
 
 def _probe(docs: DataFrame, sizes: list[int], wanted: KeyFilter, reach: int) -> DataFrame:
@@ -137,16 +159,29 @@ def _probe(docs: DataFrame, sizes: list[int], wanted: KeyFilter, reach: int) ->
     return measure_texts(rows, probe, f"n_words long, probes array<{_PROBE}>")
 
 
-def _matches(probed: DataFrame, prefixes: Checkpoint) -> DataFrame:
+def _shingles_in_place(agree: Column, length: Column, rule: ContaminationRule) -> Column:
+    """From whether each word of a stretch equals the window's, how many whole shingles do."""
+    size = F.least(length, F.lit(rule.shingle_words))
+
+    def advance(so_far: Column, equal: Column) -> Column:
+        run = F.when(equal, so_far["run"] + 1).otherwise(0)
+        found = so_far["found"] + (run >= size).cast("int")
+        return F.struct(run.alias("run"), found.alias("found"))
+
+    return F.aggregate(agree, F.expr("struct(0 AS run, 0 AS found)"), advance)["found"]
+
+
+def _matches(probed: DataFrame, prefixes: Checkpoint, rule: ContaminationRule) -> DataFrame:
     """``key, item_id, start, end`` for each occurrence of a window, counted in words."""
     probes = probed.select("key", "n_words", F.inline("probes"))
     n_words, length = F.col("n_words"), F.col("length")
     start = F.col("position") - F.col("offset")
     long_enough = length <= n_words
     has_room = (start >= 0) & (start + length <= n_words)
-    context = F.split(F.col("context").cast("string"), " ")
+    context, window = (F.split(F.col(name).cast("string"), " ") for name in ("context", "window"))
     aligned = F.slice(context, F.expr("int(lead - offset + 1)"), length.cast("int"))
-    contained = F.array_join(aligned, " ") == F.col("window").cast("string")
+    agree = F.zip_with(aligned, window, lambda found, wanted: found == wanted)
+    contained = _shingles_in_place(agree, length, rule) >= rule.shingles_needed(length)
     return (
         skew_join(probes, prefixes, "shingle")
         .where(F.when(long_enough & has_room, contained))
@@ -180,11 +215,11 @@ def find_contamination(
     """
     windows = _windows(items, rule)
     sizes = sorted(windows.metrics["sizes"]) or [1]
-    prefixes = _prefixes(docs, windows, sizes)
+    prefixes = _prefixes(docs, windows, sizes, rule)
     windows.discard()
     wanted = KeyFilter.of(prefixes.rows.select("shingle"), prefixes.count)
-    probed = materialize(_probe(docs, sizes, wanted, rule.window_words))
-    found = _matches(probed, prefixes).groupBy("key")
+    probed = materialize(_probe(docs, sizes, wanted, prefixes.metrics["longest"] or 1))
+    found = _matches(probed, prefixes, rule).groupBy("key")
     hits = found.agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),

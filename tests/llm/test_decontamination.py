@@ -1,11 +1,13 @@
 """The prefix-filtered join finds exactly what comparing every window finds."""
 
+from operator import eq
+
 import numpy as np
 import pytest
 
 from footfall.llm.decontamination import ContaminationRule, drop_contaminated, find_contamination
 from footfall.llm.key_filter import KeyFilter
-from tests.llm.brute_force import contamination
+from tests.llm.brute_force import contamination, ngrams
 from tests.llm.corpus import documents, odd_rows, prose, surviving, with_clashes
 from tests.support import assert_rows, frame, rows_of
 
@@ -55,6 +57,25 @@ def test_a_tiny_vocabulary_where_no_shingle_is_rare(spark, shingle_words):
     assert_rows(found.select(*RESULT), expected)
 
 
+@pytest.mark.parametrize("percent", [40, 70])
+def test_altered_quotes_of_whole_items(spark, percent):
+    items = [(number, prose(("item", number), 6 + 2 * number, 2)) for number in range(8)]
+    rows = [(number, prose(number, 3 * number, 2)) for number in range(30)]
+
+    def spans(text):
+        found, own = set(), ngrams(text.split(), 3)
+        for wanted in (ngrams(item.split(), 3) for _, item in items):
+            for start in range(len(own) - len(wanted) + 1):
+                if 100 * sum(map(eq, own[start:], wanted)) >= percent * len(wanted):
+                    found.add((start, start + len(wanted) + 2))
+        return sorted(found)
+
+    rule = ContaminationRule(window_words=1000, min_containment=percent / 100)
+    result = find_contamination(documents(spark, rows), _items(spark, items), rule)
+    expected = {doc_id: spans(text) for doc_id, text in rows}
+    assert any(expected.values()) and dict(result.select("doc_id", "spans").collect()) == expected
+
+
 def test_exactly_a_twentieth_is_dropped(spark):
     rows = [(1, f"{prose(1, 247)} {QUESTION}", "a"), (1, f"{prose(1, 248)} {QUESTION}", "a")]
     rows += [(None, QUESTION, None), (None, None, None)]
