@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import offsets_of, portions, utf8
 from footfall.llm.ngram_counts import (
     RUNS,
+    count_rows,
+    count_table,
     join_totals,
     pack,
     pack_sorted,
@@ -36,6 +38,7 @@ from footfall.llm.ngram_counts import (
 from footfall.llm.words import LOWER_ALPHANUMERIC, Words, hash_words, ngram_keys
 from footfall.plans.scratch import Checkpoint, materialize
 
+_CHUNK_BYTES = 4 << 20
 _CHUNKS = "doc_ids array<long>, n_words long, lengths binary, vocabulary binary, codes binary"
 _SCORES = "doc_id long, n_words long, n_backed_off long, n_unseen long, log10_score double"
 _PROMPT_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -53,7 +56,9 @@ class StupidBackoff:
             raise ValueError("the order must be at least 1, and the penalty above 0 and up to 1")
 
 
-def _chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
+def _chunks(docs: DataFrame, chunk_bytes: int) -> Checkpoint:
+    """The chunks, numbered in ``run`` as they are written, and the metric ``words``."""
+
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion, texts in portions(batches, chunk_bytes):
             words = Words(texts, LOWER_ALPHANUMERIC)
@@ -69,7 +74,9 @@ def _chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), utf8()).mapInArrow(encode, _CHUNKS)
+    chunks = docs.select(F.col("doc_id").cast("long"), utf8()).mapInArrow(encode, _CHUNKS)
+    numbered = chunks.withColumn("run", F.monotonically_increasing_id())
+    return Checkpoint(numbered, words=F.sum("n_words"))
 
 
 class _Chunk:
@@ -110,13 +117,13 @@ class _Chunk:
         return counts
 
 
-def _runs(chunks: DataFrame, n: int) -> DataFrame:
-    """The distinct n-grams of each chunk. Those of a chunk that is only scored count 0."""
+def _runs(chunks: DataFrame, n: int, counted: bool) -> DataFrame:
+    """The distinct n-grams of each chunk, with their counts or, if only looked up, with 0."""
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
             keys, counts = np.unique(_Chunk(row).keys(n), return_counts=True)
-            packed = [pack_sorted(keys)], [pack(counts * row["counted"][0].as_py())]
+            packed = [pack_sorted(keys)], [pack(counts * counted)]
             yield pa.record_batch([row["run"], *packed], ["run", "keys", "counts"])
 
     return chunks.mapInArrow(explode, RUNS)
@@ -159,18 +166,34 @@ def _score_chunk(
     }
 
 
+def count_ngrams(
+    docs: DataFrame, order: int = 3, chunk_bytes: int = _CHUNK_BYTES, fan_out_bits: int = 10
+) -> DataFrame:
+    """The count tables ``n, part, keys, counts`` of a corpus, to be stored as a model.
+
+    Every n-gram of every row counts, up to ``order``. ``ngram_counts.count_rows`` unpacks them.
+    """
+    chunks = _chunks(docs, chunk_bytes)
+
+    def table(n: int) -> DataFrame:
+        summed = count_table(_runs(chunks.rows, n, counted=True), chunks.count, fan_out_bits)
+        return summed.select(F.lit(n).alias("n"), "*")
+
+    return reduce(DataFrame.union, map(table, range(1, order + 1)))
+
+
 def score_documents(
     docs: DataFrame,
     model: StupidBackoff = StupidBackoff(),
-    counted_in: DataFrame | None = None,
-    chunk_bytes: int = 4 << 20,
+    counts: DataFrame | None = None,
+    chunk_bytes: int = _CHUNK_BYTES,
     fan_out_bits: int = 10,
 ) -> DataFrame:
     """``doc_id, n_words, n_backed_off, n_unseen, log10_score, perplexity`` for every row.
 
-    The counts come from all texts of ``counted_in``. By default they come from ``docs``, and each
-    row is scored by the counts of all the others, so that no document predicts itself. Its copies
-    and repeated rows do predict it: remove duplicates first.
+    ``counts`` are those of ``count_ngrams``, up to the model's order. Without them, each row is
+    scored by the counts of all the other rows of ``docs``, so that no document predicts itself. Its
+    copies and repeated rows do predict it: remove duplicates first.
 
     Words are runs of ASCII letters, digits and any non-ASCII characters, with A to Z lower-cased.
     The first words of a text have shorter contexts at no penalty. A word that was never seen scores
@@ -178,29 +201,25 @@ def score_documents(
     texts have no words, the score 0 and a null ``perplexity``. The last two parameters shape the
     plan and leave the result alone.
     """
-    own = counted_in is None
-    chunks = _chunks(docs, chunk_bytes).withColumns({"scored": F.lit(True), "counted": F.lit(own)})
+    own, stored = counts is None, _chunks(docs, chunk_bytes)
+    words = stored.metrics["words"]
     if not own:
-        chunks = chunks.union(_chunks(counted_in, chunk_bytes).selectExpr("*", "false", "true"))
-    # The runs are numbered as they are written, so the numbers hold whichever tasks run again.
-    stored = Checkpoint(
-        chunks.withColumn("run", F.monotonically_increasing_id()),
-        words=F.sum(F.when(F.col("counted"), F.col("n_words"))),
-    )
-    corpus_words = stored.metrics["words"] or 0
+        words = count_rows(counts.where("n = 1")).agg(F.sum("count")).first()[0]
 
     def totals_of_order(n: int) -> DataFrame:
-        joined = join_totals(_runs(stored.rows, n), stored.count, fan_out_bits)
+        runs, n_runs = _runs(stored.rows, n, counted=own), stored.count
+        if not own:
+            known = counts.where(F.col("n") == n).selectExpr("-1 - part", "keys", "counts")
+            runs, n_runs = runs.union(known), n_runs + known.count()
+        joined = join_totals(runs, n_runs, fan_out_bits).where("run >= 0")
         return materialize(joined.withColumn("n", F.lit(n)))
 
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
-        sums = _score_chunk(_Chunk(row), answers, model, corpus_words, own)
+        sums = _score_chunk(_Chunk(row), answers, model, words or 0, own)
         return pa.table({"doc_id": row["doc_ids"][0].values, **sums})
 
     with _dropping_finished_shuffles(docs.sparkSession):
         totals = reduce(DataFrame.union, map(totals_of_order, range(model.order, 0, -1)))
-    scored = stored.rows.where("scored")
-    if not own:
-        totals = totals.join(scored.select("run"), "run", "left_semi")
-    scores = scored.groupBy("run").cogroup(totals.groupBy("run")).applyInArrow(score, _SCORES)
+    together = stored.rows.groupBy("run").cogroup(totals.groupBy("run"))
+    scores = together.applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, -try_divide(log10_score, n_words))"))

@@ -123,18 +123,25 @@ def _hand_back(slices: pa.Table, answers: pa.Table) -> pa.Table:
     return _CountTable(slices).answers(totals_of_run(answers))
 
 
-def _totals(runs: DataFrame, n_runs: int, fan_out_bits: int, bits_used: int) -> DataFrame:
+def _level(runs: DataFrame, n_runs: int, fan_out_bits: int, bits_used: int) -> tuple:
+    """The slices as they meet in tasks, the number of groups of runs, and the bits cut by."""
     bits = min(max((n_runs - 1).bit_length(), 1), fan_out_bits)
-    slices = _cut(runs, bits_used, bits)
-    if n_runs <= 1 << bits:
-        return slices.groupBy("part").applyInArrow(_count_and_join, _ANSWERS)
-    n_groups = math.ceil(n_runs / (1 << bits))
-    group = F.pmod(F.xxhash64("run"), n_groups)
-    groups = slices.withColumn("group", group).groupBy("part", "group")
-    combined = groups.applyInArrow(_combine, _SLICES)
-    answers = _totals(combined, n_groups, fan_out_bits, bits_used + bits)
-    to_groups = answers.withColumn("whole", F.shiftright("part", bits)).groupBy("whole", "run")
-    return groups.cogroup(to_groups).applyInArrow(_hand_back, _ANSWERS)
+    n_groups = max(math.ceil(n_runs / (1 << bits)), 1)
+    slices = _cut(runs, bits_used, bits).withColumn("group", F.pmod(F.xxhash64("run"), n_groups))
+    return slices.groupBy("part", "group"), n_groups, bits
+
+
+def _totals(runs: DataFrame, n_runs: int, fan_out_bits: int, bits_used: int) -> DataFrame:
+    """The answers to the slices of the runs, each with the ``whole`` part that it was cut from."""
+    groups, n_groups, bits = _level(runs, n_runs, fan_out_bits, bits_used)
+    if n_groups == 1:
+        answers = groups.applyInArrow(_count_and_join, _ANSWERS)
+    else:
+        combined = groups.applyInArrow(_combine, _SLICES)
+        to_groups = _totals(combined, n_groups, fan_out_bits, bits_used + bits)
+        paired = groups.cogroup(to_groups.groupBy("whole", "run"))
+        answers = paired.applyInArrow(_hand_back, _ANSWERS)
+    return answers.withColumn("whole", F.shiftright("part", bits))
 
 
 def join_totals(runs: DataFrame, n_runs: int, fan_out_bits: int = 10) -> DataFrame:
@@ -143,4 +150,26 @@ def join_totals(runs: DataFrame, n_runs: int, fan_out_bits: int = 10) -> DataFra
     ``totals_of_run`` reads the rows of one run. A task takes slices from about ``2 **
     fan_out_bits`` runs at most; each such factor in the number of runs adds one level of combining.
     """
-    return _totals(runs.withColumn("part", F.lit(0).cast("long")), n_runs, fan_out_bits, 0)
+    uncut = runs.withColumn("part", F.lit(0).cast("long"))
+    return _totals(uncut, n_runs, fan_out_bits, 0).drop("whole")
+
+
+def count_table(runs: DataFrame, n_runs: int, fan_out_bits: int = 10) -> DataFrame:
+    """``part, keys, counts``: the sum of all runs, with one row for each range of keys."""
+    table, bits_used = runs.withColumn("part", F.lit(0).cast("long")), 0
+    while n_runs > 1:
+        groups, n_runs, bits = _level(table, n_runs, fan_out_bits, bits_used)
+        table, bits_used = groups.applyInArrow(_combine, _SLICES), bits_used + bits
+    return table.select("part", "keys", "counts")
+
+
+def count_rows(table: DataFrame) -> DataFrame:
+    """A count table unpacked into a row ``key, count`` per n-gram, to be queried like any other."""
+
+    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(_column(batch, "keys"), _column(batch, "counts"), strict=True):
+                columns = [unpack_sorted(keys).view(np.int64), unpack(counts).view(np.int64)]
+                yield pa.record_batch(columns, ["key", "count"])
+
+    return table.select("keys", "counts").mapInArrow(unpacked, "key long, count long")

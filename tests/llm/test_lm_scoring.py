@@ -5,8 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from footfall.llm.lm_scoring import StupidBackoff, score_documents
-from footfall.llm.ngram_counts import pack, unpack
+from footfall.llm.lm_scoring import StupidBackoff, count_ngrams, score_documents
+from footfall.llm.ngram_counts import count_rows, pack, unpack
 from tests.llm.brute_force import ngram_counts, stupid_backoff
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
 from tests.support import assert_rows, rows_of
@@ -26,8 +26,8 @@ def test_packing_round_trips(values):
 
 
 def test_a_score_worked_by_hand(spark):
-    counted = documents(spark, [(1, "a b c"), (2, "A b, d. b")])
-    (row,) = score_documents(documents(spark, [(9, "a b c b d z")]), counted_in=counted).collect()
+    counts = count_ngrams(documents(spark, [(1, "a b c"), (2, "A b, d. b")]))
+    (row,) = score_documents(documents(spark, [(9, "a b c b d z")]), counts=counts).collect()
     scores = [2 / 7, 2 / 2, 1 / 2, 0.4**2 * 3 / 7, 0.4 * 1 / 3, 0.4**3 / 7]
     assert (row.doc_id, row.n_words, row.n_backed_off, row.n_unseen) == (9, 6, 3, 1)
     assert row.perplexity == pytest.approx(np.prod(scores) ** (-1 / 6))
@@ -48,7 +48,21 @@ def test_counts_combined_over_several_levels(spark, as_if_large, order):
     assert_rows(scores.drop("perplexity"), _scored_by_the_others(rows, order))
 
 
+def test_stored_count_tables_score_other_documents(spark, tmp_path):
+    corpus = [(number, prose(number, 40, 9)) for number in range(20)]
+    model = count_ngrams(documents(spark, corpus), order=2, chunk_bytes=500, fan_out_bits=3)
+    model.write.parquet(f"{tmp_path}/model")
+    tables, counts = spark.read.parquet(f"{tmp_path}/model"), ngram_counts(dict(corpus).values(), 2)
+    stored = [count for _, count in rows_of(count_rows(tables))]
+    assert sorted(stored) == sorted(count for gram, count in counts.items() if gram)
+    rows = [(number, prose(("new", number), 30, 11)) for number in range(5)]
+    scores = score_documents(documents(spark, rows), StupidBackoff(2), tables, fan_out_bits=4)
+    expected = [(doc_id, *stupid_backoff(text, counts, 2, Counter())) for doc_id, text in rows]
+    assert_rows(scores.drop("perplexity"), expected)
+
+
 def test_empty_tables(spark):
     assert rows_of(score_documents(documents(spark, []))) == []
-    scores = score_documents(documents(spark, [(1, "a b")]), counted_in=documents(spark, []))
+    nothing = count_ngrams(documents(spark, []))
+    scores = score_documents(documents(spark, [(1, "a b")]), counts=nothing)
     assert_rows(scores.drop("perplexity"), [(1, *stupid_backoff("a b", Counter(), 3, Counter()))])
