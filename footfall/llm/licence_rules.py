@@ -17,7 +17,7 @@ CATEGORIES = (
     "proprietary",
 )
 
-# A sentence is about licensing if it has one of these, in lower case. All known sentences do.
+# Every known sentence has one of these in lower case, so no other sentence need be looked at.
 LEGAL_WORDS = (
     "licen",
     "lizenz",
@@ -40,6 +40,9 @@ LEGAL_WORDS = (
     "misrepresented",
 )
 
+# A sentence that matches this speaks of licensing, even if it is none of the known ones.
+LICENSING = "licen[sc]|lizenz|copyright"
+
 _GRANT = (
     r"(?<!\bnot )(?<!\bnever )(?<!\bno longer )"
     r"(?:(?:(?:re)?licensed|released|distributed|published|available|provided|shared) under"

@@ -17,6 +17,7 @@ from footfall.llm.licence_rules import (
     CATEGORIES,
     HEADING,
     LEGAL_WORDS,
+    LICENSING,
     RULES,
     SENTENCES,
     LicenceRule,
@@ -42,7 +43,7 @@ def _normalised(sentence: str) -> str:
 
 
 def _identifiers(sentence: str, known: Mapping[str, str]) -> str:
-    """The known sentences that a normalised one contains, in its order, or else ``UNKNOWN``."""
+    """The known sentences that a normalised one contains, in order; ``UNKNOWN`` for an odd one."""
     found = []
     for identifier, pattern in known.items():
         bounded, name = quoted(rf"\b(?:{pattern})\b"), quoted(identifier)
@@ -52,7 +53,8 @@ def _identifiers(sentence: str, known: Mapping[str, str]) -> str:
         end = f"regexp_instr(plain, {bounded}) + length(regexp_extract(plain, {bounded}, 0))"
         found.append(f"if(plain RLIKE {bounded}, struct({end} AS end, {name} AS name), NULL)")
     hits = f"sort_array(filter(array({', '.join(found)}), hit -> hit IS NOT NULL)).name"
-    named = let("names", hits, f"if(size(names) > 0, names, array({quoted(UNKNOWN)}))")
+    unrecognised = f"size(names) = 0 AND plain RLIKE {quoted(LICENSING)}"
+    named = let("names", hits, f"if({unrecognised}, array({quoted(UNKNOWN)}), names)")
     return let("plain", sentence, named)
 
 

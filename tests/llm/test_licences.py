@@ -53,6 +53,7 @@ CASES = [
     ),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("They lost their driving licence.", [], "unknown"),
+    ("A creative distribution of rights.", [], "none"),
     ("Ich komme mit dem Apache.", [], "none"),
     (prose(1, 200_000) + "Released under the MIT License", ["MIT"], "permissive"),
 ]
