@@ -39,8 +39,13 @@ def create(folder: str, name: str) -> Iterator[pa.NativeFile]:
     files, path = _locate(folder)
     files.create_dir(path)
     draft = f"{path}/.draft-{uuid4().hex}"
-    with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
+    stream = files.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        files.delete_file(draft)
+        raise
     files.move(draft, f"{path}/{name}")
 
 
