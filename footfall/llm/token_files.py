@@ -28,7 +28,7 @@ _MARK = b"PFORTOK1"
 _NUMBER = np.dtype("<i8")
 _TRAILER_BYTES = 2 * _NUMBER.itemsize + len(_MARK)
 _MANIFEST = "file string, n_docs long, n_tokens long, n_bytes long"
-_ENCODE_BYTES = 2 << 20
+_ENCODE_BYTES = 4 << 20
 _DECODE_TOKENS = 1 << 18
 
 

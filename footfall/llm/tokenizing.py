@@ -1,8 +1,9 @@
 """Turning texts into token ids with a file of the ``tokenizers`` library."""
 
 import json
+import unicodedata
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,16 +12,15 @@ from tokenizers import Tokenizer
 from footfall.llm.batches import cuts, offsets_of, ranges
 from footfall.llm.words import AT_WHITE_SPACE, Words
 
-# Steps of a tokenizer that never look across white space: normalisers, and splits that drop it.
+# Steps of a tokenizer that never look across white space: normalisers, and splits that drop it and
+# also part letters from punctuation.
 _LOCAL_NORMALISERS = (
     {"type": "NFC"},
-    {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _WORD_SPLITS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "BertPreTokenizer"},
     {
         "type": "Split",
@@ -30,10 +30,15 @@ _WORD_SPLITS = (
     },
 )
 _LOCAL_LATER_SPLITS = ("ByteLevel", "Digits", "Punctuation")
+_MARKS = ".,;:!?"
+_LETTER, _MARK = 1, 2
+_BYTE_KINDS = bytes(
+    _LETTER * bytes([code]).isalpha() + _MARK * (chr(code) in _MARKS) for code in range(256)
+)
 
 _MEMO_BYTES = 96 << 20
 _MEMO_ENTRY_BYTES = 140
-_CALL_BYTES = 16 << 10
+_CALL_BYTES = 2 << 10
 
 
 def _steps(stage: dict | None, plural: str) -> list[dict]:
@@ -43,16 +48,28 @@ def _steps(stage: dict | None, plural: str) -> list[dict]:
 def encodes_words_apart(definition: dict) -> bool:
     """Whether a text's ids are sure to be the ids of its words, one after the other."""
     splits = _steps(definition["pre_tokenizer"], "pretokenizers")
+    added = "".join(token["content"] for token in definition["added_tokens"])
     return (
         all(step in _LOCAL_NORMALISERS for step in _steps(definition["normalizer"], "normalizers"))
         and bool(splits)
         and splits[0] in _WORD_SPLITS
         and all(step["type"] in _LOCAL_LATER_SPLITS for step in splits[1:])
         and not definition["model"].get("dropout")
-        and all([own["content"]] == own["content"].split() for own in definition["added_tokens"])
+        and not any(own.isspace() or own in _MARKS for own in added)
     )
 
 
+def _with_marks_apart(texts: list[bytes]) -> list[bytes]:
+    """Put a space between a letter and a mark after it, so that "word," is no new word."""
+    joined = b"".join(texts)
+    kinds = np.frombuffer(joined.translate(_BYTE_KINDS), np.uint8)
+    places = np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)) + 1
+    spaced = np.insert(np.frombuffer(joined, np.uint8), places, ord(" ")).tobytes()
+    bounds = offsets_of(list(map(len, texts)))
+    bounds += np.searchsorted(places, bounds)
+    return [spaced[start:end] for start, end in pairwise(bounds.tolist())]
+
+
 class TextEncoder:
     """Encodes whole texts, never truncated or padded, and ends each with ``end_id``.
 
@@ -78,6 +95,7 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.post_processor = None
         tokenizer.encode_special_tokens = self._plain_specials
         return tokenizer
 
@@ -95,30 +113,46 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(encoded), np.uint32), ends
 
     def _encode_words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts, AT_WHITE_SPACE)
+        words = Words(_with_marks_apart(texts), AT_WHITE_SPACE)
         codes, vocabulary = words.coded()
         if self._memo_bytes > _MEMO_BYTES:
             self._forget_newest()
-        self._learn([word for word in vocabulary if word not in self._memo])
-        known = list(map(self._memo.__getitem__, vocabulary))
+        known = list(map(self._memo.get, vocabulary))
+        missing = [place for place, ids in enumerate(known) if ids is None]
+        learnt = self._learn([vocabulary[place] for place in missing])
+        for place, ids in zip(missing, learnt, strict=True):
+            known[place] = ids
         table = np.frombuffer(b"".join(known), np.uint32)
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // table.itemsize
-        ids = table[ranges(offsets_of(sizes)[codes], sizes[codes])]
-        return ids, offsets_of(sizes[codes])[words.bounds[1:]]
-
-    def _learn(self, words: list[bytes]) -> None:
-        for start, stop in cuts(np.fromiter(map(len, words), np.int64), _CALL_BYTES):
-            some = words[start:stop]
-            encoding = self._tokenizer.encode(
-                [word[:-1].decode(errors="replace") for word in some],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            ids = np.array(encoding.ids, np.uint32)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ids.itemsize
-            pieces = map(slice, bounds[:-1].tolist(), bounds[1:].tolist())
-            self._memo.update(zip(some, map(ids.tobytes().__getitem__, pieces), strict=True))
-            self._memo_bytes += ids.nbytes + sum(map(len, some)) + _MEMO_ENTRY_BYTES * len(some)
+        starts, sizes = offsets_of(sizes)[codes], sizes[codes]
+        return table[ranges(starts, sizes)], offsets_of(sizes)[words.bounds[1:]]
+
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        """Encode and remember words that each end in a space; return the ids of each."""
+        learnt: list[bytes] = []
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        for start, stop in cuts(lengths, _CALL_BYTES):
+            some = b"".join(words[start:stop]).decode(errors="replace")
+            ids, owners = self._encode_together(some)
+            bounds = (np.searchsorted(owners, np.arange(stop - start + 1)) * ids.itemsize).tolist()
+            learnt += map(ids.tobytes().__getitem__, map(slice, bounds, bounds[1:]))
+            self._memo_bytes += ids.nbytes
+        self._memo.update(zip(words, learnt, strict=True))
+        self._memo_bytes += int(lengths.sum()) + _MEMO_ENTRY_BYTES * len(words)
+        return learnt
+
+    def _encode_together(self, words: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and for each id the number of its word."""
+        if unicodedata.is_normalized("NFC", words):
+            encoding = self._tokenizer.encode(words, add_special_tokens=False)
+            spaces = np.flatnonzero(np.frombuffer(words.encode("utf-32-le"), "<u4") == ord(" "))
+            owners = np.searchsorted(spaces, [start for start, _ in encoding.offsets])
+        else:
+            # Composing characters blurs the offsets, so these words take the slower way.
+            apart = words.split(" ")
+            encoding = self._tokenizer.encode(apart, is_pretokenized=True, add_special_tokens=False)
+            owners = np.array(encoding.word_ids)
+        return np.array(encoding.ids, np.uint32), owners
 
     def _forget_newest(self) -> None:
         """Make room. Frequent words were met early, so the latest entries are the rare ones."""

@@ -63,10 +63,11 @@ class Words:
         return self.owners[whole], first[whole], np.minimum(first + size, end)[whole]
 
     def coded(self) -> tuple[np.ndarray, list[bytes]]:
-        """Each word's place in a list of the distinct words, and that list. Each ends in a space."""
+        """Each word's place in a list of the distinct words, which there end in a space."""
         buffers = [None, pa.py_buffer(self._starts), pa.py_buffer(self._spaced)]
         coded = pa.Array.from_buffers(pa.large_binary(), len(self), buffers).dictionary_encode()
-        return coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return coded.indices.to_numpy().astype(np.int64), vocabulary
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
