@@ -75,7 +75,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a folder that does not exist yet")
     arguments = parser.parse_args()
-    with SparkSession.builder.appName("corpus pipeline").getOrCreate() as spark:
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    with builder.getOrCreate() as spark:
         require_absent(spark, arguments.output)
         try:
             index = run(spark, arguments.data_dir, f"{arguments.output}/tokens")
