@@ -48,10 +48,10 @@ _GRANT = (
     r"(?:(?:(?:re)?licensed|released|distributed|published|available|provided|shared) under"
     r"|(?:governed|covered) by|subject to|modify it under|spdx license identifier|^license"
     r"|sous license|bajo (?:la )?licencia|unter der)"
-    r"(?: (?:the|a|an|terms|and|conditions|of|either))*"
+    r"(?: (?:the|a|an|terms|and|conditions|of|either)){0,8}"
 )
 # A second licence in the same sentence: "under the MIT license or the Apache license".
-_GRANTED = rf"{_GRANT}(?:(?: \w+){{1,8}}? (?:or|and)(?: (?:under|the|a))*)?? "
+_GRANTED = rf"{_GRANT}(?:(?: \w+){{1,8}}? (?:or|and)(?: (?:under|the|a)){{0,2}})?? "
 _VERSION = r"(?: license)?(?: (?:version |v ?)?|v)([1-4](?: [0-9])?)"
 _BY_THE_FOUNDATION = r"(?: a?l?gpl)?(?: as published by the free software foundation)?(?: either)?"
 _GNU_NAMES = {

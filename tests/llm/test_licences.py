@@ -52,6 +52,7 @@ CASES = [
         "proprietary",
     ),
     ("This is not licensed under the MIT License.", [], "unknown"),
+    ("Licensed under" + " the" * 20_000, [], "unknown"),
     ("They lost their driving licence.", [], "unknown"),
     ("A creative distribution of rights.", [], "none"),
     ("Ich komme mit dem Apache.", [], "none"),
