@@ -10,7 +10,8 @@ sent nothing loses their rank for good, which confines the ranking to users with
 audience. With ``keep_all_vertices`` everybody stays and the ranks sum to 1.
 
 The edges are laid out before the loop and then stay where they are. An iteration moves one row per
-user, plus each task's partial sums, and writes one table, measuring the dangling mass as it does.
+user, plus each task's partial sums. The dangling mass is measured while the ranks are written. It
+raises all the next ranks alike, so it can be added afterwards, and two iterations share one write.
 """
 
 from collections.abc import Callable
@@ -132,16 +133,23 @@ class PageRank:
         return self.graph.users.rows.withColumn("rank", F.lit(self.even_share))
 
     def step(self, out_links: PartitionedRows, ranks: DataFrame, mass: float) -> DataFrame:
-        """One iteration, given the dangling mass of ``ranks``. A user without a rank has null.
+        """One iteration, given the dangling mass of ``ranks``.
 
-        The users' degrees ride along with the contributions, which spares a second join.
+        Adds ``previous_rank``. A user who has just lost their rank has a null ``rank``. The users'
+        own rows ride along with the contributions, which spares a second join.
         """
         sent = contributions(out_links, ranks).selectExpr("followee AS user_id", "contribution")
         received = F.coalesce(F.sum("contribution"), F.lit(0.0 if self.keep_all_vertices else None))
         base = (1 - self.damping + self.damping * mass) * self.even_share
-        everything = self.graph.users.rows.unionByName(sent, allowMissingColumns=True)
-        return everything.groupBy("user_id").agg(
-            F.max("out_degree").alias("out_degree"), (base + self.damping * received).alias("rank")
+        own = ranks.withColumnRenamed("rank", "previous_rank")
+        return (
+            own.unionByName(sent, allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(
+                F.max("out_degree").alias("out_degree"),
+                (base + self.damping * received).alias("rank"),
+                F.max("previous_rank").alias("previous_rank"),
+            )
         )
 
     def run(
@@ -168,16 +176,25 @@ class PageRank:
             "total_rank": sum_or_zero(F.col("rank")),
             "dangling_mass": _dangling_mass(),
         }
-        summary, saved = RankSummary(0, *ranks.agg(*measures.values()).first()), None
+        summary = RankSummary(0, *ranks.agg(*measures.values()).first())
         if report:
             report(summary)
-            measures["rank_change"] = sum_or_zero(F.expr("abs(coalesce(rank, 0) - previous_rank)"))
-        for number in range(1, iterations + 1):
-            stepped = self.step(out_links, ranks, summary.dangling_mass)
-            if report:
-                stepped = stepped.join(ranks.selectExpr("user_id", "rank previous_rank"), "user_id")
-            saved = Checkpoint(stepped, replacing=saved, **measures)
-            ranks, summary = ranked_only(saved.rows), RankSummary(number, **saved.metrics)
+        dangles = F.col("out_degree") == 0
+        measures |= {
+            "rank_change": sum_or_zero(F.expr("abs(coalesce(rank, 0) - previous_rank)")),
+            "previous_mass": sum_where(dangles, F.col("previous_rank")),
+            "dangling_users": F.count(F.when(dangles, F.col("rank"))),
+        }
+        done, mass, saved = 0, summary.dangling_mass, None
+        while done < iterations:
+            if not report and done + 1 < iterations:
+                done, ranks, mass = done + 1, ranked_only(self.step(out_links, ranks, mass)), 0.0
+            done, saved = done + 1, Checkpoint(self.step(out_links, ranks, mass), saved, **measures)
+            *figures, previous_mass, dangling_users = map(saved.metrics.get, measures)
+            summary = RankSummary(done, *figures)
+            owed = self.damping * (previous_mass - mass) * self.even_share
+            ranks = ranked_only(saved.rows).withColumn("rank", F.col("rank") + owed)
+            mass = summary.dangling_mass + dangling_users * owed
             if report:
                 report(summary)
         return ranks
