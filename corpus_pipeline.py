@@ -4,11 +4,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. Its result is written as Parquet and read again by the next. All
-stages but the last return the columns that they were given, and pass an empty table on as an empty
-table.
+stages but the last return the columns that they were given, whatever their names. Every stage reads
+whole texts of any length, tells apart rows that share an id or have none, and passes an empty table
+on as an empty table.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,35 +20,50 @@ from footfall.llm.quality import drop_low_quality
 from footfall.llm.queries import SOURCE_WEIGHTS, store_tokens
 from footfall.llm.simhash import SimHash, drop_near_duplicates
 from footfall.llm.tables import BENCHMARK, DOCUMENTS
-from footfall.plans.scratch import Checkpoint, release_scratch, scratch_path
-from footfall.sources.files import require_absent
+from footfall.plans.scratch import release_scratch, scratch_path, scratch_scope
+from footfall.sources.files import HadoopPath, require_absent
 from footfall.sources.tables import write_parquet
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, null and empty ones included, and junk sources."""
+    """Drop short and repetitive documents, and all those of sources that are mostly junk.
+
+    Null and empty texts are too short. A null source is never blocked. Repeated rows fare alike.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies."""
+    """Keep one row, that with the smallest id, of each group of copies and near copies.
+
+    Repeated rows are copies, null and empty texts form one group, and a null id ranks last.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=4, max_distance=4))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is quoted from the benchmark. Null texts stay."""
+    """Drop documents of which a twentieth or more is quoted from the benchmark.
+
+    Null and empty texts quote nothing and stay. Repeated rows fare alike.
+    """
     return drop_contaminated(docs, BENCHMARK.read(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until the sources, null among them, have their weights."""
+    """Drop or repeat documents until the sources have their weights. Copies keep their id.
+
+    Null is a source of its own. Null and empty texts go. Repeated rows each get the same copies.
+    """
     return mix(docs, SOURCE_WEIGHTS)
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write every row's token ids to ``folder``, or to scratch space, and return their index."""
+    """Write every row's token ids to ``folder``, or to scratch space, and return their index.
+
+    A null or empty text is the end id alone. Repeated rows are each written, and null ids go last.
+    """
     return store_tokens(docs, folder or scratch_path(spark, "tokens"))
 
 
@@ -61,12 +78,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply the stages to the documents; return ``doc_id, start, n_tokens, ids_crc32`` per copy."""
-    *preparing, (_, last) = STAGES
-    docs, saved = DOCUMENTS.read(spark, sf_dir), None
-    for _, stage in preparing:
-        saved = Checkpoint(stage(spark, docs, sf_dir), replacing=saved)
-        docs = saved.rows
-    return Checkpoint(last(spark, docs, sf_dir, token_folder), replacing=saved).rows
+    *preparing, (last_name, last) = STAGES
+    writing = partial(last, folder=token_folder or scratch_path(spark, "tokens"))
+    docs, used_up = DOCUMENTS.read(spark, sf_dir), None
+    for name, stage in [*preparing, (last_name, writing)]:
+        result = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = write_parquet(stage(spark, docs, sf_dir), result)
+        if used_up:
+            used_up.delete()
+        used_up = HadoopPath(spark, result)
+    return docs
 
 
 def main() -> None:

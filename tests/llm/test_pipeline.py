@@ -2,13 +2,14 @@
 
 from collections import Counter
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from footfall.llm.queries import TOKENIZER_FILE
 from footfall.llm.tables import BENCHMARK
 from footfall.llm.token_files import read_token_files
-from tests.llm.corpus import documents, prose, tokenizer_file
+from tests.llm.corpus import documents, odd_rows, prose, surviving, tokenizer_file
 from tests.support import frame, rows_of
 
 
@@ -40,5 +41,26 @@ def test_every_stage_takes_effect(spark, tmp_path):
         assert row.ids == [*tokenizer.encode(clean[row.doc_id][1], add_special_tokens=False).ids, 1]
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [1010, 1011, 1012, 1012, None, None]),
+        ("near_dedup", [1000, 1003, 1004, 1005, 1010, 1011, 1011, 1012, None, None]),
+        ("decontamination", [row[0] for row in odd_rows()]),
+        ("source_mixing", [1010, *[1011, None] * 3]),
+        ("token_output", [row[0] for row in odd_rows()]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, name, ids):
+    data = _data_folder(spark, tmp_path, odd_rows())
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, spark.read.parquet(f"{data}/documents.parquet"), data)
+    rows = rows_of(result) if name == "token_output" else surviving(result)
+    if name == "source_mixing":
+        # Which short texts fill up the long one's source is left to chance.
+        rows = [row for row in rows if row[0] == 1010 or row[2] is None]
+    assert Counter(row[0] for row in rows) == Counter(ids)
+
+
 def test_a_corpus_of_which_nothing_is_left(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, _data_folder(spark, tmp_path, [(1, "short")]))) == []
