@@ -58,7 +58,7 @@ class HadoopPath:
             stream.close()
 
     def delete(self) -> None:
-        """Remove the path and all below it. Only the scratch space calls this."""
+        """Remove the path and all below it. This is only for what lies in the scratch space."""
         self._files.delete(self._path, True)
 
 
