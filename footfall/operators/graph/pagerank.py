@@ -135,22 +135,20 @@ class PageRank:
     def step(self, out_links: PartitionedRows, ranks: DataFrame, mass: float) -> DataFrame:
         """One iteration, given the dangling mass of ``ranks``.
 
-        Adds ``previous_rank``. A user who has just lost their rank has a null ``rank``. The users'
-        own rows ride along with the contributions, which spares a second join.
+        Adds what each user ``received``. A user without a rank has a null ``rank``, and a row with
+        a null id receives the dangling mass. The users' degrees ride along with the contributions,
+        so ``ranks`` are read once, and steps can be chained.
         """
-        sent = contributions(out_links, ranks).selectExpr("followee AS user_id", "contribution")
-        received = F.coalesce(F.sum("contribution"), F.lit(0.0 if self.keep_all_vertices else None))
-        base = (1 - self.damping + self.damping * mass) * self.even_share
-        own = ranks.withColumnRenamed("rank", "previous_rank")
-        return (
-            own.unionByName(sent, allowMissingColumns=True)
+        share = "if(out_degree = 0, rank, rank * weight / out_degree) AS contribution"
+        sent = out_links.join(ranks, "right").selectExpr("followee AS user_id", share)
+        summed = (
+            self.graph.users.rows.unionByName(sent, allowMissingColumns=True)
             .groupBy("user_id")
-            .agg(
-                F.max("out_degree").alias("out_degree"),
-                (base + self.damping * received).alias("rank"),
-                F.max("previous_rank").alias("previous_rank"),
-            )
+            .agg(F.max("out_degree").alias("out_degree"), F.sum("contribution").alias("received"))
         )
+        income = F.coalesce("received", F.lit(0.0 if self.keep_all_vertices else None))
+        rank = (1 - self.damping + self.damping * mass) * self.even_share + self.damping * income
+        return summed.withColumn("rank", F.when(F.col("user_id").isNotNull(), rank))
 
     def run(
         self,
@@ -179,30 +177,35 @@ class PageRank:
         summary = RankSummary(0, *ranks.agg(*measures.values()).first())
         if report:
             report(summary)
-        dangles = F.col("out_degree") == 0
-        measures |= {
-            "rank_change": sum_or_zero(F.expr("abs(coalesce(rank, 0) - previous_rank)")),
-            "previous_mass": sum_where(dangles, F.col("previous_rank")),
-            "dangling_users": F.count(F.when(dangles, F.col("rank"))),
-        }
+            measures["rank_change"] = sum_or_zero(F.expr("abs(coalesce(rank, 0) - previous_rank)"))
+        measures["previous_mass"] = sum_where(F.col("user_id").isNull(), F.col("received"))
+        measures["dangling_users"] = F.count(F.when(F.col("out_degree") == 0, F.col("rank")))
         done, mass, saved = 0, summary.dangling_mass, None
         while done < iterations:
             if not report and done + 1 < iterations:
-                done, ranks, mass = done + 1, ranked_only(self.step(out_links, ranks, mass)), 0.0
-            done, saved = done + 1, Checkpoint(self.step(out_links, ranks, mass), saved, **measures)
-            *figures, previous_mass, dangling_users = map(saved.metrics.get, measures)
-            summary = RankSummary(done, *figures)
-            owed = self.damping * (previous_mass - mass) * self.even_share
+                # The mass in between is not known yet. It counts as 0, and the rest is owed.
+                ranks, mass = ranked_only(self.step(out_links, ranks, mass)), 0.0
+                done += 1
+            stepped = self.step(out_links, ranks, mass)
+            if report:
+                previous = ranks.selectExpr("user_id", "rank AS previous_rank")
+                stepped = stepped.join(previous, "user_id", "left")
+            saved = Checkpoint(stepped, replacing=saved, **measures)
+            done += 1
+            figures = dict(saved.metrics)
+            owed = self.damping * (figures.pop("previous_mass") - mass) * self.even_share
+            mass = figures["dangling_mass"] + figures.pop("dangling_users") * owed
             ranks = ranked_only(saved.rows).withColumn("rank", F.col("rank") + owed)
-            mass = summary.dangling_mass + dangling_users * owed
             if report:
-                report(summary)
+                report(RankSummary(done, **figures))
         return ranks
 
 
 def ranked_only(stepped: DataFrame) -> DataFrame:
     """The ranks in the result of ``PageRank.step``."""
-    return stepped.where(F.col("rank").isNotNull()).select("user_id", "out_degree", "rank")
+    # Testing the id as well spares a chained step the work for the row that has none.
+    ranked = stepped.where("rank IS NOT NULL AND user_id IS NOT NULL")
+    return ranked.select("user_id", "out_degree", "rank")
 
 
 def even_ranks(edges: DataFrame) -> DataFrame:

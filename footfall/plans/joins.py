@@ -197,12 +197,12 @@ class PartitionedRows:
     def __exit__(self, *_: object) -> None:
         self._rows.unpersist()
 
-    def join(self, other: DataFrame) -> DataFrame:
-        """Inner join to a table that has few rows per key."""
+    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
+        """Inner or right join to a table that has few rows per key."""
         copies = self._hot.copy(other)
         if self._partitions < shuffle_partitions(other.sparkSession):
             copies = self._spread(copies)
-        return self._rows.join(copies.hint("merge"), self._hot.join_keys).drop(_LANE)
+        return self._rows.join(copies.hint("merge"), self._hot.join_keys, how).drop(_LANE)
 
     def look_up(self, other: Checkpoint) -> DataFrame:
         """Like ``join``, but a small table is broadcast, and only its range of keys is read."""

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.graph.pagerank import PageRank, RankGraph
+from footfall.operators.graph.pagerank import PageRank, RankGraph, ranked_only
 from footfall.plans import ordering
 from footfall.plans.joins import PartitionedRows, pairing_join, skew_join
 from footfall.plans.scratch import Checkpoint, repeat, scratch_path, scratch_scope
@@ -145,6 +145,16 @@ def test_an_iteration_shuffles_the_ranks_once_and_the_sums_once(spark):
     assert plan.count("ENSURE_REQUIREMENTS") == 2 and plan.count("Join") == 1
 
 
+def test_two_chained_iterations_pass_over_the_edges_only_twice(spark):
+    ranking = PageRank(RankGraph.from_edges(edge_frame(spark, ["ab", "bc", "ca"])))
+    with ranking.graph.out_links() as out_links:
+        between = ranked_only(ranking.step(out_links, ranking.initial_ranks(), 0.0))
+        after = ranking.step(out_links, between, 0.0)
+        after.collect()
+    executed = physical_plan(after).partition("\n+- == Initial Plan ==")[0]
+    assert executed.count("SortMergeJoin") == 2
+
+
 def test_adjacency_lists_scan_once_and_combine_repeats_first(spark):
     plan = physical_plan(followers.adjacency_lists(spark, sample_data("sf0.001")))
     assert plan.count("FileScan") == 1 and "partial_count" in plan and "Join" not in plan
