@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.plans.joins import fits_broadcast
-from footfall.plans.scratch import Checkpoint
+from footfall.plans.scratch import Checkpoint, materialize
+
+# A Bloom filter sets four bits of one 64-bit word per key. It has at most so many words, 16 MB.
+_MAX_FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 24
+_KEY_BITS = " | ".join(f"shiftleft(1L, int((hash >> {at}) & 63))" for at in (40, 46, 52, 58))
 
 
 def row_key(id_column: str, *content: str) -> Column:
@@ -20,15 +25,43 @@ def row_key(id_column: str, *content: str) -> Column:
     return F.struct(*fields).alias("key")
 
 
-def _decided(rows: DataFrame, key: Column, decisions: Checkpoint, how: str) -> DataFrame:
+def _keyed(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.select(F.struct("*").alias("row"), key)
+
+
+def _decided(keyed: DataFrame, decisions: Checkpoint, how: str) -> DataFrame:
     # Small decisions travel to the rows. Large ones are hashed, so that no text is ever sorted.
     narrow = decisions.rows.hint("broadcast" if fits_broadcast(decisions) else "shuffle_hash")
-    return rows.select(F.struct("*").alias("row"), key).join(narrow, "key", how)
+    return keyed.join(narrow, "key", how)
+
+
+def _screened(keyed: DataFrame, listed: Checkpoint) -> DataFrame:
+    """Add ``suspect``, which is true for all rows with a listed key and for few others."""
+    words = min(listed.count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("hash", F.xxhash64("key"))
+        return hashed.withColumns({"word": F.pmod("hash", F.lit(words)), "bits": F.expr(_KEY_BITS)})
+
+    bitmap = materialize(placed(listed.rows).groupBy("word").agg(F.bit_or("bits").alias("present")))
+    probed = placed(keyed).join(F.broadcast(bitmap), "word", "left")
+    return probed.selectExpr("row", "key", "(coalesce(present, 0) & bits) = bits AS suspect")
 
 
 def without(rows: DataFrame, key: Column, rejected: Checkpoint) -> DataFrame:
-    """The rows whose key is not among the ``rejected``."""
-    return _decided(rows, key, rejected, "left_anti").select("row.*") if rejected.count else rows
+    """The rows whose key is not among the ``rejected``.
+
+    Up to 50 million keys that are too many to broadcast are summed up in a Bloom filter. The rows
+    that it clears stay where they are, and only the others are shuffled for the exact test.
+    """
+    if not rejected.count:
+        return rows
+    keyed = _keyed(rows, key)
+    if fits_broadcast(rejected) or rejected.count > _MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD:
+        return _decided(keyed, rejected, "left_anti").select("row.*")
+    screened = _screened(keyed, rejected)
+    acquitted = _decided(screened.where("suspect"), rejected, "left_anti")
+    return screened.where("NOT suspect").unionByName(acquitted).select("row.*")
 
 
 def thinned(rows: DataFrame, key: Column, surplus: DataFrame) -> DataFrame:
@@ -37,7 +70,8 @@ def thinned(rows: DataFrame, key: Column, surplus: DataFrame) -> DataFrame:
     untouched = without(rows, key, listed)
     if not listed.metrics["staying"]:
         return untouched
-    repeats = _decided(rows, key, listed.view(lambda keys: keys.where("stays")), "left_semi")
+    staying = listed.view(lambda keys: keys.where("stays"))
+    repeats = _decided(_screened(_keyed(rows, key), staying).where("suspect"), staying, "left_semi")
     return untouched.union(repeats.dropDuplicates(["key"]).select("row.*"))
 
 
@@ -49,4 +83,4 @@ def repeated(rows: DataFrame, times: str) -> DataFrame:
 
 def copied(rows: DataFrame, key: Column, wanted: Checkpoint) -> DataFrame:
     """Apply ``key, copies``: each listed row that many times, and no other."""
-    return repeated(_decided(rows, key, wanted, "inner"), "copies").select("row.*")
+    return repeated(_decided(_keyed(rows, key), wanted, "inner"), "copies").select("row.*")
