@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import offsets_of, portions, utf8
 from footfall.llm.ngram_counts import (
-    RUNS,
+    Runs,
     count_rows,
     count_table,
     join_totals,
@@ -117,16 +117,14 @@ class _Chunk:
         return counts
 
 
-def _runs(chunks: DataFrame, n: int, counted: bool) -> DataFrame:
+def _runs(chunks: Checkpoint, n: int, counted: bool) -> Runs:
     """The distinct n-grams of each chunk, with their counts or, if only looked up, with 0."""
 
-    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            keys, counts = np.unique(_Chunk(row).keys(n), return_counts=True)
-            packed = [pack_sorted(keys)], [pack(counts * counted)]
-            yield pa.record_batch([row["run"], *packed], ["run", "keys", "counts"])
+    def explode(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = np.unique(_Chunk(row).keys(n), return_counts=True)
+        return keys, counts * counted
 
-    return chunks.mapInArrow(explode, RUNS)
+    return Runs(chunks.rows.select("run", "lengths", "vocabulary", "codes"), chunks.count, explode)
 
 
 @contextmanager
@@ -176,7 +174,7 @@ def count_ngrams(
     chunks = _chunks(docs, chunk_bytes)
 
     def table(n: int) -> DataFrame:
-        summed = count_table(_runs(chunks.rows, n, counted=True), chunks.count, fan_out_bits)
+        summed = count_table(_runs(chunks, n, counted=True), fan_out_bits)
         return summed.select(F.lit(n).alias("n"), "*")
 
     return reduce(DataFrame.union, map(table, range(1, order + 1)))
@@ -207,11 +205,11 @@ def score_documents(
         words = count_rows(counts.where("n = 1")).agg(F.sum("count")).first()[0]
 
     def totals_of_order(n: int) -> DataFrame:
-        runs, n_runs = _runs(stored.rows, n, counted=own), stored.count
+        tables = [_runs(stored, n, counted=own)]
         if not own:
-            known = counts.where(F.col("n") == n).selectExpr("-1 - part", "keys", "counts")
-            runs, n_runs = runs.union(known), n_runs + known.count()
-        joined = join_totals(runs, n_runs, fan_out_bits).where("run >= 0")
+            known = counts.where(F.col("n") == n).selectExpr("-1 - part AS run", "keys", "counts")
+            tables.append(Runs(known, known.count()))
+        joined = join_totals(tables, fan_out_bits).where("run >= 0")
         return materialize(joined.withColumn("n", F.lit(n)))
 
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:

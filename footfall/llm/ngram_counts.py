@@ -11,7 +11,9 @@ large the corpus and however frequent an n-gram, and slices never shrink to a fe
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,6 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import offsets_of
 
-RUNS = "run long, keys binary, counts binary"
-
 _SLICES = "part long, run long, keys binary, counts binary"
 _ANSWERS = "part long, run long, totals binary"
 _KEY_BITS = 64
@@ -63,26 +63,47 @@ def _column(rows: pa.Table | pa.RecordBatch, name: str) -> Iterator:
     return (value.as_py() for value in rows[name])
 
 
-def _cut(runs: DataFrame, bits_used: int, bits: int) -> DataFrame:
+def _unpack_run(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return unpack_sorted(row["keys"][0].as_py()), unpack(row["counts"][0].as_py())
+
+
+@dataclass(frozen=True)
+class Runs:
+    """A table with one row per run, numbered in ``run``.
+
+    Attributes:
+        count: the number of runs.
+        read: gives a row's ascending keys and their counts, by default from the packed columns
+            ``keys, counts``. It is called where the run is cut, so a run that it works out from
+            other columns is never packed whole, and needs no Python worker of its own.
+    """
+
+    rows: DataFrame
+    count: int
+    read: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]] = _unpack_run
+
+
+def _cut(runs: Runs, bits_used: int, bits: int) -> DataFrame:
     """Cut the runs of each part by the next ``bits`` bits of their keys."""
+    read = runs.read
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, run, *packed in zip(*(_column(batch, name) for name in batch.column_names)):
-                keys, counts = unpack_sorted(packed[0]), unpack(packed[1])
-                parts = (part << bits) + np.arange(1 << bits)
-                lowest = parts[1:].astype(np.uint64) << np.uint64(_KEY_BITS - bits_used - bits)
-                bounds = np.searchsorted(keys, lowest)
-                yield pa.record_batch(
-                    {
-                        "part": parts,
-                        "run": np.full(len(parts), run),
-                        "keys": list(map(pack_sorted, np.split(keys, bounds))),
-                        "counts": list(map(pack, np.split(counts, bounds))),
-                    }
-                )
-
-    return runs.select("part", "run", "keys", "counts").mapInArrow(cut, _SLICES)
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            keys, counts = read(row)
+            whole = row["part"][0].as_py() if bits_used else 0
+            parts = (whole << bits) + np.arange(1 << bits)
+            lowest = parts[1:].astype(np.uint64) << np.uint64(_KEY_BITS - bits_used - bits)
+            bounds = np.searchsorted(keys, lowest)
+            yield pa.record_batch(
+                {
+                    "part": parts,
+                    "run": np.full(len(parts), row["run"][0].as_py()),
+                    "keys": list(map(pack_sorted, np.split(keys, bounds))),
+                    "counts": list(map(pack, np.split(counts, bounds))),
+                }
+            )
+
+    return runs.rows.mapInArrow(cut, _SLICES)
 
 
 class _CountTable:
@@ -123,44 +144,45 @@ def _hand_back(slices: pa.Table, answers: pa.Table) -> pa.Table:
     return _CountTable(slices).answers(totals_of_run(answers))
 
 
-def _level(runs: DataFrame, n_runs: int, fan_out_bits: int, bits_used: int) -> tuple:
+def _level(tables: Sequence[Runs], fan_out_bits: int, bits_used: int) -> tuple:
     """The slices as they meet in tasks, the number of groups of runs, and the bits cut by."""
+    n_runs = sum(runs.count for runs in tables)
     bits = min(max((n_runs - 1).bit_length(), 1), fan_out_bits)
     n_groups = max(math.ceil(n_runs / (1 << bits)), 1)
-    slices = _cut(runs, bits_used, bits).withColumn("group", F.pmod(F.xxhash64("run"), n_groups))
-    return slices.groupBy("part", "group"), n_groups, bits
+    slices = reduce(DataFrame.union, (_cut(runs, bits_used, bits) for runs in tables))
+    grouped = slices.withColumn("group", F.pmod(F.xxhash64("run"), n_groups))
+    return grouped.groupBy("part", "group"), n_groups, bits
 
 
-def _totals(runs: DataFrame, n_runs: int, fan_out_bits: int, bits_used: int) -> DataFrame:
+def _totals(tables: Sequence[Runs], fan_out_bits: int, bits_used: int) -> DataFrame:
     """The answers to the slices of the runs, each with the ``whole`` part that it was cut from."""
-    groups, n_groups, bits = _level(runs, n_runs, fan_out_bits, bits_used)
+    groups, n_groups, bits = _level(tables, fan_out_bits, bits_used)
     if n_groups == 1:
         answers = groups.applyInArrow(_count_and_join, _ANSWERS)
     else:
         combined = groups.applyInArrow(_combine, _SLICES)
-        to_groups = _totals(combined, n_groups, fan_out_bits, bits_used + bits)
+        to_groups = _totals([Runs(combined, n_groups)], fan_out_bits, bits_used + bits)
         paired = groups.cogroup(to_groups.groupBy("whole", "run"))
         answers = paired.applyInArrow(_hand_back, _ANSWERS)
     return answers.withColumn("whole", F.shiftright("part", bits))
 
 
-def join_totals(runs: DataFrame, n_runs: int, fan_out_bits: int = 10) -> DataFrame:
+def join_totals(tables: Sequence[Runs], fan_out_bits: int = 10) -> DataFrame:
     """``part, run, totals``: for every key of every run, the sum of its counts in all runs.
 
     ``totals_of_run`` reads the rows of one run. A task takes slices from about ``2 **
     fan_out_bits`` runs at most; each such factor in the number of runs adds one level of combining.
     """
-    uncut = runs.withColumn("part", F.lit(0).cast("long"))
-    return _totals(uncut, n_runs, fan_out_bits, 0).drop("whole")
+    return _totals(tables, fan_out_bits, 0).drop("whole")
 
 
-def count_table(runs: DataFrame, n_runs: int, fan_out_bits: int = 10) -> DataFrame:
+def count_table(runs: Runs, fan_out_bits: int = 10) -> DataFrame:
     """``part, keys, counts``: the sum of all runs, with one row for each range of keys."""
-    table, bits_used = runs.withColumn("part", F.lit(0).cast("long")), 0
-    while n_runs > 1:
-        groups, n_runs, bits = _level(table, n_runs, fan_out_bits, bits_used)
-        table, bits_used = groups.applyInArrow(_combine, _SLICES), bits_used + bits
-    return table.select("part", "keys", "counts")
+    bits_used = 0
+    while runs.count > 1 or not bits_used:
+        groups, n_groups, bits = _level([runs], fan_out_bits, bits_used)
+        runs, bits_used = Runs(groups.applyInArrow(_combine, _SLICES), n_groups), bits_used + bits
+    return runs.rows.select("part", "keys", "counts")
 
 
 def count_rows(table: DataFrame) -> DataFrame:
