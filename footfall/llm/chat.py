@@ -17,12 +17,19 @@ stretch of turns, so that an endless conversation is shared among tasks. Most ha
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.plans.joins import fits_broadcast
+from footfall.plans.scratch import Checkpoint
+
+TURNS_PER_PART = 256
+
 _RESTARTS = ("message", "edit", "regenerate", "delete")
+_EVENT = ("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
 _PART = ("conv_id", "part")
 _MESSAGE = (*_PART, "turn", "message_id")
 
@@ -109,7 +116,11 @@ class ChatTemplate:
         return self.unescape(F.array_join(pieces, ""))
 
 
-def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part)
+
+
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages: ``conv_id, part, turn, message_id, role, text``.
 
     Only the events from a message's last restart on are gathered, so its history may be of any
@@ -123,8 +134,8 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     restarts = F.col("kind").isin(*_RESTARTS)
     log = (
         events.where(restarts | (F.col("kind") == "delta"))
-        .select("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
-        .withColumn("part", F.floor(F.col("turn") / turns_per_part))
+        .select(*_EVENT)
+        .withColumn("part", _part(turns_per_part))
         .repartition(*_PART)
     )
     event = F.struct("seq", (~restarts).alias("appends"), "kind", "role", "text")
@@ -192,7 +203,7 @@ def render(
 def format_chats(
     events: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 256,
+    turns_per_part: int = TURNS_PER_PART,
     learn_to_stop: bool = False,
 ) -> DataFrame:
     """Fold a log and render it. A conversation with no message left has no row."""
@@ -204,13 +215,53 @@ def whole_transcripts(parts: DataFrame) -> DataFrame:
     return _concatenate(parts, ("conv_id",), "part")
 
 
-def turns_as_events(turns: DataFrame) -> DataFrame:
+def _per_conversation(
+    events: DataFrame,
+    turns_per_part: int,
+    summarise: Callable[[DataFrame, tuple[str, ...]], DataFrame],
+) -> DataFrame:
+    """Apply ``summarise(events, group)`` so that each conversation is one group of parts.
+
+    A first look at ids and turns finds the conversations that reach beyond part 0. Any other is
+    whole where it is folded, and is not shuffled again.
+    """
+    beyond_first = F.col("turn").isNull() | ~F.col("turn").between(0, turns_per_part - 1)
+    long = Checkpoint(events.where(beyond_first).selectExpr("conv_id AS long_id").distinct())
+    if not long.count:
+        return summarise(events, _PART).drop("part")
+    if not fits_broadcast(long):
+        return summarise(events, ("conv_id",))
+    log, listed = events.select(*_EVENT), F.broadcast(long.rows)
+    is_listed = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    in_place = summarise(log.join(listed, is_listed, "left_anti"), _PART).drop("part")
+    return in_place.union(summarise(log.join(listed, is_listed, "left_semi"), ("conv_id",)))
+
+
+def format_whole_chats(
+    events: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = TURNS_PER_PART,
+    learn_to_stop: bool = False,
+) -> DataFrame:
+    """The ``whole_transcripts`` of a log. Only long conversations are shuffled a second time."""
+
+    def transcripts(log: DataFrame, group: tuple[str, ...]) -> DataFrame:
+        parts = format_chats(log, template, turns_per_part, learn_to_stop)
+        return _concatenate(parts, group, "part")
+
+    return _per_conversation(events, turns_per_part, transcripts)
+
+
+def turns_as_events(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """A log with one ``message`` for each row of ``conv_id, turn, role, text``.
 
     Rows with the same turn, equal or not, are separate messages in the order of role and text.
+    The log is laid out by part, so that folding it into parts of that size needs no more shuffle.
     """
-    same_turn = Window.partitionBy("conv_id", "turn").orderBy(F.asc_nulls_last("role"), "text")
-    return turns.select(
+    part = "conv_id", _part(turns_per_part)
+    same_turn = Window.partitionBy(*part, "turn").orderBy(F.asc_nulls_last("role"), "text")
+    laid_out = turns.select("conv_id", "turn", "role", "text").repartition(*part)
+    return laid_out.select(
         "conv_id",
         "turn",
         F.row_number().over(same_turn).alias("message_id"),
@@ -221,13 +272,7 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
     )
 
 
-def transcript_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read formatted parts back, to prove that a trainer will see what was said.
-
-    Per ``conv_id``: ``n_turns``; ``turns_sha256`` of each role and text with a line feed after it;
-    ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars``.
-    The parts are parsed where they lie. A digest needs all of its input in one place, though.
-    """
+def _digests(parts: DataFrame, group: tuple[str, ...], template: ChatTemplate) -> DataFrame:
     formatted, line_feed = F.col("formatted"), F.lit("\n")
     lines = F.transform(
         template.parse(formatted),
@@ -235,7 +280,7 @@ def transcript_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()
     )
     loss = template.masked_text(formatted, F.col("loss_spans"))
     read = F.struct(F.isnull("part"), "part", lines.alias("lines"), loss.alias("loss"))
-    whole = parts.groupBy("conv_id").agg(
+    whole = parts.groupBy(*group).agg(
         F.sort_array(F.collect_list(read)).alias("read"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
     )
@@ -248,3 +293,24 @@ def transcript_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()
         F.sha2(all_loss, 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def transcript_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read formatted parts back, to prove that a trainer will see what was said.
+
+    Per ``conv_id``: ``n_turns``; ``turns_sha256`` of each role and text with a line feed after it;
+    ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars``.
+    The parts are parsed where they lie. A digest needs all of its input in one place, though.
+    """
+    return _digests(parts, ("conv_id",), template)
+
+
+def audit_chats(
+    events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Format a log and return its ``transcript_digests``, gathering only long conversations."""
+
+    def digests(log: DataFrame, group: tuple[str, ...]) -> DataFrame:
+        return _digests(format_chats(log, template, turns_per_part), group, template)
+
+    return _per_conversation(events, turns_per_part, digests)

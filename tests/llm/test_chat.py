@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from footfall.llm.chat import (
     ChatTemplate,
+    audit_chats,
     fold_events,
     format_chats,
+    format_whole_chats,
     transcript_digests,
     turns_as_events,
     whole_transcripts,
 )
 from footfall.llm.tables import CONVERSATIONS
 from tests.llm.corpus import prose, with_clashes
-from tests.support import assert_rows, frame, physical_plan, rows_of
+from tests.support import assert_rows, frame, physical_plan, rows_of, settings
 
 EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
 
@@ -69,8 +71,9 @@ def test_hostile_and_odd_turns_can_be_read_back(spark):
     ]
     rows += [(3, 0, "user", None), (3, 1, "assistant", "a"), (3, 1, "assistant", "a")]
     rows += [(3, 1, "assistant", prose(1, 200_000)), (3, None, "user", "last")]
+    rows += [(4, 0, "user", "[INST]"), (4, 15, "assistant", "all in the first part")]
     expected = []
-    for conv_id in (1, 2, 3, None):
+    for conv_id in (1, 2, 3, 4, None):
         said = [(role or "", text or "") for own, _, role, text in rows if own == conv_id]
         lines = "".join(f"{role}\n{text}\n" for role, text in said)
         loss = "".join(text for role, text in said if role == "assistant")
@@ -80,6 +83,20 @@ def test_hostile_and_odd_turns_can_be_read_back(spark):
     assert max(row.n_turns for row in parts.select("n_turns").collect()) == 16
     for formatted in (parts, whole_transcripts(parts).withColumn("part", F.lit(0))):
         assert_rows(transcript_digests(formatted).drop("formatted_chars"), expected)
+    audited = audit_chats(_turns(spark, rows), turns_per_part=16)
+    assert_rows(audited.drop("formatted_chars"), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1m", "-1"])
+def test_long_and_short_conversations_come_out_whole(spark, broadcast_bytes):
+    turns = {1: [0, 3], 2: [0, 3, 4, 9], 3: [-1, 0], 4: [2, None], None: [1, 7], 5: [8]}
+    rows = [(conv_id, turn, "user", str(turn)) for conv_id, own in turns.items() for turn in own]
+    expected = [
+        (conv_id, len(own), "".join(f"[INST]{turn}[/INST]" for turn in own), [])
+        for conv_id, own in turns.items()
+    ]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert_rows(format_whole_chats(_turns(spark, rows), turns_per_part=4), expected)
 
 
 def test_formatting_takes_one_shuffle_and_no_python(spark):
@@ -87,6 +104,13 @@ def test_formatting_takes_one_shuffle_and_no_python(spark):
     assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
+def test_short_conversations_go_from_turns_to_digests_in_one_shuffle(spark):
+    rows = [(conv_id, turn, "user", "a") for conv_id in (1, 2, None) for turn in (0, 255)]
+    for whole in (audit_chats(_turns(spark, rows)), format_whole_chats(_turns(spark, rows))):
+        assert physical_plan(whole).count("Exchange") == 1
+        assert_rows(whole.select("conv_id", "n_turns"), [(1, 2), (2, 2), (None, 2)])
+
+
 def test_ambiguous_templates_are_refused():
     for user in [("User:", "\n"), ("[SYS]", "[/INST]")]:
         with pytest.raises(ValueError):
@@ -95,3 +119,4 @@ def test_ambiguous_templates_are_refused():
 
 def test_no_events(spark):
     assert rows_of(transcript_digests(format_chats(_events(spark, [])))) == []
+    assert rows_of(audit_chats(_events(spark, []))) == []
