@@ -116,12 +116,13 @@ def _tokenize(spark: SparkSession, args: Namespace) -> None:
     write_token_files(spark.read.parquet(args.input), args.output, encoder)
 
 
-@_command("format-chats", learn_to_stop={"action": "store_true"})
+@_command("format-chats", learn_to_stop={"action": "store_true"}, whole={"action": "store_true"})
 def _format_chats(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn an event log, or a table of final turns, into transcripts with loss masks."""
     rows = spark.read.parquet(args.input)
     events = rows if {"seq", "kind"} <= set(rows.columns) else chat.turns_as_events(rows)
-    return chat.format_chats(events, learn_to_stop=args.learn_to_stop)
+    formatting = chat.format_whole_chats if args.whole else chat.format_chats
+    return formatting(events, learn_to_stop=args.learn_to_stop)
 
 
 @_command("write-warc")

@@ -46,3 +46,11 @@ def test_pages_and_chats(spark, tmp_path):
     frame(spark, CONVERSATIONS.schema, [(1, 0, "user", "Hi")]).write.parquet(f"{tmp_path}/turns")
     chats = spark.read.parquet(_run(spark, tmp_path, "turns", "format-chats"))
     assert_rows(chats.select("formatted"), [["[INST]Hi[/INST]"]])
+
+
+def test_a_long_chat_is_one_row_on_request(spark, tmp_path):
+    # The turns are made up for the test.
+    turns = [(1, 0, "user", "Hi"), (1, 999, "assistant", "Bye")]
+    frame(spark, CONVERSATIONS.schema, turns).write.parquet(f"{tmp_path}/turns")
+    chats = spark.read.parquet(_run(spark, tmp_path, "turns", "format-chats", "--whole"))
+    assert_rows(chats.select("formatted"), [["[INST]Hi[/INST][ASST]Bye</s>"]])
