@@ -13,14 +13,13 @@ cluster holds the shuffle of only one at a time. N-grams are compared by 64-bit
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import offsets_of, portions, utf8
@@ -36,12 +35,11 @@ from footfall.llm.ngram_counts import (
     unpack_sorted,
 )
 from footfall.llm.words import LOWER_ALPHANUMERIC, Words, hash_words, ngram_keys
-from footfall.plans.scratch import Checkpoint, materialize
+from footfall.plans.scratch import Checkpoint, dropping_finished_shuffles, materialize
 
 _CHUNK_BYTES = 4 << 20
 _CHUNKS = "doc_ids array<long>, n_words long, lengths binary, vocabulary binary, codes binary"
 _SCORES = "doc_id long, n_words long, n_backed_off long, n_unseen long, log10_score double"
-_PROMPT_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -127,17 +125,6 @@ def _runs(chunks: Checkpoint, n: int, counted: bool) -> Runs:
     return Runs(chunks.rows.select("run", "lengths", "vocabulary", "codes"), chunks.count, explode)
 
 
-@contextmanager
-def _dropping_finished_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete a query's shuffle files when it ends, not at a garbage collection."""
-    before = spark.conf.get(_PROMPT_CLEANUP)
-    spark.conf.set(_PROMPT_CLEANUP, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PROMPT_CLEANUP, before)
-
-
 def _score_chunk(
     chunk: _Chunk, answers: pa.Table, model: StupidBackoff, corpus_words: int, own: bool
 ) -> dict[str, np.ndarray]:
@@ -216,7 +203,7 @@ def score_documents(
         sums = _score_chunk(_Chunk(row), answers, model, words or 0, own)
         return pa.table({"doc_id": row["doc_ids"][0].values, **sums})
 
-    with _dropping_finished_shuffles(docs.sparkSession):
+    with dropping_finished_shuffles(docs.sparkSession):
         totals = reduce(DataFrame.union, map(totals_of_order, range(model.order, 0, -1)))
     together = stored.rows.groupBy("run").cogroup(totals.groupBy("run"))
     scores = together.applyInArrow(score, _SCORES)
