@@ -1,12 +1,13 @@
 """What graph algorithms move and keep when the graph is too large for one task."""
 
 import random
+from itertools import accumulate
 
 import numpy as np
 import pytest
 
 from footfall.models.embeddings import user_embeddings
-from footfall.operators.graph import blocks
+from footfall.operators.graph import blocks, separation
 from footfall.plans.joins import PartitionedRows
 from tests import brute_force
 from tests.odd_data import odd_edges
@@ -56,3 +57,30 @@ def test_the_arcs_of_a_hot_node_are_sent_in_several_lanes(spark, monkeypatch):
         )
         expected = [(node, 3.0 if node else 1.0) for node in range(300)]
         assert_rows(graph.unpack(received, "amount double"), expected)
+
+
+def spy(monkeypatch, module, name, measure):
+    """The list to which each call of a function adds a measure of its arguments."""
+    function, measures = getattr(module, name), []
+
+    def measured(*arguments, **keywords):
+        measures.append(measure(*arguments))
+        return function(*arguments, **keywords)
+
+    monkeypatch.setattr(module, name, measured)
+    return measures
+
+
+def test_separation_counts_in_groups_where_whole_sketches_would_not_fit(spark, monkeypatch):
+    edges = [(f"fan{n}", "star") for n in range(3000)] + [("star", f"idol{n}") for n in range(9)]
+    edges += [("idol0", "last")]
+    monkeypatch.setattr(separation, "STEP_BYTES", 1024 * len(edges))
+
+    def largest(sketches):
+        return sketches.selectExpr("max(length(sketch))").first()[0]
+
+    sizes = spy(monkeypatch, separation, "_measured", largest)
+    rows = sorted(rows_of(separation.degrees_of_separation(edge_frame(spark, edges))))
+    true = list(accumulate([len(edges), 3000 * 9 + 1, 3000]))
+    assert [row[1] for row in rows] == pytest.approx(true, rel=0.05)
+    assert max(sizes) < 1100
