@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from footfall.models.embeddings import user_embeddings
-from footfall.operators.graph import blocks, separation
+from footfall.operators.graph import betweenness, blocks, separation
+from footfall.plans import joins
 from footfall.plans.joins import PartitionedRows
 from tests import brute_force
 from tests.odd_data import odd_edges
@@ -84,3 +85,16 @@ def test_separation_counts_in_groups_where_whole_sketches_would_not_fit(spark, m
     true = list(accumulate([len(edges), 3000 * 9 + 1, 3000]))
     assert [row[1] for row in rows] == pytest.approx(true, rel=0.05)
     assert max(sizes) < 1100
+
+
+@pytest.fixture
+def few_broadcasts(monkeypatch):
+    monkeypatch.setattr(joins, "_broadcast_limit", lambda _: 1500)
+
+
+def test_betweenness_in_bounded_batches_is_exact(spark, monkeypatch, in_blocks, few_broadcasts):
+    monkeypatch.setattr(betweenness, "BATCH_LINKS", 40 * sum(map(len, FOLLOWEES.values())))
+    widths = spy(monkeypatch, betweenness, "_batch_sums", lambda *arguments: arguments[-1])
+    result = betweenness.approx_betweenness(edge_frame(spark, EDGES))
+    assert_rows(result, [(*item, 0.0) for item in brute_force.betweenness(EDGES).items()])
+    assert len(widths) > 1 and max(widths) <= 40
