@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 
 from footfall.models.embeddings import user_embeddings
-from footfall.operators.graph import betweenness, blocks, separation
+from footfall.operators.graph import betweenness, blocks, communities, separation
 from footfall.plans import joins
 from footfall.plans.joins import PartitionedRows
 from tests import brute_force
 from tests.odd_data import odd_edges
-from tests.support import assert_rows, edge_frame, rows_of
+from tests.support import assert_rows, edge_frame, frame, physical_plan, rows_of
 
 EDGES = odd_edges(random.Random(3))
 USERS = brute_force.users(EDGES)
@@ -98,3 +98,26 @@ def test_betweenness_in_bounded_batches_is_exact(spark, monkeypatch, in_blocks,
     result = betweenness.approx_betweenness(edge_frame(spark, EDGES))
     assert_rows(result, [(*item, 0.0) for item in brute_force.betweenness(EDGES).items()])
     assert len(widths) > 1 and max(widths) <= 40
+
+
+def test_a_sweep_shuffles_the_offers_to_ordinary_nodes_once(spark):
+    ring = spark.range(9).selectExpr("id AS node", "explode(array(1, 8)) AS by")
+    level = communities._Level(ring.selectExpr("node", "(node + by) % 9 peer", "1D weight"), 1.0)
+    state = level.nodes.select("node", "strength", community="node")
+    with PartitionedRows(level.arcs.selectExpr("*", "2D AS peer_strength"), "node") as routes:
+        plan = physical_plan(level._move(routes, state, upwards=True))
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "strength" in line]
+
+
+def test_hot_nodes_choose_the_same_communities_as_ordinary_ones(spark, monkeypatch):
+    peers = brute_force.neighbours(EDGES)
+    arcs = [(at, USERS.index(peer), 1.0) for at, user in enumerate(USERS) for peer in peers[user]]
+
+    def regrouped():
+        level = communities._Level(frame(spark, "node long, peer long, weight double", arcs), 1.0)
+        return level.regroup(min_gain=0.1).rows
+
+    expected = rows_of(regrouped())
+    monkeypatch.setattr(joins, "HOT_PARTITIONS", 0.05)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 3)
+    assert_rows(regrouped(), expected)
