@@ -8,11 +8,14 @@ than a share ``a + s * L``. L is the mean length of the paths that feed a score,
 is below ``log(N) / log(1/d) + 1 / (1-d)``.
 """
 
+from collections.abc import Iterable
 from math import log
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.graph.blocks import Arrays, Tile, figure, gathered, message
 from footfall.operators.graph.pagerank import DAMPING, RankGraph
 from footfall.plans.scratch import Checkpoint
 
@@ -24,23 +27,43 @@ class NotConvergedError(RuntimeError):
     """The ranks had not settled when the allowed iterations were used up."""
 
 
-def _error_bound(users: int, damping: float) -> Column:
-    """Aggregate over ``score`` and ``before``: the largest relative error that a rank can have."""
-    path_length = log(max(users, 1)) / -log(damping) + 1 / (1 - damping)
-    score, movement = F.col("score"), F.abs(F.col("score") - F.col("before"))
-    of_a_score = 2 * F.max(movement / (1 + score / path_length))
-    of_their_sum = F.sum(movement) / F.sum(score) * (damping / (1 - damping))
-    return F.coalesce(of_a_score + of_their_sum, F.lit(0.0))
+class _Iteration:
+    """What an iteration does to a block of ``score, out_degree``."""
 
+    def __init__(self, users: int, damping: float) -> None:
+        self._damping = damping
+        self._path_length = log(max(users, 1)) / -log(damping) + 1 / (1 - damping)
 
-def _extrapolate(earlier: DataFrame, later: DataFrame, decay: float) -> DataFrame:
-    """Remove the slowest part of the error, that of closed circles, whose ``decay`` is known.
+    def start(self, size: int, rows: Arrays) -> Arrays:
+        """The same score for everybody."""
+        out_degree = rows["out_degree"][np.argsort(rows["slot"])]
+        return {"score": np.full(size, 1 / (1 - self._damping)), "out_degree": out_degree}
 
-    This is the power extrapolation of Haveliwala, Kamvar, Klein, Manning and Golub (2003).
-    """
-    limit = (F.col("score") - decay * F.col("earlier")) / (1 - decay)
-    both = later.join(earlier.toDF("user_id", "earlier"), "user_id")
-    return both.select("user_id", F.greatest(limit, F.lit(1.0)).alias("score"))
+    def send(self, own: Arrays, tile: Tile) -> Arrays | None:
+        """Each pair's share of its follower's score."""
+        share = tile.weight / own["out_degree"][tile.near]
+        return message(tile.far, self._damping * own["score"][tile.near] * share)
+
+    def advance(self, own: Arrays, inbox: Iterable[Arrays]) -> Arrays:
+        """The next scores."""
+        score = gathered(np.ones(len(own["score"])), inbox)
+        return {"score": score, "out_degree": own["out_degree"]}
+
+    def extrapolate(self, earlier: Arrays, inbox: Iterable[Arrays]) -> Arrays:
+        """Advance, and remove the slowest part of the error: closed circles, whose decay is known.
+
+        This is the power extrapolation of Haveliwala, Kamvar, Klein, Manning and Golub (2003).
+        """
+        later, decay = self.advance(earlier, inbox), self._damping**_STEPS_PER_CHECK
+        limit = (later["score"] - decay * earlier["score"]) / (1 - decay)
+        return later | {"score": np.maximum(limit, 1.0)}
+
+    def compare(self, before: Arrays, inbox: Iterable[Arrays]) -> Arrays:
+        """Advance, with figures: total score, total movement, and the worst error of a score."""
+        after = self.advance(before, inbox)
+        score, movement = after["score"], np.abs(after["score"] - before["score"])
+        worst = 2 * np.max(movement / (1 + score / self._path_length), initial=0.0)
+        return after | {"figures": np.array([score.sum(), movement.sum(), worst])}
 
 
 def converged_pagerank(
@@ -54,28 +77,25 @@ def converged_pagerank(
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not at {damping}")
     graph = RankGraph.from_edges(edges)
-    own = graph.users.rows.select("user_id", F.lit(1.0).alias("score"))
-    scores = own.withColumn("score", F.lit(1 / (1 - damping)))
-    error = _error_bound(graph.users.count, damping)
-    saved = None
-    with graph.out_shares() as out_shares:
-
-        def step(current: DataFrame) -> DataFrame:
-            passed = out_shares.join(current).selectExpr("followee", f"{damping}D * score * share")
-            return own.union(passed).groupBy("user_id").agg(F.sum("score").alias("score"))
-
+    iteration = _Iteration(graph.users.count, damping)
+    total = F.sum(figure(0))
+    of_their_sum = F.try_divide(F.sum(figure(1)), total) * (damping / (1 - damping))
+    error = F.coalesce(F.max(figure(2)) + of_their_sum, F.lit(0.0))
+    with graph.blocks() as blocks:
+        start = Checkpoint(blocks.pack(graph.index.rows.drop("user_id"), iteration.start)).rows
+        scores, saved = start, None
         for check in range(max_iterations // (_STEPS_PER_CHECK + 1)):
             advanced = scores
-            for _ in range(_STEPS_PER_CHECK):
-                advanced = step(advanced)
+            for _ in range(_STEPS_PER_CHECK - 1):
+                advanced = blocks.step(advanced, iteration.send, start, iteration.advance)
             # By the second check the fast parts of the error are gone, and once is enough.
-            if check == 1:
-                advanced = _extrapolate(scores, advanced, damping**_STEPS_PER_CHECK)
-            saved = Checkpoint(advanced, replacing=saved)
-            compared = step(saved.rows).join(saved.rows.toDF("user_id", "before"), "user_id")
-            saved = Checkpoint(compared, replacing=saved, total=F.sum("score"), error=error)
-            scores = saved.rows.drop("before")
+            last = (scores, iteration.extrapolate) if check == 1 else (start, iteration.advance)
+            saved = Checkpoint(blocks.step(advanced, iteration.send, *last), replacing=saved)
+            compared = blocks.step(saved.rows, iteration.send, saved.rows, iteration.compare)
+            saved = Checkpoint(compared, replacing=saved, total=total, error=error)
+            scores = saved.rows
             if saved.metrics["error"] <= tolerance:
                 rank = F.col("score") / saved.metrics["total"]
-                return scores.select("user_id", rank.alias("rank"))
+                named = graph.index.rows.join(blocks.unpack(scores, "score double"), "node")
+                return named.select("user_id", rank.alias("rank"))
     raise NotConvergedError(f"ranks are not within {tolerance} after {max_iterations} iterations")

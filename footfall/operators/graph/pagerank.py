@@ -16,15 +16,19 @@ raises all the next ranks alike, so it can be added afterwards, and two iteratio
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numeric import sum_or_zero, sum_where
+from footfall.operators.graph.blocks import BlockGraph
 from footfall.operators.graph.degrees import degrees
 from footfall.operators.graph.edges import PAIR, weighted_pairs
-from footfall.plans.joins import PartitionedRows, skew_join
+from footfall.operators.graph.numbering import translate
+from footfall.plans.joins import PartitionedRows
+from footfall.plans.ordering import with_position
 from footfall.plans.scratch import Checkpoint, materialize
 
 DAMPING = 0.85
@@ -47,11 +51,13 @@ class RankGraph:
             ends.groupBy("user_id").agg(
                 sum_where(leaves, F.col("weight")).alias("out_degree"),
                 F.count_if(leaves).alias("count"),
-            )
+            ),
+            pairs=sum_or_zero(F.col("count")),
         )
         self.pairs = weighted.withColumnRenamed("follower", "user_id")
         self.users = counted.select("user_id", "out_degree")
         self._sizes = counted.rows.select("user_id", "count")
+        self._pair_count = counted.metrics["pairs"]
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> "RankGraph":
@@ -64,16 +70,19 @@ class RankGraph:
 
     def out_links(self) -> PartitionedRows:
         """The pairs, laid out for repeated joins on the follower."""
-        return self._by_follower(self.pairs)
-
-    def out_shares(self) -> PartitionedRows:
-        """Like ``out_links``, with each pair's ``share`` of the follower's edges."""
-        share = (F.col("weight") / F.col("out_degree")).alias("share")
-        shares = skew_join(self.pairs, self.users, "user_id").select("user_id", "followee", share)
-        return self._by_follower(shares)
-
-    def _by_follower(self, pairs: DataFrame) -> PartitionedRows:
-        return PartitionedRows(pairs, "user_id", sizes=self._sizes)
+        return PartitionedRows(self.pairs, "user_id", sizes=self._sizes)
+
+    @cached_property
+    def index(self) -> Checkpoint:
+        """``user_id, out_degree, node``: the users, numbered from 0."""
+        numbered = with_position(self.users.rows, [], ["user_id"])
+        return Checkpoint(numbered.selectExpr("user_id", "out_degree", "position - 1 AS node"))
+
+    def blocks(self, value_bytes: int = 8) -> BlockGraph:
+        """The weighted pairs between the nodes of ``index``, laid out for many passes."""
+        arcs = translate(self.pairs, self.index.select("user_id", "node"), "user_id", "followee")
+        arcs = arcs.toDF("node", "peer", "weight")
+        return BlockGraph(arcs, self.users.count, self._pair_count, value_bytes)
 
 
 def join_ranks(out_links: PartitionedRows, ranks: DataFrame) -> DataFrame:

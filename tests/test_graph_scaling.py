@@ -8,6 +8,7 @@ import pytest
 
 from footfall.models.embeddings import user_embeddings
 from footfall.operators.graph import betweenness, blocks, communities, separation
+from footfall.operators.graph.converged_rank import converged_pagerank
 from footfall.plans import joins
 from footfall.plans.joins import PartitionedRows
 from tests import brute_force
@@ -121,3 +122,8 @@ def test_hot_nodes_choose_the_same_communities_as_ordinary_ones(spark, monkeypat
     monkeypatch.setattr(joins, "HOT_PARTITIONS", 0.05)
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 3)
     assert_rows(regrouped(), expected)
+
+
+def test_ranks_converge_block_by_block(spark, in_blocks):
+    limit = brute_force.pagerank(EDGES, 300, keep_all=True)
+    assert_rows(converged_pagerank(edge_frame(spark, EDGES)), limit.items(), tolerance=1e-3)
