@@ -1,11 +1,18 @@
 """Topic-sensitive PageRank: influence as seen from a topic's chosen accounts."""
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.graph.blocks import Arrays, BlockGraph, Tile, figure, gathered, message
 from footfall.operators.graph.pagerank import DAMPING, ITERATIONS, RankGraph
-from footfall.plans.joins import with_group_totals
-from footfall.plans.scratch import Checkpoint, materialize
+from footfall.plans.ordering import with_position
+from footfall.plans.scratch import Checkpoint, GrowingTable
+
+TOPICS_PER_PASS = 16
 
 
 def topic_sources(topic_accounts: DataFrame, users: DataFrame) -> DataFrame:
@@ -13,6 +20,60 @@ def topic_sources(topic_accounts: DataFrame, users: DataFrame) -> DataFrame:
     return topic_accounts.select("topic", "user_id").distinct().join(users, "user_id")
 
 
+class TopicBatches:
+    """The topics of ``sources``, in batches that are small enough to give each topic a column.
+
+    Attributes:
+        width: the number of columns that a batch needs.
+    """
+
+    def __init__(self, sources: DataFrame) -> None:
+        self._topics = Checkpoint(with_position(sources.groupBy("topic").count(), [], ["topic"]))
+        self.width = max(min(self._topics.count, TOPICS_PER_PASS), 1)
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        """Each batch as ``topic, count, column``, where ``count`` is its number of sources."""
+        for first in range(1, self._topics.count + 1, self.width):
+            placed = self._topics.rows.selectExpr("topic", "count", f"position - {first} AS column")
+            yield F.broadcast(placed.where(F.col("column").between(0, self.width - 1)))
+
+
+def _ranks_by_column(
+    blocks: BlockGraph, users: DataFrame, width: int, iterations: int, damping: float
+) -> DataFrame:
+    """``node, column, rank`` from ``node, out_degree, column, restart``, which has every node."""
+
+    def build(size: int, rows: Arrays) -> Arrays:
+        (restart, received), out_degree = np.zeros((2, size, width)), np.zeros(size, np.int64)
+        restart[rows["slot"], rows["column"]] = rows["restart"]
+        out_degree[rows["slot"]] = rows["out_degree"]
+        return {"restart": restart, "received": received, "out_degree": out_degree}
+
+    def send(returned: np.ndarray, own: Arrays, tile: Tile) -> Arrays | None:
+        ranks = own["received"][tile.near] + own["restart"][tile.near] * returned
+        share = tile.weight / own["out_degree"][tile.near]
+        return message(tile.far, damping * ranks * share[:, None])
+
+    def receive(own: Arrays, inbox: Iterable[Arrays]) -> Arrays:
+        received = gathered(own["received"], inbox)
+        return own | {"received": received, "figures": received.sum(axis=0)}
+
+    def read(returned: np.ndarray, own: Arrays) -> Arrays:
+        ranks = own["received"] + own["restart"] * returned
+        slot, column = np.nonzero(ranks)
+        return {"slot": slot, "column": column, "rank": ranks[slot, column]}
+
+    start = Checkpoint(blocks.pack(users, build)).rows
+    passed = {f"passed_{column}": F.sum(figure(column)) for column in range(width)}
+    state, saved, returned = start, None, np.ones(width)
+    for _ in range(iterations):
+        stepped = blocks.step(state, partial(send, returned), start, receive)
+        saved = Checkpoint(stepped, replacing=saved, **passed)
+        # A topic's ranks sum to 1, so all that no edge passed on returns to its sources.
+        state, returned = saved.rows, 1 - np.array([saved.metrics[name] for name in passed])
+    return blocks.unpack(state, "column long, rank double", partial(read, returned))
+
+
 def topic_pagerank(
     edges: DataFrame,
     topic_accounts: DataFrame,
@@ -21,27 +82,17 @@ def topic_pagerank(
 ) -> DataFrame:
     """``topic, user_id, rank``: PageRank that starts at, and returns to, each topic's accounts.
 
-    All topics share one pass over the edges, and only users that a topic has reached have rows.
+    Topics share their passes over the edges, and only users that a topic has reached have rows.
     """
     graph = RankGraph.from_edges(edges)
-    chosen = Checkpoint(topic_sources(topic_accounts, graph.users.rows.select("user_id")))
-    sources = materialize(with_group_totals(chosen, "topic", (1 / F.count("*")).alias("restart")))
-    ranks = sources.withColumnRenamed("restart", "rank")
-    receiver = F.col("followee").alias("user_id")
-    passed_on = (damping * F.col("rank") * F.col("share")).alias("received")
-    state = None
-    with graph.out_shares() as out_shares:
-        for _ in range(iterations):
-            sent = out_shares.join(ranks).select("topic", receiver, passed_on)
-            state = Checkpoint(
-                sent.unionByName(sources, allowMissingColumns=True)
-                .groupBy("topic", "user_id")
-                .agg(F.sum("received").alias("received"), F.max("restart").alias("restart"))
-                .fillna(0.0),
-                replacing=state,
-            )
-            # A topic's ranks sum to 1, so all that no edge passed on returns to its sources.
-            ranks = with_group_totals(state, "topic", F.sum("received").alias("passed")).select(
-                "topic", "user_id", F.expr("received + restart * (1 - passed)").alias("rank")
-            )
-    return ranks.select("topic", "user_id", "rank")
+    index = graph.index.rows
+    sources = Checkpoint(topic_sources(topic_accounts, index.select("user_id", "node"))).rows
+    batches = TopicBatches(sources)
+    ranks = GrowingTable(sources.selectExpr("topic", "node", "0D AS rank").limit(0))
+    with graph.blocks(8 * batches.width) as blocks:
+        for topics in batches:
+            chosen = sources.join(topics, "topic").selectExpr("node", "column", "1 / count restart")
+            users = index.drop("user_id").join(chosen, "node", "left").fillna(0)
+            found = _ranks_by_column(blocks, users, batches.width, iterations, damping)
+            ranks.add(found.join(topics, "column").select("topic", "node", "rank"))
+    return ranks.rows.join(index, "node").select("topic", "user_id", "rank")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from footfall.models.embeddings import user_embeddings
-from footfall.operators.graph import betweenness, blocks, communities, separation
+from footfall.operators.graph import betweenness, blocks, communities, separation, topic_rank
 from footfall.operators.graph.converged_rank import converged_pagerank
 from footfall.plans import joins
 from footfall.plans.joins import PartitionedRows
@@ -127,3 +127,11 @@ def test_hot_nodes_choose_the_same_communities_as_ordinary_ones(spark, monkeypat
 def test_ranks_converge_block_by_block(spark, in_blocks):
     limit = brute_force.pagerank(EDGES, 300, keep_all=True)
     assert_rows(converged_pagerank(edge_frame(spark, EDGES)), limit.items(), tolerance=1e-3)
+
+
+def test_topics_are_ranked_in_batches(spark, monkeypatch, in_blocks):
+    monkeypatch.setattr(topic_rank, "TOPICS_PER_PASS", 2)
+    accounts = frame(spark, "topic string, user_id string", ["xa", "yb", "za", "zb", "w?"])
+    result = topic_rank.topic_pagerank(edge_frame(spark, ["ab", "cb"]), accounts, 2, damping=0.5)
+    expected = {"xa": 0.75, "xb": 0.25, "yb": 1.0, "za": 0.40625, "zb": 0.59375}
+    assert_rows(result, [(*key, rank) for key, rank in expected.items()])
