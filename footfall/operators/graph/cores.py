@@ -5,88 +5,78 @@ of its neighbours' estimates. They fall to the exact core numbers, for all k at
 De Pellegrini and Miorandi, 2013).
 
 Most nodes settle in a few steps, and small cascades go on for dozens. So each node keeps a
-**tally** of how many neighbours stand at each level, and only nodes that have fallen since it was
-taken send corrections. A tally has O(sqrt(E)) entries even for a celebrity.
+**tally** of how many neighbours stand at each level, and only nodes that have just fallen send
+corrections. A tally ends at the node's own level, which is O(sqrt(E)) even for a celebrity.
 
 A user with two neighbours only relays the level of one to the other, capped at 2. Chains of them
 are therefore skipped: each hears the chain's two ends directly, however long it is.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from math import isqrt
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.graph.blocks import Arrays, BlockGraph, Tile, figure
 from footfall.operators.graph.chains import skip_chains
 from footfall.operators.graph.numbering import NumberedGraph
-from footfall.plans.joins import PartitionedRows
 from footfall.plans.scratch import Checkpoint
 
-_STEPS_PER_CHECK = 3
-# Once this share of the nodes is sending corrections, new tallies are cheaper.
-_STALE_SHARE = 0.1
-
-
-def _h_index(tally: Column) -> Column:
-    """The largest k such that at least k neighbours stand at level k or higher."""
-
-    def descend(state: Column, entry: Column) -> Column:
-        seen = state["seen"] + entry["votes"]
-        best = F.greatest(state["best"], F.least(seen, -entry["depth"]))
-        return F.struct(seen.alias("seen"), best.alias("best"))
-
-    start = F.expr("struct(0L AS seen, 0L AS best)")
-    # This order starts at the highest level and takes its withdrawn votes first.
-    return F.aggregate(F.sort_array(tally), start, descend)["best"]
-
-
-def _tallies(routes: PartitionedRows, ballots: DataFrame) -> DataFrame:
-    """``node, tally`` from the ``level, votes`` that nodes send to all their neighbours."""
-    received = routes.join(ballots).groupBy("peer", F.least("level", "cap").alias("level"))
-    summed = received.agg(F.sum("votes").alias("votes"))
-    entries = F.expr("collect_list(struct(-level AS depth, votes))")
-    return summed.groupBy("peer").agg(entries).toDF("node", "tally")
-
-
-def _cascade(routes: PartitionedRows, base: Checkpoint) -> tuple[DataFrame, bool]:
-    """Lower the estimates of ``node, tally, core`` until they settle or the tallies are stale.
-
-    Returns ``node, core, lowered`` for the nodes that fell, and whether all have settled.
-    """
-    lowered = _h_index(F.concat("tally", "corrections")).alias("lowered")
-    change_of_level = "stack(2, core, -1, lowered, 1) AS (level, votes)"
-
-    def fallen_in(tallies: DataFrame) -> DataFrame:
-        return tallies.select("node", "core", lowered).where("lowered < core")
 
-    fallen = fallen_in(base.rows.withColumn("corrections", F.array()))
-    saved, last_drop = None, None
-    with PartitionedRows(base.rows, "node") as tallies:
-        while True:
-            for _ in range(_STEPS_PER_CHECK):
-                corrections = _tallies(routes, fallen.selectExpr("node", change_of_level))
-                fallen = fallen_in(tallies.join(corrections.toDF("node", "corrections")))
-            saved = Checkpoint(fallen, replacing=saved, drop=F.expr("sum(core - lowered)"))
-            fallen, settled = saved.rows, saved.metrics["drop"] == last_drop
-            if settled or saved.count > _STALE_SHARE * base.count:
-                return fallen, settled
-            last_drop = saved.metrics["drop"]
+def _start(_: int, rows: Arrays) -> Arrays:
+    """Empty tallies. All nodes announce their estimates as moves from level 0, which is ignored."""
+    core = rows["core"][np.argsort(rows["slot"])]
+    return {"core": core, "before": 0 * core, "tally": np.zeros((core + 1).sum(), np.int32)}
+
+
+def _corrections(own: Arrays, tile: Tile) -> Arrays | None:
+    """The changes of level, as far as the arcs' caps let them through."""
+    moved = np.flatnonzero((own["core"] != own["before"])[tile.near])
+    if not len(moved):
+        return None
+    near, cap = tile.near[moved], tile.weight[moved]
+    levels = {name: np.minimum(own[name][near], cap) for name in ("before", "core")}
+    return levels | {"gaps": np.diff(tile.far[moved], prepend=0)}
+
+
+def _lower(own: Arrays, inbox: Iterable[Arrays]) -> Arrays:
+    """Correct the tallies, which lie end to end, and lower each estimate to its h-index."""
+    core, tally = own["core"], own["tally"]
+    ends = np.cumsum(core + 1)
+    starts = ends - core - 1
+    for arrived in inbox:
+        slots = np.cumsum(arrived["gaps"])
+        for name, vote in (("before", np.int32(-1)), ("core", np.int32(1))):
+            np.add.at(tally, starts[slots] + np.minimum(arrived[name], core[slots]), vote)
+    level = np.arange(len(tally)) - np.repeat(starts, core + 1)
+    running = np.cumsum(tally)
+    at_least = np.repeat(running[ends - 1], core + 1) - running + tally
+    lowered = np.add.reduceat((at_least >= level) & (level > 0), starts, dtype=np.int32)
+    tally[starts + lowered] = at_least[starts + lowered]
+    return {
+        "core": lowered,
+        "before": core,
+        "tally": tally[level <= np.repeat(lowered, core + 1)],
+        "figures": np.array([np.count_nonzero(lowered < core)], float),
+    }
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``user_id, neighbours, core_number``: the deepest k-core that each user belongs to."""
     graph = NumberedGraph(edges)
-    counts = graph.neighbour_counts.rows
-    estimates = counts.toDF("node", "core")
-    cap = F.when(F.col("length") > 1, 2).alias("cap")
+    arc_count = 2 * graph.ties.count
+    # A k-core has at least k * (k + 1) arcs.
+    deepest = F.lit(isqrt(arc_count))
+    users = graph.index.rows.join(graph.neighbour_counts.rows, "node", "left").fillna(0)
+    estimates = users.select("node", F.least("neighbours", deepest).cast("int").alias("core"))
+    cap = F.when(F.col("length") > 1, 2).otherwise(deepest).alias("weight")
     relayed = skip_chains(graph.neighbours).select("node", "peer", cap)
-    # A route to itself, whose votes count for nothing, keeps a fallen node among those looked at.
-    arcs = relayed.union(counts.select("node", "node", F.lit(0)))
-    base, settled = None, False
-    with PartitionedRows(arcs, "node") as routes:
-        while not settled:
-            ballots = estimates.selectExpr("node", "core AS level", "1 AS votes")
-            base = Checkpoint(_tallies(routes, ballots).join(estimates, "node"), replacing=base)
-            fallen, settled = _cascade(routes, base)
-            updated = base.rows.join(fallen.drop("core"), "node", "left")
-            estimates = updated.select("node", F.coalesce("lowered", "core").alias("core"))
-    per_user = graph.for_all_users(counts.join(estimates, "node")).fillna(0)
-    return per_user.select("user_id", "neighbours", F.col("core").cast("int").alias("core_number"))
+    with BlockGraph(relayed, graph.index.count, arc_count, value_bytes=16) as blocks:
+        state = Checkpoint(blocks.pack(estimates, _start), fallen=F.count("*"))
+        while state.metrics["fallen"]:
+            lowered = blocks.step(state.rows, _corrections, state.rows, _lower)
+            state = Checkpoint(lowered, replacing=state, fallen=F.sum(figure()))
+        per_user = users.join(blocks.unpack(state.rows, "core int"), "node")
+    return per_user.select("user_id", "neighbours", F.col("core").alias("core_number"))

@@ -1,7 +1,7 @@
 """What graph algorithms move and keep when the graph is too large for one task."""
 
 import random
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -9,6 +9,7 @@ import pytest
 from footfall.models.embeddings import user_embeddings
 from footfall.operators.graph import betweenness, blocks, communities, separation, topic_rank
 from footfall.operators.graph.converged_rank import converged_pagerank
+from footfall.operators.graph.cores import core_numbers
 from footfall.plans import joins
 from footfall.plans.joins import PartitionedRows
 from tests import brute_force
@@ -135,3 +136,8 @@ def test_topics_are_ranked_in_batches(spark, monkeypatch, in_blocks):
     result = topic_rank.topic_pagerank(edge_frame(spark, ["ab", "cb"]), accounts, 2, damping=0.5)
     expected = {"xa": 0.75, "xb": 0.25, "yb": 1.0, "za": 0.40625, "zb": 0.59375}
     assert_rows(result, [(*key, rank) for key, rank in expected.items()])
+
+
+def test_core_tallies_are_corrected_block_by_block(spark, in_blocks):
+    edges = EDGES + list(combinations("ABCDEFGHI", 2))
+    assert_rows(core_numbers(edge_frame(spark, edges)), brute_force.core_numbers(edges))
