@@ -6,15 +6,25 @@ from itertools import accumulate, combinations
 import numpy as np
 import pytest
 
+from footfall.models import recommender
 from footfall.models.embeddings import user_embeddings
 from footfall.operators.graph import betweenness, blocks, communities, separation, topic_rank
+from footfall.operators.graph.changes import valid_changes
 from footfall.operators.graph.converged_rank import converged_pagerank
 from footfall.operators.graph.cores import core_numbers
 from footfall.plans import joins
 from footfall.plans.joins import PartitionedRows
 from tests import brute_force
 from tests.odd_data import odd_edges
-from tests.support import assert_rows, edge_frame, frame, physical_plan, rows_of
+from tests.support import (
+    assert_rows,
+    change_frame,
+    edge_frame,
+    frame,
+    minute,
+    physical_plan,
+    rows_of,
+)
 
 EDGES = odd_edges(random.Random(3))
 USERS = brute_force.users(EDGES)
@@ -141,3 +151,18 @@ def test_topics_are_ranked_in_batches(spark, monkeypatch, in_blocks):
 def test_core_tallies_are_corrected_block_by_block(spark, in_blocks):
     edges = EDGES + list(combinations("ABCDEFGHI", 2))
     assert_rows(core_numbers(edge_frame(spark, edges)), brute_force.core_numbers(edges))
+
+
+def test_popular_accounts_are_offered_only_as_far_as_needed(spark, monkeypatch):
+    crowd = [f"u{n:03d}" for n in range(200)]
+    edges = [(user, crowd[at - by]) for at, user in enumerate(crowd) for by in range(1, 21)]
+    feed = change_frame(spark, [(1, 1440, 1440, "follow", ("u100", "u000"))])
+
+    def rows_made(users, _):
+        return users.selectExpr("sum(last)").first()[0]
+
+    offers = spy(monkeypatch, recommender, "explode_positions", rows_made)
+    graph, test_from = edge_frame(spark, edges), minute(1440).date()
+    model = recommender.FollowRecommender(graph, valid_changes(feed), test_from)
+    assert_rows(model.held_out_hits(), [(1, 1, 1)])
+    assert offers[0] < 15 * len(crowd) and offers[1] == 11
