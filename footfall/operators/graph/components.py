@@ -3,18 +3,23 @@
 A component is named after its smallest id.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.graph.edges import both_ways
+from footfall.operators.graph.blocks import Arrays, BlockGraph, Tile, figure, gathered, message
+from footfall.operators.graph.degrees import degrees
+from footfall.operators.graph.edges import PAIR, both_ways
 from footfall.operators.graph.numbering import NumberedGraph, translate, undirected
-from footfall.plans.joins import PartitionedRows, skew_join, with_group_totals
+from footfall.plans.joins import PartitionedRows, fits_broadcast, skew_join, with_group_totals
 from footfall.plans.scratch import Checkpoint
 
 # More than labels need to cross an ordinary social graph.
 _PASSES_BEFORE_SHORTCUTS = 16
+_FORWARD, _BACKWARD, _BOTH_WAYS = 1, 2, 3
 
 
 def _priority(node: str, seed: int) -> Column:
@@ -82,9 +87,11 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Every node learns its first ancestor and its first descendant in a shuffled order. Where the
     two agree, that node names the component. All other components lie within a class of nodes
     that agree on both, so the links between classes are dropped and the search repeats.
+    Most links of a social graph lie within one component, which is merged into a node beforehand.
     """
     graph = NumberedGraph(edges)
-    links = graph.links
+    users, merged = _merge_around_hub(graph)
+    links = merged
     found: list[DataFrame] = []
     while links.count:
         marks = _first_relatives(links.rows, seed=len(found))
@@ -92,8 +99,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
         found.append(marks.rows.where(settled).select("node", F.col("ancestor").alias("label")))
         undecided = _within_classes(links.rows, marks).where(~settled)
         links = Checkpoint(undecided.select("node", "peer"))
-    members = _members(graph, found)
-    between = translate(graph.links.rows, members.select("node", "label"), "node", "peer")
+    labels = _members(graph, found).select("node", "label")
+    members = Checkpoint(skew_join(users, labels, "node"))
+    between = translate(merged.rows, labels, "node", "peer")
     exits = between.where(F.col("node") != F.col("peer")).groupBy(F.col("node").alias("label"))
     components = members.rows.groupBy("label").agg(*_name_and_size())
     described = components.join(exits.count(), "label", "left").select(
@@ -102,6 +110,49 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return skew_join(members.rows, Checkpoint(described), "label").drop("label", "node")
 
 
+def _merge_around_hub(graph: NumberedGraph) -> tuple[DataFrame, Checkpoint]:
+    """``user_id, node`` and the links, after the busiest node has absorbed much of its component.
+
+    All nodes that it reaches and that reach it belong there, so the search may stop at any time;
+    merging them changes no component.
+    """
+    links = graph.links
+    if not links.count or fits_broadcast(links):
+        return graph.index.rows, links
+    paths = F.col("in_degree").cast("double") * F.col("out_degree")
+    hub = degrees(links.rows.toDF(*PAIR)).orderBy(paths.desc(), "user_id").first()["user_id"]
+
+    def start(size: int, rows: Arrays) -> Arrays:
+        ways = np.zeros(size, np.int8)
+        ways[rows["slot"]] = _BOTH_WAYS
+        return {"ways": ways, "new": ways}
+
+    def send(own: Arrays, tile: Tile) -> Arrays | None:
+        ways = own["new"][tile.near] & tile.weight
+        return message(tile.far[ways > 0], ways[ways > 0], np.bitwise_or)
+
+    def receive(own: Arrays, inbox: Iterable[Arrays]) -> Arrays:
+        ways = gathered(own["ways"].copy(), inbox, np.bitwise_or)
+        new = ways ^ own["ways"]
+        return {"ways": ways, "new": new, "figures": np.array([np.count_nonzero(new)], float)}
+
+    arcs = links.rows.selectExpr(
+        f"stack(2, node, peer, {_FORWARD}Y, peer, node, {_BACKWARD}Y) AS (node, peer, weight)"
+    )
+    with BlockGraph(arcs, graph.index.count, 2 * links.count, value_bytes=1) as blocks:
+        own_row = graph.index.rows.where(F.col("node") == hub).select("node")
+        state = Checkpoint(blocks.pack(own_row, start))
+        for _ in range(_PASSES_BEFORE_SHORTCUTS):
+            reached = blocks.step(state.rows, send, state.rows, receive)
+            state = Checkpoint(reached, replacing=state, new=F.sum(figure()))
+            if not state.metrics["new"]:
+                break
+        into = F.when(F.col("ways") == _BOTH_WAYS, hub).otherwise(F.col("node")).alias("into")
+        merges = Checkpoint(blocks.unpack(state.rows, "ways byte").select("node", into), state)
+    remaining = translate(links.rows, merges, "node", "peer").where("node != peer").distinct()
+    return translate(graph.index.rows, merges, "node"), Checkpoint(remaining)
+
+
 def _within_classes(links: DataFrame, marks: Checkpoint) -> DataFrame:
     peers = marks.select(peer="node", peer_ancestor="ancestor", peer_descendant="descendant")
     marked = skew_join(skew_join(links, marks, "node"), peers, "peer", skewed_like=links)

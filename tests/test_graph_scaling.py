@@ -8,7 +8,14 @@ import pytest
 
 from footfall.models import recommender
 from footfall.models.embeddings import user_embeddings
-from footfall.operators.graph import betweenness, blocks, communities, separation, topic_rank
+from footfall.operators.graph import (
+    betweenness,
+    blocks,
+    communities,
+    components,
+    separation,
+    topic_rank,
+)
 from footfall.operators.graph.changes import valid_changes
 from footfall.operators.graph.converged_rank import converged_pagerank
 from footfall.operators.graph.cores import core_numbers
@@ -166,3 +173,10 @@ def test_popular_accounts_are_offered_only_as_far_as_needed(spark, monkeypatch):
     model = recommender.FollowRecommender(graph, valid_changes(feed), test_from)
     assert_rows(model.held_out_hits(), [(1, 1, 1)])
     assert offers[0] < 15 * len(crowd) and offers[1] == 11
+
+
+def test_the_largest_component_is_merged_before_labels_spread(spark, monkeypatch, few_broadcasts):
+    searched = spy(monkeypatch, components, "_first_relatives", lambda links: links.count())
+    result = components.strong_components(edge_frame(spark, EDGES))
+    assert_rows(result, brute_force.strong_components(EDGES))
+    assert searched[0] < 0.2 * sum(map(len, FOLLOWEES.values()))
