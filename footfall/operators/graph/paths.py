@@ -1,23 +1,56 @@
 """Shortest follow paths from the chosen accounts of all topics at once."""
 
+from collections.abc import Iterable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.graph.blocks import Arrays, BlockGraph, Tile, figure, gathered, message
 from footfall.operators.graph.chains import skip_chains
 from footfall.operators.graph.numbering import NumberedGraph
-from footfall.operators.graph.topic_rank import topic_sources
-from footfall.plans.joins import PartitionedRows
-from footfall.plans.scratch import Checkpoint
+from footfall.operators.graph.topic_rank import TopicBatches, topic_sources
+from footfall.plans.scratch import Checkpoint, GrowingTable, materialize
+
+_UNREACHED = np.iinfo(np.int64).max
+
+
+def _nearest_sources(blocks: BlockGraph, sources: DataFrame, width: int, nodes: int) -> DataFrame:
+    """``node, column, hops, source`` from the ``node, column`` of the sources.
+
+    A way is one number with the hops above the source's bits, so the smallest is the best. In each
+    pass, only the ways that have just improved are sent on.
+    """
+    one_hop = 1 << nodes.bit_length()
+
+    def build(size: int, rows: Arrays) -> Arrays:
+        best = np.full((size, width), _UNREACHED)
+        best[rows["slot"], rows["column"]] = rows["source"]
+        return {"best": best, "improved": best != _UNREACHED}
+
+    def send(own: Arrays, tile: Tile) -> Arrays | None:
+        improved = own["improved"][tile.near]
+        active = np.flatnonzero(improved.any(axis=1))
+        further = own["best"][tile.near[active]] + one_hop * tile.weight[active, None]
+        offers = np.where(improved[active], further, _UNREACHED)
+        return message(tile.far[active], offers, np.minimum)
+
+    def relax(own: Arrays, inbox: Iterable[Arrays]) -> Arrays:
+        best = gathered(own["best"].copy(), inbox, np.minimum)
+        improved = best < own["best"]
+        return {"best": best, "improved": improved, "figures": np.array([improved.sum()], float)}
 
+    def read(own: Arrays) -> Arrays:
+        slot, column = np.nonzero(own["best"] != _UNREACHED)
+        hops, source = np.divmod(own["best"][slot, column], one_hop)
+        return {"slot": slot, "column": column, "hops": hops, "source": source}
 
-def _relax(routes: PartitionedRows, known: DataFrame) -> DataFrame:
-    """One pass over ``topic, node, hops, source, improved``, in which the improved nodes send."""
-    sent = routes.join(known.where("improved")).selectExpr(
-        "topic", "peer AS node", "hops + length AS hops", "source", "true AS improved"
-    )
-    offers = known.withColumn("improved", F.lit(False)).unionByName(sent)
-    best = F.min(F.struct("hops", "source", "improved")).alias("best")
-    return offers.groupBy("topic", "node").agg(best).select("topic", "node", "best.*")
+    start = blocks.pack(sources.selectExpr("node", "column", "node AS source"), build)
+    known = Checkpoint(start, improved=F.count("*"))
+    while known.metrics["improved"]:
+        relaxed = blocks.step(known.rows, send, known.rows, relax)
+        known = Checkpoint(relaxed, replacing=known, improved=F.sum(figure()))
+    return blocks.unpack(known.rows, "column long, hops long, source long", read)
 
 
 def topic_hops(edges: DataFrame, topic_accounts: DataFrame) -> DataFrame:
@@ -27,13 +60,15 @@ def topic_hops(edges: DataFrame, topic_accounts: DataFrame) -> DataFrame:
     crossed in one pass, so a distance may be found first and improved later (Bellman and Ford).
     """
     graph = NumberedGraph(edges)
-    sources = topic_sources(topic_accounts, graph.index.rows).selectExpr(
-        "topic", "node", "0L AS hops", "node AS source", "true AS improved"
-    )
-    known = Checkpoint(sources, improved=F.count("*"))
-    with PartitionedRows(skip_chains(graph.links.rows, known.rows), "node") as routes:
-        while known.metrics["improved"]:
-            known = Checkpoint(_relax(routes, known.rows), known, improved=F.count_if("improved"))
-    reached = known.rows.select("topic", "node", F.col("hops").cast("int"), "source")
+    nodes = graph.index.count
+    sources = materialize(topic_sources(topic_accounts, graph.index.rows).select("topic", "node"))
+    batches = TopicBatches(sources)
+    known = GrowingTable(sources.selectExpr("*", "0L AS hops", "node AS source").limit(0))
+    arcs = skip_chains(graph.links.rows, sources).withColumnRenamed("length", "weight")
+    with BlockGraph(arcs, nodes, graph.links.count, 8 * batches.width) as blocks:
+        for topics in batches:
+            found = _nearest_sources(blocks, sources.join(topics, "topic"), batches.width, nodes)
+            known.add(found.join(topics, "column").select("topic", "node", "hops", "source"))
+    reached = materialize(known.rows.select("topic", "node", F.col("hops").cast("int"), "source"))
     named = graph.with_ids(reached, "node", "source")
     return named.toDF("topic", "user_id", "hops", "nearest_source")

@@ -19,6 +19,7 @@ from footfall.operators.graph import (
 from footfall.operators.graph.changes import valid_changes
 from footfall.operators.graph.converged_rank import converged_pagerank
 from footfall.operators.graph.cores import core_numbers
+from footfall.operators.graph.paths import topic_hops
 from footfall.plans import joins
 from footfall.plans.joins import PartitionedRows
 from tests import brute_force
@@ -180,3 +181,14 @@ def test_the_largest_component_is_merged_before_labels_spread(spark, monkeypatch
     result = components.strong_components(edge_frame(spark, EDGES))
     assert_rows(result, brute_force.strong_components(EDGES))
     assert searched[0] < 0.2 * sum(map(len, FOLLOWEES.values()))
+
+
+def test_hops_are_found_block_by_block_in_batches(spark, monkeypatch, in_blocks):
+    monkeypatch.setattr(topic_rank, "TOPICS_PER_PASS", 2)
+    chosen, best = [("x", "1"), ("x", "2"), ("y", "chain1"), ("z", "star")], {}
+    for topic, source in chosen:
+        for user, (hops, _) in brute_force.shortest_paths(FOLLOWEES, source).items():
+            best[topic, user] = min(best.get((topic, user), (1e9,)), (hops, source))
+    accounts = frame(spark, "topic string, user_id string", chosen)
+    result = topic_hops(edge_frame(spark, EDGES), accounts)
+    assert_rows(result, [(*key, *way) for key, way in best.items()])
