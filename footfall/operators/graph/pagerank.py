@@ -12,22 +12,26 @@ audience. With ``keep_all_vertices`` everybody stays and the ranks sum to 1.
 The edges are laid out before the loop and then stay where they are. An iteration moves one row per
 user, plus each task's partial sums. The dangling mass is measured while the ranks are written. It
 raises all the next ranks alike, so it can be added afterwards, and two iterations share one write.
+
+On a large graph the partial sums are nearly a row per edge. It then pays to number the users and
+to iterate on ``blocks``, where a sum travels without its id.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numeric import sum_or_zero, sum_where
-from footfall.operators.graph.blocks import BlockGraph
+from footfall.operators.graph.blocks import Arrays, BlockGraph, Tile, figure, gathered, message
 from footfall.operators.graph.degrees import degrees
 from footfall.operators.graph.edges import PAIR, weighted_pairs
 from footfall.operators.graph.numbering import translate
-from footfall.plans.joins import PartitionedRows
+from footfall.plans.joins import PartitionedRows, fits_broadcast
 from footfall.plans.ordering import with_position
 from footfall.plans.scratch import Checkpoint, materialize
 
@@ -116,6 +120,36 @@ class RankSummary(NamedTuple):
     rank_change: float | None = None
 
 
+def _block(out_degree: np.ndarray, rank: np.ndarray, ranked: np.ndarray, *change: float) -> Arrays:
+    """A block of ranks, 0 for users who have none, with the figures of a ``RankSummary``."""
+    figures = np.array([ranked.sum(), rank.sum(), rank[out_degree == 0].sum(), *change])
+    return {"out_degree": out_degree, "rank": rank, "ranked": ranked, "figures": figures}
+
+
+def _first_block(size: int, rows: Arrays) -> Arrays:
+    out_degree, rank, ranked = (np.zeros(size, kind) for kind in (np.int64, float, bool))
+    slots = rows["slot"]
+    out_degree[slots], rank[slots], ranked[slots] = rows["out_degree"], rows["rank"], True
+    return _block(out_degree, rank, ranked)
+
+
+def _send_ranks(own: Arrays, tile: Tile) -> Arrays | None:
+    ranked = own["ranked"][tile.near]
+    near, far, weight = (values[ranked] for values in tile)
+    return message(far, own["rank"][near] * weight / own["out_degree"][near])
+
+
+def _next_block(
+    base: float, damping: float, keep_all: bool, own: Arrays, inbox: Iterable[Arrays]
+) -> Arrays:
+    received, ranked = np.zeros(len(own["rank"])), np.full(len(own["rank"]), keep_all)
+    for arrived in inbox:
+        gathered(received, [arrived])
+        ranked[np.cumsum(arrived["gaps"])] = True
+    rank = np.where(ranked, base + damping * received, 0.0)
+    return _block(own["out_degree"], rank, ranked, np.abs(rank - own["rank"]).sum())
+
+
 @dataclass(frozen=True)
 class PageRank:
     """PageRank on one graph. Ranks are DataFrames of ``user_id, out_degree, rank``.
@@ -166,9 +200,37 @@ class PageRank:
         report: Callable[[RankSummary], None] | None = None,
     ) -> DataFrame:
         """Iterate from ``start`` or the initial ranks, passing each summary to ``report``."""
+        if iterations > 1 and not fits_broadcast(self.graph.users):
+            with self.graph.blocks() as blocks:
+                return self._run_on_blocks(blocks, iterations, start, report)
         with self.graph.out_links() as out_links:
             return self.run_on(out_links, iterations, start, report)
 
+    def _run_on_blocks(
+        self,
+        blocks: BlockGraph,
+        iterations: int,
+        start: DataFrame | None,
+        report: Callable[[RankSummary], None] | None,
+    ) -> DataFrame:
+        index = self.graph.index.rows
+        if start is None:
+            ranks = index.withColumn("rank", F.lit(self.even_share))
+        else:
+            ranks = start.join(index.select("user_id", "node"), "user_id")
+        measures = {name: F.sum(figure(at)) for at, name in enumerate(RankSummary._fields[1:])}
+        state, saved = blocks.pack(ranks.select("node", "out_degree", "rank"), _first_block), None
+        for done in range(iterations + 1):
+            saved = Checkpoint(state, replacing=saved, **measures)
+            ranked_users, total, mass, change = (saved.metrics[name] for name in measures)
+            if report:
+                report(RankSummary(done, int(ranked_users), total, mass, change))
+            base = (1 - self.damping + self.damping * mass) * self.even_share
+            receive = partial(_next_block, base, self.damping, self.keep_all_vertices)
+            state = blocks.step(saved.rows, _send_ranks, saved.rows, receive)
+        final = blocks.unpack(saved.rows, "rank double, ranked boolean").where("ranked")
+        return index.join(final, "node").select("user_id", "out_degree", "rank")
+
     def run_on(
         self,
         out_links: PartitionedRows,

@@ -6,6 +6,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pytest
 
+from footfall.jobs.ranks import RankTable
 from footfall.models import recommender
 from footfall.models.embeddings import user_embeddings
 from footfall.operators.graph import (
@@ -192,3 +193,11 @@ def test_hops_are_found_block_by_block_in_batches(spark, monkeypatch, in_blocks)
     accounts = frame(spark, "topic string, user_id string", chosen)
     result = topic_hops(edge_frame(spark, EDGES), accounts)
     assert_rows(result, [(*key, *way) for key, way in best.items()])
+
+
+def test_stored_ranks_of_a_large_graph_are_refreshed(spark, tmp_path, in_blocks, few_broadcasts):
+    edges, table = edge_frame(spark, EDGES), RankTable(spark, str(tmp_path / "ranks"))
+    table.compute(edges, iterations=3)
+    old, new = (brute_force.pagerank(EDGES, iterations, keep_all=True) for iterations in (3, 5))
+    result = table.refresh(edges, change_frame(spark, []), iterations=2)
+    assert_rows(result, [(user, old[user], new[user]) for user in USERS])
