@@ -1,24 +1,40 @@
 """Hubs and authorities (Kleinberg's HITS)."""
 
+from collections.abc import Iterable
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.graph.edges import is_self_loop, pairs, users
-from footfall.plans.joins import PartitionedRows
-from footfall.plans.scratch import Checkpoint, materialize
+from footfall.operators.graph.blocks import Arrays, BlockGraph, Tile, figure, gathered, message
+from footfall.operators.graph.numbering import NumberedGraph
+from footfall.plans.scratch import Checkpoint
 
 # Scaling commutes with the sums, so it can wait for a checkpoint without risk of overflow.
 _ITERATIONS_PER_CHECKPOINT = 3
 
 
-def _pass_on(links: PartitionedRows, scores: DataFrame) -> DataFrame:
-    received = links.join(scores).groupBy(F.col("peer").alias("user_id"))
-    return received.agg(F.sum("score").alias("score"))
+def _send(total: float, own: Arrays, tile: Tile) -> Arrays | None:
+    return message(tile.far, own["score"][tile.near] / total)
+
+
+def _receive(own: Arrays, inbox: Iterable[Arrays]) -> Arrays:
+    score = gathered(own["score"], inbox)
+    return {"score": score, "figures": np.array([score.sum()])}
+
+
+def _pass_on(links: BlockGraph, scores: DataFrame, total: float = 1.0) -> DataFrame:
+    return links.step(scores, partial(_send, total), links.filled(score=0.0), _receive)
+
+
+def _with_total(scores: DataFrame) -> tuple[DataFrame, float]:
+    saved = Checkpoint(scores, total=F.sum(figure()))
+    return saved.rows, saved.metrics["total"] or 1.0
 
 
-def _scaled(scores: DataFrame) -> DataFrame:
-    saved = Checkpoint(scores, total=F.sum("score"))
-    return saved.rows.withColumn("score", F.col("score") / saved.metrics["total"])
+def _scaled(links: BlockGraph, scores: DataFrame, total: float, name: str) -> DataFrame:
+    return links.unpack(scores, "score double").select("node", (F.col("score") / total).alias(name))
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
@@ -29,22 +45,18 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    distinct = materialize(pairs(edges))
-    links = distinct.where(~is_self_loop())
-    hubs = users(distinct).withColumn("score", F.lit(1.0))
+    graph = NumberedGraph(edges)
+    links, sizes = graph.links.rows, (graph.index.count, graph.links.count)
     with (
-        PartitionedRows(links.toDF("user_id", "peer"), "user_id") as to_followees,
-        PartitionedRows(links.toDF("peer", "user_id"), "user_id") as to_followers,
+        BlockGraph(links, *sizes) as to_followees,
+        BlockGraph(links.toDF("peer", "node"), *sizes) as to_followers,
     ):
+        hubs = to_followees.filled(score=1.0)
         for remaining in reversed(range(iterations)):
-            authorities = _pass_on(to_followees, hubs)
+            authorities, total = _pass_on(to_followees, hubs), 1.0
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                authorities = _scaled(authorities)
-            hubs = _pass_on(to_followers, authorities)
-        hubs = _scaled(hubs)
-    return (
-        users(distinct)
-        .join(hubs.toDF("user_id", "hub"), "user_id", "left")
-        .join(authorities.toDF("user_id", "authority"), "user_id", "left")
-        .fillna(0.0)
-    )
+                authorities, total = _with_total(authorities)
+            hubs = _pass_on(to_followers, authorities, total)
+        hubs = _scaled(to_followers, *_with_total(hubs), "hub")
+        authorities = _scaled(to_followees, authorities, total, "authority")
+    return graph.for_all_users(hubs.join(authorities, "node"))

@@ -20,6 +20,7 @@ from footfall.operators.graph import (
 from footfall.operators.graph.changes import valid_changes
 from footfall.operators.graph.converged_rank import converged_pagerank
 from footfall.operators.graph.cores import core_numbers
+from footfall.operators.graph.hubs import hubs_and_authorities
 from footfall.operators.graph.paths import topic_hops
 from footfall.plans import joins
 from footfall.plans.joins import PartitionedRows
@@ -201,3 +202,11 @@ def test_stored_ranks_of_a_large_graph_are_refreshed(spark, tmp_path, in_blocks,
     old, new = (brute_force.pagerank(EDGES, iterations, keep_all=True) for iterations in (3, 5))
     result = table.refresh(edges, change_frame(spark, []), iterations=2)
     assert_rows(result, [(user, old[user], new[user]) for user in USERS])
+
+
+def test_hubs_and_authorities_are_summed_block_by_block(spark, in_blocks):
+    follows = np.array([[peer in FOLLOWEES[user] for peer in USERS] for user in USERS], float)
+    authorities = follows.T @ follows @ follows.sum(axis=0)
+    hubs = follows @ authorities
+    expected = zip(USERS, hubs / hubs.sum(), authorities / authorities.sum())
+    assert_rows(hubs_and_authorities(edge_frame(spark, EDGES), iterations=2), expected)
