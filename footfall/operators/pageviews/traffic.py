@@ -44,13 +44,22 @@ def domain_traffic_rollup(pageviews: DataFrame) -> DataFrame:
         .groupBy(*groups, "title")
         .agg(F.count("*").alias("line_count"), F.sum("views").alias("views"))
     )
-    totals = per_title.rollup(*groups).agg(
+    # A title counts in the first of its rows in each group, so no task holds a set of titles.
+    in_order = Window.partitionBy("title").orderBy(*groups)
+    keys = [F.struct("title", *groups[:level]) for level in range(len(groups) + 1)]
+    firsts = {
+        f"first_{level}": F.col("title").isNotNull() & ~key.eqNullSafe(F.lag(key).over(in_order))
+        for level, key in enumerate(keys)
+    }
+    by_group = per_title.withColumns(firsts).rollup(*groups)
+    totals = by_group.agg(
         (len(groups) - F.bit_count(F.grouping_id())).alias("level"),
         F.sum("line_count").alias("line_count"),
         F.sum("views").alias("views"),
-        F.count_distinct("title").alias("titles"),
+        F.array(*map(F.count_if, firsts)).alias("titles"),
     )
-    return totals.select("level", *groups, "line_count", "views", "titles")
+    titles = F.get("titles", "level").alias("titles")
+    return totals.select("level", *groups, "line_count", "views", titles)
 
 
 def hourly_traffic(pageviews: DataFrame) -> DataFrame:

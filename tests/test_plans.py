@@ -158,3 +158,9 @@ def test_two_chained_iterations_pass_over_the_edges_only_twice(spark):
 def test_adjacency_lists_scan_once_and_combine_repeats_first(spark):
     plan = physical_plan(followers.adjacency_lists(spark, sample_data("sf0.001")))
     assert plan.count("FileScan") == 1 and "partial_count" in plan and "Join" not in plan
+
+
+def test_the_traffic_rollup_does_not_copy_titles_to_every_level(spark):
+    plan = physical_plan(articles.domain_traffic_rollup(spark, sample_data("sf0.001")))
+    [copies] = [line for line in plan.splitlines() if "Expand" in line]
+    assert "title#" not in copies
