@@ -40,9 +40,10 @@ def _accounts(follows: DataFrame, min_audience: int) -> DataFrame:
 def _ordered_members(follows: DataFrame, accounts: Checkpoint) -> DataFrame:
     """The members of each audience, choosiest first, with how many ``remain`` from them on."""
     followees = Checkpoint(follows.groupBy("follower").agg(F.count("*").alias("followees")))
-    members = skew_join(follows, accounts, "followee")
-    members = skew_join(members, followees, "follower", skewed_like=follows)
-    ordered = with_position(members, ["followee"], ["followees", "follower"])
+    members = skew_join(follows, followees, "follower")
+    # A signature is larger than the rest of a row, so it is added after the sorting.
+    numbered = with_position(members, ["followee"], ["followees", "follower"])
+    ordered = skew_join(numbered, accounts, "followee", skewed_like=follows)
     remain = F.col("size") - F.col("position") + 1
     return ordered.select("follower", "followee", "size", "signature", remain.alias("remain"))
 

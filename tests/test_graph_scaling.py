@@ -14,6 +14,7 @@ from footfall.operators.graph import (
     blocks,
     communities,
     components,
+    lookalikes,
     separation,
     topic_rank,
 )
@@ -210,3 +211,10 @@ def test_hubs_and_authorities_are_summed_block_by_block(spark, in_blocks):
     hubs = follows @ authorities
     expected = zip(USERS, hubs / hubs.sum(), authorities / authorities.sum())
     assert_rows(hubs_and_authorities(edge_frame(spark, EDGES), iterations=2), expected)
+
+
+def test_audiences_are_sorted_without_their_signatures(spark, monkeypatch):
+    columns = spy(monkeypatch, lookalikes, "with_position", lambda rows, *_: rows.columns)
+    edges = [(fan, "x") for fan in "abcde"] + [(fan, "y") for fan in "abcdef"]
+    assert_rows(lookalikes.similar_audiences(edge_frame(spark, edges)), [("x", "y", 5, 5 / 6)])
+    assert columns == [["follower", "followee", "followees"]]
