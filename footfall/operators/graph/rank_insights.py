@@ -50,8 +50,8 @@ def pagerank_dropouts(edges: DataFrame, iterations: int = ITERATIONS) -> DataFra
 def rank_contributions(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """What each follower passed on in the last iteration, and its ``share`` of what arrived."""
     graph = RankGraph.from_edges(edges)
+    ranks = PageRank(graph).run(iterations - 1)
     with graph.out_links() as out_links:
-        ranks = PageRank(graph).run_on(out_links, iterations - 1)
         sent = Checkpoint(contributions(out_links, ranks))
     totalled = with_group_totals(sent, "followee", F.sum("contribution").alias("received"))
     return totalled.select(*PAIR, "contribution", F.expr("contribution / received").alias("share"))

@@ -1,6 +1,7 @@
 """What graph algorithms move and keep when the graph is too large for one task."""
 
 import random
+from collections import Counter
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -23,6 +24,7 @@ from footfall.operators.graph.converged_rank import converged_pagerank
 from footfall.operators.graph.cores import core_numbers
 from footfall.operators.graph.hubs import hubs_and_authorities
 from footfall.operators.graph.paths import topic_hops
+from footfall.operators.graph.rank_insights import rank_contributions
 from footfall.plans import joins
 from footfall.plans.joins import PartitionedRows
 from tests import brute_force
@@ -218,3 +220,13 @@ def test_audiences_are_sorted_without_their_signatures(spark, monkeypatch):
     edges = [(fan, "x") for fan in "abcde"] + [(fan, "y") for fan in "abcdef"]
     assert_rows(lookalikes.similar_audiences(edge_frame(spark, edges)), [("x", "y", 5, 5 / 6)])
     assert columns == [["follower", "followee", "followees"]]
+
+
+def test_contributions_join_the_pairs_of_a_large_graph_once(spark, in_blocks, few_broadcasts):
+    ranks, out_degree = brute_force.pagerank(EDGES, 2), Counter(user for user, _ in EDGES)
+    expected = [
+        (user, peer, ranks[user] * weight / out_degree[user])
+        for (user, peer), weight in Counter(EDGES).items()
+        if user in ranks
+    ]
+    assert_rows(rank_contributions(edge_frame(spark, EDGES), 3).drop("share"), expected)
