@@ -24,7 +24,7 @@ from footfall.operators.graph.converged_rank import converged_pagerank
 from footfall.operators.graph.cores import core_numbers
 from footfall.operators.graph.hubs import hubs_and_authorities
 from footfall.operators.graph.paths import topic_hops
-from footfall.operators.graph.rank_insights import rank_contributions
+from footfall.operators.graph.rank_insights import pagerank_trace, rank_contributions
 from footfall.plans import joins
 from footfall.plans.joins import PartitionedRows
 from tests import brute_force
@@ -230,3 +230,14 @@ def test_contributions_join_the_pairs_of_a_large_graph_once(spark, in_blocks, fe
         if user in ranks
     ]
     assert_rows(rank_contributions(edge_frame(spark, EDGES), 3).drop("share"), expected)
+
+
+def test_a_large_graph_is_traced_block_by_block(spark, in_blocks, few_broadcasts):
+    followers, expected, before = {user for user, _ in EDGES}, [], None
+    for done in range(4):
+        ranks = Counter(brute_force.pagerank(EDGES, done))
+        mass = sum(rank for user, rank in ranks.items() if user not in followers)
+        change = before and sum(abs(ranks[user] - before[user]) for user in USERS)
+        expected.append((done, len(ranks), ranks.total(), mass, change))
+        before = ranks
+    assert_rows(pagerank_trace(edge_frame(spark, EDGES), 3), expected)
