@@ -1,11 +1,14 @@
 """What graph algorithms move and keep when the graph is too large for one task."""
 
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from footfall.jobs.ranks import RankTable
 from footfall.models import recommender
@@ -241,3 +244,9 @@ def test_a_large_graph_is_traced_block_by_block(spark, in_blocks, few_broadcasts
         expected.append((done, len(ranks), ranks.total(), mass, change))
         before = ranks
     assert_rows(pagerank_trace(edge_frame(spark, EDGES), 3), expected)
+
+
+def test_block_code_runs_where_the_library_is_not_installed():
+    script = "import pickle, sys; sys.modules['footfall'] = None; pickle.load(sys.stdin.buffer)"
+    code = cloudpickle.dumps((blocks.Tile, blocks.message, betweenness._Searches(1).send))
+    subprocess.run([sys.executable, "-c", script], input=code, check=True)
