@@ -1,28 +1,45 @@
 """PageRank whose state outlives the run: resuming after a stop, and updating after changes."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footfall.operators.graph.blocks import BlockGraph
 from footfall.operators.graph.changes import apply_changes, valid_changes
-from footfall.operators.graph.edges import weighted_pairs
+from footfall.operators.graph.edges import PAIR, weighted_pairs
 from footfall.operators.graph.pagerank import (
     ITERATIONS,
     PageRank,
     RankGraph,
+    block_iterations,
     dangling_mass,
     pagerank,
     ranked_only,
     refresh_ranks,
 )
+from footfall.plans.joins import fits_broadcast
 from footfall.sources.files import require_absent
 from footfall.sources.stored import SnapshotTable
 from footfall.sources.text import read_tsv, write_tsv
 
 
+def _checksum(edges: DataFrame) -> str:
+    """A checksum of the edges that counts repeats, ignores their order and takes no shuffle."""
+    return str(edges.agg(F.sum(F.xxhash64(*PAIR).cast("decimal(28)"))).first()[0])
+
+
 class ResumablePageRank:
-    """A PageRank run that saves every iteration, so that another run can take over."""
+    """A PageRank run that saves every iteration, so that another run can take over.
+
+    The users of a large graph are numbered once. The numbered graph is saved with the state, whose
+    ranks are then keyed by ``node``, and a later run reads the edges only to see that they match.
+    """
 
     def __init__(self, spark: SparkSession, state_path: str) -> None:
         self.state = SnapshotTable(spark, state_path)
+        self._index = SnapshotTable(spark, f"{self.state.path}/index")
+        self._arcs = SnapshotTable(spark, f"{self.state.path}/arcs")
 
     def completed(self) -> int:
         """The number of the last iteration that was saved whole."""
@@ -33,7 +50,13 @@ class ResumablePageRank:
         done = self.completed()
         if done > through:
             raise ValueError(f"{self.state.path} is already at iteration {done}")
+        if numbered := self.state.properties().get("numbered"):
+            if numbered["checksum"] != _checksum(edges):
+                raise ValueError(f"{self.state.path} was saved for another graph")
+            return self._advance_on_blocks(numbered, done, through)
         ranking = PageRank(RankGraph.from_edges(edges))
+        if not done and ranking.graph.users.count and not fits_broadcast(ranking.graph.users):
+            return self._advance_on_blocks(self._save_graph(ranking.graph, edges), done, through)
         graph = ranking.graph.fingerprint()
         if done and self.state.properties()["graph"] != graph:
             raise ValueError(f"{self.state.path} was saved for another graph")
@@ -45,6 +68,23 @@ class ResumablePageRank:
                 ranks = self.state.read()
         return ranks.select("user_id", "rank")
 
+    def _save_graph(self, graph: RankGraph, edges: DataFrame) -> dict:
+        """Store the numbered graph; return what each saved iteration records about it."""
+        self._index.replace(graph.index.rows)
+        self._arcs.replace(graph.arcs())
+        return {"checksum": _checksum(edges), "users": graph.users.count, "pairs": graph.pair_count}
+
+    def _advance_on_blocks(self, numbered: dict, done: int, through: int) -> DataFrame:
+        index, even_share = self._index.read(), 1 / numbered["users"]
+        ranks = self.state.read() if done else index.withColumn("rank", F.lit(even_share))
+        if done < through:
+            with BlockGraph(self._arcs.read(), numbered["users"], numbered["pairs"]) as blocks:
+                steps = block_iterations(blocks, ranks, through - done, even_share)
+                for iteration, (_, stepped) in enumerate(islice(steps, 1, None), done + 1):
+                    self.state.replace(stepped, iteration=iteration, numbered=numbered)
+            ranks = self.state.read()
+        return index.join(ranks.select("node", "rank"), "node").select("user_id", "rank")
+
     def finish(self, edges: DataFrame, output_path: str, iterations: int = ITERATIONS) -> DataFrame:
         """Complete the run and write ``id<TAB>rank`` lines; return them."""
         require_absent(edges.sparkSession, output_path)

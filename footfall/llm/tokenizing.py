@@ -1,9 +1,13 @@
 """Turning texts into token ids with a file of the ``tokenizers`` library."""
 
 import json
+import re
+import string
 import unicodedata
+from array import array
 from functools import cached_property
 from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -30,11 +34,17 @@ _WORD_SPLITS = (
     },
 )
 _LOCAL_LATER_SPLITS = ("ByteLevel", "Digits", "Punctuation")
+# Small letters that none of those steps changes, composes or parts from each other.
+_PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(f"(?<![^ ])[{_PLAIN_LETTERS}]++ ")
+_ID = attrgetter("id")
 _MARKS = ".,;:!?"
 _LETTER, _MARK = 1, 2
 _BYTE_KINDS = bytes(
     _LETTER * bytes([code]).isalpha() + _MARK * (chr(code) in _MARKS) for code in range(256)
 )
+# The first bytes of U+0300 to U+037F, among which are all accents that compose with A to Z.
+_ACCENT_BYTES = b"\xcc\xcd"
 
 _MEMO_BYTES = 96 << 20
 _MEMO_ENTRY_BYTES = 140
@@ -59,6 +69,25 @@ def encodes_words_apart(definition: dict) -> bool:
     )
 
 
+def _passes_plain_words(definition: dict) -> bool:
+    """Whether a word of plain letters reaches the model letter for letter, and in one piece."""
+    splits = _steps(definition["pre_tokenizer"], "pretokenizers")
+    return not any(step.get("add_prefix_space") for step in splits) and not any(
+        token["content"].isalpha() for token in definition["added_tokens"]
+    )
+
+
+def _lower_cased(text: bytes, specials: list[bytes]) -> bytes:
+    """Lower-case A to Z ahead of a tokenizer that would, so that "Word" is no new word.
+
+    A text stays as it is where that could make or unmake a special token or a composed character.
+    """
+    lowered = text.lower()
+    if any(map(lowered.__contains__, specials)) or any(map(text.__contains__, _ACCENT_BYTES)):
+        return text
+    return lowered
+
+
 def _with_marks_apart(texts: list[bytes]) -> list[bytes]:
     """Put a space between a letter and a mark after it, so that "word," is no new word."""
     joined = b"".join(texts)
@@ -80,7 +109,11 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str, end_id: int, plain_specials: bool = False) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._by_word = encodes_words_apart(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._by_word = encodes_words_apart(definition)
+        self._passes_plain_words = _passes_plain_words(definition)
+        self._lower_cases = {"type": "Lowercase"} in _steps(definition["normalizer"], "normalizers")
+        self._specials = [token["content"].encode().lower() for token in definition["added_tokens"]]
         self._end_id = end_id
         self._plain_specials = plain_specials
         self._memo: dict[bytes, bytes] = {}
@@ -99,6 +132,12 @@ class TextEncoder:
         tokenizer.encode_special_tokens = self._plain_specials
         return tokenizer
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How the model spells each plain letter."""
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): split(letter)[0][0] for letter in _PLAIN_LETTERS}
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the UTF-8 texts in one array, and how many each text has."""
         ids, ends = self._encode_words(texts) if self._by_word else self._encode_texts(texts)
@@ -113,6 +152,8 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(encoded), np.uint32), ends
 
     def _encode_words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if self._lower_cases:
+            texts = [_lower_cased(text, self._specials) for text in texts]
         words = Words(_with_marks_apart(texts), AT_WHITE_SPACE)
         codes, vocabulary = words.coded()
         if self._memo_bytes > _MEMO_BYTES:
@@ -129,17 +170,25 @@ class TextEncoder:
 
     def _learn(self, words: list[bytes]) -> list[bytes]:
         """Encode and remember words that each end in a space; return the ids of each."""
-        learnt: list[bytes] = []
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        for start, stop in cuts(lengths, _CALL_BYTES):
-            some = b"".join(words[start:stop]).decode(errors="replace")
-            ids, owners = self._encode_together(some)
+        learnt = self._encode_plain(words) if self._passes_plain_words else {}
+        others = [word for word in words if word not in learnt]
+        for start, stop in cuts(np.fromiter(map(len, others), np.int64, len(others)), _CALL_BYTES):
+            some = others[start:stop]
+            ids, owners = self._encode_together(b"".join(some).decode(errors="replace"))
             bounds = (np.searchsorted(owners, np.arange(stop - start + 1)) * ids.itemsize).tolist()
-            learnt += map(ids.tobytes().__getitem__, map(slice, bounds, bounds[1:]))
-            self._memo_bytes += ids.nbytes
-        self._memo.update(zip(words, learnt, strict=True))
-        self._memo_bytes += int(lengths.sum()) + _MEMO_ENTRY_BYTES * len(words)
-        return learnt
+            learnt.update(zip(some, map(ids.tobytes().__getitem__, map(slice, bounds, bounds[1:]))))
+        self._memo.update(learnt)
+        self._memo_bytes += sum(map(len, chain(learnt, learnt.values())))
+        self._memo_bytes += _MEMO_ENTRY_BYTES * len(learnt)
+        return list(map(learnt.__getitem__, words))
+
+    def _encode_plain(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of the plain ones among the words. They need no normalising and no splitting."""
+        plain = _PLAIN_WORD.findall(b"".join(words).decode(errors="replace"))
+        spelt = "".join(plain).translate(self._spelling).split()
+        tokens = map(self._tokenizer.model.tokenize, spelt)
+        ids = (array("I", map(_ID, own)).tobytes() for own in tokens)
+        return dict(zip(map(str.encode, plain), ids, strict=True))
 
     def _encode_together(self, words: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some words, and for each id the number of its word."""

@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 
 from footfall.operators.graph.degrees import follower_counts
 from footfall.operators.graph.edges import PAIR, links
+from footfall.operators.graph.numbering import NumberedGraph
+from footfall.operators.graph.reach import reach_on_blocks
 from footfall.plans.joins import PartitionedRows, skew_join
 from footfall.plans.ordering import top_rows
 from footfall.plans.scratch import Checkpoint, materialize
 from footfall.sources.tables import small_table
 
+# With more edges than this, it pays to number the users and to pack their sketches.
+MAX_UNPACKED_EDGES = 1_000_000
+
 _WORD_BITS = 64
 # 2^10 HyperLogLog registers: at most 1 KB per user, with a standard error of about 3%.
 _REACH_PRECISION = 10
@@ -156,8 +161,11 @@ def approx_reach(edges: DataFrame) -> DataFrame:
     """Every user's exact ``followers``, and estimates of those within two and three steps.
 
     HyperANF (Boldi, Rosa and Vigna, 2011): a user's sketch at one more step is the union of the
-    sketches of their followers and their own.
+    sketches of their followers and their own. A large graph uses sketches with as many registers
+    that are smaller in transit.
     """
+    if edges.count() > MAX_UNPACKED_EDGES:
+        return reach_on_blocks(NumberedGraph(edges), _REACH_PRECISION)
     # With a self-loop for everybody, the own sketch arrives like any other.
     loops = [F.struct(F.col(end).alias("follower"), F.col(end).alias("followee")) for end in PAIR]
     arcs = edges.select(F.inline(F.array(F.struct(*PAIR), *loops))).toDF("user_id", "peer")

@@ -3,49 +3,78 @@
 The filters are those of PPJoin (Xiao, Wang, Lin and Yu, 2008) and the bitmap filter (Sandes,
 Teodoro and Melo, 2020). None of them loses a match. Accounts with the very same audience, as a
 link farm has by the thousand, are **twins**, and only the first of them enters the join.
+
+Followers travel as numbers, and an audience of bounded size as one list of them. Larger audiences
+keep a row per member, so that no task has to hold one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph.components import connected_labels
-from footfall.operators.graph.edges import links
+from footfall.operators.graph.degrees import degrees
+from footfall.operators.graph.edges import PAIR, links
+from footfall.operators.graph.numbering import with_numbers
 from footfall.plans.joins import pairing_join, skew_join, with_group_totals
 from footfall.plans.ordering import with_position
 from footfall.plans.scratch import Checkpoint, materialize
 
 MIN_AUDIENCE = 5
+# The largest audience that is kept as one list.
+MAX_LISTED = 4096
+# A follower of more accounts than this is **busy**. The accounts of any other are paired in place.
+MAX_PAIRED = 64
 
+_OTHER = ["other", "other_size", "other_signature", "other_remain"]
 _SIGNATURE_WORDS = 4
 # Keeps rounding from tightening a bound that is met exactly.
 _SLACK = 1 - 1e-12
 
 
-def _accounts(follows: DataFrame, min_audience: int) -> DataFrame:
-    """Each audience's size, a signature in which every member flips one bit, and a digest."""
+def _description() -> list[Column]:
+    """An audience's size, a signature in which every member flips one bit, and a digest."""
     bit = f"pmod(xxhash64(follower), {64 * _SIGNATURE_WORDS})"
     words = [
         F.expr(f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, int({bit} % 64)), 0L))")
         for word in range(_SIGNATURE_WORDS)
     ]
-    sums = (F.sum(F.xxhash64(F.lit(seed), "follower").cast("decimal(20)")) for seed in range(2))
-    digest = F.concat_ws(" ", *sums).alias("digest")
-    return (
-        follows.groupBy("followee")
-        .agg(F.count("*").alias("size"), F.array(*words).alias("signature"), digest)
-        .where(F.col("size") >= min_audience)
-    )
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "follower")) for seed in range(2))
+    return [
+        F.count("*").alias("size"),
+        F.array(*words).alias("signature"),
+        F.array(*halves).alias("digest"),
+    ]
 
 
-def _ordered_members(follows: DataFrame, accounts: Checkpoint) -> DataFrame:
-    """The members of each audience, choosiest first, with how many ``remain`` from them on."""
-    followees = Checkpoint(follows.groupBy("follower").agg(F.count("*").alias("followees")))
-    members = skew_join(follows, followees, "follower")
-    # A signature is larger than the rest of a row, so it is added after the sorting.
-    numbered = with_position(members, ["followee"], ["followees", "follower"])
-    ordered = skew_join(numbered, accounts, "followee", skewed_like=follows)
-    remain = F.col("size") - F.col("position") + 1
-    return ordered.select("follower", "followee", "size", "signature", remain.alias("remain"))
+def _audiences(edges: DataFrame, min_audience: int) -> tuple[Checkpoint, DataFrame, Column]:
+    """The audiences, with the followers numbered from the choosiest on.
+
+    Returns each account's description with its sorted ``members``, which are null if too many;
+    ``follower, followee, position`` for the members of those; and the test for a busy follower.
+    """
+    follows = Checkpoint(links(edges))
+    counts = Checkpoint(
+        degrees(follows.rows), quiet=F.count_if(F.col("out_degree").between(1, MAX_PAIRED))
+    )
+    sizes = counts.select(follower="user_id", followees="out_degree").rows.where("followees > 0")
+    numbers = Checkpoint(with_numbers(sizes, "number", "followees", "follower"))
+    audiences = counts.select(followee="user_id", size="in_degree").rows
+    large = Checkpoint(audiences.where(F.col("size") > MAX_LISTED).select("followee"))
+
+    def members(how: str) -> DataFrame:
+        chosen = skew_join(follows.rows, large, "followee", how, sizes=audiences)
+        numbered = skew_join(chosen, numbers, "follower", sizes=sizes)
+        return numbered.selectExpr("number AS follower", "followee", "followees")
+
+    unlisted = with_position(members("left_semi"), ["followee"], ["followees", "follower"])
+    unlisted = materialize(unlisted.select(*PAIR, "position"))
+    # Shuffling first moves a number per link, where partial results would move a signature.
+    listed = members("left_anti").repartition("followee").groupBy("followee")
+    lists = listed.agg(*_description(), F.sort_array(F.collect_list("follower")).alias("members"))
+    others = unlisted.groupBy("followee").agg(*_description())
+    accounts = lists.unionByName(others, allowMissingColumns=True)
+    accounts = Checkpoint(accounts.where(F.col("size") >= min_audience), replacing=follows)
+    return accounts, unlisted, F.col("follower") >= counts.metrics["quiet"]
 
 
 def _may_match(min_jaccard: float) -> Column:
@@ -70,47 +99,68 @@ class _Lookalikes:
 
     Attributes:
         twins: ``followee, first, size`` for every account with a large enough audience.
-        smaller: each ``follower`` through whom a ``followee`` can meet an audience no smaller.
-        larger: each ``follower`` through whom an ``other`` can meet an audience no larger.
+        smaller: each busy ``follower`` through whom a ``followee`` can meet an audience no smaller.
+        larger: each busy ``follower`` through whom an ``other`` can meet an audience no larger.
     """
 
     def __init__(self, edges: DataFrame, min_jaccard: float, min_audience: int) -> None:
         if not 0 < min_jaccard <= 1:
             raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
         self._min_jaccard = min_jaccard
-        follows = Checkpoint(links(edges))
-        accounts = Checkpoint(_accounts(follows.rows, min_audience))
-        grouped = with_group_totals(accounts, "digest", F.min("followee").alias("first"))
-        accounts = Checkpoint(grouped.drop("digest"), replacing=accounts)
-        self.twins = accounts.select("followee", "first", "size")
-        firsts = accounts.view(lambda rows: rows.where("followee = first").drop("first"))
-        of_firsts = skew_join(follows.rows, firsts.select("followee"), "followee", "left_semi")
-        self._follows = Checkpoint(of_firsts.select("follower", "followee"), follows).rows
-
+        accounts, unlisted, is_busy = _audiences(edges, min_audience)
+        digests = accounts.select("followee", "size", "digest")
+        grouped = with_group_totals(digests, "digest", F.min("followee").alias("first"))
+        self.twins = Checkpoint(grouped.select("followee", "first", "size"))
+        later = self.twins.rows.where("followee != first")
+        firsts = Checkpoint(accounts.rows.join(later, "followee", "left_anti").drop("digest"))
+        accounts.discard()
+        self._lists = firsts.select("followee", "members")
+        listed = firsts.rows.select("*", F.posexplode("members").alias("at", "follower"))
+        nearly_unlisted = listed.where(F.col("size") >= _SLACK * min_jaccard * MAX_LISTED)
+        self._large_follows = unlisted.select(*PAIR).union(nearly_unlisted.select(*PAIR))
+
+        large = Checkpoint(firsts.rows.where("members IS NULL"))
+        described = skew_join(unlisted, large, "followee").withColumn("at", F.col("position") - 1)
+        members = listed.unionByName(described.drop("position")).selectExpr(
+            *PAIR, "size", "signature", "size - at AS remain"
+        )
         share_left = F.col("remain") / F.col("size")
-        members = _ordered_members(self._follows, firsts)
-        leading = materialize(members.where(share_left >= _SLACK * min_jaccard))
+        leading = members.where(share_left >= _SLACK * min_jaccard)
         # The smaller audience of a match needs a larger part of itself in common.
-        self.smaller = leading.where(share_left >= _SLACK * 2 * min_jaccard / (1 + min_jaccard))
-        self.larger = leading.toDF(
-            "follower", "other", "other_size", "other_signature", "other_remain"
-        )
+        self._leads_smaller = share_left >= _SLACK * 2 * min_jaccard / (1 + min_jaccard)
+        self._quiet, busy = leading.where(~is_busy), materialize(leading.where(is_busy))
+        self.smaller = busy.where(self._leads_smaller)
+        self.larger = busy.toDF("follower", *_OTHER)
 
     def matches(self, meetings: DataFrame) -> DataFrame:
         """``followee, other, common_followers, jaccard`` from joined ``smaller`` and ``larger``."""
         pair = ["followee", "other", "size", "other_size"]
         plausible = meetings.where(_may_match(self._min_jaccard))
-        candidates = materialize(plausible.select(*pair).distinct())
-        shared = pairing_join(self._follows, candidates, "followee").join(
-            self._follows.toDF("follower", "other"), ["follower", "other"], "left_semi"
-        )
+        is_large = F.col("other_size") > MAX_LISTED
+        candidates = Checkpoint(plausible.select(*pair).distinct(), large=F.count_if(is_large))
+        small = candidates.rows.where(~is_large)
+        other_lists = self._lists.select(other="followee", other_members="members")
+        compared = skew_join(small, self._lists, "followee")
+        compared = skew_join(compared, other_lists, "other", skewed_like=small)
+        common = F.size(F.array_intersect("members", "other_members")).cast("long")
+        counted = compared.select(*pair, common.alias("common_followers"))
+        if candidates.metrics["large"]:
+            follows = self._large_follows
+            shared = pairing_join(follows, candidates.rows.where(is_large), "followee").join(
+                follows.toDF("follower", "other"), ["follower", "other"], "left_semi"
+            )
+            counted = counted.union(shared.groupBy(*pair).count())
         jaccard = "common_followers / (size + other_size - common_followers) AS jaccard"
-        return (
-            shared.groupBy(*pair)
-            .agg(F.count("*").alias("common_followers"))
-            .selectExpr("followee", "other", "common_followers", jaccard)
-            .where(F.col("jaccard") >= self._min_jaccard)
-        )
+        scored = counted.selectExpr("followee", "other", "common_followers", jaccard)
+        return scored.where(F.col("jaccard") >= self._min_jaccard)
+
+    def with_quiet_meetings(self, meetings: DataFrame) -> DataFrame:
+        """Add all meetings through the followers who are not busy."""
+        accounts = F.collect_list(F.struct(*self._quiet.columns[1:])).alias("accounts")
+        grouped = self._quiet.repartition("follower").groupBy("follower").agg(accounts)
+        smaller = grouped.select("*", F.inline("accounts")).where(self._leads_smaller)
+        paired = smaller.select("*", F.inline("accounts").alias(*_OTHER))
+        return meetings.unionByName(paired.drop("accounts"))
 
     def meetings_with_the_largest(self) -> DataFrame:
         """One meeting per row of ``smaller``: that with the follower's largest other account."""
@@ -150,7 +200,8 @@ def similar_audiences(
     search = _Lookalikes(edges, min_jaccard, min_audience)
     twins = search.twins.rows
     with_itself = twins.where("followee != first").selectExpr("first", "first", "size", "1D")
-    between = search.matches(pairing_join(search.smaller, search.larger, "follower"))
+    meetings = pairing_join(search.smaller, search.larger, "follower")
+    between = search.matches(search.with_quiet_meetings(meetings))
     matches = materialize(between.union(with_itself.toDF(*between.columns).distinct()))
     ones = twins.selectExpr("first AS followee", "followee AS one")
     others = twins.selectExpr("first AS other", "followee AS another")
@@ -175,7 +226,8 @@ def link_farms(edges: DataFrame, min_jaccard: float = 0.5, min_size: int = 3) ->
     def ties(meetings: DataFrame) -> DataFrame:
         return search.matches(meetings).selectExpr("followee AS node", "other AS peer")
 
-    labels = connected_labels(Checkpoint(ties(search.meetings_with_the_largest())))
+    first_meetings = search.with_quiet_meetings(search.meetings_with_the_largest())
+    labels = connected_labels(Checkpoint(ties(first_meetings)))
     known = labels.rows.union(search.twins.rows.select("followee", "first"))
     everything = ties(search.meetings_between(labels)).union(known).where("node != peer")
     farms = connected_labels(Checkpoint(everything))

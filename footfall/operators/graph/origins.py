@@ -32,7 +32,8 @@ def _steps_to_confirm(spells: DataFrame, follows: DataFrame) -> DataFrame:
         "opened",
         "closed",
     )
-    reached = pairing_join(materialize(ends), ways, ["forward", "near"]).where(_HELD_THEN)
+    sizes = counts.rows.selectExpr("stack(2, true, user_id, out_degree, false, user_id, in_degree)")
+    reached = pairing_join(materialize(ends), ways, ["forward", "near"], sizes).where(_HELD_THEN)
     return reached.selectExpr(
         "moment", "if(forward, via, far) AS follower", "if(forward, far, via) AS followee"
     )
@@ -45,7 +46,9 @@ def follow_origins(pairs: DataFrame, changes: DataFrame) -> DataFrame:
     just before. The ``origin`` is follow_back if the followee followed the follower then, otherwise
     two_step if there was such a user, and stranger if not.
     """
-    spells = materialize(follow_spells(pairs, changes).where(~is_self_loop()).drop("spell"))
+    numbered = materialize(follow_spells(pairs, changes).where(~is_self_loop()))
+    spells = numbered.drop("spell")
+    renewed = numbered.where("spell > 1").groupBy(*PAIR).max("spell")
     follows = spells.where("opened.change_id IS NOT NULL").selectExpr("opened AS moment", *PAIR)
     backwards = follows.selectExpr("moment", "followee AS follower", "follower AS followee")
     questions = materialize(
@@ -54,7 +57,7 @@ def follow_origins(pairs: DataFrame, changes: DataFrame) -> DataFrame:
         .union(backwards.withColumn("is_back", F.lit(True)))
     )
     answers = (
-        pairing_join(questions, spells, PAIR)
+        pairing_join(questions, spells, PAIR, renewed)
         .where(_HELD_THEN)
         .groupBy("moment")
         .agg(F.count_if(~F.col("is_back")).alias("via_count"), F.max("is_back").alias("is_back"))

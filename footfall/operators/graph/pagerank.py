@@ -17,7 +17,7 @@ On a large graph the partial sums are nearly a row per edge. It then pays to num
 to iterate on ``blocks``, where a sum travels without its id.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -44,6 +44,7 @@ class RankGraph:
 
     Attributes:
         pairs: ``user_id, followee, weight``.
+        pair_count: their number.
         users: ``user_id, out_degree``.
     """
 
@@ -55,13 +56,14 @@ class RankGraph:
             ends.groupBy("user_id").agg(
                 sum_where(leaves, F.col("weight")).alias("out_degree"),
                 F.count_if(leaves).alias("count"),
+                F.count_if(~leaves).alias("count_in"),
             ),
             pairs=sum_or_zero(F.col("count")),
         )
         self.pairs = weighted.withColumnRenamed("follower", "user_id")
         self.users = counted.select("user_id", "out_degree")
-        self._sizes = counted.rows.select("user_id", "count")
-        self._pair_count = counted.metrics["pairs"]
+        self._sizes = counted.rows.select("user_id", "count", "count_in")
+        self.pair_count = counted.metrics["pairs"]
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> "RankGraph":
@@ -74,7 +76,7 @@ class RankGraph:
 
     def out_links(self) -> PartitionedRows:
         """The pairs, laid out for repeated joins on the follower."""
-        return PartitionedRows(self.pairs, "user_id", sizes=self._sizes)
+        return PartitionedRows(self.pairs, "user_id", sizes=self._sizes.drop("count_in"))
 
     @cached_property
     def index(self) -> Checkpoint:
@@ -82,11 +84,15 @@ class RankGraph:
         numbered = with_position(self.users.rows, [], ["user_id"])
         return Checkpoint(numbered.selectExpr("user_id", "out_degree", "position - 1 AS node"))
 
+    def arcs(self) -> DataFrame:
+        """``node, peer, weight``: the pairs between the nodes of ``index``."""
+        nodes = self.index.select("user_id", "node")
+        arcs = translate(self.pairs, nodes, "user_id", "followee", sizes=self._sizes)
+        return arcs.toDF("node", "peer", "weight")
+
     def blocks(self, value_bytes: int = 8) -> BlockGraph:
-        """The weighted pairs between the nodes of ``index``, laid out for many passes."""
-        arcs = translate(self.pairs, self.index.select("user_id", "node"), "user_id", "followee")
-        arcs = arcs.toDF("node", "peer", "weight")
-        return BlockGraph(arcs, self.users.count, self._pair_count, value_bytes)
+        """The ``arcs``, laid out for many passes."""
+        return BlockGraph(self.arcs(), self.users.count, self.pair_count, value_bytes)
 
 
 def join_ranks(out_links: PartitionedRows, ranks: DataFrame) -> DataFrame:
@@ -150,6 +156,31 @@ def _next_block(
     return _block(own["out_degree"], rank, ranked, np.abs(rank - own["rank"]).sum())
 
 
+def block_iterations(
+    blocks: BlockGraph,
+    start: DataFrame,
+    iterations: int,
+    even_share: float,
+    damping: float = DAMPING,
+    keep_all_vertices: bool = False,
+) -> Iterator[tuple[RankSummary, DataFrame]]:
+    """The summary and ``node, out_degree, rank`` of ``start`` and after each iteration.
+
+    Each table can be read until the next one is asked for.
+    """
+    measures = {name: F.sum(figure(at)) for at, name in enumerate(RankSummary._fields[1:])}
+    state, saved = blocks.pack(start.select("node", "out_degree", "rank"), _first_block), None
+    for done in range(iterations + 1):
+        saved = Checkpoint(state, replacing=saved, **measures)
+        ranked_users, total, mass, change = (saved.metrics[name] for name in measures)
+        slots = blocks.unpack(saved.rows, "out_degree long, rank double, ranked boolean")
+        ranks = slots.where("ranked").drop("ranked")
+        yield RankSummary(done, int(ranked_users), total, mass, change), ranks
+        base = (1 - damping + damping * mass) * even_share
+        receive = partial(_next_block, base, damping, keep_all_vertices)
+        state = blocks.step(saved.rows, _send_ranks, saved.rows, receive)
+
+
 @dataclass(frozen=True)
 class PageRank:
     """PageRank on one graph. Ranks are DataFrames of ``user_id, out_degree, rank``.
@@ -218,18 +249,11 @@ class PageRank:
             ranks = index.withColumn("rank", F.lit(self.even_share))
         else:
             ranks = start.join(index.select("user_id", "node"), "user_id")
-        measures = {name: F.sum(figure(at)) for at, name in enumerate(RankSummary._fields[1:])}
-        state, saved = blocks.pack(ranks.select("node", "out_degree", "rank"), _first_block), None
-        for done in range(iterations + 1):
-            saved = Checkpoint(state, replacing=saved, **measures)
-            ranked_users, total, mass, change = (saved.metrics[name] for name in measures)
+        rule = self.even_share, self.damping, self.keep_all_vertices
+        for summary, final in block_iterations(blocks, ranks, iterations, *rule):
             if report:
-                report(RankSummary(done, int(ranked_users), total, mass, change))
-            base = (1 - self.damping + self.damping * mass) * self.even_share
-            receive = partial(_next_block, base, self.damping, self.keep_all_vertices)
-            state = blocks.step(saved.rows, _send_ranks, saved.rows, receive)
-        final = blocks.unpack(saved.rows, "rank double, ranked boolean").where("ranked")
-        return index.join(final, "node").select("user_id", "out_degree", "rank")
+                report(summary)
+        return index.join(final.drop("out_degree"), "node").select("user_id", "out_degree", "rank")
 
     def run_on(
         self,

@@ -1,18 +1,12 @@
-"""One-row descriptions of a graph. Each takes a single pass over its input."""
+"""One-row descriptions of a graph. Each gets all its figures from a single pass."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numeric import sum_or_zero, sum_where
 from footfall.functions.text import split_tabs
-from footfall.operators.graph.edges import (
-    PAIR,
-    is_self_loop,
-    pairs,
-    split_edge_lines,
-    users,
-    weighted_pairs,
-)
+from footfall.operators.graph.edges import PAIR, is_self_loop, pairs, split_edge_lines, users
+from footfall.plans.counting import count_repeats
 
 # 2^15 HyperLogLog registers: at most 32 KB, with a standard error of about 0.6%.
 _DISTINCT_PRECISION = 15
@@ -45,7 +39,8 @@ def line_summary(lines: DataFrame) -> DataFrame:
 def quality_audit(lines: DataFrame) -> DataFrame:
     """Exact counts of the graph's size and of the defects that distort its counts and ranks."""
     # Malformed lines travel along as the pair (null, null), and then as the user null.
-    ends = weighted_pairs(split_edge_lines(lines)).select(
+    counted = count_repeats(split_edge_lines(lines).select(*PAIR), *PAIR)
+    ends = counted.withColumnRenamed("count", "weight").select(
         "weight", is_self_loop().alias("is_loop"), F.posexplode(F.array(*PAIR)).alias("at", "user")
     )
     leaves, weight = F.col("at") == 0, F.col("weight")

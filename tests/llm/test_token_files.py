@@ -95,3 +95,19 @@ def test_any_range_of_a_shard_can_be_read(spark, encoders, tmp_path):
 def test_no_documents(spark, encoders, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "out"), encoders[0][0])
     assert rows_of(read_token_files(spark, str(tmp_path / "out"))) == []
+
+
+def test_plain_words_are_learnt_once_in_any_case_and_by_the_model_alone(monkeypatch):
+    file, text = tokenizer_file(WORD_BPE), "Footfall footfall FOOTFALL Größe"
+    monkeypatch.setattr(TextEncoder, "_encode_together", lambda *_: pytest.fail("split again"))
+    encoder = TextEncoder(file, 1)
+    assert encoder.encode([text.encode()])[0].tolist() == _ids(Tokenizer.from_file(file), text)
+    assert list(encoder._memo) == [b"footfall ", "größe ".encode()]
+
+
+@pytest.mark.parametrize(
+    "text", ["A <|ENDOFTEXT|> B", "A<|endoftext|>B", "J\u030c W\u030a I\u0307", "IT'S \u212a \xc9A"]
+)
+def test_capitals_give_the_ids_of_whole_texts(encoders, text):
+    for encoder, tokenizer in encoders:
+        assert encoder.encode([text.encode()])[0].tolist() == _ids(tokenizer, text)

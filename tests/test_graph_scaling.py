@@ -10,26 +10,35 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
-from footfall.jobs.ranks import RankTable
+from footfall.jobs.ranks import RankTable, ResumablePageRank
 from footfall.models import recommender
 from footfall.models.embeddings import user_embeddings
 from footfall.operators.graph import (
+    audiences,
     betweenness,
     blocks,
     communities,
     components,
     lookalikes,
+    reach,
     separation,
+    suggestions,
     topic_rank,
 )
-from footfall.operators.graph.changes import valid_changes
+from footfall.operators.graph.changes import follow_spells, valid_changes
 from footfall.operators.graph.converged_rank import converged_pagerank
 from footfall.operators.graph.cores import core_numbers
+from footfall.operators.graph.degrees import adjacency_lists
 from footfall.operators.graph.hubs import hubs_and_authorities
+from footfall.operators.graph.numbering import NumberedGraph
+from footfall.operators.graph.origins import follow_origins
+from footfall.operators.graph.pagerank import RankGraph
 from footfall.operators.graph.paths import topic_hops
 from footfall.operators.graph.rank_insights import pagerank_trace, rank_contributions
-from footfall.plans import joins
+from footfall.operators.graph.summary import quality_audit
+from footfall.plans import counting, joins
 from footfall.plans.joins import PartitionedRows
+from footfall.sources.files import HadoopPath
 from tests import brute_force
 from tests.odd_data import odd_edges
 from tests.support import (
@@ -40,6 +49,7 @@ from tests.support import (
     minute,
     physical_plan,
     rows_of,
+    stop,
 )
 
 EDGES = odd_edges(random.Random(3))
@@ -250,3 +260,125 @@ def test_block_code_runs_where_the_library_is_not_installed():
     script = "import pickle, sys; sys.modules['footfall'] = None; pickle.load(sys.stdin.buffer)"
     code = cloudpickle.dumps((blocks.Tile, blocks.message, betweenness._Searches(1).send))
     subprocess.run([sys.executable, "-c", script], input=code, check=True)
+
+
+@pytest.mark.parametrize("listed, paired", [(1000, 1000), (8, 6)])
+def test_audiences_are_compared_as_lists_unless_they_are_large(spark, monkeypatch, listed, paired):
+    monkeypatch.setattr(lookalikes, "MAX_LISTED", listed)
+    monkeypatch.setattr(lookalikes, "MAX_PAIRED", paired)
+    rng = random.Random(5)
+    fans = {f"a{n:02d}": set(rng.sample(range(14), rng.randint(5, 11))) for n in range(10)}
+    fans["twin"] = fans["a00"]
+    overlaps = [(a, b, fans[a] & fans[b], fans[a] | fans[b]) for a, b in combinations(fans, 2)]
+    expected = [(a, b, len(both), len(both) / len(any_)) for a, b, both, any_ in overlaps]
+    expanded = spy(monkeypatch, lookalikes, "pairing_join", lambda left, *_: left.columns)
+    edges = edge_frame(spark, [(str(fan), name) for name, own in fans.items() for fan in own])
+    assert_rows(lookalikes.similar_audiences(edges), [row for row in expected if row[3] >= 0.5])
+    assert (["follower", "followee"] in expanded) == (listed < 11)
+
+
+def test_farms_are_chained_through_busy_and_other_followers(spark, monkeypatch):
+    monkeypatch.setattr(lookalikes, "MAX_PAIRED", 2)
+    edges = [(f"fan{fan}", f"a{n}") for n in range(6) for fan in range(2 * n, 2 * n + 6)]
+    farms = lookalikes.link_farms(edge_frame(spark, edges))
+    assert_rows(farms, [(f"a{n}", "a0", 6) for n in range(6)])
+
+
+def test_the_reach_of_a_large_graph_is_sent_in_packed_sketches(spark, monkeypatch, in_blocks):
+    monkeypatch.setattr(audiences, "MAX_UNPACKED_EDGES", 100)
+    monkeypatch.setattr(reach, "SORTED_REGISTERS", 50)
+    edges = EDGES + [(f"admirer{n}", USERS[5]) for n in range(5000)]
+    followers = brute_force.followees([edge[::-1] for edge in edges])
+    result = rows_of(audiences.approx_reach(edge_frame(spark, edges)))
+    assert sorted(row[0] for row in result) == brute_force.users(edges)
+    for user, *estimates in result:
+        lengths = [length for length, _ in brute_force.shortest_paths(followers, user).values()]
+        true = [sum(0 < length <= steps for length in lengths) for steps in (1, 2, 3)]
+        assert estimates[0] == true[0]
+        assert estimates == pytest.approx(true, rel=0.1, abs=2 if true[0] else 0)
+
+
+def test_a_large_run_resumes_on_its_saved_graph(
+    spark, tmp_path, monkeypatch, in_blocks, few_broadcasts
+):
+    edges, state = edge_frame(spark, EDGES), str(tmp_path / "state")
+    ResumablePageRank(spark, state).advance(edges, through=2)
+    monkeypatch.setattr(RankGraph, "from_edges", lambda _: pytest.fail("numbered again"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(HadoopPath, "publish_text", stop)
+        ResumablePageRank(spark, state).advance(edges)
+    second_run = ResumablePageRank(spark, state)
+    assert second_run.completed() == 2
+    with pytest.raises(ValueError, match="another graph"):
+        second_run.advance(edge_frame(spark, EDGES + EDGES[:1] * 2))
+    ranks = second_run.finish(edges, str(tmp_path / "ranks"), iterations=3)
+    assert_rows(ranks, brute_force.pagerank(EDGES, 3).items())
+    # Three whole iterations and the half-written one.
+    assert len(list(tmp_path.glob("state/version=*"))) == 4
+
+
+def test_suggestions_are_counted_and_ranked_after_one_shuffle(spark):
+    graph = NumberedGraph(edge_frame(spark, ["ab", "bc", "bd", "ad"]))
+    suggested = suggestions.suggest_nodes(graph.links)
+    assert physical_plan(suggested).count("Exchange hashpartitioning") == 1
+    assert_rows(suggested, [(0, 1, 2, 1)])
+
+
+def test_users_near_long_lists_get_the_same_suggestions(spark, monkeypatch, few_broadcasts):
+    monkeypatch.setattr(suggestions, "MAX_LISTED", 5)
+    expected = []
+    for user in USERS:
+        known = FOLLOWEES[user] | {user}
+        tally = Counter(peer for via in FOLLOWEES[user] for peer in FOLLOWEES[via] - known)
+        ranking = sorted(tally.items(), key=lambda item: (-item[1], item[0]))
+        expected += [(user, at, *item) for at, item in enumerate(ranking[:10], 1)]
+    assert_rows(suggestions.follow_suggestions(edge_frame(spark, EDGES)), expected)
+
+
+def test_the_audit_holds_no_input_split_in_memory(spark, monkeypatch):
+    texts = [None, "", "alone", *map("\t".join, EDGES)]
+    lines = frame(spark, "line string", [(text,) for text in texts])
+    expected = rows_of(quality_audit(lines))
+    monkeypatch.setattr(counting, "TASK_ROWS", 100)
+    audit = quality_audit(lines)
+    assert "Aggregate" not in physical_plan(audit).rpartition("Exchange")[2]
+    assert_rows(audit, expected)
+
+
+def test_more_rows_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(counting, "TASK_ROWS", 100)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    counted = counting.count_repeats(spark.range(100 * tasks).selectExpr("id div 2 AS key"), "key")
+    assert counted.rdd.getNumPartitions() == tasks
+    assert_rows(counted, [(key, 2) for key in range(50 * tasks)])
+
+
+def test_numbering_a_rank_graph_does_not_count_its_pairs_again(spark, monkeypatch, as_if_large):
+    graph = RankGraph.from_edges(edge_frame(spark, EDGES))
+    plans = spy(monkeypatch, joins, "_HotKeys", lambda sizes, _: physical_plan(sizes))
+    expected = [(*map(USERS.index, pair), weight) for pair, weight in Counter(EDGES).items()]
+    assert_rows(graph.arcs(), expected)
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
+def test_the_lists_of_a_large_graph_are_gathered_after_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(counting, "TASK_ROWS", 100)
+    lists = adjacency_lists(edge_frame(spark, EDGES))
+    _, scan = physical_plan(lists).split("Exchange")
+    assert "Aggregate" not in scan
+    expected = {user: sorted(peer for own, peer in EDGES if own == user) for user in USERS}
+    found = {user: (list(own), size) for user, own, size in rows_of(lists)}
+    assert found == {user: (own, len(own)) for user, own in expected.items()}
+
+
+def test_origins_do_not_shuffle_the_graph_to_size_their_joins(spark, monkeypatch, as_if_large):
+    pairs = edge_frame(spark, ["ab", "bc", "ad", "dc", "ea"])
+    toggles = [(1, "follow", "ac"), (2, "unfollow", "ac"), (3, "unfollow", "bc")]
+    toggles += [(4, "follow", "ac"), (5, "follow", "ec"), (6, "follow", "ca")]
+    feed = valid_changes(change_frame(spark, [(n, n, n, *change) for n, *change in toggles]))
+    assert "LeftAnti" not in physical_plan(follow_spells(pairs, feed))
+    plans = spy(monkeypatch, joins, "Checkpoint", physical_plan)
+    found = follow_origins(pairs, feed).select("change_id", "via_count", "origin")
+    expected = [(1, 2, "two_step"), (4, 1, "two_step"), (5, 1, "two_step"), (6, 0, "follow_back")]
+    assert_rows(found, expected)
+    assert [plan.count("partial_count") for plan in plans] == [1, 1]
