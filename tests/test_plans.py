@@ -164,3 +164,10 @@ def test_the_traffic_rollup_does_not_copy_titles_to_every_level(spark):
     plan = physical_plan(articles.domain_traffic_rollup(spark, sample_data("sf0.001")))
     [copies] = [line for line in plan.splitlines() if "Expand" in line]
     assert "title#" not in copies
+
+
+def test_a_large_table_is_not_broadcast_however_well_it_compresses(spark):
+    table = Checkpoint(spark.range(2000).selectExpr("id AS key", "repeat('x', 10000) AS text"))
+    joined = skew_join(spark.range(2_000_000).selectExpr("id AS key"), table, "key")
+    assert "BroadcastHashJoin" not in physical_plan(joined)
+    assert_rows(joined.select("key"), [(key,) for key in range(2000)])
