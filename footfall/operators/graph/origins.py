@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.operators.graph.changes import follow_spells
 from footfall.operators.graph.degrees import degrees
 from footfall.operators.graph.edges import PAIR, is_self_loop
-from footfall.plans.joins import pairing_join, skew_join
+from footfall.plans.joins import likely_matches, pairing_join, skew_join
 from footfall.plans.scratch import Checkpoint, materialize
 
 _HELD_THEN = "(opened IS NULL OR opened < moment) AND (closed IS NULL OR closed > moment)"
@@ -16,7 +16,7 @@ def _steps_to_confirm(spells: DataFrame, follows: DataFrame) -> DataFrame:
     """For each step from one end of a follow to a third user, the pair that would complete it.
 
     The ways are taken from the end that has fewer, so a celebrity's audience is not walked for
-    each new follower.
+    each new follower. Most ways start at no such end, and are dropped before they are shuffled.
     """
     counts = Checkpoint(degrees(spells))
     sized = skew_join(follows, counts.select("out_degree", follower="user_id"), "follower")
@@ -33,7 +33,8 @@ def _steps_to_confirm(spells: DataFrame, follows: DataFrame) -> DataFrame:
         "closed",
     )
     sizes = counts.rows.selectExpr("stack(2, true, user_id, out_degree, false, user_id, in_degree)")
-    reached = pairing_join(materialize(ends), ways, ["forward", "near"], sizes).where(_HELD_THEN)
+    ends, start = materialize(ends), ["forward", "near"]
+    reached = pairing_join(ends, likely_matches(ways, ends, start), start, sizes).where(_HELD_THEN)
     return reached.selectExpr(
         "moment", "if(forward, via, far) AS follower", "if(forward, far, via) AS followee"
     )

@@ -20,6 +20,7 @@ from footfall.operators.graph import (
     communities,
     components,
     lookalikes,
+    origins,
     reach,
     separation,
     suggestions,
@@ -382,3 +383,25 @@ def test_origins_do_not_shuffle_the_graph_to_size_their_joins(spark, monkeypatch
     expected = [(1, 2, "two_step"), (4, 1, "two_step"), (5, 1, "two_step"), (6, 0, "follow_back")]
     assert_rows(found, expected)
     assert [plan.count("partial_count") for plan in plans] == [1, 1]
+
+
+def test_origins_shuffle_only_the_links_that_start_at_a_new_follow(spark, monkeypatch):
+    pairs = edge_frame(spark, ["ab", "bc"] + [(f"fan{n}", f"idol{n}") for n in range(200)])
+    feed = valid_changes(change_frame(spark, [(1, 1, 1, "follow", "ac")]))
+    shuffled = spy(monkeypatch, origins, "pairing_join", lambda _, links, *__: links.count())
+    assert_rows(follow_origins(pairs, feed).select("via_count", "origin"), [(1, "two_step")])
+    assert shuffled[0] == 2
+
+
+def test_a_crowded_filter_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
+    kept = joins.likely_matches(spark.range(1000), spark.range(0, 1000, 7), "id")
+    assert_rows(kept.where("id % 7 = 0"), [(key,) for key in range(0, 1000, 7)])
+
+
+def test_the_sizes_of_all_keys_are_not_broadcast(spark, monkeypatch):
+    plans = spy(monkeypatch, joins, "Checkpoint", physical_plan)
+    keys = spark.range(5)
+    joined = joins.pairing_join(keys, keys, "id", keys.selectExpr("id", "1L AS size"))
+    assert_rows(joined, [(key,) for key in range(5)])
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
