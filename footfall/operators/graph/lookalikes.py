@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 
 from footfall.operators.graph.components import connected_labels
 from footfall.operators.graph.degrees import degrees
-from footfall.operators.graph.edges import PAIR, links
+from footfall.operators.graph.edges import PAIR, is_self_loop
 from footfall.operators.graph.numbering import with_numbers
-from footfall.plans.joins import pairing_join, skew_join, with_group_totals
+from footfall.plans.joins import (
+    broadcast_if_small,
+    counting_join,
+    pairing_join,
+    skew_join,
+    with_group_totals,
+)
 from footfall.plans.ordering import with_position
 from footfall.plans.scratch import Checkpoint, materialize
 
 MIN_AUDIENCE = 5
 # The largest audience that is kept as one list.
 MAX_LISTED = 4096
-# A follower of more accounts than this is **busy**. The accounts of any other are paired in place.
+# A follower with more edges than this is **busy**. The accounts of any other are paired in place.
 MAX_PAIRED = 64
 
 _OTHER = ["other", "other_size", "other_signature", "other_remain"]
@@ -52,24 +58,28 @@ def _audiences(edges: DataFrame, min_audience: int) -> tuple[Checkpoint, DataFra
     Returns each account's description with its sorted ``members``, which are null if too many;
     ``follower, followee, position`` for the members of those; and the test for a busy follower.
     """
-    follows = Checkpoint(links(edges))
-    counts = Checkpoint(
-        degrees(follows.rows), quiet=F.count_if(F.col("out_degree").between(1, MAX_PAIRED))
-    )
+    edges = edges.select(*PAIR).where(~is_self_loop())
+    # These degrees count repeats. Any order of the followers finds the same matches.
+    is_quiet = F.col("out_degree").between(1, MAX_PAIRED)
+    counts = Checkpoint(degrees(edges), quiet=F.count_if(is_quiet))
     sizes = counts.select(follower="user_id", followees="out_degree").rows.where("followees > 0")
     numbers = Checkpoint(with_numbers(sizes, "number", "followees", "follower"))
-    audiences = counts.select(followee="user_id", size="in_degree").rows
-    large = Checkpoint(audiences.where(F.col("size") > MAX_LISTED).select("followee"))
+    numbered = counting_join(edges, numbers, "follower", sizes)
+    follows = Checkpoint(numbered.selectExpr("number AS follower", "followee", "followees"))
+    bounds = counts.select(followee="user_id", count="in_degree").rows
+
+    def members(audiences: Checkpoint, how: str) -> DataFrame:
+        chosen = skew_join(follows.rows, audiences, "followee", how, sizes=bounds)
+        return chosen.select(*follows.rows.columns)
 
-    def members(how: str) -> DataFrame:
-        chosen = skew_join(follows.rows, large, "followee", how, sizes=audiences)
-        numbered = skew_join(chosen, numbers, "follower", sizes=sizes)
-        return numbered.selectExpr("number AS follower", "followee", "followees")
+    def too_large(audiences: DataFrame) -> Checkpoint:
+        return Checkpoint(audiences.where(F.col("count") > MAX_LISTED).select("followee"))
 
-    unlisted = with_position(members("left_semi"), ["followee"], ["followees", "follower"])
+    large = too_large(members(too_large(bounds), "left_semi").groupBy("followee").count())
+    unlisted = with_position(members(large, "left_semi"), ["followee"], ["followees", "follower"])
     unlisted = materialize(unlisted.select(*PAIR, "position"))
     # Shuffling first moves a number per link, where partial results would move a signature.
-    listed = members("left_anti").repartition("followee").groupBy("followee")
+    listed = members(large, "left_anti").repartition("followee").groupBy("followee")
     lists = listed.agg(*_description(), F.sort_array(F.collect_list("follower")).alias("members"))
     others = unlisted.groupBy("followee").agg(*_description())
     accounts = lists.unionByName(others, allowMissingColumns=True)
@@ -111,8 +121,9 @@ class _Lookalikes:
         digests = accounts.select("followee", "size", "digest")
         grouped = with_group_totals(digests, "digest", F.min("followee").alias("first"))
         self.twins = Checkpoint(grouped.select("followee", "first", "size"))
-        later = self.twins.rows.where("followee != first")
-        firsts = Checkpoint(accounts.rows.join(later, "followee", "left_anti").drop("digest"))
+        later = Checkpoint(self.twins.rows.where("followee != first").select("followee"))
+        distinct = accounts.rows.join(broadcast_if_small(later), "followee", "left_anti")
+        firsts = Checkpoint(distinct.drop("digest"))
         accounts.discard()
         self._lists = firsts.select("followee", "members")
         listed = firsts.rows.select("*", F.posexplode("members").alias("at", "follower"))

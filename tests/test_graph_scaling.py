@@ -37,7 +37,7 @@ from footfall.operators.graph.pagerank import RankGraph
 from footfall.operators.graph.paths import topic_hops
 from footfall.operators.graph.rank_insights import pagerank_trace, rank_contributions
 from footfall.operators.graph.summary import quality_audit
-from footfall.plans import counting, joins
+from footfall.plans import counting, joins, scratch
 from footfall.plans.joins import PartitionedRows
 from footfall.sources.files import HadoopPath
 from tests import brute_force
@@ -405,3 +405,33 @@ def test_the_sizes_of_all_keys_are_not_broadcast(spark, monkeypatch):
     joined = joins.pairing_join(keys, keys, "id", keys.selectExpr("id", "1L AS size"))
     assert_rows(joined, [(key,) for key in range(5)])
     assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
+def test_repeats_are_counted_in_the_shuffle_that_joins_them(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(counting, "TASK_ROWS", 100)
+    edges = EDGES + [(USERS[0], user) for user in USERS] * 3
+    rows = edge_frame(spark, edges)
+    numbers = joins.Checkpoint(frame(spark, "number long, follower string", enumerate(USERS)))
+    joined = joins.counting_join(rows, numbers, "follower", rows.groupBy("follower").count())
+    assert physical_plan(joined).count("Exchange hashpartitioning") == 2
+    expected = [(USERS.index(user), peer, n) for (user, peer), n in Counter(edges).items()]
+    assert_rows(joined.select("number", "followee", "count"), expected)
+
+
+@pytest.fixture
+def no_copy_of_the_pairs(monkeypatch):
+    """Count small graphs like large ones, and fail a job that stores their pairs as text."""
+    monkeypatch.setattr(counting, "TASK_ROWS", 100)
+
+    def refuse(rows, _):
+        assert not {("follower", "string"), ("followee", "string")} <= set(rows.dtypes)
+
+    spy(monkeypatch, scratch, "_written", refuse)
+
+
+def test_repeats_do_not_enlarge_an_audience(spark, monkeypatch, as_if_large, no_copy_of_the_pairs):
+    monkeypatch.setattr(lookalikes, "MAX_LISTED", 6)
+    fans = {"x": "abcde", "y": "abcdef", "z": "abcdefg"}
+    edges = [(fan, name) for name, own in fans.items() for fan in own + name] * 8
+    expected = [("x", "y", 5, 5 / 6), ("x", "z", 5, 5 / 7), ("y", "z", 6, 6 / 7)]
+    assert_rows(lookalikes.similar_audiences(edge_frame(spark, edges)), expected)
