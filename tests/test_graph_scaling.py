@@ -435,3 +435,10 @@ def test_repeats_do_not_enlarge_an_audience(spark, monkeypatch, as_if_large, no_
     edges = [(fan, name) for name, own in fans.items() for fan in own + name] * 8
     expected = [("x", "y", 5, 5 / 6), ("x", "z", 5, 5 / 7), ("y", "z", 6, 6 / 7)]
     assert_rows(lookalikes.similar_audiences(edge_frame(spark, edges)), expected)
+
+
+def test_links_are_numbered_straight_from_the_edges(spark, as_if_large, no_copy_of_the_pairs):
+    graph = NumberedGraph(edge_frame(spark, EDGES + EDGES[:1] * 500))
+    assert_rows(graph.index.rows, [(user, at) for at, user in enumerate(USERS)])
+    expected = {(USERS.index(user), USERS.index(peer)) for user, peer in EDGES if user != peer}
+    assert_rows(graph.links.rows, expected)
