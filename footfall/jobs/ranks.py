@@ -32,7 +32,7 @@ def _checksum(edges: DataFrame) -> str:
 class ResumablePageRank:
     """A PageRank run that saves every iteration, so that another run can take over.
 
-    The users of a large graph are numbered once. The numbered graph is saved with the state, whose
+    A large graph is numbered and laid out as tiles once. The tiles are saved with the state, whose
     ranks are then keyed by ``node``, and a later run reads the edges only to see that they match.
     """
 
@@ -71,14 +71,21 @@ class ResumablePageRank:
     def _save_graph(self, graph: RankGraph, edges: DataFrame) -> dict:
         """Store the numbered graph; return what each saved iteration records about it."""
         self._index.replace(graph.index.rows)
-        self._arcs.replace(graph.arcs())
+        blocks = graph.blocks()
+        self._arcs.replace(blocks.tiles(), block_count=blocks.block_count)
         return {"checksum": _checksum(edges), "users": graph.users.count, "pairs": graph.pair_count}
 
+    def _saved_blocks(self, numbered: dict) -> BlockGraph:
+        saved = self._arcs.read(), numbered["users"], numbered["pairs"]
+        block_count = self._arcs.properties().get("block_count")
+        # Earlier versions saved a row per arc.
+        return BlockGraph.from_tiles(*saved, block_count) if block_count else BlockGraph(*saved)
+
     def _advance_on_blocks(self, numbered: dict, done: int, through: int) -> DataFrame:
         index, even_share = self._index.read(), 1 / numbered["users"]
         ranks = self.state.read() if done else index.withColumn("rank", F.lit(even_share))
         if done < through:
-            with BlockGraph(self._arcs.read(), numbered["users"], numbered["pairs"]) as blocks:
+            with self._saved_blocks(numbered) as blocks:
                 steps = block_iterations(blocks, ranks, through - done, even_share)
                 for iteration, (_, stepped) in enumerate(islice(steps, 1, None), done + 1):
                     self.state.replace(stepped, iteration=iteration, numbered=numbered)

@@ -6,9 +6,10 @@ The arcs from one block to another form a **tile**. Tiles are laid out once; a p
 to its tiles, and shuffles one message per tile, already combined per receiver.
 """
 
-import pickle
+import io
+import json
 from collections.abc import Callable, Iterable, Iterator
-from math import ceil
+from math import ceil, prod
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -40,19 +41,25 @@ class Tile(NamedTuple):
 def _encode(arrays: Arrays) -> bytes:
     """Compress arrays byte plane by byte plane, so that unused high bytes cost nothing."""
 
-    def parts(values: np.ndarray) -> tuple:
+    def compressed(values: np.ndarray) -> bytes:
         planes = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-        return values.dtype.str, values.shape, len(planes), pa.compress(planes, "zstd", True)
+        return pa.compress(planes, "zstd", True)
 
-    return pickle.dumps({name: parts(values) for name, values in arrays.items()})
+    parts = {name: compressed(values) for name, values in arrays.items()}
+    layout = {name: (own.dtype.str, own.shape, len(parts[name])) for name, own in arrays.items()}
+    return b"".join([json.dumps(layout).encode(), b"\n", *parts.values()])
 
 
 def _decode(data: pa.Scalar) -> Arrays:
-    def values(kind: str, shape: tuple, size: int, compressed: bytes) -> np.ndarray:
-        planes = np.frombuffer(pa.decompress(compressed, size, "zstd"), np.uint8)
-        return np.stack(planes.reshape(np.dtype(kind).itemsize, -1), 1).view(kind).reshape(shape)
+    stream = io.BytesIO(data.as_py())
 
-    return {name: values(*parts) for name, parts in pickle.loads(data.as_py()).items()}
+    def values(kind: str, shape: list[int], length: int) -> np.ndarray:
+        width = np.dtype(kind).itemsize
+        unpacked = pa.decompress(stream.read(length), width * prod(shape), "zstd")
+        planes = np.frombuffer(unpacked, np.uint8).reshape(width, -1)
+        return np.stack(planes, 1).view(kind).reshape(shape)
+
+    return {name: values(*layout) for name, layout in json.loads(stream.readline()).items()}
 
 
 def _packed(blocks: Iterable[tuple[int, Arrays]]) -> pa.Table:
@@ -97,10 +104,26 @@ class BlockGraph:
         size = max(arc_count + nodes, 1)
         needed = ceil(size * (_ARC_BYTES + value_bytes) / BLOCK_BYTES)
         self._blocks = max(needed, min(cores, ceil(size / MIN_BLOCK_ARCS)))
-        self._lane_arcs = ceil(2 * size / self._blocks)
-        self._arcs, self._nodes = arcs, nodes
+        self._arcs, self._nodes, self._size = arcs, nodes, size
+        self._is_tiled = False
+
+    @classmethod
+    def from_tiles(cls, tiles: DataFrame, nodes: int, arc_count: int, block_count: int) -> Self:
+        """The graph whose ``tiles`` and ``block_count`` were stored, perhaps by another cluster."""
+        graph = cls(tiles, nodes, arc_count)
+        graph._blocks, graph._is_tiled = block_count, True
+        return graph
+
+    @property
+    def block_count(self) -> int:
+        """The number of blocks."""
+        return self._blocks
+
+    def tiles(self) -> DataFrame:
+        """``block, target, arcs, data`` for every tile that has arcs."""
+        if self._is_tiled:
+            return self._arcs
 
-    def __enter__(self) -> Self:
         def tile(key: tuple, arcs: pa.Table) -> pa.Table:
             arrays = {name: arcs[name].to_numpy() for name in arcs.column_names[2:]}
             order = np.argsort(arrays["far"].astype(np.int64) << 32 | arrays["near"])
@@ -118,12 +141,16 @@ class BlockGraph:
             *self._arcs.drop("node", "peer").columns,
         )
         grouped = placed.repartition(2 * blocks, "block", "target").groupBy("block", "target")
-        self._written = Checkpoint(
-            grouped.applyInArrow(tile, "block long, target long, arcs long, data binary")
-        )
+        return grouped.applyInArrow(tile, "block long, target long, arcs long, data binary")
+
+    def __enter__(self) -> Self:
+        tiles = self.tiles()
+        if not self._is_tiled:
+            self._written = Checkpoint(tiles)
+            tiles = self._written.rows
+        lane_arcs = ceil(2 * self._size / self._blocks)
         so_far = F.sum("arcs").over(Window.partitionBy("block").orderBy("target")) - F.col("arcs")
-        lane = F.col("block") + F.floor(so_far / self._lane_arcs) * (blocks + 1)
-        tiles = self._written.rows
+        lane = F.col("block") + F.floor(so_far / lane_arcs) * (self._blocks + 1)
         lanes = tiles.select("block", "target", lane.alias("lane"))
         ranges = lanes.groupBy("block", "lane").agg(F.min("target"), F.max("target"))
         self._lanes = F.broadcast(materialize(ranges.toDF("block", "lane", "first", "last")))
@@ -136,7 +163,8 @@ class BlockGraph:
 
     def __exit__(self, *_: object) -> None:
         self._tiles.unpersist()
-        self._written.discard()
+        if not self._is_tiled:
+            self._written.discard()
 
     def _spread(self, rows: DataFrame, key: str) -> DataFrame:
         """One task per block. Hashing so few keys would leave a third of the tasks idle."""

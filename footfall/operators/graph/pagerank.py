@@ -30,7 +30,7 @@ from footfall.functions.numeric import sum_or_zero, sum_where
 from footfall.operators.graph.blocks import Arrays, BlockGraph, Tile, figure, gathered, message
 from footfall.operators.graph.degrees import degrees
 from footfall.operators.graph.edges import PAIR, weighted_pairs
-from footfall.operators.graph.numbering import translate
+from footfall.operators.graph.numbering import numbered_pairs, translate
 from footfall.plans.joins import PartitionedRows, fits_broadcast
 from footfall.plans.ordering import with_position
 from footfall.plans.scratch import Checkpoint, materialize
@@ -42,15 +42,20 @@ ITERATIONS = 10
 class RankGraph:
     """The unchanging inputs of PageRank, from ``follower, followee, weight`` rows.
 
+    Given the ``edges`` that these rows count, a graph that is only numbered never computes them.
+
     Attributes:
-        pairs: ``user_id, followee, weight``.
-        pair_count: their number.
+        pair_count: an upper bound of the number of pairs.
         users: ``user_id, out_degree``.
     """
 
-    def __init__(self, weighted: DataFrame) -> None:
-        weighted = materialize(weighted.select(*PAIR, "weight"))
-        ends = weighted.select("weight", F.posexplode(F.array(*PAIR)).alias("at", "user_id"))
+    def __init__(self, weighted: DataFrame, edges: DataFrame | None = None) -> None:
+        self._weighted, self._edges = weighted.select(*PAIR, "weight"), edges
+        if edges is None:
+            rows = self.pairs.toDF(*PAIR, "weight")
+        else:
+            rows = edges.selectExpr(*PAIR, "1L AS weight")
+        ends = rows.select("weight", F.posexplode(F.array(*PAIR)).alias("at", "user_id"))
         leaves = F.col("at") == 0
         counted = Checkpoint(
             ends.groupBy("user_id").agg(
@@ -60,7 +65,6 @@ class RankGraph:
             ),
             pairs=sum_or_zero(F.col("count")),
         )
-        self.pairs = weighted.withColumnRenamed("follower", "user_id")
         self.users = counted.select("user_id", "out_degree")
         self._sizes = counted.rows.select("user_id", "count", "count_in")
         self.pair_count = counted.metrics["pairs"]
@@ -68,7 +72,12 @@ class RankGraph:
     @classmethod
     def from_edges(cls, edges: DataFrame) -> "RankGraph":
         """The graph in which a repeated edge weighs more."""
-        return cls(weighted_pairs(edges))
+        return cls(weighted_pairs(edges), edges)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """``user_id, followee, weight``."""
+        return materialize(self._weighted).withColumnRenamed("follower", "user_id")
 
     def fingerprint(self) -> int | None:
         """A checksum of the weighted pairs that does not depend on their order."""
@@ -87,6 +96,8 @@ class RankGraph:
     def arcs(self) -> DataFrame:
         """``node, peer, weight``: the pairs between the nodes of ``index``."""
         nodes = self.index.select("user_id", "node")
+        if self._edges is not None:
+            return numbered_pairs(self._edges, nodes, self._sizes)
         arcs = translate(self.pairs, nodes, "user_id", "followee", sizes=self._sizes)
         return arcs.toDF("node", "peer", "weight")
 

@@ -442,3 +442,24 @@ def test_links_are_numbered_straight_from_the_edges(spark, as_if_large, no_copy_
     assert_rows(graph.index.rows, [(user, at) for at, user in enumerate(USERS)])
     expected = {(USERS.index(user), USERS.index(peer)) for user, peer in EDGES if user != peer}
     assert_rows(graph.links.rows, expected)
+
+
+def test_a_resumed_run_keeps_the_tiles_of_the_first(
+    spark, tmp_path, monkeypatch, in_blocks, few_broadcasts, no_copy_of_the_pairs
+):
+    edges, state = edge_frame(spark, EDGES), str(tmp_path / "state")
+    ResumablePageRank(spark, state).advance(edges, through=1)
+    # Left to itself, the second run would choose a single block.
+    monkeypatch.setattr(blocks, "MIN_BLOCK_ARCS", 10**6)
+    monkeypatch.setattr(blocks, "Checkpoint", lambda _: pytest.fail("laid out again"))
+    ranks = ResumablePageRank(spark, state).advance(edges, through=2)
+    assert_rows(ranks, brute_force.pagerank(EDGES, 2).items())
+
+
+def test_a_state_with_a_row_per_arc_can_be_resumed(spark, tmp_path, in_blocks, few_broadcasts):
+    edges, state = edge_frame(spark, EDGES), str(tmp_path / "state")
+    first_run = ResumablePageRank(spark, state)
+    first_run.advance(edges, through=1)
+    first_run._arcs.replace(RankGraph.from_edges(edges).arcs())
+    ranks = ResumablePageRank(spark, state).advance(edges, through=2)
+    assert_rows(ranks, brute_force.pagerank(EDGES, 2).items())
