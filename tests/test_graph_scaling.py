@@ -463,3 +463,12 @@ def test_a_state_with_a_row_per_arc_can_be_resumed(spark, tmp_path, in_blocks, f
     first_run._arcs.replace(RankGraph.from_edges(edges).arcs())
     ranks = ResumablePageRank(spark, state).advance(edges, through=2)
     assert_rows(ranks, brute_force.pagerank(EDGES, 2).items())
+
+
+def test_walking_paths_shuffles_only_the_links_on_them(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "MAX_LISTED", 2)
+    edges = ["ab", "ac", "ad", "be", "ce", "cf"] + [(f"fan{n}", f"idol{n}") for n in range(200)]
+    shuffled = spy(monkeypatch, suggestions, "pairing_join", lambda _, links, *__: links.count())
+    suggested = suggestions.follow_suggestions(edge_frame(spark, edges))
+    assert_rows(suggested, [("a", 1, "e", 2), ("a", 2, "f", 1)])
+    assert shuffled == [3]
