@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numeric import sum_or_zero, sum_where
 from footfall.functions.text import split_tabs
 from footfall.operators.graph.edges import PAIR, is_self_loop, pairs, split_edge_lines, users
-from footfall.plans.counting import count_repeats
+from footfall.plans.counting import count_repeats, partial_sums
 
 # 2^15 HyperLogLog registers: at most 32 KB, with a standard error of about 0.6%.
 _DISTINCT_PRECISION = 15
@@ -38,19 +38,23 @@ def line_summary(lines: DataFrame) -> DataFrame:
 
 def quality_audit(lines: DataFrame) -> DataFrame:
     """Exact counts of the graph's size and of the defects that distort its counts and ranks."""
+    line_count = lines.count()
     # Malformed lines travel along as the pair (null, null), and then as the user null.
-    counted = count_repeats(split_edge_lines(lines).select(*PAIR), *PAIR)
+    counted = count_repeats(split_edge_lines(lines).select(*PAIR), *PAIR, row_count=line_count)
     ends = counted.withColumnRenamed("count", "weight").select(
         "weight", is_self_loop().alias("is_loop"), F.posexplode(F.array(*PAIR)).alias("at", "user")
     )
     leaves, weight = F.col("at") == 0, F.col("weight")
-    per_user = ends.groupBy("user").agg(
-        sum_where(leaves, weight).alias("edges_out"),
-        F.count_if(leaves).alias("pairs_out"),
-        F.count_if(~leaves).alias("pairs_in"),
-        F.count_if(leaves & (weight > 1)).alias("repeated"),
-        F.count_if(leaves & F.col("is_loop")).alias("loops"),
-    )
+    amounts = {
+        "edges_out": F.when(leaves, weight).otherwise(0),
+        "pairs_out": leaves,
+        "pairs_in": ~leaves,
+        "repeated": leaves & (weight > 1),
+        "loops": leaves & F.col("is_loop"),
+    }
+    per_end = ends.select("user", *(own.cast("long").alias(name) for name, own in amounts.items()))
+    spread = partial_sums(per_end, ["user"], ["user"], 2 * line_count)
+    per_user = spread.groupBy("user").agg(*(F.sum(name).alias(name) for name in amounts))
     real = F.col("user").isNotNull()
     return per_user.agg(
         sum_or_zero(F.col("edges_out")).alias("line_count"),

@@ -472,3 +472,13 @@ def test_walking_paths_shuffles_only_the_links_on_them(spark, monkeypatch):
     suggested = suggestions.follow_suggestions(edge_frame(spark, edges))
     assert_rows(suggested, [("a", 1, "e", 2), ("a", 2, "f", 1)])
     assert shuffled == [3]
+
+
+def test_the_audit_sums_more_users_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(counting, "TASK_ROWS", 100)
+    tasks = spark.sparkContext.defaultParallelism + 1
+    size = 100 * tasks
+    audit = quality_audit(frame(spark, "line string", [(f"fan{n}\tstar",) for n in range(size)]))
+    [by_user] = [line for line in physical_plan(audit).splitlines() if "partitioning(user" in line]
+    assert f", {2 * tasks})" in by_user
+    assert_rows(audit, [(size, 0, size, size, 0, 0, size + 1, 1, size)])
