@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numeric import sum_or_zero, sum_where
 from footfall.functions.text import split_tabs
 from footfall.operators.graph.edges import PAIR, is_self_loop, pairs, split_edge_lines, users
-from footfall.plans.counting import count_repeats, partial_sums
+from footfall.plans.counting import count_repeats, partial_sums, weighed_count
 
 # 2^15 HyperLogLog registers: at most 32 KB, with a standard error of about 0.6%.
 _DISTINCT_PRECISION = 15
@@ -38,7 +38,7 @@ def line_summary(lines: DataFrame) -> DataFrame:
 
 def quality_audit(lines: DataFrame) -> DataFrame:
     """Exact counts of the graph's size and of the defects that distort its counts and ranks."""
-    line_count = lines.count()
+    line_count = weighed_count(lines.select("line"))
     # Malformed lines travel along as the pair (null, null), and then as the user null.
     counted = count_repeats(split_edge_lines(lines).select(*PAIR), *PAIR, row_count=line_count)
     ends = counted.withColumnRenamed("count", "weight").select(

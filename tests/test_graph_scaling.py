@@ -482,3 +482,13 @@ def test_the_audit_sums_more_users_in_more_tasks(spark, monkeypatch):
     [by_user] = [line for line in physical_plan(audit).splitlines() if "partitioning(user" in line]
     assert f", {2 * tasks})" in by_user
     assert_rows(audit, [(size, 0, size, size, 0, 0, size + 1, 1, size)])
+
+
+def test_lists_of_long_ids_are_gathered_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(counting, "TASK_ROWS", 100)
+    cores = spark.sparkContext.defaultParallelism
+    edges = [(f"fan{n}", f"{n}{'x' * 160 * cores}") for n in range(40)]
+    lists = adjacency_lists(edge_frame(spark, edges))
+    assert lists.rdd.getNumPartitions() > 2 * cores
+    expected = [(fan, [idol], 1) for fan, idol in edges] + [(idol, [], 0) for _, idol in edges]
+    assert_rows(lists, expected)
